@@ -1,0 +1,49 @@
+"""Keeping all cores busy when little input causes much work."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from deskbook.functions.columns import named
+from deskbook.storage.scratch import materialize
+
+# A side of a join group is cut into tiles of about this many rows, but into no more than MAX_TILES.
+TILE_ROWS = 1000
+MAX_TILES = 256
+
+
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Deal a file scan out to all cores if it has fewer splits than that. Large inputs are left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def tile_grid(rows: DataFrame, keys: list[str], is_left: str) -> DataFrame:
+    """The large groups of a many-to-many join, with the number of tiles for either side."""
+    sizes = rows.groupBy(*keys).agg(
+        *named(
+            left_tiles=f"least(ceil(count_if({is_left}) / {TILE_ROWS}), {MAX_TILES})",
+            right_tiles=f"least(ceil(count_if(NOT ({is_left})) / {TILE_ROWS}), {MAX_TILES})",
+        )
+    )
+    return materialize(sizes.where("left_tiles * right_tiles > 1"), "tile-grid")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], grid: DataFrame) -> DataFrame:
+    """Inner equi-join that deals the output of each group in `grid` out to many tasks.
+
+    Adaptive execution splits partitions by their input size, so it misses a group that is small to read and huge to
+    join. Here a row goes to one tile of its own side and is repeated for each tile of the other, so that any two rows
+    meet in exactly one cell. Tiles come from a hash of the row, which makes a retried task deal the same way.
+    """
+    if grid.isEmpty():
+        return left.join(right.hint("merge"), keys)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(grid, keys, "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}_tiles, 1)")).alias(f"{own}_tile"),
+            F.expr(f"explode(sequence(0L, coalesce({other}_tiles, 1) - 1)) AS {other}_tile"),
+        )
+
+    cell = ["left_tile", "right_tile"]
+    return dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), keys + cell).drop(*cell)
