@@ -2,7 +2,7 @@
 
 Each package keeps, in its `sql` folder, the most literal statement of what its jobs return, in DuckDB's dialect and
 with no regard for scale. The tests hold the Spark jobs to them. A file that builds on others names them in a line
-`-- uses: first, second`.
+`-- uses: first, second`. Where it needs one of them over other input, it embeds that one as `{name}`.
 """
 
 import re
@@ -10,6 +10,7 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_EMBEDDED = re.compile(r"\{([a-z_]+)\}")
 
 
 def definition(name: str) -> str:
@@ -22,7 +23,7 @@ def definition(name: str) -> str:
             for line in _USES.findall(text):
                 for used in line.split(", "):
                     add(used)
-            steps[step] = text
+            steps[step] = _EMBEDDED.sub(lambda embedded: definition(embedded[1]), text)
 
     add(name)
     return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"

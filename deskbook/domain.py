@@ -30,6 +30,7 @@ TRADE_COLUMNS = [
     "trade_type",
     "notes",
 ]
+REQUIRED_COLUMNS = [name for name in TRADE_COLUMNS if name != "notes"]
 
 # Row conditions, as Spark SQL.
 ON_PRICED_DESK = f"desk IN ('{EQUITY_DESK}', '{FX_DESK}')"
@@ -39,6 +40,7 @@ IS_BUY = "trade_type = 'BUY'"
 IS_SELL = "trade_type = 'SELL'"
 HAS_SIDE = "trade_type IN ('BUY', 'SELL')"
 IS_FILL = f"quantity > 0 AND price > 0 AND {HAS_SIDE}"
+IS_VALID_TRADE = " AND ".join([*(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS), IS_FILL])
 
 # Derived values, as Spark SQL: +1 for a buy and -1 for a sell; the region that a ticker reports under.
 SIDE_SIGN = "CASE trade_type WHEN 'BUY' THEN 1 WHEN 'SELL' THEN -1 END"

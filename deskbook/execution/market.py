@@ -1,12 +1,16 @@
 """Comparing trades with market bars. `bars` always has the shape of `staging.market_bars`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from deskbook.domain import BEST_PRICE, MIDDLE_PRICE, ON_PRICED_DESK, SIDE_SIGN, WORST_PRICE
+from deskbook.domain import BEST_PRICE, IS_BUY, MIDDLE_PRICE, ON_PRICED_DESK, SIDE_SIGN, WORST_PRICE
 from deskbook.functions.columns import aliased, all_present, named
-from deskbook.functions.money import ratio, rounded_percent, ticks
+from deskbook.functions.money import ratio, rounded_percent
+from deskbook.operators.skew import look_up
 
-BAR_KEY = ["desk", "ticker", "trade_date"]
+INSTRUMENT = ["desk", "ticker"]
+BAR_KEY = [*INSTRUMENT, "trade_date"]
 
 
 def compare_with_market(trades: DataFrame, bars: DataFrame, keep_without_bar: bool = False) -> DataFrame:
@@ -15,42 +19,32 @@ def compare_with_market(trades: DataFrame, bars: DataFrame, keep_without_bar: bo
     Works on a stream of trades as well. Repeated bars repeat the trade.
     """
     priced = trades.where(ON_PRICED_DESK).join(bars, BAR_KEY, "left" if keep_without_bar else "inner")
-    return rate_execution(priced).selectExpr(
-        "trade_id",
-        "trade_date",
-        "trader_name",
-        "desk",
-        "ticker",
-        "quantity",
-        "price AS trade_price",
-        "trade_type",
-        "notes",
-        "day_open",
-        "day_close",
-        *_RATINGS,
-    )
+    rated = rate_execution(priced.select(*trades.columns, "day_open", "day_close"))
+    return rated.withColumnRenamed("price", "trade_price")
 
 
-def rate_execution(priced: DataFrame) -> DataFrame:
-    """Add the percentages and labels to rows that have trade_type, price, day_open and day_close."""
-    in_ticks = priced.selectExpr(
-        "*",
-        f"{SIDE_SIGN} AS side",
-        f"{ticks('price')} AS price_ticks",
-        f"{ticks('day_open')} AS open_ticks",
-        f"{ticks('day_close')} AS close_ticks",
-    )
-    # An edge is how much better the trader did than a market price. Overall, a buy is judged by what it was worth
-    # at the close, and a sell by what it gained since the open.
-    edges = in_ticks.selectExpr(
-        "*",
-        "side * (open_ticks - price_ticks) AS open_edge",
-        "side * (close_ticks - price_ticks) AS close_edge",
-        "close_ticks - open_ticks AS market_move",
-        "CASE side WHEN 1 THEN close_ticks - price_ticks WHEN -1 THEN price_ticks - open_ticks END AS gain",
-        "if(side = 1, price_ticks, open_ticks) AS gain_base",
+def rate_execution(priced: DataFrame, percent: Callable[[str, str], str] = rounded_percent) -> DataFrame:
+    """Add the percentages and labels to rows that have trade_type, price, day_open and day_close.
+
+    An edge is how much better the trader did than a market price. Overall, a buy is judged by what it was worth at
+    the close, and a sell by what it gained since the open.
+    """
+    edges = priced.selectExpr("*", f"{SIDE_SIGN} AS side").selectExpr(
+        "*", "side * (day_open - price) AS open_edge", "side * (day_close - price) AS close_edge"
     )
-    return edges.selectExpr(*priced.columns, *aliased(_RATINGS))
+    ratings = {
+        "vs_open_performance_pct": percent("open_edge", "day_open"),
+        "vs_close_performance_pct": percent("close_edge", "day_close"),
+        "market_daily_performance_pct": percent("(day_close - day_open)", "day_open"),
+        "vs_open_price": _against("open"),
+        "vs_close_price": _against("close"),
+        "price_performance": f"""
+            CASE WHEN open_edge > 0 AND close_edge > 0 THEN '{BEST_PRICE}'
+                 WHEN open_edge < 0 AND close_edge < 0 THEN '{WORST_PRICE}'
+                 WHEN side IS NOT NULL THEN '{MIDDLE_PRICE}' END""",
+        "relative_performance_pct": percent(f"if({IS_BUY}, close_edge, open_edge)", f"if({IS_BUY}, price, day_open)"),
+    }
+    return edges.selectExpr(*priced.columns, *aliased(ratings))
 
 
 def daily_closes(bars: DataFrame) -> DataFrame:
@@ -73,7 +67,7 @@ def compare_with_last_close(trades: DataFrame, bars: DataFrame) -> DataFrame:
         f"last(if(day_close IS NULL, NULL, trade_date)) {so_far} AS bar_date",
         f"last(day_close) {so_far} AS last_close",
     ).where("day_close IS NULL")
-    return trades.join(last_closes, BAR_KEY, "left").selectExpr(
+    return look_up(trades, last_closes, BAR_KEY, "left").selectExpr(
         "trade_id",
         "trade_date",
         "trader_name",
@@ -93,17 +87,3 @@ def _against(moment: str) -> str:
         CASE WHEN {moment}_edge > 0 THEN 'Better than {moment}'
              WHEN {moment}_edge < 0 THEN 'Worse than {moment}'
              WHEN side IS NOT NULL THEN 'Equal to {moment}' END"""
-
-
-_RATINGS = {
-    "vs_open_performance_pct": rounded_percent("open_edge", "open_ticks"),
-    "vs_close_performance_pct": rounded_percent("close_edge", "close_ticks"),
-    "market_daily_performance_pct": rounded_percent("market_move", "open_ticks"),
-    "vs_open_price": _against("open"),
-    "vs_close_price": _against("close"),
-    "price_performance": f"""
-        CASE WHEN open_edge > 0 AND close_edge > 0 THEN '{BEST_PRICE}'
-             WHEN open_edge < 0 AND close_edge < 0 THEN '{WORST_PRICE}'
-             WHEN side IS NOT NULL THEN '{MIDDLE_PRICE}' END""",
-    "relative_performance_pct": rounded_percent("gain", "gain_base"),
-}

@@ -1,8 +1,9 @@
 """Shorthands for lists of columns."""
 
+import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,3 +30,25 @@ def all_present(*names: str) -> str:
 def same_key(names: Iterable[str], left: str, right: str) -> str:
     """Join condition between two aliases under which nulls equal each other."""
     return " AND ".join(f"{left}.{name} <=> {right}.{name}" for name in names)
+
+
+def quoted(text: str) -> str:
+    """Any text as a string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def is_in(value: str, texts: Iterable[str]) -> str:
+    """True if the value is one of the texts, of which there may be none."""
+    listed = ", ".join(map(quoted, sorted(set(texts))))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
+def names_of_true(conditions: Mapping[str, str]) -> str:
+    """The names of the conditions that hold, in order and separated by commas."""
+    return f"concat_ws(',', {', '.join(f'if({holds}, {quoted(name)}, NULL)' for name, holds in conditions.items())})"
+
+
+def literal_rows(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
+    """A few rows of configuration as a table that lives in the query plan, so that it needs no Python worker."""
+    rows = F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))

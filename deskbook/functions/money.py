@@ -4,16 +4,12 @@ When a decimal result would need more than 38 digits, Spark silently gives up de
 clear of that, so money is either exact or overflows.
 """
 
+import math
+
 AMOUNT = "decimal(38,4)"
 USD = "decimal(38,8)"
 
-# Up to this many ticks, the numerator of a rounded percentage still fits 64 bits.
-_NARROW_TICKS = 10**14
-
-
-def ticks(price: str) -> str:
-    """A price as a whole number of ten-thousandths."""
-    return f"CAST({price} * 10000 AS bigint)"
+_JUST_ABOVE_ONE = math.nextafter(1, 2)
 
 
 def at_rate(amount: str, rate: str) -> str:
@@ -33,14 +29,21 @@ def ratio(numerator: str, denominator: str) -> str:
 
 
 def rounded_percent(part: str, whole: str) -> str:
-    """100 * part / whole of two bigint columns, to 2 decimals with halves away from zero.
+    """100 * part / whole to 2 decimals, with halves away from zero; null if `whole` is zero.
+
+    The division is decimal, also for whole numbers, so that an exact half is seen as one.
+    """
+    return f"try_cast(try_divide(100BD * {part}, {whole}) AS decimal(18,2))"
+
+
+def ticks(price: str) -> str:
+    """A price in ten-thousandths: a whole number, which a double holds exactly."""
+    return f"rint(CAST({price} AS double) * 10000)"
+
+
+def basis_points(part_ticks: str, whole_ticks: str) -> str:
+    """100 times `rounded_percent` as a double, at a fraction of the cost. For percentages that only feed a mean.
 
-    Null if `whole` is zero or the result does not fit decimal(18,2). Whole-number division makes ties exact and
-    is several times faster than dividing decimals, which only absurdly large parts fall back to.
+    A quotient of whole numbers lands on a half only if it is one, and the nudge then takes it away from zero.
     """
-    half = f"if({part} < 0, -abs({whole}), abs({whole}))"
-    narrow = f"CAST(({part} * 20000 + {half}) div (2 * {whole}) AS decimal(18,0)) * 0.01"
-    scaled = f"(CAST({part} AS decimal(20,0)) * 20000 + {half})"
-    wide = f"({scaled} - mod({scaled}, 2 * {whole})) / (2 * {whole}) * 0.01"
-    percent = f"CASE WHEN {whole} = 0 THEN NULL WHEN abs({part}) < {_NARROW_TICKS} THEN CAST({narrow} AS decimal(18,2))"
-    return f"{percent} ELSE try_cast({wide} AS decimal(18,2)) END"
+    return f"rint(try_divide(10000 * {part_ticks}, {whole_ticks}) * {_JUST_ABOVE_ONE}D)"

@@ -1,18 +1,27 @@
 """Words and phrases of free text."""
 
+# The only characters outside ASCII whose lower case has an ASCII letter.
+_LOOKALIKES = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
+
 
 def words(text: str) -> str:
-    """The runs of ASCII letters and digits, lower-cased.
+    """The runs of ASCII letters and digits, lower-cased."""
+    for character in _LOOKALIKES:
+        text = f"replace({text}, '{character}', ' ')"
+    return rf"regexp_extract_all(lower({text}), r'\p{{Alnum}}+', 0)"
 
-    Separators go first, because lower-casing turns a few non-ASCII letters into ASCII ones.
-    """
-    return f"array_remove(split(lower(regexp_replace({text}, '[^A-Za-z0-9]+', ' ')), ' '), '')"
 
+def phrase_at(word_array: str, length: int) -> str:
+    """Inside `transform(word_array, (word, place) -> ...)`: the `length` words from there on; null past the end."""
+    following = "".join(f", ' ', get({word_array}, place + {step})" for step in range(1, length))
+    return f"concat(word{following})"
 
-def phrases(word_array: str, length: int, first_word: str = "true") -> str:
-    """Every `length` consecutive words of an array column, joined by spaces.
 
-    `first_word` is a condition on `word`, the word that a phrase starts with.
-    """
-    following = "".join(f", ' ', get({word_array}, place + {step})" for step in range(1, length))
-    return f"array_compact(transform({word_array}, (word, place) -> if({first_word}, concat(word{following}), NULL)))"
+def phrases(word_array: str, length: int) -> str:
+    """Every `length` consecutive words of an array column, joined by spaces. Those with a null word are left out."""
+    return f"array_compact(transform({word_array}, (word, place) -> {phrase_at(word_array, length)}))"
+
+
+def digest(text: str) -> str:
+    """A short stand-in for a text of any length, safe to use as its key."""
+    return f"unhex(sha2({text}, 256))"

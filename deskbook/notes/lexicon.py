@@ -1,86 +1,136 @@
 """Finding the entries of curated word lists in notes."""
 
-import json
-from functools import reduce
+from collections import Counter
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from deskbook.domain import EXECUTION_STRATEGY, MARKET_SIGNAL
-from deskbook.functions.columns import aliased, named, sums
-from deskbook.functions.text import phrases, words
+from deskbook.functions.columns import aliased, is_in, named, sums
+from deskbook.functions.text import digest, phrase_at, phrases, words
+from deskbook.operators.skew import look_up
+from deskbook.sources.catalog import Sources
 
 # Lists up to this size travel inside the query plan. Longer ones are joined.
-MAX_INLINE_ENTRIES = 2000
-
-_HIT = "struct<entry: string, tone: bigint, market: bigint, execution: bigint, is_signal: boolean>"
-
-
-def combine_word_lists(
-    sentiment_terms: DataFrame | None = None,
-    signal_phrases: DataFrame | None = None,
-    driver_terms: DataFrame | None = None,
-) -> DataFrame:
-    """One row per word or phrase of the given lists: its `tone`, `market` and `execution` weights and `is_signal`."""
-
-    def entries(word_list: DataFrame, entry: str, **facts: str) -> DataFrame:
-        unlisted = dict.fromkeys(["tone", "market", "execution"], "CAST(NULL AS int)") | {"is_signal": "false"}
-        return word_list.selectExpr(f"{entry} AS entry", *aliased(unlisted | facts))
-
-    parts = []
-    if sentiment_terms is not None:
-        parts.append(entries(sentiment_terms, "term", tone="weight"))
-    if signal_phrases is not None:
-        parts.append(entries(signal_phrases, "phrase", is_signal="true"))
-    if driver_terms is not None:
-        weight_for = "if(driver = '{}', weight, NULL)".format
-        weights = {"market": weight_for(MARKET_SIGNAL), "execution": weight_for(EXECUTION_STRATEGY)}
-        parts.append(entries(driver_terms, "term", **weights))
-    # No other spelling can equal the words of a note. This also makes the entries safe to quote in SQL.
-    matchable = reduce(DataFrame.unionByName, parts).where(r"entry RLIKE r'\A[a-z0-9]+( [a-z0-9]+)*\z'")
-    return matchable.groupBy("entry").agg(*sums(["tone", "market", "execution"]), *named(is_signal="max(is_signal)"))
-
-
-def find_entries(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add `hits`: the lexicon's row for each occurrence of an entry in `notes`, in no particular order."""
-    entries = lexicon.limit(MAX_INLINE_ENTRIES + 1).collect()
-    return _find_inline(rows, entries) if len(entries) <= MAX_INLINE_ENTRIES else _find_by_join(rows, lexicon)
-
-
-def _find_inline(rows: DataFrame, entries: list[Row]) -> DataFrame:
-    """Look the entries up row by row. Nothing is shuffled, so a note on a third of all rows is no hot key."""
-    by_length: dict[int, list[str]] = {1: [""]}
-    for row in entries:
-        by_length.setdefault(row.entry.count(" ") + 1, []).append(row.entry)
-    found = []
-    for length, listed in sorted(by_length.items()):
-        starts_entry = f"word IN ({_quoted(entry.split(' ')[0] for entry in listed)})"
-        candidates = "note_words" if length == 1 else phrases("note_words", length, starts_entry)
-        found.append(f"filter({candidates}, candidate -> candidate IN ({_quoted(listed)}))")
-    facts = json.dumps({row.entry: row.asDict() for row in entries}, sort_keys=True)
-    lookup = f"from_json('{facts}', 'map<string, {_HIT}>')"
-    with_words = rows.selectExpr("*", f"{words('notes')} AS note_words")
-    return with_words.selectExpr(*rows.columns, f"transform(concat({', '.join(found)}), hit -> {lookup}[hit]) AS hits")
-
-
-def _find_by_join(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Join the phrases of each distinct note with the lexicon. A digest stands in for the note in the shuffles."""
-    longest = lexicon.selectExpr("max(size(split(entry, ' ')))").first()[0]
-    candidates = ", ".join(phrases("note_words", length) for length in range(1, longest + 1))
-    digest = "unhex(sha2(notes, 256)) AS digest"
-    hits = (
-        rows.select("notes")
-        .distinct()
-        .selectExpr(digest, f"{words('notes')} AS note_words")
-        .selectExpr("digest", f"explode(concat({candidates})) AS entry")
-        .join(lexicon, "entry")
-        .groupBy("digest")
-        .agg(F.collect_list(F.struct(*lexicon.columns)).alias("hits"))
-    )
-    none = f"if(notes IS NULL, NULL, CAST(array() AS array<{_HIT}>))"
-    joined = rows.selectExpr("*", digest).join(hits, "digest", "left")
-    return joined.selectExpr(*rows.columns, f"coalesce(hits, {none}) AS hits")
-
-
-def _quoted(entries) -> str:
-    return ", ".join(f"'{entry}'" for entry in sorted(set(entries)))
+MAX_INLINE_ENTRIES = 5000
+
+WORD_LISTS = ("sentiment_terms", "signal_phrases", "driver_terms")
+
+_DRIVERS = ["market", "execution"]
+_WEIGHED = ["positive", "negative", *_DRIVERS]
+_LONGEST_FIRST = "struct(-length({0}) AS rank, {0} AS text)"
+
+
+class Lexicon:
+    """Any of the three word lists, as one table of `entries`: kind, entry and weight."""
+
+    def __init__(
+        self,
+        sentiment_terms: DataFrame | None = None,
+        signal_phrases: DataFrame | None = None,
+        driver_terms: DataFrame | None = None,
+    ):
+        driver_kind = f"CASE driver WHEN '{MARKET_SIGNAL}' THEN 'market' WHEN '{EXECUTION_STRATEGY}' THEN 'execution' END"
+        shapes = [
+            (sentiment_terms, ["if(weight > 0, 'positive', 'negative')", "term", "abs(weight)"]),
+            (signal_phrases, ["'signal'", "phrase", "0"]),
+            (driver_terms, [driver_kind, "term", "weight"]),
+        ]
+        parts = [word_list.selectExpr(*columns) for word_list, columns in shapes if word_list is not None]
+        entries = reduce(DataFrame.union, parts).toDF("kind", "entry", "weight")
+        self.entries = entries.where("kind = 'signal' OR (kind IS NOT NULL AND NOT contains(entry, ' '))")
+
+    @classmethod
+    def of(cls, sources: Sources, *word_lists: str) -> "Lexicon":
+        """The named word lists of the sources, by default all three."""
+        return cls(**{name: sources.read(name) for name in word_lists or WORD_LISTS})
+
+    def add_evidence(self, rows: DataFrame) -> DataFrame:
+        """Add what the lists find in each row's `notes`. A null in any of these columns means that nothing was found.
+
+        note_positive, note_negative, note_market, note_execution: the weights of that kind over the note's words.
+        has_driver: whether any word is a driver term.
+        distinct_phrases: the number of different signal phrases.
+        phrase: the longest of them, ties to the first in code-point order.
+        phrase_market, phrase_execution: the weights of that phrase's words.
+        """
+        return self._evidence_by_join(rows) if self._inline_weights is None else self._evidence_inline(rows)
+
+    @cached_property
+    def _inline_weights(self) -> dict[str, Counter] | None:
+        entries = self.entries.limit(MAX_INLINE_ENTRIES + 1).collect()
+        if len(entries) > MAX_INLINE_ENTRIES:
+            return None
+        weights = {kind: Counter() for kind in [*_WEIGHED, "signal"]}
+        for kind, entry, weight in entries:
+            weights[kind][entry] += weight
+        return weights
+
+    def _evidence_inline(self, rows: DataFrame) -> DataFrame:
+        """Look words up row by row. Nothing is shuffled, so a note on a third of all rows is no hot key."""
+        listed = self._inline_weights
+
+        def weigh(word_array: str, kind: str) -> str:
+            by_weight = {weight: [] for weight in sorted(listed[kind].values())}
+            for term, weight in listed[kind].items():
+                by_weight[weight].append(term)
+            steps = "".join(f" + if({is_in('word', terms)}, {weight}, 0)" for weight, terms in by_weight.items())
+            return f"aggregate({word_array}, 0L, (total, word) -> total{steps})"
+
+        lengths = sorted({phrase.count(" ") + 1 for phrase in listed["signal"]} | {1})
+        starts_phrase = is_in("word", (phrase.split(" ")[0] for phrase in listed["signal"]))
+        candidates = f"if({starts_phrase}, array({', '.join(phrase_at('note_words', n) for n in lengths)}), array())"
+        found = {
+            "tone_words": f"filter(note_words, word -> {is_in('word', [*listed['positive'], *listed['negative']])})",
+            "driver_words": f"filter(note_words, word -> {is_in('word', [*listed['market'], *listed['execution']])})",
+            "signals": f"""filter(flatten(transform(note_words, (word, place) -> {candidates})),
+                                  candidate -> {is_in("candidate", listed["signal"])})""",
+        }
+        evidence = {
+            **{f"note_{kind}": weigh("driver_words" if kind in _DRIVERS else "tone_words", kind) for kind in _WEIGHED},
+            "has_driver": "size(driver_words) > 0",
+            "distinct_phrases": "array_size(array_distinct(signals))",
+            "phrase": f"array_min(transform(signals, signal -> {_LONGEST_FIRST.format('signal')})).text",
+        }
+        return (
+            rows.selectExpr("*", f"{words('notes')} AS note_words")
+            .selectExpr(*rows.columns, *aliased(found))
+            .selectExpr(*rows.columns, *aliased(evidence))
+            .selectExpr("*", *aliased({f"phrase_{kind}": weigh("split(phrase, ' ')", kind) for kind in _DRIVERS}))
+        )
+
+    def _evidence_by_join(self, rows: DataFrame) -> DataFrame:
+        """Join the words and phrases of each distinct note with the lists. A digest stands in for the note."""
+        per_entry = self.entries.groupBy("entry").agg(
+            *named(**{kind: f"sum(if(kind = '{kind}', weight, NULL))" for kind in _WEIGHED}),
+            *named(signal="max(if(kind = 'signal', entry, NULL))"),
+        )
+        per_phrase = (
+            per_entry.selectExpr("signal", "explode(split(signal, ' ')) AS entry")
+            .join(per_entry.drop("signal"), "entry")
+            .groupBy("signal")
+            .agg(*sums(_DRIVERS))
+            .toDF("entry", *[f"phrase_{kind}" for kind in _DRIVERS])
+        )
+        longest = self.entries.selectExpr("max(size(split(entry, ' ')))").first()[0]
+        candidates = ", ".join(phrases("note_words", length) for length in range(1, longest + 1))
+        of_longest = f"min_by({{}}, {_LONGEST_FIRST.format('signal')}) FILTER (WHERE signal IS NOT NULL)"
+        evidence = (
+            rows.select("notes")
+            .distinct()
+            .selectExpr(f"{digest('notes')} AS note_key", f"{words('notes')} AS note_words")
+            .selectExpr("note_key", f"explode(concat({candidates})) AS entry")
+            .join(per_entry.join(per_phrase, "entry", "left"), "entry")
+            .groupBy("note_key")
+            .agg(
+                *named(
+                    **{f"note_{kind}": f"sum({kind})" for kind in _WEIGHED},
+                    has_driver="count(coalesce(market, execution)) > 0",
+                    distinct_phrases="size(collect_set(signal))",
+                    phrase=of_longest.format("signal"),
+                    **{f"phrase_{kind}": of_longest.format(f"phrase_{kind}") for kind in _DRIVERS},
+                )
+            )
+        )
+        keyed = rows.selectExpr("*", f"{digest('notes')} AS note_key")
+        return look_up(keyed, evidence, ["note_key"], "left").drop("note_key")

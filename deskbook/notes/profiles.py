@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from deskbook.functions.columns import named
 from deskbook.functions.money import rounded_percent
+from deskbook.notes.lexicon import Lexicon
+from deskbook.notes.scoring import score_notes
 
 
 def signal_counts(entities: DataFrame) -> DataFrame:
@@ -19,10 +21,10 @@ def driver_stats(counts: DataFrame) -> DataFrame:
     )
 
 
-def classified_trades(entities: DataFrame) -> DataFrame:
+def classified_trades(trades: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per trader, the number of trades that have a driver: the base of the profile's percentages."""
-    known = entities.where("trader_name IS NOT NULL AND trade_driver IS NOT NULL")
-    return known.groupBy("trader_name").agg(*named(total_trades="count(*)"))
+    scored = score_notes(trades.where("trader_name IS NOT NULL AND notes IS NOT NULL"), lexicon, ["has_driver"])
+    return scored.where("has_driver").groupBy("trader_name").agg(*named(total_trades="count(*)"))
 
 
 def driver_profiles(counts: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from deskbook.functions.columns import named, sums
 from deskbook.functions.money import at_rate, ratio
 from deskbook.functions.text import phrases, words
 from deskbook.functions.times import month_start
+from deskbook.notes.lexicon import Lexicon
 from deskbook.notes.scoring import score_notes
+from deskbook.operators.skew import look_up
 from deskbook.pnl.outcomes import pair_outcomes
 from deskbook.storage.scratch import materialize
 
@@ -18,11 +20,11 @@ _TRACKED_NOTES = 24_000
 _SKETCH_GROUPS = 256
 
 
-def pnl_by_reason(trades: DataFrame, bars: DataFrame, lexicon: DataFrame) -> DataFrame:
+def pnl_by_reason(trades: DataFrame, bars: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Trade-level P&L by the signal phrase and driver in each leg's own note. Legs and pairs meet as totals per id."""
     reason = ["desk", "trade_type", "phrase", "trade_driver"]
     bars_per_day = bars.groupBy(*BAR_KEY).agg(*named(bars="count(*)"))
-    legs = trades.where(f"{ON_PRICED_DESK} AND {HAS_SIDE}").join(bars_per_day, BAR_KEY)
+    legs = look_up(trades.where(f"{ON_PRICED_DESK} AND {HAS_SIDE}"), bars_per_day, BAR_KEY)
     legs = score_notes(legs, lexicon, ["phrase", "trade_driver"])
     legs = legs.groupBy(*reason, "trade_id").agg(*named(own_legs="sum(bars)"))
     outcomes = pair_outcomes(trades, bars).groupBy("desk", "trade_id").agg(*sums(["pairs", "winning_pairs", "pnl_usd"]))
@@ -41,7 +43,7 @@ def pnl_by_reason(trades: DataFrame, bars: DataFrame, lexicon: DataFrame) -> Dat
     )
 
 
-def sentiment_against_execution(trades: DataFrame, bars: DataFrame, lexicon: DataFrame) -> DataFrame:
+def sentiment_against_execution(trades: DataFrame, bars: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per desk, month and side: mean execution quality by the tone of the note, and the correlation of the two."""
     rated = compare_with_market(trades.where("notes IS NOT NULL"), bars).selectExpr(
         "desk", f"{month_start('trade_date')} AS month_start", "trade_type", "notes", "relative_performance_pct AS pct"
@@ -61,7 +63,7 @@ def sentiment_against_execution(trades: DataFrame, bars: DataFrame, lexicon: Dat
 
 
 def forward_returns(
-    trades: DataFrame, bars: DataFrame, lexicon: DataFrame, horizons: tuple[int, ...] = (1, 5, 20)
+    trades: DataFrame, bars: DataFrame, lexicon: Lexicon, horizons: tuple[int, ...] = (1, 5, 20)
 ) -> DataFrame:
     """Per signal phrase and horizon: how often, and how far, the stock went the trader's way that many closes later."""
     ahead = "lead(day_close, {0}) OVER (PARTITION BY desk, ticker ORDER BY trade_date) AS close_{0}"

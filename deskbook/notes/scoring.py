@@ -1,21 +1,39 @@
 """Scoring notes with word lists. The lists only see the words that they hold, and negation is not understood."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from deskbook.domain import EXECUTION_STRATEGY, MARKET_SIGNAL
 from deskbook.functions.columns import aliased, named
 from deskbook.functions.money import ratio
-from deskbook.notes.lexicon import find_entries
+from deskbook.notes.lexicon import Lexicon
 
 ENTITIES = ["sentiment", "signal_answer", "trade_driver"]
 
+_DRIVER_SCORE = "coalesce(note_{0}, 0L) + coalesce(if(phrase IS NULL, note_{0}, phrase_{0}), 0L)"
+_SCORES = {
+    "positive_weight": "coalesce(note_positive, 0L)",
+    "negative_weight": "coalesce(note_negative, 0L)",
+    "phrases_found": "coalesce(distinct_phrases, 0L)",
+    "signal_answer": "coalesce(phrase, notes)",
+    "market_score": _DRIVER_SCORE.format("market"),
+    "execution_score": _DRIVER_SCORE.format("execution"),
+}
+_VERDICTS = {
+    "sentiment": f"coalesce({ratio('positive_weight - negative_weight', 'positive_weight + negative_weight')}, 0D)",
+    "score": ratio("length(signal_answer)", "length(notes)"),
+    "trade_driver": f"""
+        CASE WHEN has_driver THEN if(market_score >= execution_score, '{MARKET_SIGNAL}', '{EXECUTION_STRATEGY}') END""",
+}
+
 
 def distinct_notes(trades: DataFrame) -> DataFrame:
     """Each note text once, with the number of rows that have it as `trade_rows`."""
     return trades.where("notes IS NOT NULL").groupBy("notes").agg(*named(trade_rows="count(*)"))
 
 
-def score_notes(rows: DataFrame, lexicon: DataFrame, scores: list[str]) -> DataFrame:
+def score_notes(rows: DataFrame, lexicon: Lexicon, scores: Sequence[str]) -> DataFrame:
     """Add the named scores of each row's `notes`. Only those asked for are computed. They are:
 
     positive_weight, negative_weight: the tone of the note's words, summed for either sign.
@@ -23,42 +41,15 @@ def score_notes(rows: DataFrame, lexicon: DataFrame, scores: list[str]) -> DataF
     phrases_found: the number of distinct signal phrases in the note.
     phrase: the longest of them, ties to the first in code-point order; null without any.
     signal_answer: that phrase, or else the whole note.
+    score: the share of the note that the answer covers.
     market_score, execution_score: the weights of the note's words plus those of the answer's words.
     trade_driver: the kind with the higher score, a market signal on a tie, and null if no word speaks for either.
     """
-    steps = [
-        {
-            "positive_weight": "aggregate(hits.tone, 0L, (total, tone) -> total + greatest(tone, 0))",
-            "negative_weight": "aggregate(hits.tone, 0L, (total, tone) -> total - least(tone, 0))",
-            "signals": "array_distinct(filter(hits, hit -> hit.is_signal).entry)",
-        },
-        {
-            "sentiment": f"coalesce({ratio('positive_weight - negative_weight', 'positive_weight + negative_weight')}, 0D)",
-            "phrases_found": "CAST(size(signals) AS bigint)",
-            "phrase": "array_min(transform(signals, signal -> struct(-length(signal) AS rank, signal AS text))).text",
-        },
-        {
-            "signal_answer": "coalesce(phrase, notes)",
-            "evidence": """concat(hits, if(phrase IS NULL, hits, flatten(
-                transform(split(phrase, ' '), word -> slice(filter(hits, hit -> hit.entry = word), 1, 1)))))""",
-        },
-        {
-            "market_score": "aggregate(evidence.market, 0L, (total, weight) -> total + coalesce(weight, 0))",
-            "execution_score": "aggregate(evidence.execution, 0L, (total, weight) -> total + coalesce(weight, 0))",
-        },
-        {
-            "trade_driver": f"""
-                CASE WHEN exists(evidence, hit -> coalesce(hit.market, hit.execution) IS NOT NULL)
-                THEN if(market_score >= execution_score, '{MARKET_SIGNAL}', '{EXECUTION_STRATEGY}') END""",
-        },
-    ]
-    scored = find_entries(rows, lexicon)
-    for step in steps:
-        scored = scored.selectExpr("*", *aliased(step))
+    scored = lexicon.add_evidence(rows).selectExpr("*", *aliased(_SCORES)).selectExpr("*", *aliased(_VERDICTS))
     # A filter on a plain column would be pushed below all these steps and repeat them. It cannot pass a generator.
     return scored.selectExpr(*rows.columns, f"inline(array(struct({', '.join(scores)})))")
 
 
-def extract_entities(trades: DataFrame, lexicon: DataFrame) -> DataFrame:
+def extract_entities(trades: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The rows that have a note, with its sentiment, signal_answer and trade_driver."""
     return score_notes(trades.where("notes IS NOT NULL"), lexicon, ENTITIES)

@@ -1,76 +1,117 @@
-"""Running totals and next values over groups of any size.
+"""Window functions over groups of any size.
 
-A window sorts a whole group in one task. These operators work on slices instead, which are consecutive stretches of
-a group's order. The window runs per slice, and one summary row per slice carries the state across the cuts.
+A window sorts a whole group in one task. Hot groups are therefore cut into slices, which are consecutive stretches of
+the group's order. The window runs per slice, and one summary row per slice carries the state across the cuts.
 """
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import aliased, named, same_key
+from deskbook.operators.skew import hot_groups, with_keys, without_keys
 from deskbook.storage.scratch import materialize
 
-# Groups with more rows than this are cut into slices.
-MAX_GROUP_ROWS = 100_000
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+class WindowFunction:
+    """A function of the value `{x}` over a window `{w}`, in the four steps that let it cross the cuts of a group."""
+
+    per_row: str
+    per_slice: str
+    across_slices: str
+    combined: str
+
+    def __init__(self, value: str):
+        self.value = value
+
+
+class RunningSum(WindowFunction):
+    """The sum of a non-null value up to and including the row."""
+
+    per_row = f"sum({{x}}) OVER ({{w}} {_SO_FAR})"
+    per_slice = "sum({x})"
+    across_slices = f"sum({{x}}) OVER ({{w}} {_BEFORE})"
+    combined = "{own} + coalesce({carried}, 0)"
+
+
+class Total(WindowFunction):
+    """The sum of a value over the whole group."""
+
+    per_row = across_slices = f"sum({{x}}) OVER ({{w}} {_WHOLE})"
+    per_slice = "sum({x})"
+    combined = "{carried}"
+
+
+class LastKnown(WindowFunction):
+    """The last non-null value up to and including the row."""
+
+    per_row = f"last({{x}}, true) OVER ({{w}} {_SO_FAR})"
+    per_slice = "max_by({x}, struct({order})) FILTER (WHERE {x} IS NOT NULL)"
+    across_slices = f"last({{x}}, true) OVER ({{w}} {_BEFORE})"
+    combined = "coalesce({own}, {carried})"
+
 
+class NextValue(WindowFunction):
+    """The next row's value, which must not be null; null on the group's last row."""
 
-def slice_groups(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Add `slice`: 0 in ordinary groups, and a number that rises with `order` in hot ones.
+    per_row = across_slices = "lead({x}) OVER ({w})"
+    per_slice = "min_by({x}, struct({order}))"
+    combined = "coalesce({own}, {carried})"
 
-    Hot groups are range-partitioned, so a slice is as large as an ordinary shuffle partition; rows that tie in `order`
-    are split too. The slices are stored, as a recomputation could cut elsewhere.
+
+# Called as over(rows, order, name=function, ...), it adds each function of the ordered groups under its name.
+Over = Callable[..., DataFrame]
+
+
+def per_group(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Over], DataFrame], like: DataFrame | None = None
+) -> DataFrame:
+    """Run `compute(rows, over)` on the ordinary groups with plain windows, and on the hot ones with sliced windows.
+
+    `like` is a table with about the same group sizes that is cheaper to read than `rows`.
     """
-    sizes = rows.groupBy(*keys).count().where(f"count > {MAX_GROUP_ROWS}")
-    hot = materialize(sizes, "hot-groups").alias("hot")
-    if hot.isEmpty():
-        return rows.selectExpr("*", "0 AS slice")
-    in_hot_group = F.expr(same_key(keys, "member", "hot"))
-    members = rows.alias("member")
-    cut = (
-        members.join(hot, in_hot_group, "left_semi")
-        .selectExpr("*", "monotonically_increasing_id() AS tie_break")
-        .transform(materialize, "hot-rows")
-        .repartitionByRange(*keys, *order, "tie_break")
-        .selectExpr(*rows.columns, "spark_partition_id() + 1 AS slice")
-    )
-    whole = members.join(hot, in_hot_group, "left_anti").selectExpr("*", "0 AS slice")
-    return whole.unionByName(materialize(cut, "slices"))
-
-
-def running_totals(sliced: DataFrame, keys: list[str], order: list[str], **amounts: str) -> DataFrame:
-    """Add, under each given name, the sum of a non-null amount over the group up to and including the row."""
-    across = _window(keys, ["slice"])
-    carried = (
-        sliced.where("slice != 0")
-        .groupBy(*keys, "slice")
-        .agg(*named(**{name: f"sum({amount})" for name, amount in amounts.items()}))
-        .selectExpr(*keys, "slice", *[f"sum({name}) OVER ({across}) - {name} AS carried_{name}" for name in amounts])
-    )
-    within = f"{_window([*keys, 'slice'], order)} ROWS UNBOUNDED PRECEDING"
-    totals = {name: f"sum({amount}) OVER ({within}) + coalesce(carried_{name}, 0)" for name, amount in amounts.items()}
-    return _with_slice_summary(sliced, carried, keys).selectExpr(*sliced.columns, *aliased(totals))
-
-
-def next_value(sliced: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
-    """Add, as `name`, the next row's value of the first order column; null on a group's last row."""
-    value = order[0]
-    following = (
-        sliced.where("slice != 0")
-        .groupBy(*keys, "slice")
-        .agg(*named(slice_start=f"min({value})"))
-        .selectExpr(*keys, "slice", f"lead(slice_start) OVER ({_window(keys, ['slice'])}) AS next_slice_start")
-    )
-    upcoming = f"coalesce(lead({value}) OVER ({_window([*keys, 'slice'], order)}), next_slice_start) AS {name}"
-    return _with_slice_summary(sliced, following, keys).selectExpr(*sliced.columns, upcoming)
-
-
-def _window(keys: list[str], order: list[str]) -> str:
-    partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
-    return f"{partition}ORDER BY {', '.join(order)}"
-
-
-def _with_slice_summary(sliced: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+
+    def plain(part: DataFrame, order: Sequence[str], **functions: WindowFunction) -> DataFrame:
+        return part.selectExpr("*", *aliased(_per_row(keys, order, functions)))
+
+    def sliced(part: DataFrame, order: Sequence[str], **functions: WindowFunction) -> DataFrame:
+        return _over_slices(_slice(part, keys, order), keys, order, functions).drop("slice")
+
+    hot = hot_groups(rows if like is None else like, keys)
+    if hot is None:
+        return compute(rows, plain)
+    return compute(without_keys(rows, hot, keys), plain).unionByName(compute(with_keys(rows, hot, keys), sliced))
+
+
+def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `slice`, the row's range partition. Ties are cut too. It is stored, as a retry could cut elsewhere."""
+    numbered = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS tie_break"), "hot-rows")
+    ranged = numbered.repartitionByRange(*keys, *order, "tie_break")
+    return materialize(ranged.selectExpr(*rows.columns, "spark_partition_id() AS slice"), "slices")
+
+
+def _over_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], functions: Mapping[str, WindowFunction]
+) -> DataFrame:
     slice_key = [*keys, "slice"]
-    extra = [name for name in summary.columns if name not in slice_key]
-    in_slice = F.expr(same_key(slice_key, "member", "summary"))
-    return sliced.alias("member").join(summary.alias("summary"), in_slice, "left").select("member.*", *extra)
+    per_slice = {name: f.per_slice.format(x=f.value, order=", ".join(order)) for name, f in functions.items()}
+    across = {name: f.across_slices.format(x=name, w=_window(keys, ["slice"])) for name, f in functions.items()}
+    carried = rows.groupBy(*slice_key).agg(*named(**per_slice)).selectExpr(*slice_key, *aliased(across))
+    joined = rows.alias("own").join(carried.alias("carried"), F.expr(same_key(slice_key, "own", "carried")))
+    joined = joined.selectExpr("own.*", *[f"carried.{name} AS carried_{name}" for name in functions])
+    own = _per_row(slice_key, order, functions)
+    results = {name: f.combined.format(own=own[name], carried=f"carried_{name}") for name, f in functions.items()}
+    return joined.selectExpr(*rows.columns, *aliased(results))
+
+
+def _per_row(keys: Sequence[str], order: Sequence[str], functions: Mapping[str, WindowFunction]) -> dict[str, str]:
+    return {name: f.per_row.format(x=f.value, w=_window(keys, order)) for name, f in functions.items()}
+
+
+def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"

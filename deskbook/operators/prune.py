@@ -1,0 +1,18 @@
+"""Reading only the part of a large stored table that a small batch can concern."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def within_range_of(stored: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
+    """The stored rows that lie, in each column, between the batch's least and greatest value.
+
+    The bounds reach the scan as literals, so Parquet skips the row groups outside them. Streams store rows in the
+    order of arrival, which keeps dates and ids close together.
+    """
+    ends = [f"{end}({name})" for name in columns for end in ("min", "max")]
+    # Arrow hands timestamps over with their zone, while `collect` would turn them into local time.
+    bounds = [column[0].as_py() for column in batch.selectExpr(*ends).toArrow().columns]
+    for name, least, greatest in zip(columns, bounds[::2], bounds[1::2]):
+        stored = stored.where(F.col(name).between(least, greatest))
+    return stored

@@ -9,14 +9,16 @@ used up. The number of pairs is therefore quadratic, but sums over them factor i
 where a buy weighs its quantity, a sell weighs 1, and value is weight times price.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deskbook.domain import HAS_SIDE, IS_BUY, IS_SELL, ON_EQUITY_DESK, ON_FX_DESK, ON_PRICED_DESK
 from deskbook.execution.market import BAR_KEY
 from deskbook.functions.columns import aliased, all_present, named, sums
 from deskbook.functions.money import USD, at_rate
+from deskbook.operators.skew import look_up
 
 BOOK = ["desk", "trader_name", "ticker", "match_day"]
 
@@ -27,6 +29,7 @@ PAIRED_PNL = "sell_value * buy_weight - buy_value * sell_weight"
 
 # The match_day of books that span all dates.
 _ANY_DAY = "DATE '1970-01-01'"
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
 
 
 def match_day(fx_overnight: bool = False) -> str:
@@ -38,26 +41,38 @@ def in_books(trades: DataFrame, fx_overnight: bool = False) -> DataFrame:
     return trades.where(CAN_PAIR).selectExpr("*", f"{match_day(fx_overnight)} AS match_day")
 
 
-def daily_sides(sides: DataFrame, measures: Iterable[str], split_by: Iterable[str] = ()) -> DataFrame:
+def daily_sides(sides: DataFrame, measures: Sequence[str], split_by: Sequence[str] = ()) -> DataFrame:
     """Sum the measures per book, day and side. However hot a book is, it now has a few rows per calendar day."""
     return sides.groupBy(*BOOK, "trade_date", "trade_type", *split_by).agg(*sums(measures))
 
 
-def sell_days(sides: DataFrame, measures: Iterable[str], split_by: Iterable[str] = ()) -> DataFrame:
-    """One row per book and day with sells: `sell_<measure>` over those, `buy_<measure>` over the buys they match."""
-    measures, split_by = list(measures), list(split_by)
-    so_far = f"PARTITION BY {', '.join(BOOK)} ORDER BY trade_date, trade_type ROWS UNBOUNDED PRECEDING"
-    running = daily_sides(sides, measures, split_by).selectExpr(
+def sells_against_buys(
+    sides: DataFrame, measures: Sequence[str], split_by: Sequence[str] = (), largest_first: Sequence[str] = ()
+) -> DataFrame:
+    """One row per sell row: its own `sell_<measure>`, and `buy_<measure>` summed over the buys that it matches.
+
+    `first_of_day` marks one sell row per book, day and value of `split_by`: the one that leads by `largest_first`.
+    A book is sorted by one task, so hot books must have gone through `daily_sides`.
+    """
+    day = ["trade_date", "trade_type", *split_by]
+    in_order = f"PARTITION BY {', '.join(BOOK)} ORDER BY {', '.join([*day, *map('{} DESC'.format, largest_first)])}"
+    # Sorting by hand keeps the window's arguments, a second copy of all measures, out of the shuffle.
+    ordered = sides.repartition(*BOOK).sortWithinPartitions(*BOOK, *day, *map(F.desc, largest_first))
+    running = ordered.selectExpr(
         *BOOK,
-        "trade_date",
-        "trade_type",
-        *split_by,
-        *[f"{measure} AS sell_{measure}" for measure in measures],
-        *[f"sum(if({IS_BUY}, {measure}, NULL)) OVER ({so_far}) AS buy_{measure}" for measure in measures],
+        *day,
+        f"NOT ({' AND '.join(f'{name} <=> lag({name}) OVER ({in_order})' for name in day)}) AS first_of_day",
+        *[f"{name} AS sell_{name}" for name in measures],
+        *[f"sum(if({IS_BUY}, {name}, NULL)) OVER ({in_order} {_SO_FAR}) AS buy_{name}" for name in measures],
     )
     return running.where(f"{IS_SELL} AND buy_{measures[0]} IS NOT NULL").drop("trade_type")
 
 
+def sell_days(sides: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """`sells_against_buys` with one row per book and day with sells."""
+    return sells_against_buys(daily_sides(sides, measures), measures)
+
+
 def valued_sides(trades: DataFrame) -> DataFrame:
     """The trades whose pairs can have a P&L, with the measures `trades`, `weight` and `value`."""
     measures = {"trades": "1L", "weight": WEIGHT, "value": f"{WEIGHT} * price"}
@@ -78,7 +93,7 @@ def with_day_rates(rows: DataFrame, bars: DataFrame) -> DataFrame:
         "rate_sum": "sum(day_close)",
     }
     day_rates = bars.where(ON_FX_DESK).groupBy(*BAR_KEY).agg(*named(**per_day))
-    rated = rows.join(day_rates, BAR_KEY, "left").where(f"{ON_EQUITY_DESK} OR bars IS NOT NULL")
+    rated = look_up(rows, day_rates, BAR_KEY, "left").where(f"{ON_EQUITY_DESK} OR bars IS NOT NULL")
     return rated.fillna({"bars": 1, "rates": 1, "positive_rates": 1, "negative_rates": 0})
 
 

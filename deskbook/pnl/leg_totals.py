@@ -2,11 +2,12 @@
 
 The rows to be summed are those of `pairs.trade_pnl`: each pair once for every leg of its buy's id and once for every
 leg of its sell's id. So every trade brings two sets of measures, its own (`_OWN`) and those of its id's legs (`_LEG`),
-and each total is the leg measures of one side times the own measures of the other.
+and each total is the leg measures of one side times the own measures of the other. Running sums over a book's buys
+give one factor, and each sell the other.
 
-For almost all trades the id's legs are just the trade's own. Ids on several rows are set apart first and have their
-legs pooled. They then join the same running sums, with two exceptions that are added separately: pairs that have one
-id on both sides, and buys whose id also occurs in another book.
+Almost every id has at most one leg, the trade itself. The others (ids on several rows, or on a day with several bars)
+are set apart first and have their legs pooled. They then join the same running sums, with two exceptions that are
+added separately: pairs that have one id on both sides, and buys whose id also occurs in another book.
 """
 
 from functools import reduce
@@ -15,8 +16,10 @@ from pyspark.sql import DataFrame
 
 from deskbook.domain import BEST_PRICE, IS_BUY, IS_SELL, MIDDLE_PRICE, ON_PRICED_DESK, WORST_PRICE
 from deskbook.execution.market import BAR_KEY, rate_execution
-from deskbook.functions.columns import aliased, named, sums
-from deskbook.functions.money import AMOUNT
+from deskbook.functions.columns import aliased, all_present, named, sums
+from deskbook.functions.money import AMOUNT, basis_points, ticks
+from deskbook.operators.parallel import in_parallel
+from deskbook.operators.skew import hot_groups, look_up, with_keys, without_keys
 from deskbook.pnl import books
 from deskbook.pnl.books import BOOK, CAN_PAIR, HAS_VALUE, WEIGHT
 from deskbook.storage.scratch import materialize
@@ -31,6 +34,7 @@ PRICE_CLASSES = {"best": BEST_PRICE, "worst": WORST_PRICE, "middle": MIDDLE_PRIC
 
 _ID = ["desk", "trade_id"]
 _CELL = ["desk", "leg_ticker", "trade_date"]
+_PRICES = ["price", "day_open", "day_close"]
 
 _OWN = {
     "trades": "1L",
@@ -38,17 +42,18 @@ _OWN = {
     "weight": f"if({HAS_VALUE}, {WEIGHT}, 0L)",
     "value": f"coalesce(CAST({WEIGHT} * price AS {AMOUNT}), 0)",
 }
-# Percentages are summed as whole hundredths, which doubles hold exactly, so the order of summing does not show.
+# Over a row that stands for `legs` equal legs. Percentages are whole basis points, so the order of summing never shows.
 _LEG = {
-    "legs": "1L",
-    "quantity_sum": "coalesce(quantity, 0L)",
-    "quantity_count": "if(quantity IS NULL, 0L, 1L)",
-    **{f"{name}_sum": f"coalesce(rint(CAST({pct} AS double) * 100), 0D)" for name, pct in PERCENTAGES.items()},
-    **{f"{name}_count": f"if({pct} IS NULL, 0L, 1L)" for name, pct in PERCENTAGES.items()},
-    **{f"{name}_count": f"if(price_performance = '{label}', 1L, 0L)" for name, label in PRICE_CLASSES.items()},
+    "legs": "legs",
+    "quantity_sum": "coalesce(quantity * legs, 0L)",
+    "quantity_count": "if(quantity IS NULL, 0L, legs)",
+    **{f"{name}_sum": f"coalesce({pct} * legs, 0D)" for name, pct in PERCENTAGES.items()},
+    **{f"{name}_count": f"if({pct} IS NULL, 0L, legs)" for name, pct in PERCENTAGES.items()},
+    **{f"{name}_count": f"if(price_performance = '{label}', legs, 0L)" for name, label in PRICE_CLASSES.items()},
 }
-_LEG_WEIGHTED = ["valued", "weight", "value"]
-_SIDE_MEASURES = [*_OWN, *_LEG, *[f"leg_{name}" for name in _LEG_WEIGHTED], "ids", "ids_with_legs"]
+_LEG_WEIGHTED = {f"leg_{name}": f"{name} * legs" for name in ("valued", "weight", "value")}
+_SIDE_KEY = [*BOOK, "trade_date", "trade_type", "trade_id"]
+_SIDE_MEASURES = [*_OWN, *_LEG, *_LEG_WEIGHTED, "ids", "ids_with_legs"]
 _TOTALS = [*_LEG, "pnl_count", "pnl_sum"]
 
 
@@ -56,67 +61,51 @@ def leg_totals(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """Per desk, ticker and sell date (trade_date), sums over the leg rows of the pairs whose buy has an id.
 
     Gives `buy_ids`, the number of distinct buy ids, and `<x>_sum` and `<x>_count` over the non-null values of
-    quantity, pnl (in USD) and the PERCENTAGES (in hundredths), and `<x>_count` for the PRICE_CLASSES.
+    quantity, pnl (in USD) and the PERCENTAGES (in basis points), and `<x>_count` for the PRICE_CLASSES.
     """
-    trades = trades.where(f"{ON_PRICED_DESK} AND ticker IS NOT NULL AND trade_date IS NOT NULL").drop("notes")
-    id_rows = trades.where("trade_id IS NOT NULL").groupBy(*_ID).count()
-    reused_ids = materialize(id_rows.where("count > 1").select(*_ID), "reused-ids")
-    distinct_bars = materialize(_distinct_bars(bars), "distinct-bars")
-
-    single = trades.join(reused_ids, _ID, "left_anti").where(f"trade_id IS NOT NULL OR {IS_SELL}")
-    single = _as_sides(_measure(books.in_books(single), distinct_bars), "ticker", "first_bar", "first_bar")
-    reused = _pool_legs(_measure(trades.join(reused_ids, _ID, "left_semi"), distinct_bars))
-    sides = single.unionByName(reused.where(f"{IS_SELL} OR NOT in_several_books").drop("in_several_books"))
-
-    parts = [_running_pairs(sides, bars), _same_id_correction(reused, bars)]
-    scattered_buys = reused.where(f"{IS_BUY} AND in_several_books")
+    trades = trades.where(f"{ON_PRICED_DESK} AND {all_present(*BAR_KEY)}").drop("notes")
+    bars = bars.select(*BAR_KEY, "day_open", "day_close")
+    (pooled_ids, pooled), hot_books = in_parallel(
+        trades.sparkSession, lambda: _pool_legs(trades, bars), lambda: hot_groups(books.in_books(trades), BOOK)
+    )
+    scattered_buys = pooled.where(f"{IS_BUY} AND in_several_books")
+    sides = _single_leg_sides(trades.join(pooled_ids, _ID, "left_anti"), bars).unionByName(
+        pooled.where(f"{IS_SELL} OR NOT in_several_books").drop("in_several_books")
+    )
+    parts = [_running_pairs(sides, hot_books, bars), _same_id_correction(pooled, bars)]
     if not scattered_buys.isEmpty():
         parts.append(_scattered_pairs(scattered_buys, sides, bars))
     totals = reduce(DataFrame.unionByName, parts).groupBy(*_CELL).agg(*sums([*_TOTALS, "buy_ids"]))
     return totals.where("legs > 0").withColumnRenamed("leg_ticker", "ticker")
 
 
-def _distinct_bars(bars: DataFrame) -> DataFrame:
-    """Bars with their copies counted. `first_bar` marks one per day, so that a trade can be counted once."""
-    counted = bars.groupBy(*BAR_KEY, "day_open", "day_close").agg(*named(copies="count(*)"))
-    place = f"row_number() OVER (PARTITION BY {', '.join(BAR_KEY)} ORDER BY day_open, day_close)"
-    return counted.where("ticker IS NOT NULL").selectExpr("*", f"{place} = 1 AS first_bar")
+def _measure(priced: DataFrame, keys: list[str]) -> DataFrame:
+    """Own and leg measures of trades that have their bar's prices and a number of `legs`."""
+    in_ticks = priced.selectExpr(*keys, "quantity", "legs", *aliased(_OWN | {name: ticks(name) for name in _PRICES}))
+    return rate_execution(in_ticks, basis_points).selectExpr(*keys, *_OWN, *aliased(_LEG))
 
 
-def _measure(trades: DataFrame, distinct_bars: DataFrame) -> DataFrame:
-    """One row per trade and distinct bar, or per trade without a bar, with its own and its leg measures."""
-    rated = rate_execution(trades.join(distinct_bars, BAR_KEY, "left"))
-    return rated.selectExpr(
-        *[name for name in trades.columns if name not in ("quantity", "price")],
-        "coalesce(first_bar, true) AS first_bar",
-        *aliased(_OWN),
-        *aliased({name: f"{measure} * coalesce(copies, 0L)" for name, measure in _LEG.items()}),
-    )
+def _single_leg_sides(trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """Sides for trades that are their id's only leg. A sell without an id pairs, but has no leg."""
+    paired = books.in_books(trades).selectExpr("*", "trade_id IS NOT NULL AS has_id").where(f"has_id OR {IS_SELL}")
+    priced = paired.join(bars.selectExpr("*", "true AS has_id", "1L AS legs"), [*BAR_KEY, "has_id"], "left")
+    measured = _measure(priced.fillna({"legs": 0}), _SIDE_KEY)
+    ids = {"ids": "1L", "ids_with_legs": "legs"}
+    return measured.selectExpr("*", "ticker AS leg_ticker", *aliased(_LEG_WEIGHTED | ids))
 
 
-def _as_sides(measured: DataFrame, leg_ticker: str, counts_trade: str, counts_id: str, *extra: str) -> DataFrame:
-    """Make the measures additive: a row may be summed with any other of its book, day, side and leg ticker.
+def _pool_legs(trades: DataFrame, bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids that can have several legs, and their sides: one per book, day, side and ticker of the id's legs.
 
-    A trade may be spread over several rows, one per bar or leg ticker. `counts_trade` holds on exactly one of them,
-    and `counts_id` on exactly one row of a buy id, at the date from which the id pairs.
+    To keep the measures additive, a trade's own are on the row of its own ticker only, and an id is counted on its
+    first buy only.
     """
-    measures = {
-        **{name: f"if({counts_trade}, {name}, 0)" for name in _OWN},
-        **{name: f"{name} * trades" for name in _LEG},
-        **{f"leg_{name}": f"{name} * legs" for name in _LEG_WEIGHTED},
-        "ids": f"if({counts_id}, 1L, 0L)",
-        "ids_with_legs": f"if({counts_id} AND legs > 0, 1L, 0L)",
-    }
-    keys = [*BOOK, "trade_date", "trade_type", "trade_id", f"{leg_ticker} AS leg_ticker"]
-    return measured.selectExpr(*keys, *aliased(measures), *extra)
-
-
-def _pool_legs(measured: DataFrame) -> DataFrame:
-    """Sides for the rows of reused ids: copies merged, then one row per ticker that the id is booked in."""
-    own = named(**{name: f"sum(if(first_bar, {name}, 0))" for name in _OWN})
-    bookings = measured.groupBy(*_ID, "trader_name", "ticker", "trade_date", "trade_type").agg(*own, *sums(_LEG))
-    bookings = materialize(bookings.selectExpr("*", f"{books.match_day()} AS match_day"), "reused-bookings")
+    repeated_days = bars.groupBy(*BAR_KEY).count().where("count > 1")
+    with_id = trades.where("trade_id IS NOT NULL")
+    ids = with_id.groupBy(*_ID).count().where("count > 1").select(*_ID)
+    ids = materialize(ids.union(look_up(with_id, repeated_days, BAR_KEY, "left_semi").select(*_ID)), "pooled-ids")
 
+    bookings = materialize(_bookings(with_id.join(ids, _ID, "left_semi"), bars), "pooled-bookings")
     book = "struct(trader_name, match_day)"
     per_ticker = bookings.groupBy(*_ID, *named(leg_ticker="ticker")).agg(
         *sums(_LEG),
@@ -125,22 +114,47 @@ def _pool_legs(measured: DataFrame) -> DataFrame:
             books_differ=f"min({book}) != max({book})",
         ),
     )
-    pooled = per_ticker.selectExpr(
-        "*", "books_differ OR count(*) OVER (PARTITION BY desk, trade_id) > 1 AS in_several_books"
-    )
-    attached = bookings.where(CAN_PAIR).drop(*_LEG).join(pooled, _ID)
+    several = "books_differ OR count(*) OVER (PARTITION BY desk, trade_id) > 1 AS in_several_books"
+    attached = look_up(bookings.where(CAN_PAIR).drop(*_LEG), per_ticker.selectExpr("*", several), _ID)
     counts_id = "NOT in_several_books AND trade_date <=> first_buy"
-    sides = _as_sides(attached, "leg_ticker", "leg_ticker = ticker", counts_id, "in_several_books")
-    return materialize(sides, "reused-sides")
-
-
-def _running_pairs(sides: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each day's sells against the running sums of their book's buys."""
+    measures = {
+        **{name: f"if(leg_ticker = ticker, {name}, 0)" for name in _OWN},
+        **{name: f"{name} * trades" for name in _LEG},
+        **_LEG_WEIGHTED,
+        "ids": f"if({counts_id}, 1L, 0L)",
+        "ids_with_legs": f"if({counts_id} AND legs > 0, 1L, 0L)",
+    }
+    sides = attached.selectExpr(*_SIDE_KEY, "leg_ticker", *aliased(measures), "in_several_books")
+    return ids, materialize(sides, "pooled-sides")
+
+
+def _bookings(trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """Own and leg measures per id, book, day and side. Copies of trades and of bars are counted, not joined."""
+    key = [*_ID, "trader_name", "ticker", "trade_date", "trade_type"]
+    counted = trades.groupBy(*key, "quantity", "price").agg(*named(copies="count(*)"))
+    own = counted.selectExpr(*key, *aliased({name: f"{measure} * copies" for name, measure in _OWN.items()}))
+    priced = counted.join(bars.groupBy(*bars.columns).agg(*named(bar_copies="count(*)")), BAR_KEY)
+    legs = _measure(priced.selectExpr("*", "copies * bar_copies AS legs"), key).drop(*_OWN)
+    totals = own.unionByName(legs, allowMissingColumns=True).groupBy(*key).agg(*sums([*_OWN, *_LEG]))
+    return totals.fillna(0, list(_LEG)).selectExpr("*", f"{books.match_day()} AS match_day")
+
+
+def _running_pairs(sides: DataFrame, hot_books: DataFrame | None, bars: DataFrame) -> DataFrame:
+    """Each sell against the running sums of its book's buys."""
+    sides = sides.drop("trade_id")
+    if hot_books is not None:
+        by_day = books.daily_sides(with_keys(sides, hot_books, BOOK), _SIDE_MEASURES, ["leg_ticker"])
+        sides = without_keys(sides, hot_books, BOOK).unionByName(by_day)
     of_buys, of_sells = _legs_of("buy", "sell"), _legs_of("sell", "buy")
     both = {name: f"{of_buys[name]} + {of_sells[name]}" for name in of_buys}
-    # One sell leg brings all the buys into its ticker's row. Without one, only the buys with a leg of their own show.
-    buy_ids = "CASE WHEN sell_legs > 0 THEN buy_ids WHEN sell_trades > 0 THEN buy_ids_with_legs ELSE 0L END"
-    return _at_day_rates(books.sell_days(sides, _SIDE_MEASURES, ["leg_ticker"]), bars, both, buy_ids)
+    # Buys are counted at the day's first sell. One sell leg brings them all into its ticker's row. Without one, only
+    # the buys with a leg of their own show.
+    buy_ids = """
+        CASE WHEN NOT first_of_day THEN 0L
+             WHEN sell_legs > 0 THEN buy_ids
+             WHEN sell_trades > 0 THEN buy_ids_with_legs ELSE 0L END"""
+    matched = books.sells_against_buys(sides, _SIDE_MEASURES, ["leg_ticker"], largest_first=["legs"])
+    return _at_day_rates(matched, bars, both, buy_ids)
 
 
 def _same_id_correction(reused: DataFrame, bars: DataFrame) -> DataFrame:

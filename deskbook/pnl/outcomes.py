@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from deskbook.domain import IS_BUY, IS_SELL
 from deskbook.functions.columns import named, sums
-from deskbook.operators.ordered import running_totals, slice_groups
+from deskbook.operators.ordered import RunningSum, Total, per_group
+from deskbook.operators.skew import hot_groups, look_up, with_keys, without_keys
 from deskbook.pnl.books import BOOK, in_usd, valued_sides, with_day_rates
 from deskbook.storage.scratch import materialize
 
-# Up to this many trades in a book, comparing directly is cheaper than sorting.
+# Up to about this many trades in a book, comparing directly is cheaper than sorting.
 SMALL_BOOK_TRADES = 2048
 
 _TRADE = [*BOOK, "trade_id", "trade_date", "trade_type"]
@@ -29,13 +30,12 @@ def pair_outcomes(trades: DataFrame, bars: DataFrame, sells_only: bool = False)
     A pair counts under its sell, and unless `sells_only` also under its buy if that has another id.
     """
     sides = valued_sides(trades).select(*_TRADE, "price", "weight", "value")
-    sizes = sides.groupBy(*BOOK).agg(*named(size="count(*)", first_day="min(trade_date)", last_day="max(trade_date)"))
-    large_books = materialize(sizes.where(f"size > {SMALL_BOOK_TRADES}"), "large-books")
-    if large_books.isEmpty():
+    large_books = hot_groups(sides, BOOK, SMALL_BOOK_TRADES)
+    if large_books is None:
         outcomes = _compare_directly(sides, sells_only)
     else:
-        small = _compare_directly(sides.join(large_books, BOOK, "left_anti"), sells_only)
-        outcomes = small.unionByName(_compare_across_cuts(sides.join(large_books, BOOK), sells_only))
+        small = _compare_directly(without_keys(sides, large_books, BOOK), sells_only)
+        outcomes = small.unionByName(_compare_across_cuts(with_keys(sides, large_books, BOOK), sells_only))
     totals = outcomes.groupBy(*_TRADE).agg(*sums(_COUNTS))
     return (
         with_day_rates(totals, bars)
@@ -65,15 +65,15 @@ def _compare_directly(sides: DataFrame, sells_only: bool) -> DataFrame:
 
 
 def _compare_across_cuts(sides: DataFrame, sells_only: bool) -> DataFrame:
-    points = sides.groupBy(*_TRADE, "first_day", "last_day", "price", *named(direction="sign(weight)")).agg(
-        *named(trades="count(*)"), *sums(["weight", "value"])
-    )
-    points = materialize(points, "price-points")
+    points = sides.groupBy(*_TRADE, "price", *named(direction="sign(weight)"))
+    points = materialize(points.agg(*named(trades="count(*)"), *sums(["weight", "value"])), "price-points")
+    calendars = points.groupBy(*BOOK).agg(*named(first_day="min(trade_date)", last_day="max(trade_date)"))
+    points = look_up(points, calendars, BOOK)
     scoped = points.selectExpr("*", "false AS same_id_only", "0L AS scope")
     if not sells_only:
         # Pairs within one id are counted a second time, on their own, to be taken off the buys again.
         two_sided = points.groupBy(*BOOK, "trade_id").agg(*named(both=f"bool_or({IS_BUY}) AND bool_or({IS_SELL})"))
-        again = points.join(two_sided.where("both"), [*BOOK, "trade_id"], "left_semi")
+        again = look_up(points, two_sided.where("both"), [*BOOK, "trade_id"], "left_semi")
         scoped = scoped.unionByName(again.selectExpr("*", "true AS same_id_only", "trade_id AS scope"))
 
     at_cuts = _at_cuts(scoped)
@@ -123,11 +123,11 @@ def _price_ladders(at_cuts: DataFrame) -> DataFrame:
         "sell_value": f"sum(if({IS_SELL}, value, 0))",
     }
     rungs = materialize(at_cuts.groupBy(*_CUT, "price").agg(*named(**per_price)), "price-ladders")
-    totals = rungs.groupBy(*_CUT).agg(*named(**{f"cut_{name}": f"sum({name})" for name in per_price}))
-    up_to = {f"{kind}_up_to": kind for kind in _KINDS}
-    running = running_totals(slice_groups(rungs, _CUT, ["price"]), _CUT, ["price"], **up_to)
-    return running.join(totals, _CUT).selectExpr(
-        *totals.columns,
+    totals = {f"cut_{name}": Total(name) for name in per_price}
+    up_to = {f"{kind}_up_to": RunningSum(kind) for kind in _KINDS}
+    return per_group(rungs, _CUT, lambda ladders, over: over(ladders, ["price"], **totals, **up_to)).selectExpr(
+        *_CUT,
+        *totals,
         "price",
         *[f"{kind}_up_to - {kind} AS {kind}_below" for kind in _KINDS],
         *[f"cut_{kind} - {kind}_up_to AS {kind}_above" for kind in _KINDS],

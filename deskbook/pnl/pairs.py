@@ -9,7 +9,7 @@ from deskbook.domain import IS_BUY, IS_SELL, ON_EQUITY_DESK, ON_FX_DESK
 from deskbook.execution.market import BAR_KEY, compare_with_market
 from deskbook.functions.columns import aliased, named
 from deskbook.functions.money import AMOUNT, USD
-from deskbook.operators.spread import tile_grid, tiled_join
+from deskbook.operators.skew import look_up, tile_grid, tiled_join
 from deskbook.pnl.books import BOOK, in_books, in_usd
 
 MATCH_COLUMNS = [
@@ -26,7 +26,17 @@ MATCH_COLUMNS = [
     "sell_notes",
 ]
 
-_PNL = f"CAST((sell_price - buy_price) * quantity AS {AMOUNT}) AS pnl"
+_ID = ["desk", "trade_id"]
+_PNL = f"CAST((sell_price - buy_price) * {{quantity}} AS {AMOUNT}) AS pnl"
+
+# What a pair shows of either side.
+_SIDE_FACTS = {
+    "trade_id": "trade_id",
+    "date": "trade_date",
+    "price": "price",
+    "quantity": "quantity",
+    "notes": f"if({IS_SELL}, notes, NULL)",
+}
 
 
 def match_trades(trades: DataFrame) -> DataFrame:
@@ -38,14 +48,14 @@ def match_trades(trades: DataFrame) -> DataFrame:
 def equity_pairs(trades: DataFrame) -> DataFrame:
     """The equity desk's matches with their P&L, which is already in USD."""
     matches = match_trades(trades.where(ON_EQUITY_DESK))
-    return matches.selectExpr("*", _PNL).selectExpr("*", f"CAST(pnl AS {USD}) AS pnl_usd")
+    return matches.selectExpr("*", _PNL.format(quantity="quantity")).selectExpr("*", f"CAST(pnl AS {USD}) AS pnl_usd")
 
 
 def fx_pairs(trades: DataFrame, bars: DataFrame, overnight: bool = False) -> DataFrame:
     """The currency desk's matches, valued at the close of the sell's day. `overnight` also pairs across days."""
     sides = in_books(trades.where(ON_FX_DESK), overnight)
     matches = _match(sides, _with_close_rate(sides.where(IS_SELL), bars))
-    priced = matches.selectExpr(*MATCH_COLUMNS, "close_rate", _PNL)
+    priced = matches.selectExpr(*MATCH_COLUMNS, "close_rate", _PNL.format(quantity="quantity"))
     return priced.selectExpr("*", f"{in_usd('pnl', 'close_rate')} AS pnl_usd")
 
 
@@ -57,39 +67,19 @@ def trade_pnl(trades: DataFrame, bars: DataFrame, keep_unmatched: bool = False)
     """
     legs = compare_with_market(trades, bars, keep_without_bar=keep_unmatched)
     sides = in_books(trades)
-    facts = f"struct(trade_id, trade_date, quantity, price, if({IS_SELL}, notes, NULL) AS notes)"
-    with_legs = sides.selectExpr(*BOOK, "trade_id", f"{IS_BUY} AS own_is_buy", f"{facts} AS own").join(
-        legs.selectExpr("desk", "trade_id", "struct(*) AS leg"), ["desk", "trade_id"]
-    )
-    partners = _with_close_rate(sides, bars, keep_unmatched).selectExpr(
-        *BOOK, f"{IS_SELL} AS own_is_buy", f"{facts} AS partner", "close_rate"
-    )
-    grid = tile_grid(sides, BOOK, IS_BUY).selectExpr(
-        *BOOK,
-        """stack(2, true, left_tiles, right_tiles, false, right_tiles, left_tiles)
-           AS (own_is_buy, left_tiles, right_tiles)""",
+    matched = _legs_with_partners(legs, sides, _with_close_rate(sides, bars, keep_unmatched))
+    of_side = {"buy": "if(own_is_buy, own_{0}, partner_{0})", "sell": "if(own_is_buy, partner_{0}, own_{0})"}
+    pair = {f"{side}_{fact}": column.format(fact) for fact in _SIDE_FACTS for side, column in of_side.items()}
+    rows = (
+        matched.selectExpr(*legs.columns, "close_rate", *aliased(pair))
+        .selectExpr("*", _PNL.format(quantity="buy_quantity"))
+        .selectExpr(*legs.columns, "pnl", f"{in_usd('pnl', 'close_rate')} AS pnl_usd", *pair)
+        .drop("buy_quantity", "sell_quantity", "buy_notes")
     )
-    # A pair with one id on both sides gets that id's legs once, through its buy.
-    matched = tiled_join(with_legs, partners, [*BOOK, "own_is_buy"], grid).where(
-        """if(own_is_buy,
-              own.trade_date <= partner.trade_date,
-              own.trade_date >= partner.trade_date AND NOT own.trade_id <=> partner.trade_id)"""
-    )
-    buy, sell = "if(own_is_buy, own.{0}, partner.{0})".format, "if(own_is_buy, partner.{0}, own.{0})".format
-    pair = {
-        "buy_trade_id": buy("trade_id"),
-        "sell_trade_id": sell("trade_id"),
-        "buy_date": buy("trade_date"),
-        "sell_date": sell("trade_date"),
-        "buy_price": buy("price"),
-        "sell_price": sell("price"),
-        "sell_notes": sell("notes"),
-    }
-    priced = matched.selectExpr("*", f"CAST(({sell('price')} - {buy('price')}) * {buy('quantity')} AS {AMOUNT}) AS pnl")
-    rows = priced.selectExpr("leg.*", "pnl", f"{in_usd('pnl', 'close_rate')} AS pnl_usd", *aliased(pair))
     if not keep_unmatched:
         return rows
-    return rows.unionByName(legs.join(_paired_ids(sides), ["desk", "trade_id"], "left_anti"), allowMissingColumns=True)
+    unpaired = look_up(legs, _paired_ids(sides), _ID, "left_anti")
+    return rows.unionByName(unpaired, allowMissingColumns=True)
 
 
 def book_reach(sides: DataFrame) -> DataFrame:
@@ -98,9 +88,29 @@ def book_reach(sides: DataFrame) -> DataFrame:
     return sides.groupBy(*BOOK).agg(*named(first_buy=first_buy, last_sell=last_sell)).where("first_buy <= last_sell")
 
 
+def _legs_with_partners(legs: DataFrame, sides: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each leg with each side that has its id (`own_<fact>`) and each partner of that side (`partner_<fact>`)."""
+    book = aliased({f"book_{name}": name for name in BOOK})
+    keys = [*(f"book_{name}" for name in BOOK), "own_is_buy"]
+
+    def facts(role: str) -> list[str]:
+        return aliased({f"{role}_{fact}": column for fact, column in _SIDE_FACTS.items()})
+
+    own = legs.join(sides.selectExpr(*_ID, *book, f"{IS_BUY} AS own_is_buy", *facts("own")), _ID)
+    partners = partners.selectExpr(*book, f"{IS_SELL} AS own_is_buy", *facts("partner"), "close_rate")
+    grid = tile_grid(sides, BOOK, IS_BUY)
+    if grid is not None:
+        both_ways = "stack(2, true, left_tiles, right_tiles, false, right_tiles, left_tiles)"
+        grid = grid.selectExpr(*book, f"{both_ways} AS (own_is_buy, left_tiles, right_tiles)")
+    # A pair with one id on both sides gets that id's legs once, through its buy.
+    return tiled_join(own, partners, keys, grid).where(
+        "if(own_is_buy, own_date <= partner_date, own_date >= partner_date AND NOT own_trade_id <=> partner_trade_id)"
+    )
+
+
 def _paired_ids(sides: DataFrame) -> DataFrame:
-    paired = sides.join(book_reach(sides), BOOK).where("trade_date BETWEEN first_buy AND last_sell")
-    return paired.select("desk", "trade_id").distinct()
+    paired = look_up(sides, book_reach(sides), BOOK).where("trade_date BETWEEN first_buy AND last_sell")
+    return paired.select(*_ID).distinct()
 
 
 def _match(sides: DataFrame, sells: DataFrame) -> DataFrame:

@@ -1,43 +1,48 @@
 """Finding and reading the source tables of an environment."""
 
-from functools import cached_property
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from deskbook.domain import BAR_DATE_FLOOR
 from deskbook.sources import staging
-from deskbook.sources.csv_files import read_csv_table
+from deskbook.sources.csv_files import read_csv_table, watch_lines
 from deskbook.sources.schemas import SCHEMAS
 from deskbook.storage.files import Files
 
 ENVIRONMENTS = ("dev", "prod")
+ENVIRONMENT_SETTING = "spark.deskbook.environment"
 
-
-def require_environment(environment: str) -> str:
-    if environment not in ENVIRONMENTS:
-        raise ValueError(f"unknown environment {environment!r}; use one of {', '.join(ENVIRONMENTS)}")
-    return environment
+# Spark gives a task at least this many bytes of a scan, which leaves cores idle on a table of a few megabytes.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_WORTH_SPREADING_BYTES = 2 << 20
 
 
 class Sources:
     """The source tables under one folder, each as `<table>.parquet` or `<table>.csv`.
 
     An environment's own tables, typically the trade book and the targets, lie in `<folder>/<environment>`. Tables
-    that all environments share, such as vendor bars, lie in the folder itself.
+    that all environments share, such as vendor bars, lie in the folder itself. Unless one is given, the environment
+    is that of the session setting `spark.deskbook.environment`, or else dev.
 
-    The properties give the tables as staging would, without storing them.
+    The properties give the tables as staging would, without storing them. Each use lists the files anew, so a
+    long-running job sees what has landed since. Bars before `floor` are left out.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, environment: str = "dev"):
+    def __init__(self, spark: SparkSession, folder: str, environment: str | None = None, floor: date = BAR_DATE_FLOOR):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.environment = require_environment(environment)
+        self.environment = spark.conf.get(ENVIRONMENT_SETTING, "dev") if environment is None else environment
+        if self.environment not in ENVIRONMENTS:
+            raise ValueError(f"unknown environment {self.environment!r}; use one of {', '.join(ENVIRONMENTS)}")
+        self.floor = floor
         self._files = Files(spark, self.folder)
 
-    def location(self, table: str) -> str:
+    def location(self, table: str, suffixes: tuple[str, ...] = (".parquet", ".csv")) -> str:
         for folder in (f"{self.folder}/{self.environment}", self.folder):
-            for path in (f"{folder}/{table}.parquet", f"{folder}/{table}.csv"):
-                if self._files.exists(path):
+            for suffix in suffixes:
+                if self._files.exists(path := f"{folder}/{table}{suffix}"):
                     return path
         raise FileNotFoundError(f"no table {table} for environment {self.environment} under {self.folder}")
 
@@ -53,30 +58,53 @@ class Sources:
         as_stored = StructType([StructField(spelling.get(f.name, f.name), f.dataType) for f in declared])
         return self.spark.read.schema(as_stored).parquet(path).toDF(*declared.names)
 
-    @cached_property
+    def read_spread(self, table: str) -> DataFrame:
+        """`read` for work that is heavy per row: a table too small to keep all cores busy is dealt out to them."""
+        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+        size = self._files.size(self.location(table))
+        return rows.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES / 2 else rows
+
+    def watch(self, table: str) -> DataFrame:
+        """A stream of the files that land in a table's Parquet folder."""
+        folder = self.location(table, (".parquet",))
+        return self.spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+
+    def watch_trade_files(self) -> DataFrame:
+        """A stream of the lines of the CSV files that land in the folder `trade_files`."""
+        return watch_lines(self.spark, self.trade_files)
+
+    @property
+    def trade_files(self) -> str:
+        return self.location("trade_files", ("",))
+
+    @property
     def trades(self) -> DataFrame:
         return self.read("trading_books")
 
-    @cached_property
+    @property
+    def spread_trades(self) -> DataFrame:
+        return self.read_spread("trading_books")
+
+    @property
     def stock_metrics(self) -> DataFrame:
-        return staging.stage_stock_metrics(self.read("us_stock_metrics"))
+        return staging.stage_stock_metrics(self.read("us_stock_metrics"), self.floor)
 
-    @cached_property
+    @property
     def forex_metrics(self) -> DataFrame:
-        return staging.stage_forex_metrics(self.read("forex_metrics"))
+        return staging.stage_forex_metrics(self.read("forex_metrics"), self.floor)
 
-    @cached_property
+    @property
     def weights(self) -> DataFrame:
         return self.read("weights_table")
 
-    @cached_property
+    @property
     def equity_bars(self) -> DataFrame:
         return staging.equity_bars(self.stock_metrics)
 
-    @cached_property
+    @property
     def fx_bars(self) -> DataFrame:
         return staging.fx_bars(self.forex_metrics)
 
-    @cached_property
+    @property
     def bars(self) -> DataFrame:
         return staging.market_bars(self.stock_metrics, self.forex_metrics)

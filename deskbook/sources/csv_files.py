@@ -1,7 +1,8 @@
 """Hand-kept CSV files of trades and of target allocations.
 
 Trade files are read as text, because Spark's CSV reader forgives stray quotes, rounds long prices and cannot say
-which line it is on. Large files are split across tasks like any text file.
+which line it is on. Large files are split across tasks like any text file. A file may also come in parts, as a
+folder `file_name=<name>` of files that are numbered in order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 
 from deskbook.domain import TRADE_COLUMNS
 from deskbook.functions.columns import aliased, named
+from deskbook.operators.skew import shuffle_partitions
 from deskbook.sources.schemas import SCHEMAS
 from deskbook.storage.scratch import materialize
 from deskbook.storage.table import Table
 
+LINE_END = "\n"
+
 # A field is wholly quoted, with inner quotes doubled, or has no quote. Possessive, so that long fields cost no stack.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
@@ -42,14 +46,15 @@ def parse_trade_lines(lines: DataFrame) -> DataFrame:
     'rejected' otherwise. Empty fields are null, and nothing is trimmed.
     """
     parsed = materialize(_parse(lines.selectExpr("*", "monotonically_increasing_id() AS position")), "trade-lines")
-    lines_before = "sum(lines) OVER (PARTITION BY file_path ORDER BY block) - lines"
+    lines_before = "sum(lines) OVER (PARTITION BY whole_file ORDER BY length(file_path), file_path, block) - lines"
     blocks = (
         parsed.groupBy("file_path", "block")
         .agg(*named(lines="count(*)", first_position="min(position)"))
-        .selectExpr("file_path", "block", f"{lines_before} - first_position + 1 AS shift")
+        .transform(_name_files)
+        .selectExpr("file_path", "block", "file_name", f"{lines_before} - first_position + 1 AS shift")
     )
-    return parsed.join(blocks, ["file_path", "block"]).selectExpr(
-        "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name",
+    return parsed.join(materialize(blocks, "line-numbers"), ["file_path", "block"]).selectExpr(
+        "file_name",
         "CAST(position + shift AS int) AS line_no",
         """CASE WHEN position + shift = 1 OR raw_line = '' THEN 'skipped'
                 WHEN raw_line IS NULL THEN 'loaded'
@@ -67,7 +72,30 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("outcome = 'rejected'").select("file_name", "line_no", "raw_line")
 
 
-def load_trade_files(lines: DataFrame, output_dir: str) -> DataFrame:
+def load_log(parsed: DataFrame) -> DataFrame:
+    """Per file: what became of its lines, and the dates and total quantity of its trades."""
+    counts = {f"{outcome}_lines": f"count_if(outcome = '{outcome}')" for outcome in ("skipped", "loaded", "rejected")}
+    totals = {"first_trade_date": "min(trade_date)", "last_trade_date": "max(trade_date)", "total_quantity": "sum(quantity)"}
+    of_loaded = {name: f"{total} FILTER (WHERE outcome = 'loaded')" for name, total in totals.items()}
+    return parsed.groupBy("file_name").agg(*named(**counts, **of_loaded))
+
+
+def restore_files(archive: DataFrame, folder: str, *subfolders: str) -> None:
+    """Write archived lines (file_name, line_no, raw_line) back as files, in folders named by the `subfolders` columns.
+
+    Tasks take ranges of lines, so a long file is written as several parts at once.
+    """
+    place = [*subfolders, "file_name", "line_no"]
+    ordered = archive.repartitionByRange(shuffle_partitions(archive.sparkSession), *place).sortWithinPartitions(*place)
+    ordered.drop("line_no").write.partitionBy(*subfolders, "file_name").text(folder, lineSep=LINE_END)
+
+
+def write_csv_table(rows: DataFrame, path: str) -> None:
+    """Export a table so that `read_csv_table` gives the same values back."""
+    rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def store_trade_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables `trades` and `quarantine` with the content of the files, and return the stored trades."""
     spark = lines.sparkSession
     parsed = parse_trade_lines(lines)
@@ -96,6 +124,18 @@ def _locate(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value AS raw_line")
 
 
+def _name_files(blocks: DataFrame) -> DataFrame:
+    """Add the path and the name of the file that each part belongs to. Paths, and names in folders, are URL-encoded."""
+    decoded = "url_decode(replace({}, '+', '%2B'))".format
+    named_by_folder = decoded("replace(substr(last_step, length('file_name=') + 1), '__HIVE_DEFAULT_PARTITION__')")
+    return blocks.selectExpr(
+        "*",
+        "regexp_replace(file_path, '(/file_name(=|%3D)[^/]*)/[^/]*$', '$1') AS whole_file",
+        decoded("substring_index(whole_file, '/', -1)") + " AS last_step",
+        f"if(whole_file = file_path, last_step, {named_by_folder}) AS file_name",
+    )
+
+
 def _parse(lines: DataFrame) -> DataFrame:
     """Add the typed trade columns, and keep raw_line only where the line is not a valid trade."""
     unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""

@@ -10,6 +10,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -22,6 +23,16 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def count(self, folder: str) -> int:
+        """The number of visible entries of a folder, without fetching each name."""
+        if not self.exists(folder):
+            return 0
+        return len(self._system.listStatus(self._path(folder), self._name_filter("[!._]*")))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -31,6 +31,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
+def output_path(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job stores its tables: the folder that the caller names, or else a scratch path."""
+    return str(output_dir).rstrip("/") if output_dir else scratch_path(spark, "output")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to a scratch table and read them back.
 

@@ -6,8 +6,8 @@ Nothing is ever changed in place or deleted. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +15,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskbook.functions.columns import same_key
+from deskbook.operators.skew import with_keys
 from deskbook.storage.files import Files
 
-# Upserts are folded into one plain folder once there are this many.
-MAX_PATCHES = 32
+# A table is rewritten as one folder once it has this many appends or upserts.
+MAX_PATCHES = 256
 
 
 @dataclass(frozen=True)
 class _Commit:
-    version: int
-    batch_id: int | None
-    schema: dict
-    folders: list[str]
-    patches: list[str]
+    version: int = 0
+    progress: dict[str, int] = field(default_factory=dict)
+    schema: dict | None = None
+    key: list[str] = field(default_factory=list)
+    base: str | None = None
+    patches: list[str] = field(default_factory=list)
+
+    def has_reached(self, progress: Mapping[str, int]) -> bool:
+        return bool(progress) and all(self.progress.get(name, -1) >= mark for name, mark in progress.items())
 
 
 class Table:
-    """Parquet under `path`. `key` is needed for upserts only; a key may own several rows."""
+    """Parquet under `path`. A table with a `key` takes upserts, one without takes appends. A key may own several rows.
+
+    Writes take keywords that say how far the input has been read, such as `batch=7`. The marks are committed with the
+    rows, and an append or upsert whose marks were reached before does nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
@@ -39,106 +48,116 @@ class Table:
         self.key = list(key)
         self._files = Files(spark, path)
 
+    @property
+    def version(self) -> int:
+        """The number of complete writes so far."""
+        return self._latest().version
+
+    @property
+    def progress(self) -> dict[str, int]:
+        return self._latest().progress
+
     def exists(self) -> bool:
-        return self._latest() is not None
+        return self.version > 0
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this batch is already in the table. Batch ids must rise."""
-        return _covers(self._latest(), batch_id)
+    def has_reached(self, **progress: int) -> bool:
+        return self._latest().has_reached(progress)
 
     def read(self) -> DataFrame:
         """The rows of the last complete write. Later writes do not change the returned frame."""
-        commit = self._required()
-        return self._rows(commit, commit.patches)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
+        return self._rows(self._latest())
+
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows to take away from an earlier version, and the rows to add, to get the current one."""
+        then, now = self._load(version), self._latest()
+        if now == then:
+            return self._rows(now).limit(0), self._rows(now).limit(0)
+        if then.base != now.base:
+            return self._rows(then), self._rows(now)
+        written = self._scan(now, now.patches[len(then.patches) :])
+        removed = with_keys(self._rows(then), written, now.key) if now.key else self._rows(then).limit(0)
+        return removed, _visible(written)
+
+    def replace(self, rows: DataFrame, **progress: int) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._commit(self._latest(), None, rows, [self._write(rows)], [])
-        return self.read()
+        commit = _Commit(self.version + 1, progress, rows.schema.jsonValue(), self.key, self._write(rows))
+        self._save(commit)
+        return self._rows(commit)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add rows, unless this batch was added before."""
-        latest = self._latest()
-        if not _covers(latest, batch_id):
-            self._patch(latest, batch_id, rows, None)
+    def append(self, rows: DataFrame, **progress: int) -> None:
+        """Add rows to a table without a key."""
+        self._patch(rows, None, progress)
 
-    def upsert(self, rows: DataFrame, batch_id: int, keys: DataFrame | None = None) -> None:
-        """Make `rows` the only rows of their keys, unless this batch was applied before.
+    def upsert(self, rows: DataFrame, keys: DataFrame | None = None, **progress: int) -> None:
+        """Make `rows` the only rows of their keys. Only the change is written; readers apply it with an anti join.
 
-        Pass `keys`, a superset of the rows' keys, to also drop the keys that have no rows any more. Only the change
-        is written; readers apply it with an anti join.
+        Pass `keys` to also drop those of them that have no rows any more.
         """
-        latest = self._latest()
-        if _covers(latest, batch_id):
-            return
-        if latest is not None and len(latest.patches) >= MAX_PATCHES:
-            self.compact()
-            latest = self._latest()
-        self._patch(latest, batch_id, rows, keys)
-
-    def last_written(self) -> DataFrame:
-        """The rows that the latest append or upsert wrote."""
-        commit = self._required()
-        return self._scan(commit, commit.patches[-1:]).where("NOT _dropped").drop("_version", "_dropped")
-
-    def before_last_write(self) -> DataFrame:
-        """The table as it was before the latest append or upsert."""
-        commit = self._required()
-        return self._rows(commit, commit.patches[:-1])
+        self._patch(rows, keys, progress)
 
     def compact(self) -> None:
-        """Rewrite the table as one plain folder. Call it only between batches."""
-        latest, rows = self._required(), self.read()
-        self._commit(latest, latest.batch_id, rows, [self._write(rows)], [])
-
-    def _rows(self, commit: _Commit, patches: list[str]) -> DataFrame:
-        rows = self._scan(commit, commit.folders + patches)
-        if self.key and patches and len(commit.folders + patches) > 1:
-            newer = self._scan(commit, patches).select(*self.key, "_version")
-            superseded = f"{same_key(self.key, 'stored', 'newer')} AND newer._version > coalesce(stored._version, 0)"
-            rows = rows.alias("stored").join(newer.distinct().alias("newer"), F.expr(superseded), "left_anti")
-        if patches:
-            rows = rows.where("_dropped IS NOT TRUE")
-        return rows.drop("_version", "_dropped")
+        """Rewrite the table as one folder."""
+        self.replace(self.read(), **self.progress)
 
-    def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add("_version", "long").add("_dropped", "boolean")
-        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
-        return rows if folders else rows.limit(0)
+    def unused_folders(self) -> list[str]:
+        """What earlier or broken-off writes left behind. An operator may remove it while no job uses the table."""
+        latest = self._latest()
+        in_use = {"commits", latest.base, *latest.patches}
+        return [f"{self.path}/{name}" for name in self._files.names(self.path) if name not in in_use]
 
-    def _patch(self, latest: _Commit | None, batch_id: int, rows: DataFrame, keys: DataFrame | None) -> None:
+    def _patch(self, rows: DataFrame, keys: DataFrame | None, progress: dict[str, int]) -> None:
+        latest = self._latest()
+        if latest.has_reached(progress):
+            return
+        if latest.base is None:
+            self.replace(rows, **progress)
+            return
         patch = rows.selectExpr("*", "false AS _dropped")
         if keys is not None:
             patch = patch.unionByName(keys.selectExpr(*self.key, "true AS _dropped"), allowMissingColumns=True)
-        folder = self._write(patch.selectExpr("*", f"{_next_version(latest)}L AS _version"))
-        folders, patches = (latest.folders, latest.patches) if latest else ([], [])
-        self._commit(latest, batch_id, rows, folders, [*patches, folder])
+        version = latest.version + 1
+        folder = self._write(patch.selectExpr("*", f"{version}L AS _version"))
+        if not progress and self._scan(latest, [folder]).isEmpty():
+            return
+        patches = [*latest.patches, folder]
+        self._save(replace(latest, version=version, progress=latest.progress | progress, patches=patches))
+        if len(patches) >= MAX_PATCHES:
+            self.compact()
+
+    def _rows(self, commit: _Commit) -> DataFrame:
+        if commit.base is None:
+            raise FileNotFoundError(f"no complete table at {self.path}")
+        if not commit.patches:
+            return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(f"{self.path}/{commit.base}")
+        rows = self._scan(commit, [commit.base, *commit.patches])
+        if commit.key:
+            newer = self._scan(commit, commit.patches).select(*commit.key, "_version").distinct()
+            superseded = f"{same_key(commit.key, 'stored', 'newer')} AND newer._version > coalesce(stored._version, 0)"
+            rows = rows.alias("stored").join(newer.alias("newer"), F.expr(superseded), "left_anti")
+        return _visible(rows)
+
+    def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add("_version", "long").add("_dropped", "boolean")
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"data-{uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _commit(
-        self, latest: _Commit | None, batch_id: int | None, rows: DataFrame, folders: list[str], patches: list[str]
-    ) -> None:
-        commit = _Commit(_next_version(latest), batch_id, rows.schema.jsonValue(), folders, patches)
-        self._files.create_text(f"{self.path}/commits/{commit.version:012d}.json", json.dumps(asdict(commit)))
+    def _latest(self) -> _Commit:
+        version = self._files.count(f"{self.path}/commits")
+        return self._load(version) if version else _Commit()
 
-    def _latest(self) -> _Commit | None:
-        names = self._files.names(f"{self.path}/commits")
-        return _Commit(**json.loads(self._files.read_text(f"{self.path}/commits/{names[-1]}"))) if names else None
-
-    def _required(self) -> _Commit:
-        latest = self._latest()
-        if latest is None:
-            raise FileNotFoundError(f"no complete table at {self.path}")
-        return latest
+    def _load(self, version: int) -> _Commit:
+        return _Commit(**json.loads(self._files.read_text(self._commit_path(version))))
 
+    def _save(self, commit: _Commit) -> None:
+        self._files.create_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
 
-def _next_version(latest: _Commit | None) -> int:
-    return latest.version + 1 if latest else 1
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:012d}.json"
 
 
-def _covers(latest: _Commit | None, batch_id: int) -> bool:
-    return latest is not None and latest.batch_id is not None and batch_id <= latest.batch_id
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where("_dropped IS NOT TRUE").drop("_version", "_dropped")
