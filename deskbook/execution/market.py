@@ -4,13 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from deskbook.domain import BEST_PRICE, IS_BUY, MIDDLE_PRICE, ON_PRICED_DESK, SIDE_SIGN, WORST_PRICE
+from deskbook.domain import BEST_PRICE, HAS_SIDE, IS_BUY, MIDDLE_PRICE, ON_PRICED_DESK, SIDE_SIGN, WORST_PRICE
 from deskbook.functions.columns import aliased, all_present, named
 from deskbook.functions.money import ratio, rounded_percent
 from deskbook.operators.skew import look_up
 
 INSTRUMENT = ["desk", "ticker"]
-BAR_KEY = [*INSTRUMENT, "trade_date"]
+BAR_KEY = ["ticker", "trade_date", "desk"]
 
 
 def compare_with_market(trades: DataFrame, bars: DataFrame, keep_without_bar: bool = False) -> DataFrame:
@@ -29,9 +29,8 @@ def rate_execution(priced: DataFrame, percent: Callable[[str, str], str] = round
     An edge is how much better the trader did than a market price. Overall, a buy is judged by what it was worth at
     the close, and a sell by what it gained since the open.
     """
-    edges = priced.selectExpr("*", f"{SIDE_SIGN} AS side").selectExpr(
-        "*", "side * (day_open - price) AS open_edge", "side * (day_close - price) AS close_edge"
-    )
+    edge = "CASE trade_type WHEN 'BUY' THEN day_{0} - price WHEN 'SELL' THEN price - day_{0} END AS {0}_edge"
+    edges = priced.selectExpr("*", f"{HAS_SIDE} AS has_side", edge.format("open"), edge.format("close"))
     ratings = {
         "vs_open_performance_pct": percent("open_edge", "day_open"),
         "vs_close_performance_pct": percent("close_edge", "day_close"),
@@ -41,7 +40,7 @@ def rate_execution(priced: DataFrame, percent: Callable[[str, str], str] = round
         "price_performance": f"""
             CASE WHEN open_edge > 0 AND close_edge > 0 THEN '{BEST_PRICE}'
                  WHEN open_edge < 0 AND close_edge < 0 THEN '{WORST_PRICE}'
-                 WHEN side IS NOT NULL THEN '{MIDDLE_PRICE}' END""",
+                 WHEN has_side THEN '{MIDDLE_PRICE}' END""",
         "relative_performance_pct": percent(f"if({IS_BUY}, close_edge, open_edge)", f"if({IS_BUY}, price, day_open)"),
     }
     return edges.selectExpr(*priced.columns, *aliased(ratings))
@@ -61,7 +60,7 @@ def compare_with_last_close(trades: DataFrame, bars: DataFrame) -> DataFrame:
     trades = trades.where(ON_PRICED_DESK)
     traded_days = trades.where(all_present(*BAR_KEY)).select(*BAR_KEY).distinct()
     days = traded_days.unionByName(daily_closes(bars), allowMissingColumns=True)
-    so_far = "IGNORE NULLS OVER (PARTITION BY desk, ticker ORDER BY trade_date)"
+    so_far = "IGNORE NULLS OVER (PARTITION BY ticker, desk ORDER BY trade_date)"
     last_closes = days.selectExpr(
         "*",
         f"last(if(day_close IS NULL, NULL, trade_date)) {so_far} AS bar_date",
@@ -86,4 +85,4 @@ def _against(moment: str) -> str:
     return f"""
         CASE WHEN {moment}_edge > 0 THEN 'Better than {moment}'
              WHEN {moment}_edge < 0 THEN 'Worse than {moment}'
-             WHEN side IS NOT NULL THEN 'Equal to {moment}' END"""
+             WHEN has_side THEN 'Equal to {moment}' END"""

@@ -18,6 +18,11 @@ def at_rate(amount: str, rate: str) -> str:
     return f"CAST({in_ticks} * 0.0001 AS {USD})"
 
 
+def usd_times(usd: str, count: str) -> str:
+    """A USD value times a whole number, with all 8 decimals."""
+    return at_rate(f"CAST(CAST({usd} AS decimal(32,8)) * 10000 AS {AMOUNT}) * {count}", "0.0001")
+
+
 def usd_minus(left: str, right: str) -> str:
     """The difference of two USD values, with all 8 decimals."""
     return f"(CAST({left} AS decimal(37,8)) - CAST({right} AS decimal(37,8)))"
@@ -31,9 +36,9 @@ def ratio(numerator: str, denominator: str) -> str:
 def rounded_percent(part: str, whole: str) -> str:
     """100 * part / whole to 2 decimals, with halves away from zero; null if `whole` is zero.
 
-    The division is decimal, also for whole numbers, so that an exact half is seen as one.
+    The quotient is a decimal, so an exact half is seen as one. A narrow `part` leaves it 15 places, so a near half is not.
     """
-    return f"try_cast(try_divide(100BD * {part}, {whole}) AS decimal(18,2))"
+    return f"try_cast(try_divide(100 * CAST({part} AS decimal(19,4)), {whole}) AS decimal(18,2))"
 
 
 def ticks(price: str) -> str:

@@ -53,7 +53,7 @@ def trader_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def pnl_by_signal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which stated reasons make money: matched P&L by the signal and driver in the buy's or the sell's note."""
     sources = Sources(spark, source_dir)
-    return reports.pnl_by_reason(sources.trades, sources.bars, _reasons(sources))
+    return reports.pnl_by_reason(sources.spread_trades, sources.bars, _reasons(sources))
 
 
 def sentiment_vs_execution(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskbook.domain import EXECUTION_STRATEGY, MARKET_SIGNAL
 from deskbook.functions.columns import literal_rows, named
-from deskbook.functions.text import digest, phrases, words
+from deskbook.functions.text import digest, words
 from deskbook.operators.skew import look_up
 from deskbook.storage.files import Files
+from deskbook.storage.scratch import materialize
 from deskbook.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -49,10 +50,10 @@ class NoteModel(ABC):
         """Fit and save on the reviews that are not held out, then store and log the quality on the others."""
         # One featureless example at either end of the range keeps the fit defined when reviews are few or all agree.
         ends = [{"terms": [], "label": label, "weight": 1.0} for label in self.label_range]
-        prior = literal_rows(self.spark, ends, "terms array<string>, label double, weight double")
+        prior = literal_rows(self.spark, ends, "terms array<int>, label double, weight double")
         examples = self._examples(reviews.where("NOT held_out")).select(*prior.columns).union(prior)
         version = self._files.count(self._versions) + 1
-        self._estimator().fit(_hashed(examples)).save(f"{self._versions}/{version}")
+        self._estimator().fit(materialize(_hashed(examples).drop("terms"), "examples")).save(f"{self._versions}/{version}")
         self._loaded = self.saved_as.load(f"{self._versions}/{version}")
 
         tested = self.score(reviews.where(f"held_out AND {self.usable_label}"))
@@ -69,7 +70,7 @@ class NoteModel(ABC):
         """Training rows with `terms`, `label` and `weight`."""
 
     def _estimator(self) -> Estimator:
-        return LogisticRegression(regParam=1e-4, **_FIT)
+        return LogisticRegression(regParam=1e-4, rawPredictionCol="", **_FIT)
 
     def _predict(self, examples: DataFrame) -> DataFrame:
         if self._loaded is None:
@@ -179,14 +180,15 @@ def _hashed(examples: DataFrame) -> DataFrame:
 
 
 def _note_terms(rows: DataFrame) -> DataFrame:
-    with_words = rows.selectExpr("*", f"{words('notes')} AS note_words")
-    return with_words.selectExpr(*rows.columns, f"concat(note_words, {phrases('note_words', 2)}) AS terms")
+    """Add as `terms` the hashes of a note's words and word pairs."""
+    terms = "flatten(transform(note_words, (word, place) -> array(hash(word), hash(word, get(note_words, place + 1)))))"
+    return rows.selectExpr("*", f"{words('notes')} AS note_words").selectExpr(*rows.columns, f"{terms} AS terms")
 
 
 def _token_terms(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per token of each note, with its `place` and, as `terms`, that place and the tokens around it."""
+    """One row per token of each note, with its `place` and, as `terms`, hashes of that and of the tokens around it."""
     tokens = rows.selectExpr(*kept, f"regexp_extract_all(lower(notes), r'{_TOKEN}', 0) AS tokens")
-    around = [f"concat_ws(' ', '{step}', get(tokens, place + {step}))" for step in range(-4, 2)]
+    around = [f"hash({step}, get(tokens, place + {step}))" for step in range(-4, 2)]
     return tokens.selectExpr("*", "posexplode(tokens) AS (place, token)").selectExpr(
-        *kept, "place", f"array(concat('at ', least(place, 12)), {', '.join(around)}) AS terms"
+        *kept, "place", f"array(hash('place', least(place, 12)), {', '.join(around)}) AS terms"
     )

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from deskbook.domain import HAS_SIDE, ON_EQUITY_DESK, ON_PRICED_DESK, SIDE_SIGN
 from deskbook.execution.market import BAR_KEY, compare_with_market, daily_closes
 from deskbook.functions.columns import named, sums
-from deskbook.functions.money import at_rate, ratio
+from deskbook.functions.money import ratio, usd_times
 from deskbook.functions.text import phrases, words
 from deskbook.functions.times import month_start
 from deskbook.notes.lexicon import Lexicon
 from deskbook.notes.scoring import score_notes
 from deskbook.operators.skew import look_up
+from deskbook.pnl.books import DESK_ID
 from deskbook.pnl.outcomes import pair_outcomes
 from deskbook.storage.scratch import materialize
 
@@ -27,17 +28,16 @@ def pnl_by_reason(trades: DataFrame, bars: DataFrame, lexicon: Lexicon) -> DataF
     legs = look_up(trades.where(f"{ON_PRICED_DESK} AND {HAS_SIDE}"), bars_per_day, BAR_KEY)
     legs = score_notes(legs, lexicon, ["phrase", "trade_driver"])
     legs = legs.groupBy(*reason, "trade_id").agg(*named(own_legs="sum(bars)"))
-    outcomes = pair_outcomes(trades, bars).groupBy("desk", "trade_id").agg(*sums(["pairs", "winning_pairs", "pnl_usd"]))
-    in_ticks = "CAST(CAST(pnl_usd AS decimal(32,8)) * 10000 AS decimal(38,4))"
+    outcomes = pair_outcomes(trades, bars).groupBy(*DESK_ID).agg(*sums(["pairs", "winning_pairs", "pnl_usd"]))
     return (
-        legs.join(outcomes, ["desk", "trade_id"])
+        legs.join(outcomes, DESK_ID)
         .groupBy(*reason)
         .agg(
             *named(
                 legs="sum(own_legs * pairs)",
                 trades="count(*)",
                 winning_legs="sum(own_legs * winning_pairs)",
-                pnl_usd=at_rate(f"sum(own_legs * {in_ticks})", "0.0001"),
+                pnl_usd=f"sum(if(own_legs = 1, pnl_usd, {usd_times('pnl_usd', 'own_legs')}))",
             )
         )
     )
@@ -66,7 +66,7 @@ def forward_returns(
     trades: DataFrame, bars: DataFrame, lexicon: Lexicon, horizons: tuple[int, ...] = (1, 5, 20)
 ) -> DataFrame:
     """Per signal phrase and horizon: how often, and how far, the stock went the trader's way that many closes later."""
-    ahead = "lead(day_close, {0}) OVER (PARTITION BY desk, ticker ORDER BY trade_date) AS close_{0}"
+    ahead = "lead(day_close, {0}) OVER (PARTITION BY ticker, desk ORDER BY trade_date) AS close_{0}"
     closes = daily_closes(bars).selectExpr("*", *map(ahead.format, horizons))
     noted = trades.where(f"{ON_EQUITY_DESK} AND {HAS_SIDE} AND notes IS NOT NULL")
     signals = score_notes(noted, lexicon, ["phrase"]).where("phrase IS NOT NULL")
@@ -98,11 +98,8 @@ def unlisted_phrases(trades: DataFrame, signal_phrases: DataFrame, places: int =
     top = counts.orderBy(F.desc("trade_rows"), "phrase").limit(places)
     place = "row_number() OVER (ORDER BY trade_rows DESC, phrase) AS place"
     leaders = materialize(top.selectExpr(place, "phrase", "trade_rows"), "leading-phrases")
-    return (
-        uses.join(leaders, "phrase")
-        .groupBy("place", "phrase", "trade_rows")
-        .agg(*named(traders="count(DISTINCT trader_name)"))
-    )
+    users = uses.join(leaders, "phrase").groupBy("place").agg(*named(traders="count(DISTINCT trader_name)"))
+    return leaders.join(users, "place")
 
 
 def stock_wordings(trades: DataFrame) -> DataFrame:

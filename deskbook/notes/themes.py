@@ -1,12 +1,14 @@
 """Recurring themes in notes, found without labels or word lists."""
 
-from pyspark.ml import Pipeline
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskbook.functions.columns import literal_rows, named, sums
+from deskbook.functions.columns import is_in, literal_rows, named, sums
 from deskbook.functions.text import words
 from deskbook.storage.scratch import materialize
 
@@ -39,23 +41,31 @@ def theme_mix(trades: DataFrame, themes: int = 12) -> DataFrame:
 def discover_themes(texts: DataFrame, themes: int) -> tuple[DataFrame, DataFrame]:
     """The `theme` of each distinct text that has a recurring word, and each theme's `theme_words`."""
     spark = texts.sparkSession
-    lettered = f"filter({words('notes')}, word -> length(word) > 2 AND word >= 'a') AS note_words"
+    lettered = f"array_distinct(filter({words('notes')}, word -> length(word) > 2 AND word >= 'a')) AS note_words"
     worded = materialize(texts.selectExpr("notes", lettered), "note-words")
-    counter = CountVectorizer(inputCol="note_words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=2, binary=True)
-    counter = counter.fit(worded)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    frequencies = worded.selectExpr("explode(note_words) AS word").groupBy("word").agg(*named(texts="count(*)"))
+    recurring = frequencies.where("texts > 1").orderBy(F.desc("texts"), "word").limit(VOCABULARY_SIZE).collect()
+    if not recurring:
         return texts.selectExpr("notes", "int(NULL) AS theme"), literal_rows(spark, [], _THEME_SCHEMA)
 
-    counted = counter.transform(worded).where(F.size(F.unwrap_udt("counts")["values"]) > 0)
-    steps = [
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=themes, seed=0, maxIter=10, tol=0.01, predictionCol="theme"),
-    ]
-    model = Pipeline(stages=steps).fit(counted)
+    vocabulary = [row.word for row in recurring]
+    rarity = np.log1p(worded.count() / np.array([row.texts for row in recurring]))
+    to_vectors = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="note_words", outputCol="present"),
+            ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="present", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+        ]
+    )
+    known = worded.where(f"exists(note_words, word -> {is_in('word', vocabulary)})")
+    vectors = materialize(to_vectors.transform(known).select("notes", "features"), "note-vectors")
+    model = KMeans(k=themes, seed=0, maxIter=10, tol=0.01, predictionCol="theme").fit(vectors)
     names = [
-        {"theme": theme, "theme_words": " ".join(vocabulary[i] for i in (-centre).argsort()[:_WORDS_PER_NAME] if centre[i])}
-        for theme, centre in enumerate(model.stages[-1].clusterCenters())
+        {"theme": theme, "theme_words": " ".join(vocabulary[word] for word in _leading(centre))}
+        for theme, centre in enumerate(model.clusterCenters())
     ]
-    return model.transform(counted).select("notes", "theme"), literal_rows(spark, names, _THEME_SCHEMA)
+    return model.transform(vectors).select("notes", "theme"), literal_rows(spark, names, _THEME_SCHEMA)
+
+
+def _leading(centre: np.ndarray) -> list[int]:
+    return [word for word in np.argsort(-centre, kind="stable")[:_WORDS_PER_NAME] if centre[word] > 0]

@@ -39,6 +39,11 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None, *
     return None if hot.isEmpty() else materialize(hot, "hot-groups")
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str], count: str = "row_count") -> DataFrame:
+    """The keys that are on several rows, with their number of rows. They are stored, so Spark knows how few they are."""
+    return materialize(rows.groupBy(*keys).agg(*named(**{count: "count(*)"})).where(f"{count} > 1"), "repeated-keys")
+
+
 def with_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is listed. Nulls equal each other."""
     return rows.alias("own").join(listed.alias("listed"), F.expr(same_key(keys, "own", "listed")), "left_semi")

@@ -35,7 +35,7 @@ class Model:
 # Each model comes after those that it reads. The desk mart equals a summary of int_trade_pnl, but is computed from
 # staging so that it never has to list the pairs.
 MODELS = {
-    _TRADES: Model(STAGING, lambda sources: stage_trades(sources.spread_trades)),
+    _TRADES: Model(STAGING, lambda sources: stage_trades(sources.trades)),
     _FOREX: Model(STAGING, lambda sources: sources.forex_metrics),
     _STOCKS: Model(STAGING, lambda sources: sources.stock_metrics),
     "stg_weights": Model(STAGING, lambda sources: stage_weights(sources.weights)),

@@ -25,7 +25,8 @@ class Warehouse:
         self._published: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{require_model(name).layer}/{name}")
+        rows_per_file = self.sources.rows_per_file("trading_books") if name == "stg_trading_books" else 0
+        return Table(self.spark, f"{self.folder}/{require_model(name).layer}/{name}", rows_per_file=rows_per_file)
 
     def failures(self, suite: str) -> Table:
         """Where the failures of a suite of checks are kept."""

@@ -20,7 +20,9 @@ from deskbook.functions.columns import aliased, all_present, named, sums
 from deskbook.functions.money import USD, at_rate
 from deskbook.operators.skew import look_up
 
-BOOK = ["desk", "trader_name", "ticker", "match_day"]
+# Keys start with their most selective column, which is the one that Spark's sort compares quickly.
+BOOK = ["trader_name", "ticker", "desk", "match_day"]
+DESK_ID = ["trade_id", "desk"]
 
 CAN_PAIR = f"{ON_PRICED_DESK} AND {HAS_SIDE} AND {all_present('trader_name', 'ticker', 'trade_date')}"
 WEIGHT = f"if({IS_BUY}, quantity, 1L)"
@@ -41,27 +43,25 @@ def in_books(trades: DataFrame, fx_overnight: bool = False) -> DataFrame:
     return trades.where(CAN_PAIR).selectExpr("*", f"{match_day(fx_overnight)} AS match_day")
 
 
-def daily_sides(sides: DataFrame, measures: Sequence[str], split_by: Sequence[str] = ()) -> DataFrame:
-    """Sum the measures per book, day and side. However hot a book is, it now has a few rows per calendar day."""
-    return sides.groupBy(*BOOK, "trade_date", "trade_type", *split_by).agg(*sums(measures))
+def daily_sides(sides: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Sum the measures per book, day and side. However hot a book is, it now has two rows per calendar day at most."""
+    return sides.groupBy(*BOOK, "trade_date", "trade_type").agg(*sums(measures))
 
 
-def sells_against_buys(
-    sides: DataFrame, measures: Sequence[str], split_by: Sequence[str] = (), largest_first: Sequence[str] = ()
-) -> DataFrame:
+def sells_against_buys(sides: DataFrame, measures: Sequence[str], largest_first: str) -> DataFrame:
     """One row per sell row: its own `sell_<measure>`, and `buy_<measure>` summed over the buys that it matches.
 
-    `first_of_day` marks one sell row per book, day and value of `split_by`: the one that leads by `largest_first`.
+    `first_of_day` marks one sell row per book and day, one with the greatest value of the measure `largest_first`.
     A book is sorted by one task, so hot books must have gone through `daily_sides`.
     """
-    day = ["trade_date", "trade_type", *split_by]
-    in_order = f"PARTITION BY {', '.join(BOOK)} ORDER BY {', '.join([*day, *map('{} DESC'.format, largest_first)])}"
+    moment = ["trade_date", "trade_type"]
+    in_order = f"PARTITION BY {', '.join(BOOK)} ORDER BY {', '.join(moment)}, {largest_first} DESC"
     # Sorting by hand keeps the window's arguments, a second copy of all measures, out of the shuffle.
-    ordered = sides.repartition(*BOOK).sortWithinPartitions(*BOOK, *day, *map(F.desc, largest_first))
+    ordered = sides.repartition(*BOOK).sortWithinPartitions(*BOOK, *moment, F.desc(largest_first))
     running = ordered.selectExpr(
         *BOOK,
-        *day,
-        f"NOT ({' AND '.join(f'{name} <=> lag({name}) OVER ({in_order})' for name in day)}) AS first_of_day",
+        *moment,
+        f"NOT ({' AND '.join(f'{name} <=> lag({name}) OVER ({in_order})' for name in moment)}) AS first_of_day",
         *[f"{name} AS sell_{name}" for name in measures],
         *[f"sum(if({IS_BUY}, {name}, NULL)) OVER ({in_order} {_SO_FAR}) AS buy_{name}" for name in measures],
     )
@@ -70,7 +70,7 @@ def sells_against_buys(
 
 def sell_days(sides: DataFrame, measures: Sequence[str]) -> DataFrame:
     """`sells_against_buys` with one row per book and day with sells."""
-    return sells_against_buys(daily_sides(sides, measures), measures)
+    return sells_against_buys(daily_sides(sides, measures), measures, measures[0]).drop("first_of_day")
 
 
 def valued_sides(trades: DataFrame) -> DataFrame:

@@ -1,213 +1,147 @@
 """Totals of the trade-level P&L per desk, ticker and sell date, computed without listing pairs or legs.
 
 The rows to be summed are those of `pairs.trade_pnl`: each pair once for every leg of its buy's id and once for every
-leg of its sell's id. So every trade brings two sets of measures, its own (`_OWN`) and those of its id's legs (`_LEG`),
-and each total is the leg measures of one side times the own measures of the other. Running sums over a book's buys
-give one factor, and each sell the other.
+leg of its sell's id. Each total is thus the leg measures of one side times the own measures of the other. Running sums
+over a book's buys give one factor, and each sell gives the other.
 
-Almost every id has at most one leg, the trade itself. The others (ids on several rows, or on a day with several bars)
-are set apart first and have their legs pooled. They then join the same running sums, with two exceptions that are
-added separately: pairs that have one id on both sides, and buys whose id also occurs in another book.
+Almost every id has at most one leg, the trade itself. The few others (ids on several rows, or on a day with several
+bars) first have their legs pooled, and then join the same running sums. Only ids that occur in several books cannot
+bring their legs along; `scattered_ids` adds those.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
-from deskbook.domain import BEST_PRICE, IS_BUY, IS_SELL, MIDDLE_PRICE, ON_PRICED_DESK, WORST_PRICE
-from deskbook.execution.market import BAR_KEY, rate_execution
+from deskbook.domain import IS_BUY, IS_SELL, ON_PRICED_DESK
+from deskbook.execution.market import BAR_KEY
 from deskbook.functions.columns import aliased, all_present, named, sums
-from deskbook.functions.money import AMOUNT, basis_points, ticks
 from deskbook.operators.parallel import in_parallel
-from deskbook.operators.skew import hot_groups, look_up, with_keys, without_keys
+from deskbook.operators.skew import hot_groups, repeated_keys, with_keys, without_keys
 from deskbook.pnl import books
-from deskbook.pnl.books import BOOK, CAN_PAIR, HAS_VALUE, WEIGHT
+from deskbook.pnl.books import BOOK, CAN_PAIR, DESK_ID
+from deskbook.pnl.measures import LEG, OWN, SHOWN_BUY_IDS, TOTALS, with_measures
+from deskbook.pnl.scattered_ids import scattered_totals
 from deskbook.storage.scratch import materialize
 
-PERCENTAGES = {
-    "vs_open": "vs_open_performance_pct",
-    "vs_close": "vs_close_performance_pct",
-    "market": "market_daily_performance_pct",
-    "relative": "relative_performance_pct",
-}
-PRICE_CLASSES = {"best": BEST_PRICE, "worst": WORST_PRICE, "middle": MIDDLE_PRICE}
-
-_ID = ["desk", "trade_id"]
-_CELL = ["desk", "leg_ticker", "trade_date"]
-_PRICES = ["price", "day_open", "day_close"]
+_SIDE_KEY = [*BOOK, "trade_date", "trade_type"]
 
-_OWN = {
-    "trades": "1L",
-    "valued": f"if({HAS_VALUE}, 1L, 0L)",
-    "weight": f"if({HAS_VALUE}, {WEIGHT}, 0L)",
-    "value": f"coalesce(CAST({WEIGHT} * price AS {AMOUNT}), 0)",
-}
-# Over a row that stands for `legs` equal legs. Percentages are whole basis points, so the order of summing never shows.
-_LEG = {
-    "legs": "legs",
-    "quantity_sum": "coalesce(quantity * legs, 0L)",
-    "quantity_count": "if(quantity IS NULL, 0L, legs)",
-    **{f"{name}_sum": f"coalesce({pct} * legs, 0D)" for name, pct in PERCENTAGES.items()},
-    **{f"{name}_count": f"if({pct} IS NULL, 0L, legs)" for name, pct in PERCENTAGES.items()},
-    **{f"{name}_count": f"if(price_performance = '{label}', legs, 0L)" for name, label in PRICE_CLASSES.items()},
+# What a row of `trades` equal trades adds to the running sums, given the legs of one id. An id counts at its first buy.
+_SIDE = {
+    **{name: name for name in OWN},
+    **{name: f"{name} * trades" for name in LEG},
+    **{f"leg_{name}": f"{name} * legs" for name in ("valued", "weight", "value")},
+    "ids": "if(first_buy, 1L, 0L)",
+    "ids_with_legs": "if(first_buy AND legs > 0, 1L, 0L)",
 }
-_LEG_WEIGHTED = {f"leg_{name}": f"{name} * legs" for name in ("valued", "weight", "value")}
-_SIDE_KEY = [*BOOK, "trade_date", "trade_type", "trade_id"]
-_SIDE_MEASURES = [*_OWN, *_LEG, *_LEG_WEIGHTED, "ids", "ids_with_legs"]
-_TOTALS = [*_LEG, "pnl_count", "pnl_sum"]
 
 
 def leg_totals(trades: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per desk, ticker and sell date (trade_date), sums over the leg rows of the pairs whose buy has an id.
+    """Per desk, ticker and sell date (trade_date), the TOTALS over the leg rows of the pairs whose buy has an id.
 
-    Gives `buy_ids`, the number of distinct buy ids, and `<x>_sum` and `<x>_count` over the non-null values of
-    quantity, pnl (in USD) and the PERCENTAGES (in basis points), and `<x>_count` for the PRICE_CLASSES.
+    `buy_ids` is the number of distinct buy ids. `<x>_sum` and `<x>_count` are over the non-null values of quantity,
+    pnl (in USD) and the percentages, and `<x>_count` counts each price class.
     """
     trades = trades.where(f"{ON_PRICED_DESK} AND {all_present(*BAR_KEY)}").drop("notes")
+    trades = trades.selectExpr("*", f"{books.match_day()} AS match_day", "trade_id IS NOT NULL AS has_id")
     bars = bars.select(*BAR_KEY, "day_open", "day_close")
-    (pooled_ids, pooled), hot_books = in_parallel(
-        trades.sparkSession, lambda: _pool_legs(trades, bars), lambda: hot_groups(books.in_books(trades), BOOK)
+    reused_ids, repeated_days, hot_books = in_parallel(
+        trades.sparkSession,
+        lambda: repeated_keys(trades.where("has_id"), DESK_ID, "id_rows"),
+        lambda: repeated_keys(bars, BAR_KEY, "day_bars"),
+        lambda: hot_groups(trades.where(CAN_PAIR), BOOK),
     )
-    scattered_buys = pooled.where(f"{IS_BUY} AND in_several_books")
-    sides = _single_leg_sides(trades.join(pooled_ids, _ID, "left_anti"), bars).unionByName(
-        pooled.where(f"{IS_SELL} OR NOT in_several_books").drop("in_several_books")
-    )
-    parts = [_running_pairs(sides, hot_books, bars), _same_id_correction(pooled, bars)]
-    if not scattered_buys.isEmpty():
-        parts.append(_scattered_pairs(scattered_buys, sides, bars))
-    totals = reduce(DataFrame.unionByName, parts).groupBy(*_CELL).agg(*sums([*_TOTALS, "buy_ids"]))
-    return totals.where("legs > 0").withColumnRenamed("leg_ticker", "ticker")
-
-
-def _measure(priced: DataFrame, keys: list[str]) -> DataFrame:
-    """Own and leg measures of trades that have their bar's prices and a number of `legs`."""
-    in_ticks = priced.selectExpr(*keys, "quantity", "legs", *aliased(_OWN | {name: ticks(name) for name in _PRICES}))
-    return rate_execution(in_ticks, basis_points).selectExpr(*keys, *_OWN, *aliased(_LEG))
-
-
-def _single_leg_sides(trades: DataFrame, bars: DataFrame) -> DataFrame:
-    """Sides for trades that are their id's only leg. A sell without an id pairs, but has no leg."""
-    paired = books.in_books(trades).selectExpr("*", "trade_id IS NOT NULL AS has_id").where(f"has_id OR {IS_SELL}")
-    priced = paired.join(bars.selectExpr("*", "true AS has_id", "1L AS legs"), [*BAR_KEY, "has_id"], "left")
-    measured = _measure(priced.fillna({"legs": 0}), _SIDE_KEY)
-    ids = {"ids": "1L", "ids_with_legs": "legs"}
-    return measured.selectExpr("*", "ticker AS leg_ticker", *aliased(_LEG_WEIGHTED | ids))
-
-
-def _pool_legs(trades: DataFrame, bars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ids that can have several legs, and their sides: one per book, day, side and ticker of the id's legs.
-
-    To keep the measures additive, a trade's own are on the row of its own ticker only, and an id is counted on its
-    first buy only.
+    marked = trades.join(reused_ids, DESK_ID, "left").join(repeated_days, BAR_KEY, "left")
+    several_legs = "has_id AND coalesce(id_rows, day_bars) IS NOT NULL"
+    single = _as_sides(_with_own_leg(marked.where(f"NOT ({several_legs})"), bars))
+    pooled = _with_pooled_legs(marked.where(several_legs), bars)
+
+    scattered_ids = pooled.where("first_in_book").groupBy(*DESK_ID).count().where("count > 1")
+    if scattered_ids.isEmpty():
+        return _totals(single, pooled, hot_books, bars).where("legs > 0")
+    scattered_ids = materialize(scattered_ids, "scattered-ids")
+    scattered = pooled.join(scattered_ids, DESK_ID, "left_semi")
+    pooled = pooled.join(scattered_ids, DESK_ID, "left_anti")
+    legless = scattered.selectExpr(*_SIDE_KEY, *OWN, *aliased(dict.fromkeys(LEG, "0L")), "false AS first_buy")
+    others = single.unionByName(_as_sides(legless))
+    added = scattered_totals(scattered, others.unionByName(_as_sides(pooled)), bars)
+    totals = _totals(others, pooled, hot_books, bars).unionByName(added)
+    return totals.groupBy(*BAR_KEY).agg(*sums(TOTALS)).where("legs > 0")
+
+
+def _with_own_leg(trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """Measures of trades that are their id's only leg. Without an id, a sell still pairs but has no leg."""
+    one_leg = bars.selectExpr("*", "true AS has_id", "1L AS legs")
+    priced = trades.where(f"has_id OR {IS_SELL}").join(one_leg, [*BAR_KEY, "has_id"], "left")
+    return with_measures(priced, _SIDE_KEY).selectExpr("*", "true AS first_buy")
+
+
+def _with_pooled_legs(trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row per id, book, day and side: its OWN, the LEG of the id in that book, and its buys so far as buy_<own>.
+
+    Copies of trades and of bars are counted before they meet. A window then sees at most two rows per calendar day.
     """
-    repeated_days = bars.groupBy(*BAR_KEY).count().where("count > 1")
-    with_id = trades.where("trade_id IS NOT NULL")
-    ids = with_id.groupBy(*_ID).count().where("count > 1").select(*_ID)
-    ids = materialize(ids.union(look_up(with_id, repeated_days, BAR_KEY, "left_semi").select(*_ID)), "pooled-ids")
-
-    bookings = materialize(_bookings(with_id.join(ids, _ID, "left_semi"), bars), "pooled-bookings")
-    book = "struct(trader_name, match_day)"
-    per_ticker = bookings.groupBy(*_ID, *named(leg_ticker="ticker")).agg(
-        *sums(_LEG),
-        *named(
-            first_buy=f"min(if({CAN_PAIR} AND {IS_BUY}, trade_date, NULL))",
-            books_differ=f"min({book}) != max({book})",
-        ),
+    key = [*_SIDE_KEY, "trade_id"]
+    trades = trades.groupBy(*key, "quantity", "price").agg(*named(copies="count(*)"))
+    bars = bars.groupBy(*bars.columns).agg(*named(bar_copies="count(*)"))
+    priced = trades.join(bars, BAR_KEY, "left").selectExpr(
+        "*", "copies * bar_copies AS legs", "quantity AS own_quantity", "price AS own_price"
     )
-    several = "books_differ OR count(*) OVER (PARTITION BY desk, trade_id) > 1 AS in_several_books"
-    attached = look_up(bookings.where(CAN_PAIR).drop(*_LEG), per_ticker.selectExpr("*", several), _ID)
-    counts_id = "NOT in_several_books AND trade_date <=> first_buy"
-    measures = {
-        **{name: f"if(leg_ticker = ticker, {name}, 0)" for name in _OWN},
-        **{name: f"{name} * trades" for name in _LEG},
-        **_LEG_WEIGHTED,
-        "ids": f"if({counts_id}, 1L, 0L)",
-        "ids_with_legs": f"if({counts_id} AND legs > 0, 1L, 0L)",
-    }
-    sides = attached.selectExpr(*_SIDE_KEY, "leg_ticker", *aliased(measures), "in_several_books")
-    return ids, materialize(sides, "pooled-sides")
+    variant = [*key, "own_quantity", "own_price", "copies"]
+    bookings = (
+        with_measures(priced, variant)
+        .groupBy(*variant, *OWN)
+        .agg(*sums(LEG))
+        .groupBy(*key)
+        .agg(*named(**{name: f"sum({name} * copies)" for name in OWN}), *sums(LEG))
+    )
+    in_order = f"PARTITION BY trade_id, {', '.join(BOOK)} ORDER BY trade_date, trade_type"
+    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    pooled = bookings.selectExpr(
+        *key,
+        *OWN,
+        *[f"sum({name}) OVER ({whole}) AS {name}" for name in LEG],
+        *[f"sum(if({IS_BUY}, {name}, 0)) OVER ({in_order}) AS buy_{name}" for name in OWN],
+        f"row_number() OVER ({in_order}) = 1 AS first_in_book",
+    )
+    return materialize(pooled.selectExpr("*", f"{IS_BUY} AND buy_trades = trades AS first_buy"), "pooled-legs")
 
 
-def _bookings(trades: DataFrame, bars: DataFrame) -> DataFrame:
-    """Own and leg measures per id, book, day and side. Copies of trades and of bars are counted, not joined."""
-    key = [*_ID, "trader_name", "ticker", "trade_date", "trade_type"]
-    counted = trades.groupBy(*key, "quantity", "price").agg(*named(copies="count(*)"))
-    own = counted.selectExpr(*key, *aliased({name: f"{measure} * copies" for name, measure in _OWN.items()}))
-    priced = counted.join(bars.groupBy(*bars.columns).agg(*named(bar_copies="count(*)")), BAR_KEY)
-    legs = _measure(priced.selectExpr("*", "copies * bar_copies AS legs"), key).drop(*_OWN)
-    totals = own.unionByName(legs, allowMissingColumns=True).groupBy(*key).agg(*sums([*_OWN, *_LEG]))
-    return totals.fillna(0, list(_LEG)).selectExpr("*", f"{books.match_day()} AS match_day")
+def _as_sides(measured: DataFrame) -> DataFrame:
+    return measured.where(CAN_PAIR).selectExpr(*_SIDE_KEY, *aliased(_SIDE))
 
 
-def _running_pairs(sides: DataFrame, hot_books: DataFrame | None, bars: DataFrame) -> DataFrame:
-    """Each sell against the running sums of its book's buys."""
-    sides = sides.drop("trade_id")
+def _totals(others: DataFrame, pooled: DataFrame, hot_books: DataFrame | None, bars: DataFrame) -> DataFrame:
+    """Set each sell against the running sums of its book's buys, sum by day, and apply the day's rates."""
+    sides = others.unionByName(_as_sides(pooled))
     if hot_books is not None:
-        by_day = books.daily_sides(with_keys(sides, hot_books, BOOK), _SIDE_MEASURES, ["leg_ticker"])
+        by_day = books.daily_sides(with_keys(sides, hot_books, BOOK), list(_SIDE))
         sides = without_keys(sides, hot_books, BOOK).unionByName(by_day)
     of_buys, of_sells = _legs_of("buy", "sell"), _legs_of("sell", "buy")
-    both = {name: f"{of_buys[name]} + {of_sells[name]}" for name in of_buys}
-    # Buys are counted at the day's first sell. One sell leg brings them all into its ticker's row. Without one, only
-    # the buys with a leg of their own show.
-    buy_ids = """
-        CASE WHEN NOT first_of_day THEN 0L
-             WHEN sell_legs > 0 THEN buy_ids
-             WHEN sell_trades > 0 THEN buy_ids_with_legs ELSE 0L END"""
-    matched = books.sells_against_buys(sides, _SIDE_MEASURES, ["leg_ticker"], largest_first=["legs"])
-    return _at_day_rates(matched, bars, both, buy_ids)
-
-
-def _same_id_correction(reused: DataFrame, bars: DataFrame) -> DataFrame:
-    """A pair with one id on both sides got that id's legs from both. This takes the sell's back."""
-    buys = _prefixed(reused.where(f"{IS_BUY} AND trades > 0"), "buy", "trade_id", "trade_date AS buy_date")
-    sells = _prefixed(reused.where(IS_SELL), "sell", "trade_id", "trade_date", "leg_ticker")
-    matched = sells.join(buys, [*BOOK, "trade_id"]).where("buy_date <= trade_date")
-    return _at_day_rates(matched, bars, {name: f"-({x})" for name, x in _legs_of("sell", "buy").items()}, "0L")
-
-
-def _scattered_pairs(scattered_buys: DataFrame, sides: DataFrame, bars: DataFrame) -> DataFrame:
-    """Buys whose id occurs in several books, against their books' sell days.
-
-    Running sums would count such an id once per book and could not file its legs under other tickers. Here the id is
-    kept, at the cost of one row per day on which the book has sells.
-    """
-    sells = sides.where(IS_SELL).join(scattered_buys.select(*BOOK), BOOK, "left_semi")
-    sells = books.daily_sides(sells, _SIDE_MEASURES, ["leg_ticker"])
-    sells = _prefixed(sells, "sell", "trade_date", "leg_ticker AS sell_ticker")
-    buys = _prefixed(scattered_buys, "buy", "trade_id", "trade_date AS buy_date", "leg_ticker AS buy_ticker")
-    matched = (
-        buys.join(sells, BOOK)
-        .where("buy_date <= trade_date AND (buy_trades > 0 OR sell_trades > 0)")
-        .selectExpr("*", "stack(2, true, buy_ticker, false, sell_ticker) AS (of_buy, leg_ticker)")
+    paired = books.sells_against_buys(sides, list(_SIDE), largest_first="legs").selectExpr(
+        *BAR_KEY,
+        *aliased({name: f"{of_buys[name]} + {of_sells[name]}" for name in of_buys}),
+        f"if(first_of_day, {SHOWN_BUY_IDS}, 0L) AS buy_ids",
     )
-    of_buys, of_sells = _legs_of("buy", "sell"), _legs_of("sell", "buy")
-    either = {name: f"if(of_buy, {of_buys[name]}, {of_sells[name]})" for name in of_buys}
-    rows = _at_day_rates(matched, bars, either, "0L", "trade_id").where("legs > 0")
-    return rows.groupBy(*_CELL, "trade_id").agg(*sums(_TOTALS)).selectExpr(*_CELL, *_TOTALS, "1L AS buy_ids")
-
-
-def _legs_of(side: str, other: str) -> dict[str, str]:
-    """Sums over the rows that one side's legs make with the pairs of the two sides."""
-    gain, cost = f"{side}_leg_value * {other}_weight", f"{other}_value * {side}_leg_weight"
-    return {
-        **{name: f"{side}_{name} * {other}_trades" for name in _LEG},
-        "pnl_count": f"{side}_leg_valued * {other}_valued",
-        "pnl_sum": f"({gain} - {cost})" if side == "sell" else f"({cost} - {gain})",
-    }
-
-
-def _at_day_rates(matched: DataFrame, bars: DataFrame, totals: dict[str, str], buy_ids: str, *extra: str) -> DataFrame:
-    """Evaluate the totals, then count and convert them as the bars of the pairs' day demand."""
-    local = matched.selectExpr(*BAR_KEY, "leg_ticker", *aliased(totals), f"{buy_ids} AS buy_ids", *extra)
+    # A pair with one id on both sides got that id's legs from both, so the sell's are taken back.
+    counted_twice = (
+        pooled.where(f"{CAN_PAIR} AND {IS_SELL} AND buy_trades > 0")
+        .selectExpr("*", *aliased({f"sell_{name}": measure for name, measure in _SIDE.items()}))
+        .selectExpr(*BAR_KEY, *aliased({name: f"-({total})" for name, total in of_sells.items()}), "0L AS buy_ids")
+    )
+    local = paired.unionByName(counted_twice).groupBy(*BAR_KEY).agg(*sums(TOTALS))
     return books.with_day_rates(local, bars).selectExpr(
-        *_CELL,
-        *[f"{name} * bars AS {name}" for name in _LEG],
+        *BAR_KEY,
+        *[f"{name} * bars AS {name}" for name in LEG],
         "pnl_count * rates AS pnl_count",
         f"{books.in_usd('pnl_sum')} AS pnl_sum",
         "buy_ids",
-        *extra,
     )
 
 
-def _prefixed(sides: DataFrame, side: str, *extra: str) -> DataFrame:
-    return sides.selectExpr(*BOOK, *extra, *[f"{name} AS {side}_{name}" for name in _SIDE_MEASURES])
+def _legs_of(side: str, other: str) -> dict[str, str]:
+    """Sums over the rows that one side's legs make with the pairs of the two sides."""
+    own_value, other_value = f"{side}_leg_value * {other}_weight", f"{other}_value * {side}_leg_weight"
+    return {
+        **{name: f"{side}_{name} * {other}_trades" for name in LEG},
+        "pnl_count": f"{side}_leg_valued * {other}_valued",
+        "pnl_sum": f"({own_value} - {other_value})" if side == "sell" else f"({other_value} - {own_value})",
+    }

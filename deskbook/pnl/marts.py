@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from deskbook.domain import REGION
 from deskbook.functions.columns import named
 from deskbook.functions.money import ratio
-from deskbook.pnl.leg_totals import PERCENTAGES, PRICE_CLASSES, leg_totals
+from deskbook.pnl.leg_totals import leg_totals
+from deskbook.pnl.measures import PERCENTAGES, PRICE_CLASSES
 
 
 def daily_metrics(trades: DataFrame, bars: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def daily_metrics(trades: DataFrame, bars: DataFrame) -> DataFrame:
 
 def pnl_by_desk(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """`daily_metrics` with the running P&L of each desk and ticker."""
-    running = "sum(total_pnl_usd) OVER (PARTITION BY desk, ticker ORDER BY trade_date) AS cumulative_pnl_usd"
+    running = "sum(total_pnl_usd) OVER (PARTITION BY ticker, desk ORDER BY trade_date) AS cumulative_pnl_usd"
     return daily_metrics(trades, bars).selectExpr("*", running)
 
 

@@ -5,12 +5,14 @@ All other joins happen before the pairing, so that pairs are produced last and a
 
 from pyspark.sql import DataFrame
 
-from deskbook.domain import IS_BUY, IS_SELL, ON_EQUITY_DESK, ON_FX_DESK
+from deskbook.domain import IS_BUY, IS_SELL, ON_EQUITY_DESK, ON_FX_DESK, ON_PRICED_DESK
 from deskbook.execution.market import BAR_KEY, compare_with_market
 from deskbook.functions.columns import aliased, named
 from deskbook.functions.money import AMOUNT, USD
-from deskbook.operators.skew import look_up, tile_grid, tiled_join
-from deskbook.pnl.books import BOOK, in_books, in_usd
+from deskbook.operators.parallel import in_parallel
+from deskbook.operators.skew import look_up, repeated_keys, tile_grid, tiled_join
+from deskbook.pnl.books import BOOK, CAN_PAIR, DESK_ID, in_books, in_usd, match_day
+from deskbook.storage.scratch import materialize
 
 MATCH_COLUMNS = [
     "buy_trade_id",
@@ -26,7 +28,6 @@ MATCH_COLUMNS = [
     "sell_notes",
 ]
 
-_ID = ["desk", "trade_id"]
 _PNL = f"CAST((sell_price - buy_price) * {{quantity}} AS {AMOUNT}) AS pnl"
 
 # What a pair shows of either side.
@@ -67,7 +68,7 @@ def trade_pnl(trades: DataFrame, bars: DataFrame, keep_unmatched: bool = False)
     """
     legs = compare_with_market(trades, bars, keep_without_bar=keep_unmatched)
     sides = in_books(trades)
-    matched = _legs_with_partners(legs, sides, _with_close_rate(sides, bars, keep_unmatched))
+    matched = _legs_with_partners(legs, trades, _with_close_rate(sides, bars, keep_unmatched))
     of_side = {"buy": "if(own_is_buy, own_{0}, partner_{0})", "sell": "if(own_is_buy, partner_{0}, own_{0})"}
     pair = {f"{side}_{fact}": column.format(fact) for fact in _SIDE_FACTS for side, column in of_side.items()}
     rows = (
@@ -78,7 +79,7 @@ def trade_pnl(trades: DataFrame, bars: DataFrame, keep_unmatched: bool = False)
     )
     if not keep_unmatched:
         return rows
-    unpaired = look_up(legs, _paired_ids(sides), _ID, "left_anti")
+    unpaired = look_up(legs, _paired_ids(sides), DESK_ID, "left_anti")
     return rows.unionByName(unpaired, allowMissingColumns=True)
 
 
@@ -88,29 +89,41 @@ def book_reach(sides: DataFrame) -> DataFrame:
     return sides.groupBy(*BOOK).agg(*named(first_buy=first_buy, last_sell=last_sell)).where("first_buy <= last_sell")
 
 
-def _legs_with_partners(legs: DataFrame, sides: DataFrame, partners: DataFrame) -> DataFrame:
-    """Each leg with each side that has its id (`own_<fact>`) and each partner of that side (`partner_<fact>`)."""
-    book = aliased({f"book_{name}": name for name in BOOK})
-    keys = [*(f"book_{name}" for name in BOOK), "own_is_buy"]
+def _legs_with_partners(legs: DataFrame, trades: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each leg with each side that has its id (`own_<fact>`) and each partner of that side (`partner_<fact>`).
 
-    def facts(role: str) -> list[str]:
-        return aliased({f"{role}_{fact}": column for fact, column in _SIDE_FACTS.items()})
+    Unless its id is reused, a leg's side is its own trade, so only the sides of reused ids are joined.
+    """
+    book = {f"book_{name}": name for name in BOOK}
+    own = book | {"own_is_buy": IS_BUY} | {f"own_{fact}": column for fact, column in _SIDE_FACTS.items()}
+    partner = book | {"own_is_buy": IS_SELL} | {f"partner_{fact}": column for fact, column in _SIDE_FACTS.items()}
+    sides = in_books(trades)
 
-    own = legs.join(sides.selectExpr(*_ID, *book, f"{IS_BUY} AS own_is_buy", *facts("own")), _ID)
-    partners = partners.selectExpr(*book, f"{IS_SELL} AS own_is_buy", *facts("partner"), "close_rate")
-    grid = tile_grid(sides, BOOK, IS_BUY)
+    def sides_of_reused_ids() -> DataFrame:
+        reused = sides.join(repeated_keys(trades.where(ON_PRICED_DESK), DESK_ID), DESK_ID, "left_semi")
+        return materialize(reused.selectExpr(*DESK_ID, *aliased({f"reused_{n}": c for n, c in own.items()})), "sides")
+
+    reused, grid = in_parallel(legs.sparkSession, sides_of_reused_ids, lambda: tile_grid(sides, BOOK, IS_BUY))
     if grid is not None:
         both_ways = "stack(2, true, left_tiles, right_tiles, false, right_tiles, left_tiles)"
-        grid = grid.selectExpr(*book, f"{both_ways} AS (own_is_buy, left_tiles, right_tiles)")
+        grid = grid.selectExpr(*aliased(book), f"{both_ways} AS (own_is_buy, left_tiles, right_tiles)")
+    with_sides = (
+        legs.where("trade_id IS NOT NULL")
+        .selectExpr("*", "trade_price AS price", f"{match_day()} AS match_day")
+        .join(reused.selectExpr("*", "true AS is_reused"), DESK_ID, "left")
+        .where(f"is_reused OR ({CAN_PAIR})")
+        .selectExpr(*legs.columns, *aliased({name: f"if(is_reused, reused_{name}, {own[name]})" for name in own}))
+    )
+    matched = tiled_join(with_sides, partners.selectExpr(*aliased(partner), "close_rate"), [*book, "own_is_buy"], grid)
     # A pair with one id on both sides gets that id's legs once, through its buy.
-    return tiled_join(own, partners, keys, grid).where(
+    return matched.where(
         "if(own_is_buy, own_date <= partner_date, own_date >= partner_date AND NOT own_trade_id <=> partner_trade_id)"
     )
 
 
 def _paired_ids(sides: DataFrame) -> DataFrame:
     paired = look_up(sides, book_reach(sides), BOOK).where("trade_date BETWEEN first_buy AND last_sell")
-    return paired.select(*_ID).distinct()
+    return paired.select(*DESK_ID).distinct()
 
 
 def _match(sides: DataFrame, sells: DataFrame) -> DataFrame:

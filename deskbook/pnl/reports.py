@@ -81,7 +81,7 @@ def period_rollup(desk_pnl: DataFrame) -> DataFrame:
 
 def drawdowns(desk_pnl: DataFrame) -> DataFrame:
     """Per desk and ticker, the deepest fall of running P&L below its earlier peak, and when it was made good."""
-    series = "PARTITION BY desk, ticker"
+    series = "PARTITION BY ticker, desk"
     peaks = desk_pnl.where("cumulative_pnl_usd IS NOT NULL").selectExpr(
         *BAR_KEY,
         "cumulative_pnl_usd AS running",

@@ -13,17 +13,18 @@ from deskbook.operators.ordered import LastKnown, Over, RunningSum, per_group
 
 POSITION = ["desk", "trader_name", "ticker"]
 
+_GROUP = ["trader_name", "ticker", "desk"]
 _TRADE_ORDER = ["trade_date", "trade_id", "trade_type", "price", "quantity"]
 
 
 def fifo_matches(trades: DataFrame) -> DataFrame:
     """One row per buy and sell that share units when the nth unit bought is the nth unit sold."""
-    return per_group(_fills(trades), POSITION, _match_lots)
+    return per_group(_fills(trades), _GROUP, _match_lots)
 
 
 def average_costs(trades: DataFrame) -> DataFrame:
     """Per position: its trades, final net_quantity and average_cost, and realized_pnl under moving average cost."""
-    return per_group(_fills(trades), POSITION, _final_cost)
+    return per_group(_fills(trades), _GROUP, _final_cost)
 
 
 def _fills(trades: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def mark_to_market(trades: DataFrame, bars: DataFrame) -> DataFrame:
     flows = trades.where(f"{IS_VALID_TRADE} AND {ON_PRICED_DESK}").selectExpr(*BAR_KEY, *aliased(FLOWS))
     closes = bars.where("day_close > 0").select(*BAR_KEY, "day_close")
     days = flows.unionByName(closes, allowMissingColumns=True).groupBy(*BAR_KEY)
-    so_far = {name: f"sum({name}) OVER (PARTITION BY desk, ticker ORDER BY trade_date)" for name in FLOWS}
+    so_far = {name: f"sum({name}) OVER (PARTITION BY ticker, desk ORDER BY trade_date)" for name in FLOWS}
     return (
         days.agg(*sums(FLOWS), *named(day_close="max(day_close)"))
         .selectExpr("desk", "ticker", "trade_date AS run_date", "day_close", *aliased(so_far))

@@ -19,7 +19,9 @@ def trades_without_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
     missing = days.join(bars.select(*BAR_KEY).distinct(), BAR_KEY, "left_anti")
     explained = look_up(look_up(missing, known_tickers, INSTRUMENT, "left"), market_days, ["desk", "trade_date"], "left")
     return explained.selectExpr(
-        *days.columns,
+        *INSTRUMENT,
+        "trade_date",
+        "trade_rows",
         f"""CASE WHEN ticker IS NULL OR trade_date IS NULL THEN 'missing_key'
                  WHEN trade_date < DATE '{BAR_DATE_FLOOR}' THEN 'before_floor'
                  WHEN known_ticker IS NULL THEN 'unknown_ticker'

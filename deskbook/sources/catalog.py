@@ -17,6 +17,7 @@ ENVIRONMENT_SETTING = "spark.deskbook.environment"
 # Spark gives a task at least this many bytes of a scan, which leaves cores idle on a table of a few megabytes.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTH_SPREADING_BYTES = 2 << 20
+_ROWS_PER_SMALL_FILE = 25_000
 
 
 class Sources:
@@ -58,11 +59,9 @@ class Sources:
         as_stored = StructType([StructField(spelling.get(f.name, f.name), f.dataType) for f in declared])
         return self.spark.read.schema(as_stored).parquet(path).toDF(*declared.names)
 
-    def read_spread(self, table: str) -> DataFrame:
-        """`read` for work that is heavy per row: a table too small to keep all cores busy is dealt out to them."""
-        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
-        size = self._files.size(self.location(table))
-        return rows.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES / 2 else rows
+    def rows_per_file(self, table: str) -> int:
+        """For a stored copy of a table: a limit that gives all cores a file to read, or 0 if none is needed."""
+        return _ROWS_PER_SMALL_FILE if self._leaves_cores_idle(table) else 0
 
     def watch(self, table: str) -> DataFrame:
         """A stream of the files that land in a table's Parquet folder."""
@@ -83,7 +82,9 @@ class Sources:
 
     @property
     def spread_trades(self) -> DataFrame:
-        return self.read_spread("trading_books")
+        """The trades for work that is heavy per row: a book too small to keep all cores busy is dealt out to them."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return self.trades.repartition(cores) if self._leaves_cores_idle("trading_books") else self.trades
 
     @property
     def stock_metrics(self) -> DataFrame:
@@ -108,3 +109,7 @@ class Sources:
     @property
     def bars(self) -> DataFrame:
         return staging.market_bars(self.stock_metrics, self.forex_metrics)
+
+    def _leaves_cores_idle(self, table: str) -> bool:
+        busy_at = self.spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES / 2
+        return _WORTH_SPREADING_BYTES < self._files.size(self.location(table)) < busy_at

@@ -42,10 +42,11 @@ class Table:
     rows, and an append or upsert whose marks were reached before does nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), rows_per_file: int = 0):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self._rows_per_file = rows_per_file
         self._files = Files(spark, path)
 
     @property
@@ -142,7 +143,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"data-{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.option("maxRecordsPerFile", self._rows_per_file).parquet(f"{self.path}/{folder}")
         return folder
 
     def _latest(self) -> _Commit:

@@ -18,13 +18,17 @@ from deskbook.streaming.runner import REFRESH_INTERVAL, on_each_batch
 
 def ingest_trade_files(sources: Sources, output_dir: str, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:
     """Load each CSV file once as it lands, into the tables `trades`, `quarantine` and `load_log`."""
-    outputs = {"trades": csv_files.loaded_trades, "quarantine": csv_files.rejected_lines, "load_log": csv_files.load_log}
+    trades, quarantine, log = [Table(sources.spark, f"{output_dir}/{name}") for name in ("trades", "quarantine", "load_log")]
 
     def update(lines: DataFrame, batch: int) -> None:
         parsed = csv_files.parse_trade_lines(lines)
+        in_parallel(
+            sources.spark,
+            lambda: trades.append(csv_files.loaded_trades(parsed), batch=batch),
+            lambda: quarantine.append(csv_files.rejected_lines(parsed), batch=batch),
+        )
         # The log comes last, so that it lists only files whose lines are all stored.
-        for name, select in outputs.items():
-            Table(sources.spark, f"{output_dir}/{name}").append(select(parsed), batch=batch)
+        log.append(csv_files.load_log(parsed), batch=batch)
 
     return on_each_batch(sources.watch_trade_files(), output_dir, interval, update)
 

@@ -39,7 +39,7 @@ class _Landing(Sources):
             restore_files(rows.selectExpr("*", f"pmod(xxhash64(file_name), {batches}) AS batch"), waiting, "batch")
         else:
             dealt = rows.selectExpr("*", f"monotonically_increasing_id() % {batches} AS batch")
-            dealt.write.partitionBy("batch").parquet(waiting)
+            dealt.write.option("maxRecordsPerFile", self.rows_per_file(table)).partitionBy("batch").parquet(waiting)
         self._mover.make_folder(self._watched(table))
 
     def land(self, table: str, batch: int) -> None:
