@@ -6,6 +6,7 @@ from deskbook.changes.merge import TRADE_FEED, trade_versions
 from deskbook.domain import TRADE_COLUMNS
 from deskbook.notes.lexicon import Lexicon
 from deskbook.notes.scoring import ENTITIES, extract_entities
+from deskbook.operators.skew import look_up, matching
 from deskbook.storage.scratch import materialize
 from deskbook.storage.table import Table
 
@@ -24,20 +25,22 @@ class StoredEntities:
     def build(self, trades: DataFrame) -> None:
         """Enrich and store the uncorrected trades, unless that was done before."""
         if not self.entities.exists():
-            scores = self.scores.replace(self._score(trades.select("notes").distinct(), newly_scored=False))
+            texts = trades.where("notes IS NOT NULL").select("notes").distinct()
+            scores = self.scores.replace(self._score(texts, newly_scored=False))
             enriched = trades.join(scores, "notes").select(*TRADE_COLUMNS, *ENTITIES, "newly_scored")
             TRADE_FEED.store_original(self.entities, enriched)
 
     def refresh(self, trade_changes: DataFrame) -> None:
         """Apply a batch of changes. A trade that loses its note is withdrawn like a cancelled one."""
         changed = materialize(TRADE_FEED.newer_than_stored(self.entities, trade_versions(trade_changes)), "changes")
-        texts = changed.where("NOT withdrawn").select("notes")
+        texts = changed.where("NOT withdrawn AND notes IS NOT NULL").select("notes")
 
         def scores_of_texts() -> DataFrame:
-            return self.scores.read().join(texts, "notes", "left_semi")
+            return matching(self.scores.read(), texts, ["notes"])
 
-        self.scores.append(self._score(texts.distinct().join(scores_of_texts(), "notes", "left_anti"), newly_scored=True))
-        enriched = changed.join(scores_of_texts(), "notes", "left")
+        unseen = texts.distinct().join(scores_of_texts(), "notes", "left_anti")
+        self.scores.append(self._score(unseen, newly_scored=True))
+        enriched = look_up(changed, scores_of_texts(), ["notes"], "left")
         self.entities.upsert(enriched.selectExpr("* EXCEPT (withdrawn)", "withdrawn OR notes IS NULL AS withdrawn"))
 
     def read(self) -> DataFrame:

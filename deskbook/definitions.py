@@ -8,7 +8,7 @@ with no regard for scale. The tests hold the Spark jobs to them. A file that bui
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+DEFINED = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _EMBEDDED = re.compile(r"\{([a-z_]+)\}")
 
@@ -19,7 +19,7 @@ def definition(name: str) -> str:
 
     def add(step: str) -> None:
         if step not in steps:
-            text = _FILES[step].read_text(encoding="utf-8")
+            text = DEFINED[step].read_text(encoding="utf-8")
             for line in _USES.findall(text):
                 for used in line.split(", "):
                     add(used)

@@ -12,5 +12,6 @@ FROM (
     GROUP BY ticker, trade_date
 )
 LEFT JOIN (
-    SELECT ticker, run_date AS trade_date, max(volume) AS market_volume FROM stg_stock_metrics WHERE volume > 0 GROUP BY ALL
+    SELECT ticker, run_date AS trade_date, max(volume) AS market_volume
+    FROM stg_stock_metrics WHERE volume > 0 GROUP BY ALL
 ) USING (ticker, trade_date)

@@ -25,7 +25,7 @@ _SEEDS = range(5)
 def trader_shares(trades: DataFrame, bars: DataFrame, lexicon: Lexicon, min_trades: int = 10) -> DataFrame:
     """The SHARES of each trader's priced buys and sells, for traders with at least `min_trades` of them."""
     rated = compare_with_market(trades.where(f"{HAS_SIDE} AND trader_name IS NOT NULL"), bars)
-    scored = score_notes(rated.select("trader_name", "trade_type", "price_performance", "notes"), lexicon, ["trade_driver"])
+    scored = score_notes(rated, lexicon, ["trade_driver"])
     shares = {name: f"count_if({holds}) / count(*)" for name, holds in SHARES.items()}
     counted = scored.groupBy("trader_name").agg(*named(**shares, trades="count(*)"))
     return counted.where(f"trades >= {min_trades}").drop("trades")

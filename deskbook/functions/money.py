@@ -36,7 +36,7 @@ def ratio(numerator: str, denominator: str) -> str:
 def rounded_percent(part: str, whole: str) -> str:
     """100 * part / whole to 2 decimals, with halves away from zero; null if `whole` is zero.
 
-    The quotient is a decimal, so an exact half is seen as one. A narrow `part` leaves it 15 places, so a near half is not.
+    Narrowing `part` leaves the decimal quotient 15 places, which tells exact halves from near ones.
     """
     return f"try_cast(try_divide(100 * CAST({part} AS decimal(19,4)), {whole}) AS decimal(18,2))"
 

@@ -1,23 +1,22 @@
 """Models that learn from reviewed notes what the word lists only approximate.
 
-All three are linear models over hashed text features, so their size is fixed however many reviews there are.
+All three are linear models over hashed text features, so their size is fixed however many reviews there are. MLlib
+fits them. Scoring is then a sum of weights inside one expression, which needs no shuffle and no feature vectors.
 """
 
+import json
 import logging
 from abc import ABC, abstractmethod
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from deskbook.domain import EXECUTION_STRATEGY, MARKET_SIGNAL
 from deskbook.functions.columns import literal_rows, named
-from deskbook.functions.text import digest, words
-from deskbook.operators.skew import look_up
-from deskbook.storage.files import Files
+from deskbook.functions.text import words
 from deskbook.storage.scratch import materialize
 from deskbook.storage.table import Table
 
@@ -27,143 +26,140 @@ FEATURES = 1 << 16
 
 # A word in any script, or a single mark.
 _TOKEN = r"(?U)(?:\w+|\S)"
-_FIT = {"weightCol": "weight", "standardization": False, "maxIter": 25, "tol": 1e-4}
+_TOKENS = f"regexp_extract_all(lower(notes), r'{_TOKEN}', 0) AS tokens"
+_WORDS = f"{words('notes')} AS note_words"
+
+# The features of a note are its words and word pairs. Those of a token are its place and the tokens around it.
+_PAIR = "hash('pair', word, get(note_words, place + 1))"
+_NOTE_TERMS = f"flatten(transform(note_words, (word, place) -> array(hash(word), {_PAIR})))"
+_AROUND = ", ".join(f"hash({step}, get(tokens, place + {step}))" for step in range(-4, 2))
+_TOKEN_TERMS = f"array(hash('place', least(place, 12)), {_AROUND})"
+
+_FIT = {"weightCol": "weight", "standardization": False, "regParam": 1e-4, "maxIter": 15, "tol": 1e-4}
 
 
 class NoteModel(ABC):
-    """A model kept in `<folder>/<name>`. Every training saves a new version there, and scoring loads the latest."""
+    """A model that is saved in `<folder>/<name>`, as the tables `weights` and `quality`."""
 
     name: str
     usable_label: str
-    label_range: tuple[float, float]
     quality_measures: dict[str, str]
-    saved_as: type[Model] = LogisticRegressionModel
+    label_range = (0.0, 1.0)
+    estimator: type[Estimator] = LogisticRegression
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.weights = Table(spark, f"{folder}/{self.name}/weights")
         self.quality = Table(spark, f"{folder}/{self.name}/quality")
-        self._versions = f"{folder}/{self.name}/versions"
-        self._files = Files(spark, folder)
-        self._loaded: Model | None = None
 
     def train(self, reviews: DataFrame) -> "NoteModel":
         """Fit and save on the reviews that are not held out, then store and log the quality on the others."""
         # One featureless example at either end of the range keeps the fit defined when reviews are few or all agree.
         ends = [{"terms": [], "label": label, "weight": 1.0} for label in self.label_range]
         prior = literal_rows(self.spark, ends, "terms array<int>, label double, weight double")
-        examples = self._examples(reviews.where("NOT held_out")).select(*prior.columns).union(prior)
-        version = self._files.count(self._versions) + 1
-        self._estimator().fit(materialize(_hashed(examples).drop("terms"), "examples")).save(f"{self._versions}/{version}")
-        self._loaded = self.saved_as.load(f"{self._versions}/{version}")
+        examples = self._examples(reviews.where("NOT held_out")).unionByName(prior)
+        examples = examples.groupBy("terms", "label").agg(*named(weight="sum(weight)"))
+        vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES).transform(examples)
+        model = self.estimator(**_FIT).fit(materialize(vectors.sortWithinPartitions("terms", "label"), "examples"))
+        fitted = {"intercept": model.intercept, "weights": model.coefficients.toArray().tolist()}
+        self.weights.replace(literal_rows(self.spark, [fitted], "intercept double, weights array<double>"))
 
         tested = self.score(reviews.where(f"held_out AND {self.usable_label}"))
-        measured = tested.agg(*named(held_out_reviews="count(*)", **self.quality_measures))
-        log.info("%s: %s", self.name, self.quality.replace(measured, model=version).first().asDict())
+        measured = self.quality.replace(tested.agg(*named(held_out_reviews="count(*)", **self.quality_measures)))
+        log.info("%s model: %s", self.name, measured.first().asDict())
         return self
 
     @abstractmethod
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the model's answer for each row's `notes`, which must not be null."""
+        """Add the saved model's answer for each row's `notes`, which must not be null."""
 
     @abstractmethod
     def _examples(self, reviews: DataFrame) -> DataFrame:
         """Training rows with `terms`, `label` and `weight`."""
 
-    def _estimator(self) -> Estimator:
-        return LogisticRegression(regParam=1e-4, rawPredictionCol="", **_FIT)
-
-    def _predict(self, examples: DataFrame) -> DataFrame:
-        if self._loaded is None:
-            self._loaded = self.saved_as.load(f"{self._versions}/{self.quality.progress['model']}")
-        return self._loaded.transform(_hashed(examples))
-
-    def _with_chance(self, examples: DataFrame) -> DataFrame:
-        return self._predict(examples).withColumn("chance", vector_to_array("probability")[1])
+    def _margin(self, terms: str) -> str:
+        """The saved model's linear score of an array of terms, each found where HashingTF has put it."""
+        saved = self.weights.read().first()
+        weight = f"from_json('{json.dumps(saved.weights)}', 'array<double>')[pmod(hash(term), {len(saved.weights)})]"
+        return f"aggregate({terms}, double({saved.intercept}), (total, term) -> total + {weight})"
 
 
 class DriverModel(NoteModel):
-    """Tells market signals from execution strategy by a note's words and word pairs."""
+    """Tells market signals from execution strategy."""
 
     name = "driver"
     usable_label = f"driver_label IN ('{MARKET_SIGNAL}', '{EXECUTION_STRATEGY}')"
-    label_range = (0.0, 1.0)
     quality_measures = {"accuracy": "avg(int(trade_driver = driver_label))"}
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return self._with_chance(_note_terms(rows)).selectExpr(
-            *rows.columns,
-            f"if(chance >= 0.5, '{MARKET_SIGNAL}', '{EXECUTION_STRATEGY}') AS trade_driver",
-            "chance AS market_probability",
-        )
+        judged = rows.selectExpr("*", _WORDS).selectExpr("*", f"1 / (1 + exp(-{self._margin(_NOTE_TERMS)})) AS chance")
+        driver = f"if(chance >= 0.5, '{MARKET_SIGNAL}', '{EXECUTION_STRATEGY}')"
+        return judged.selectExpr(*rows.columns, f"{driver} AS trade_driver", "chance AS market_probability")
 
     def _examples(self, reviews: DataFrame) -> DataFrame:
-        label = f"double(driver_label = '{MARKET_SIGNAL}') AS label"
-        return _note_terms(reviews.where(self.usable_label)).selectExpr("terms", label, "1D AS weight")
+        return _note_examples(reviews.where(self.usable_label), f"double(driver_label = '{MARKET_SIGNAL}')")
 
 
 class SentimentModel(NoteModel):
-    """Scores tone by words and word pairs, which lets it learn "not pleased" and "very pleased"."""
+    """Scores tone. Word pairs let it learn "not pleased" and "very pleased"."""
 
     name = "sentiment"
     usable_label = "sentiment_label BETWEEN -1 AND 1"
-    label_range = (-1.0, 1.0)
     quality_measures = {"mean_absolute_error": "avg(abs(sentiment - sentiment_label))"}
-    saved_as = LinearRegressionModel
+    label_range = (-1.0, 1.0)
+    estimator = LinearRegression
 
     def score(self, rows: DataFrame) -> DataFrame:
-        clipped = "greatest(-1D, least(1D, prediction)) AS sentiment"
-        return self._predict(_note_terms(rows)).selectExpr(*rows.columns, clipped)
+        clipped = f"greatest(-1D, least(1D, {self._margin(_NOTE_TERMS)}))"
+        return rows.selectExpr("*", _WORDS).selectExpr(*rows.columns, f"{clipped} AS sentiment")
 
     def _examples(self, reviews: DataFrame) -> DataFrame:
-        labelled = _note_terms(reviews.where(self.usable_label))
-        return labelled.selectExpr("terms", "sentiment_label AS label", "1D AS weight")
-
-    def _estimator(self) -> Estimator:
-        return LinearRegression(regParam=1e-4, solver="l-bfgs", **_FIT)
+        return _note_examples(reviews.where(self.usable_label), "sentiment_label")
 
 
 class SignalModel(NoteModel):
-    """Judges each token, by itself and its neighbours, as inside or outside the passage that names the signal.
+    """Judges each token as inside or outside the passage that names the signal.
 
     The answer is the unbroken run of inside tokens around the likeliest one.
     """
 
     name = "signal"
     usable_label = "signal_label IS NOT NULL"
-    label_range = (0.0, 1.0)
     quality_measures = {"exact_share": "avg(int(signal_answer <=> signal_label))"}
 
     # A reviewer who marked nothing may just have skipped the question, so such a review counts less.
-    _UNMARKED_WEIGHT = 0.2
+    _UNMARKED_WEIGHT = 0.25
 
     def score(self, rows: DataFrame) -> DataFrame:
-        keyed = rows.selectExpr("*", f"{digest('notes')} AS note_key")
-        judged = self._with_chance(_token_terms(keyed, "note_key"))
-        inside = "collect_set(if(chance > 0.5, struct(place, chance), NULL))"
-        runs = f"transform(sort_array({inside}), (token, rank) -> struct(token.chance, rank - token.place AS run))"
-        spans = (
-            judged.groupBy("note_key")
-            .agg(*named(inside=runs))
-            .selectExpr("*", "array_max(inside).run AS best")
+        pieces = rf"slice(regexp_extract_all(notes, r'{_TOKEN}\s*', 0), best - before, before + onwards)"
+        return (
+            rows.selectExpr("*", _TOKENS)
+            .selectExpr("*", f"transform(tokens, (token, place) -> {self._margin(_TOKEN_TERMS)}) AS margins")
+            .selectExpr(
+                "*",
+                "int(array_position(margins, array_max(margins))) AS best",
+                "array_join(transform(margins, margin -> if(margin > 0, 'i', 'o')), '') AS tags",
+            )
+            .selectExpr(
+                "*",
+                "length(substring_index(left(tags, best - 1), 'o', -1)) AS before",
+                "length(substring_index(substr(tags, best), 'o', 1)) AS onwards",
+            )
             .selectExpr(
-                "note_key",
-                "int(array_position(inside.run, best)) - best AS first_token",
-                "size(inside) - size(array_remove(inside.run, best)) AS tokens",
+                *rows.columns,
+                rf"if(onwards > 0, regexp_extract(array_join({pieces}, ''), r'(?Us).*\S', 0), NULL) AS signal_answer",
             )
         )
-        pieces = rf"slice(regexp_extract_all(notes, r'{_TOKEN}\s*', 0), first_token, tokens)"
-        passage = rf"regexp_extract(array_join({pieces}, ''), r'(?Us)\A.*\S', 0) AS signal_answer"
-        return look_up(keyed, spans, ["note_key"], "left").selectExpr(*rows.columns, passage)
 
     def _examples(self, reviews: DataFrame) -> DataFrame:
-        located = reviews.selectExpr("*", "instr(notes, signal_label) AS offset").where("offset IS NULL OR offset > 0")
+        located = reviews.selectExpr("*", "instr(notes, signal_label) AS found_at").where("NOT found_at <=> 0")
         marked = located.selectExpr(
-            "notes",
-            f"regexp_count(left(notes, offset - 1), r'{_TOKEN}') AS start",
+            _TOKENS,
+            f"regexp_count(left(notes, found_at - 1), r'{_TOKEN}') AS start",
             f"regexp_count(signal_label, r'{_TOKEN}') AS span",
         )
-        return _token_terms(marked, "start", "span").selectExpr(
-            "terms",
+        return marked.selectExpr("*", "posexplode(tokens) AS (place, token)").selectExpr(
+            f"{_TOKEN_TERMS} AS terms",
             "if(place >= start AND place < start + span, 1D, 0D) AS label",
             f"if(span IS NULL, {self._UNMARKED_WEIGHT}D, 1D) AS weight",
         )
@@ -175,20 +171,5 @@ def notes_to_score(trades: DataFrame, reviews: DataFrame) -> DataFrame:
     return texts.where("notes IS NOT NULL").groupBy("notes").agg(*named(trade_rows="sum(in_book)"))
 
 
-def _hashed(examples: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(examples)
-
-
-def _note_terms(rows: DataFrame) -> DataFrame:
-    """Add as `terms` the hashes of a note's words and word pairs."""
-    terms = "flatten(transform(note_words, (word, place) -> array(hash(word), hash(word, get(note_words, place + 1)))))"
-    return rows.selectExpr("*", f"{words('notes')} AS note_words").selectExpr(*rows.columns, f"{terms} AS terms")
-
-
-def _token_terms(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per token of each note, with its `place` and, as `terms`, hashes of that and of the tokens around it."""
-    tokens = rows.selectExpr(*kept, f"regexp_extract_all(lower(notes), r'{_TOKEN}', 0) AS tokens")
-    around = [f"hash({step}, get(tokens, place + {step}))" for step in range(-4, 2)]
-    return tokens.selectExpr("*", "posexplode(tokens) AS (place, token)").selectExpr(
-        *kept, "place", f"array(hash('place', least(place, 12)), {', '.join(around)}) AS terms"
-    )
+def _note_examples(reviews: DataFrame, label: str) -> DataFrame:
+    return reviews.selectExpr("*", _WORDS).selectExpr(f"{_NOTE_TERMS} AS terms", f"{label} AS label", "1D AS weight")

@@ -30,7 +30,7 @@ class Lexicon:
         signal_phrases: DataFrame | None = None,
         driver_terms: DataFrame | None = None,
     ):
-        driver_kind = f"CASE driver WHEN '{MARKET_SIGNAL}' THEN 'market' WHEN '{EXECUTION_STRATEGY}' THEN 'execution' END"
+        driver_kind = f"decode(driver, '{MARKET_SIGNAL}', 'market', '{EXECUTION_STRATEGY}', 'execution')"
         shapes = [
             (sentiment_terms, ["if(weight > 0, 'positive', 'negative')", "term", "abs(weight)"]),
             (signal_phrases, ["'signal'", "phrase", "0"]),

@@ -6,6 +6,7 @@ from deskbook.functions.columns import named
 from deskbook.functions.money import rounded_percent
 from deskbook.notes.lexicon import Lexicon
 from deskbook.notes.scoring import score_notes
+from deskbook.operators.skew import matching
 
 
 def signal_counts(entities: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def trader_drivers(entities: DataFrame) -> DataFrame:
 def extend_profiles(profiles: DataFrame, counts: DataFrame) -> DataFrame:
     """The profiles of the traders in `counts`, after adding those counts."""
     earlier = (
-        profiles.join(counts.select("trader_name"), "trader_name", "left_semi")
+        matching(profiles, counts, ["trader_name"])
         .selectExpr("*", "posexplode(signals_used) AS (place, signal_answer)")
         .selectExpr("trader_name", "trade_driver", "signal_answer", "if(place = 0, total_trades, 0L) AS trades")
     )

@@ -72,8 +72,7 @@ def forward_returns(
     signals = score_notes(noted, lexicon, ["phrase"]).where("phrase IS NOT NULL")
     by_horizon = ", ".join(f"{horizon}, close_{horizon}" for horizon in horizons)
     return (
-        signals.selectExpr(*BAR_KEY, "phrase", f"{SIDE_SIGN} AS side")
-        .join(closes, BAR_KEY)
+        look_up(signals.selectExpr(*BAR_KEY, "phrase", f"{SIDE_SIGN} AS side"), closes, BAR_KEY)
         .selectExpr("*", f"stack({len(horizons)}, {by_horizon}) AS (horizon, later_close)")
         .where("later_close IS NOT NULL")
         .selectExpr("phrase", "horizon", f"100 * side * {ratio('later_close - day_close', 'day_close')} AS pct")

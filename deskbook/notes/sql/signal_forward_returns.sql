@@ -6,7 +6,8 @@ WITH ahead AS (
 SELECT phrase, horizon, count(*) AS trades, count(*) FILTER (pct > 0) AS hits, avg(pct) AS avg_return_pct
 FROM (
     SELECT signal_answer AS phrase, horizon,
-        CASE trade_type WHEN 'BUY' THEN 100 WHEN 'SELL' THEN -100 END * (later_close - day_close)::DOUBLE / day_close AS pct
+        CASE trade_type WHEN 'BUY' THEN 100 WHEN 'SELL' THEN -100 END * (later_close - day_close)::DOUBLE / day_close
+            AS pct
     FROM trading_books JOIN ahead USING (desk, ticker, trade_date) JOIN note_signal USING (notes)
     WHERE phrases_found > 0
 )

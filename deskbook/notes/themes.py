@@ -59,7 +59,7 @@ def discover_themes(texts: DataFrame, themes: int) -> tuple[DataFrame, DataFrame
     )
     known = worded.where(f"exists(note_words, word -> {is_in('word', vocabulary)})")
     vectors = materialize(to_vectors.transform(known).select("notes", "features"), "note-vectors")
-    model = KMeans(k=themes, seed=0, maxIter=10, tol=0.01, predictionCol="theme").fit(vectors)
+    model = KMeans(k=themes, seed=0, maxIter=10, distanceMeasure="cosine", predictionCol="theme").fit(vectors)
     names = [
         {"theme": theme, "theme_words": " ".join(vocabulary[word] for word in _leading(centre))}
         for theme, centre in enumerate(model.clusterCenters())

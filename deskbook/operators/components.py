@@ -7,6 +7,7 @@ grows with the logarithm of a component's size, not with the length of its chain
 from pyspark.sql import DataFrame
 
 from deskbook.functions.columns import named
+from deskbook.operators.skew import look_up
 from deskbook.storage.scratch import materialize
 
 
@@ -27,12 +28,12 @@ def _least_neighbour(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours over to its least neighbour."""
     least = _least_neighbour(edges).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least_low, low) AS low")
+    return look_up(edges, least, ["low"], "left").selectExpr("high", "coalesce(least_low, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties itself and its lower neighbours to the least of them."""
-    tied = edges.join(_least_neighbour(edges), "high")
+    tied = look_up(edges, _least_neighbour(edges), ["high"])
     return tied.selectExpr("if(low = least_low, high, low) AS high", "least_low AS low").distinct()
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,5 +12,5 @@ from pyspark.sql import SparkSession
 def in_parallel(spark: SparkSession, *calls: Callable[[], Any], threads: int = 8) -> list[Any]:
     """The results of the calls, in order. They run in the caller's job group, and all end before an error is raised."""
     with ThreadPoolExecutor(threads) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(call)) for call in calls]
     return [call.result() for call in running]

@@ -21,7 +21,7 @@ _ANY_NUMBER_OF_PARTITIONS = 1_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of partitions, for a shuffle whose rows are few but cause much work, and must not be merged."""
+    """The session's number of partitions. Naming it keeps a small shuffle that causes much work from being merged."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -40,7 +40,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None, *
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], count: str = "row_count") -> DataFrame:
-    """The keys that are on several rows, with their number of rows. They are stored, so Spark knows how few they are."""
+    """The keys that are on several rows, with their number of rows. Stored, so that Spark knows how few they are."""
     return materialize(rows.groupBy(*keys).agg(*named(**{count: "count(*)"})).where(f"{count} > 1"), "repeated-keys")
 
 
@@ -64,6 +64,11 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(keys), how)
 
 
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose non-null key occurs among the others, however often it occurs there."""
+    return look_up(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+
+
 def tile_grid(rows: DataFrame, keys: Sequence[str], is_left: str) -> DataFrame | None:
     """The large groups of a many-to-many join, with the number of tiles for either side. None if there are none."""
     large = hot_groups(rows, keys, 2 * TILE_ROWS, left_rows=is_left, right_rows=f"NOT ({is_left})")
@@ -81,7 +86,6 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], grid: DataFra
     """
     if grid is None:
         return left.join(right.hint("merge"), keys)
-    cell = [*keys, "left_tile", "right_tile"]
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         distinct = rows.join(grid, keys).groupBy(*rows.columns, "left_tiles", "right_tiles").count()
@@ -92,10 +96,11 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], grid: DataFra
             f"(pmod(xxhash64({', '.join(rows.columns)}), {own}_tiles) + turn) % {own}_tiles AS {own}_tile",
             f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
         )
-        return tiled.repartition(shuffle_partitions(rows.sparkSession), *cell)
+        cell = f"struct({', '.join(keys)}, left_tile, right_tile) AS cell"
+        return tiled.selectExpr("*", cell).repartition(shuffle_partitions(rows.sparkSession), "cell")
 
     small = without_keys(left, grid, keys).join(without_keys(right, grid, keys).hint("merge"), keys)
-    large = dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), cell)
+    large = dealt(left, "left", "right").join(dealt(right, "right", "left").drop(*keys).hint("merge"), "cell")
     for side in ("left", "right"):
         large = large.selectExpr("*", f"explode(sequence(1L, {side}_copies)) AS {side}_copy")
     return small.unionByName(large.select(*small.columns))

@@ -7,6 +7,7 @@ from deskbook.execution.market import BAR_KEY, daily_closes
 from deskbook.functions.columns import named, sums
 from deskbook.functions.money import AMOUNT, ratio, usd_minus
 from deskbook.functions.times import month_start
+from deskbook.operators.skew import look_up
 from deskbook.pnl.books import PAIRED_PNL, in_usd, sell_days, valued_sides, with_day_rates
 from deskbook.pnl.cross_rates import PAIR_NAME
 from deskbook.pnl.outcomes import pair_outcomes
@@ -28,7 +29,7 @@ def leaderboard(trades: DataFrame, bars: DataFrame, places: int = 10) -> DataFra
 
 def attribution(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """Equity P&L per trader and month, split into the move between the two closes and either side's edge on its own."""
-    sides = valued_sides(trades.where(ON_EQUITY_DESK)).join(daily_closes(bars), BAR_KEY)
+    sides = look_up(valued_sides(trades.where(ON_EQUITY_DESK)), daily_closes(bars), BAR_KEY)
     days = sell_days(sides.selectExpr("*", "weight * day_close AS mark"), ["trades", "weight", "value", "mark"])
     parts = {
         "market_usd": "sell_mark * buy_weight - buy_mark * sell_weight",

@@ -13,12 +13,11 @@ from deskbook.domain import IS_BUY, IS_SELL
 from deskbook.execution.market import BAR_KEY
 from deskbook.functions.columns import aliased, named, sums
 from deskbook.functions.money import usd_times
-from deskbook.operators.parallel import in_parallel
-from deskbook.operators.skew import look_up, with_keys
+from deskbook.operators.skew import look_up, matching
 from deskbook.pnl import books
 from deskbook.pnl.books import BOOK, CAN_PAIR, DESK_ID
 from deskbook.pnl.measures import LEG, OWN, SHOWN_BUY_IDS
-from deskbook.storage.scratch import materialize
+from deskbook.storage.scratch import materialize_all
 
 _BOOK_DAY = [*BOOK, "trade_date"]
 _SELLERS = ["desk", "sellers"]
@@ -28,17 +27,15 @@ def scattered_totals(scattered: DataFrame, sides: DataFrame, bars: DataFrame) ->
     """Rows of TOTALS to add to those of `sides`, in which the `scattered` bookings took part without legs or ids."""
     pairable = scattered.where(CAN_PAIR)
     sells = pairable.where(IS_SELL).select(*_BOOK_DAY, "trade_id")
-    # A checksum names the set of scattered ids that sold on a book's day. Days with the same set reach the same tickers.
+    # A checksum names the set of scattered ids that sold on a book's day. Equal sets reach the same tickers.
     id_set = "struct(min(trade_id) AS least, max(trade_id) AS greatest, bit_xor(xxhash64(trade_id)) AS checksum)"
     sellers = sells.groupBy(*_BOOK_DAY).agg(*named(sellers=id_set))
-    days = books.sell_days(with_keys(sides, pairable, BOOK), [*OWN, "legs", "ids", "ids_with_legs"])
+    days = books.sell_days(matching(sides, pairable, BOOK), [*OWN, "legs", "ids", "ids_with_legs"])
     legs = scattered.where("first_in_book AND legs > 0").groupBy(*DESK_ID, "ticker").agg(*sums(LEG))
     seller_ids = look_up(sells, sellers, _BOOK_DAY).select("sellers", *DESK_ID).distinct()
-    days, reach = in_parallel(
-        sides.sparkSession,
-        lambda: materialize(books.with_day_rates(days, bars).join(sellers, _BOOK_DAY, "left"), "sell-days"),
-        lambda: materialize(seller_ids.join(legs, DESK_ID).select(*_SELLERS, "ticker").distinct(), "seller-reach"),
-    )
+    reach = seller_ids.join(legs, DESK_ID).select(*_SELLERS, "ticker").distinct()
+    days = books.with_day_rates(days, bars).join(sellers, _BOOK_DAY, "left")
+    days, reach = materialize_all([days, reach], "scattered-sells")
     met = _meet_sell_days(pairable, days)
     buy_ids = _other_buys_reached(days, reach).unionByName(_scattered_buys_shown(met.where(IS_BUY), legs, reach))
     return _leg_rows(met, legs).unionByName(buy_ids, allowMissingColumns=True)

@@ -1,6 +1,7 @@
 -- uses: int_trade_pnl
 SELECT desk, ticker, sell_date AS trade_date, if(contains(ticker, '/'), 'Europe', 'North America') AS region,
-    count(DISTINCT buy_trade_id) AS total_trades, sum(quantity)::BIGINT AS total_quantity, sum(pnl_usd) AS total_pnl_usd,
+    count(DISTINCT buy_trade_id) AS total_trades, sum(quantity)::BIGINT AS total_quantity,
+    sum(pnl_usd) AS total_pnl_usd,
     avg(quantity) AS avg_trade_size, avg(pnl_usd) AS avg_pnl_usd,
     avg(COLUMNS('^(vs_open|vs_close|market|relative).*_pct$')) AS 'avg_\1_performance_pct',
     count(*) FILTER (price_performance LIKE 'Best%') AS best_price_trades,

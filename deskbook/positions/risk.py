@@ -47,8 +47,9 @@ def value_at_risk(trades: DataFrame, bars: DataFrame, tail_percent: int = 5) ->
 
 
 def _open_positions(trades: DataFrame) -> DataFrame:
-    counted = trades.where(f"{ON_EQUITY_DESK} AND {HAS_SIDE} AND quantity > 0 AND {all_present('trader_name', 'ticker')}")
-    positions = counted.groupBy("trader_name", "ticker").agg(*named(position=f"sum({SIDE_SIGN} * quantity)"))
+    key = ["trader_name", "ticker"]
+    counted = trades.where(f"{ON_EQUITY_DESK} AND {HAS_SIDE} AND quantity > 0 AND {all_present(*key)}")
+    positions = counted.groupBy(*key).agg(*named(position=f"sum({SIDE_SIGN} * quantity)"))
     return materialize(positions.where("position != 0"), "open-positions")
 
 

@@ -3,7 +3,8 @@ WITH exposures AS (
     SELECT held.run_date, desk, if(contains(ticker, '/'), 'Europe', 'North America') AS region,
         sum(abs(market_value)::DOUBLE * if(desk = 'FX Desk', usd_per_unit, 1)) AS exposure_usd
     FROM position_mark_to_market held
-    LEFT JOIN fx_usd_cross_rates rate ON rate.run_date = held.run_date AND currency = regexp_extract(ticker, '(?s)/(.*)', 1)
+    LEFT JOIN fx_usd_cross_rates rate
+        ON rate.run_date = held.run_date AND currency = regexp_extract(ticker, '(?s)/(.*)', 1)
     WHERE desk != 'FX Desk' OR usd_per_unit IS NOT NULL
     GROUP BY ALL
 ), targets AS (

@@ -1,6 +1,7 @@
 -- uses: daily_closes
 WITH positions AS (
-    SELECT trader_name, ticker, sum(CASE trade_type WHEN 'BUY' THEN quantity WHEN 'SELL' THEN -quantity END)::BIGINT AS held
+    SELECT trader_name, ticker,
+        sum(CASE trade_type WHEN 'BUY' THEN quantity WHEN 'SELL' THEN -quantity END)::BIGINT AS held
     FROM trading_books
     WHERE desk = 'Equity Desk' AND trader_name IS NOT NULL AND ticker IS NOT NULL AND quantity > 0
     GROUP BY ALL
@@ -11,7 +12,8 @@ WITH positions AS (
     WHERE desk = 'Equity Desk'
     QUALIFY change IS NOT NULL
 ), results AS (
-    SELECT trader_name, count(*) AS open_positions, if(trade_date IS NULL, NULL, coalesce(sum(held * change), 0)) AS result
+    SELECT trader_name, count(*) AS open_positions,
+        if(trade_date IS NULL, NULL, coalesce(sum(held * change), 0)) AS result
     FROM positions LEFT JOIN (SELECT DISTINCT trade_date FROM moves) ON true LEFT JOIN moves USING (ticker, trade_date)
     GROUP BY trader_name, trade_date
 )

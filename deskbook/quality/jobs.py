@@ -108,10 +108,11 @@ def failing_bar_rows(spark: SparkSession, source_dir: str, output_dir: str | Non
 def repeated_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The trade ids and bar keys that occur more than once and so multiply P&L, telling copies from conflicts."""
     sources = Sources(spark, source_dir)
+    forex = sources.forex_metrics.withColumnRenamed("currency_pair_name", "ticker")
     keyed = {
         "trading_books": (sources.trades.where("trade_id IS NOT NULL"), ["trade_id"]),
         "us_stock_metrics": (sources.stock_metrics, ["run_date", "ticker"]),
-        "forex_metrics": (sources.forex_metrics.withColumnRenamed("currency_pair_name", "ticker"), ["run_date", "ticker"]),
+        "forex_metrics": (forex, ["run_date", "ticker"]),
     }
     found = in_parallel(spark, *[partial(rules.repeats, rows, key) for rows, key in keyed.values()])
     labelled = [rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in zip(keyed, found)]

@@ -17,8 +17,8 @@ def trades_without_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
     known_tickers = bars.selectExpr(*INSTRUMENT, "true AS known_ticker").distinct()
     market_days = bars.selectExpr("desk", "trade_date", "true AS market_open").distinct()
     missing = days.join(bars.select(*BAR_KEY).distinct(), BAR_KEY, "left_anti")
-    explained = look_up(look_up(missing, known_tickers, INSTRUMENT, "left"), market_days, ["desk", "trade_date"], "left")
-    return explained.selectExpr(
+    missing = look_up(missing, known_tickers, INSTRUMENT, "left")
+    return look_up(missing, market_days, ["desk", "trade_date"], "left").selectExpr(
         *INSTRUMENT,
         "trade_date",
         "trade_rows",

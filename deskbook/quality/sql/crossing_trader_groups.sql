@@ -14,4 +14,5 @@ WITH RECURSIVE crosses AS (
 )
 SELECT *
 FROM (SELECT trader_name, count(*) AS crosses FROM links GROUP BY ALL)
-JOIN (SELECT trader_name, min(other) AS group_name, count(*) AS group_size FROM reachable GROUP BY ALL) USING (trader_name)
+JOIN (SELECT trader_name, min(other) AS group_name, count(*) AS group_size FROM reachable GROUP BY ALL)
+    USING (trader_name)

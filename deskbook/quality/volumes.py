@@ -22,9 +22,10 @@ def desk_distincts(trades: DataFrame) -> DataFrame:
     }
     days = trades.where(all_present("desk", "trade_date")).groupBy("desk", "trade_date")
     periods = f"stack(3, 'day', trade_date, 'month', {month_start('trade_date')}, 'all', NULL) AS (grain, period_start)"
+    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in _COUNTED}
     return (
         days.agg(*named(trade_rows="count(*)", **sketches))
         .selectExpr("*", periods)
         .groupBy("desk", "grain", "period_start")
-        .agg(*sums(["trade_rows"]), *named(**{name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in _COUNTED}))
+        .agg(*sums(["trade_rows"]), *named(**estimates))
     )

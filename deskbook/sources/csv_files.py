@@ -75,7 +75,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def load_log(parsed: DataFrame) -> DataFrame:
     """Per file: what became of its lines, and the dates and total quantity of its trades."""
     counts = {f"{outcome}_lines": f"count_if(outcome = '{outcome}')" for outcome in ("skipped", "loaded", "rejected")}
-    totals = {"first_trade_date": "min(trade_date)", "last_trade_date": "max(trade_date)", "total_quantity": "sum(quantity)"}
+    totals = {
+        "first_trade_date": "min(trade_date)",
+        "last_trade_date": "max(trade_date)",
+        "total_quantity": "sum(quantity)",
+    }
     of_loaded = {name: f"{total} FILTER (WHERE outcome = 'loaded')" for name, total in totals.items()}
     return parsed.groupBy("file_name").agg(*named(**counts, **of_loaded))
 

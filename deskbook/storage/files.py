@@ -60,9 +60,10 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """A new, uniquely named folder that is removed when the application ends."""
-        path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-        self.make_folder(path)
-        self._system.deleteOnExit(self._path(path))
-        return path
+    def remove(self, scratch_folder: str) -> None:
+        """Only for scratch folders that this application has made itself."""
+        self._system.delete(self._path(scratch_folder), True)
+
+    def remove_at_exit(self, scratch_folder: str) -> None:
+        """Only for scratch folders that this application has made itself."""
+        self._system.deleteOnExit(self._path(scratch_folder))

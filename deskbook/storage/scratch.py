@@ -1,13 +1,20 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskbook.operators.parallel import in_parallel
 from deskbook.storage.files import Files
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -21,14 +28,21 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    return Files(spark, parent).make_temporary_folder(parent, "deskbook")
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder. What is written there lasts until the scope or the application ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, so that a stream does not pile them up."""
+    folder = scratch_path(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        Files(spark, folder).remove(folder)
 
 
 def output_path(spark: SparkSession, output_dir: str | None) -> str:
@@ -46,3 +60,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(tables: Sequence[DataFrame], purpose: str) -> list[DataFrame]:
+    """`materialize` for several tables, side by side."""
+    return in_parallel(tables[0].sparkSession, *[partial(materialize, rows, purpose) for rows in tables])
+
+
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark).rstrip("/")
+    key = spark.sparkContext.applicationId, parent
+    if key not in _application_folders:
+        folder, files = f"{parent}/deskbook-{uuid4().hex}", Files(spark, parent)
+        files.make_folder(folder)
+        files.remove_at_exit(folder)
+        _application_folders[key] = folder
+    return _application_folders[key]

@@ -75,9 +75,10 @@ class Table:
             return self._rows(now).limit(0), self._rows(now).limit(0)
         if then.base != now.base:
             return self._rows(then), self._rows(now)
-        written = self._scan(now, now.patches[len(then.patches) :])
-        removed = with_keys(self._rows(then), written, now.key) if now.key else self._rows(then).limit(0)
-        return removed, _visible(written)
+        patches = now.patches[len(then.patches) :]
+        earlier, written = self._rows(then), self._scan(now, patches)
+        removed = with_keys(earlier, written.select(*now.key).distinct(), now.key) if now.key else earlier.limit(0)
+        return removed, self._surviving(written, now, patches)
 
     def replace(self, rows: DataFrame, **progress: int) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -130,12 +131,15 @@ class Table:
             raise FileNotFoundError(f"no complete table at {self.path}")
         if not commit.patches:
             return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(f"{self.path}/{commit.base}")
-        rows = self._scan(commit, [commit.base, *commit.patches])
+        return self._surviving(self._scan(commit, [commit.base, *commit.patches]), commit, commit.patches)
+
+    def _surviving(self, rows: DataFrame, commit: _Commit, patches: list[str]) -> DataFrame:
+        """The rows whose key none of the later patches has written or dropped."""
         if commit.key:
-            newer = self._scan(commit, commit.patches).select(*commit.key, "_version").distinct()
+            newer = self._scan(commit, patches).select(*commit.key, "_version").distinct()
             superseded = f"{same_key(commit.key, 'stored', 'newer')} AND newer._version > coalesce(stored._version, 0)"
             rows = rows.alias("stored").join(newer.alias("newer"), F.expr(superseded), "left_anti")
-        return _visible(rows)
+        return rows.where("_dropped IS NOT TRUE").drop("_version", "_dropped")
 
     def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add("_version", "long").add("_dropped", "boolean")
@@ -158,7 +162,3 @@ class Table:
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:012d}.json"
-
-
-def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where("_dropped IS NOT TRUE").drop("_version", "_dropped")

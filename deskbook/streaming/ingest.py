@@ -8,7 +8,7 @@ from deskbook.functions.columns import named
 from deskbook.functions.times import MICROS_PER_HOUR, micros_between, utc_hour_start, whole_seconds
 from deskbook.operators.parallel import in_parallel
 from deskbook.operators.prune import within_range_of
-from deskbook.operators.skew import without_keys
+from deskbook.operators.skew import matching, without_keys
 from deskbook.quality.rules import failed_trade_checks
 from deskbook.sources import csv_files
 from deskbook.sources.catalog import Sources
@@ -18,7 +18,9 @@ from deskbook.streaming.runner import REFRESH_INTERVAL, on_each_batch
 
 def ingest_trade_files(sources: Sources, output_dir: str, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:
     """Load each CSV file once as it lands, into the tables `trades`, `quarantine` and `load_log`."""
-    trades, quarantine, log = [Table(sources.spark, f"{output_dir}/{name}") for name in ("trades", "quarantine", "load_log")]
+    trades = Table(sources.spark, f"{output_dir}/trades")
+    quarantine = Table(sources.spark, f"{output_dir}/quarantine")
+    log = Table(sources.spark, f"{output_dir}/load_log")
 
     def update(lines: DataFrame, batch: int) -> None:
         parsed = csv_files.parse_trade_lines(lines)
@@ -42,7 +44,7 @@ def clean_trades(sources: Sources, output_dir: str, interval: str | None = REFRE
         unseen = arrived.where(IS_VALID_TRADE)
         if clean.exists():
             nearby = within_range_of(clean.read(), unseen, "trade_date", "trade_id")
-            unseen = without_keys(unseen, nearby.join(unseen.select("trade_id"), "trade_id", "left_semi"), TRADE_COLUMNS)
+            unseen = without_keys(unseen, matching(nearby, unseen, ["trade_id"]), TRADE_COLUMNS)
         clean.append(unseen.distinct(), batch=batch)
 
     def update(arrived: DataFrame, batch: int) -> None:
@@ -69,7 +71,7 @@ def hourly_changes(sources: Sources, output_dir: str, interval: str | None = REF
         )
         deliveries.append(delivered, batch=batch)
         nearby = within_range_of(deliveries.read(), delivered, "hour_start")
-        hours.upsert(_count_hours(nearby.join(delivered.select("hour_start").distinct(), "hour_start")), batch=batch)
+        hours.upsert(_count_hours(matching(nearby, delivered, ["hour_start"])), batch=batch)
 
     return on_each_batch(sources.watch("trade_changes"), output_dir, interval, update)
 

@@ -33,7 +33,7 @@ class _Landing(Sources):
         return watch_lines(self.spark, self._watched(ARCHIVED_FILES), LINE_END)
 
     def cut(self, table: str, batches: int) -> None:
-        """Deal a table out in turns, so that every batch has late rows and related rows arrive apart. Files stay whole."""
+        """Deal rows out in turns, so that every batch has late ones and related ones arrive apart. Files stay whole."""
         rows, waiting = self.read(table), f"{self._landing}/waiting/{table}"
         if table == ARCHIVED_FILES:
             restore_files(rows.selectExpr("*", f"pmod(xxhash64(file_name), {batches}) AS batch"), waiting, "batch")

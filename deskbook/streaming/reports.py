@@ -14,6 +14,7 @@ from deskbook.notes.profiles import driver_profiles, extend_profiles, signal_cou
 from deskbook.notes.scoring import extract_entities
 from deskbook.operators.parallel import in_parallel
 from deskbook.operators.prune import within_range_of
+from deskbook.operators.skew import matching
 from deskbook.pnl.books import CAN_PAIR
 from deskbook.pnl.marts import pnl_vs_target
 from deskbook.pnl.pairs import fx_pairs
@@ -46,7 +47,7 @@ def fx_matches(sources: Sources, output_dir: str, interval: str | None = REFRESH
         new = arrived.where(f"{ON_FX_DESK} AND {CAN_PAIR}")
         meetings = [new]
         if sides.exists():
-            old = within_range_of(sides.read(), new, "trade_date").join(new.select(*book), book, "left_semi")
+            old = matching(within_range_of(sides.read(), new, "trade_date"), new, book)
             meetings = [new.unionByName(old.where(IS_SELL)), new.where(IS_SELL).unionByName(old.where(IS_BUY))]
         # Matches are committed first, so a batch that still has to write them never finds itself among the old sides.
         matches.append(reduce(DataFrame.union, [fx_pairs(trades, sources.fx_bars) for trades in meetings]), batch=batch)
@@ -125,9 +126,10 @@ def live_positions(sources: Sources, output_dir: str, interval: str | None = REF
         TRADE_FEED.merge(book, trade_versions(arrived).drop("notes"))
         if positions.has_reached(book=book.version):
             return
-        before, after = [position_flows(TRADE_FEED.live(rows)) for rows in book.changes_since(positions.progress["book"])]
+        changed = book.changes_since(positions.progress["book"])
+        before, after = [position_flows(TRADE_FEED.live(rows)) for rows in changed]
         moves = materialize(after.union(before.selectExpr(*POSITION, *[f"-{name}" for name in FLOWS])), "moves")
-        moved = net_positions(positions.read().join(moves, POSITION, "left_semi").union(moves))
+        moved = net_positions(matching(positions.read(), moves, POSITION).union(moves))
         positions.upsert(moved.where("trades > 0"), moves.where("trades < 0"), book=book.version)
 
     return on_each_batch(sources.watch("trade_changes"), output_dir, interval, update)

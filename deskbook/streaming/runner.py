@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from deskbook.storage.scratch import scratch_scope
+
 REFRESH_INTERVAL = "1 minute"
 
 
@@ -15,5 +17,10 @@ def on_each_batch(
 
     With no `interval`, the job takes what has arrived so far and then stops, which suits a scheduler.
     """
-    writer = stream.writeStream.option("checkpointLocation", f"{output_dir}/progress").foreachBatch(update)
+
+    def update_and_clean_up(arrived: DataFrame, batch: int) -> None:
+        with scratch_scope(arrived.sparkSession):
+            update(arrived, batch)
+
+    writer = stream.writeStream.option("checkpointLocation", f"{output_dir}/progress").foreachBatch(update_and_clean_up)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -40,6 +40,17 @@ def assert_matches_definition(result: DataFrame, name: str, source_dir: str | Pa
     assert_same_rows(result.toArrow(), run_sql(definition(name), source_dir))
 
 
+def values(result: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several."""
+    return sorted(row[0] if len(columns) == 1 else tuple(row) for row in result.select(*columns).collect())
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The plan as adaptive execution left it."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _flat(table: pa.Table) -> pa.Table:
     """The table with its lists as text, which Arrow can sort."""
     columns = [

@@ -84,6 +84,7 @@ def tangled_tables(seed: int, trades: int = 600, ids: int = 900) -> dict[str, li
     stocks = ["AAA", "AAA", "BBB", "CCC/B", "NOBARS"]
     pairs = ["EUR/USD", "USD/EUR", "USD/JPY", "CHF/JPY", "CHF/SEK", "ABC/XYZ", "BASKET"]
     vocabulary = "calm SUPERB uneasy awful late Wage print hedge roll review 42 café o\N{KELVIN SIGN}".split()
+    separators = [" ", " ", ", ", "_", "\n"]
 
     def pick(values: Sequence):
         return None if rng.random() < 0.04 else rng.choice(values)
@@ -92,7 +93,7 @@ def tangled_tables(seed: int, trades: int = 600, ids: int = 900) -> dict[str, li
         return pick([Decimal(text) for text in ("8", "8", "8.0004", "9.5", "10", "10", "12.3457", "16", "0", "-4")])
 
     def note() -> str | None:
-        text = "".join(rng.choice(vocabulary) + rng.choice([" ", " ", ", ", "_", "\n"]) for _ in range(rng.randrange(6)))
+        text = "".join(rng.choice(vocabulary) + rng.choice(separators) for _ in range(rng.randrange(6)))
         return pick([text, text, text, "late wage print", "hedge roll hedge", " "])
 
     def some_trade() -> tuple:
