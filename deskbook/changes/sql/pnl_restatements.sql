@@ -1,8 +1,3 @@
 -- uses: refresh_pnl_by_desk, fct_pnl_by_desk
-SELECT desk, ticker, trade_date,
-    if(was.region IS NULL, 'added', if(now.region IS NULL, 'removed', 'changed')) AS restatement,
-    was.total_trades AS old_trades, now.total_trades AS new_trades,
-    was.total_pnl_usd AS old_pnl_usd, now.total_pnl_usd AS new_pnl_usd,
-    coalesce(new_pnl_usd, 0) - coalesce(old_pnl_usd, 0) AS difference_usd
-FROM fct_pnl_by_desk was FULL JOIN refresh_pnl_by_desk now USING (desk, ticker, trade_date)
-WHERE old_trades IS DISTINCT FROM new_trades OR old_pnl_usd IS DISTINCT FROM new_pnl_usd
+WITH old_figures AS (FROM fct_pnl_by_desk), new_figures AS (FROM refresh_pnl_by_desk)
+SELECT * FROM ({differing_figures})

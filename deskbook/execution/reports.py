@@ -18,8 +18,9 @@ _QUANTILE_ACCURACY = 1000
 # Percentages beyond this are taken for typing errors.
 _PLAUSIBLE_PCT = 50
 
-# Below this share of the variance, what is left is rounding noise.
-_NOISE = 1e-13
+# Below these shares of the variance, what is left is rounding noise: between the regressors, and after the fit.
+_COLLINEAR = 1e-11
+_PERFECT_FIT = 1e-14
 
 
 def scorecard(trades: DataFrame, bars: DataFrame) -> DataFrame:
@@ -106,11 +107,11 @@ def cost_regression(trades: DataFrame, bars: DataFrame, min_trades: int = 30) ->
     )
     unexplained = "yy - size_slope * sy - market_slope * my"
     fit = {
-        "determinant": f"if(both_vary AND ss * mm - sm * sm > {_NOISE} * ss * mm, ss * mm - sm * sm, NULL)",
+        "determinant": f"if(both_vary AND ss * mm - sm * sm > {_COLLINEAR} * ss * mm, ss * mm - sm * sm, NULL)",
         "size_slope": "(sy * mm - my * sm) / determinant",
         "market_slope": "(my * ss - sy * sm) / determinant",
         "intercept": "mean_y - size_slope * mean_s - market_slope * mean_m",
-        "rmse": f"if({unexplained} <= {_NOISE} * yy, 0D, sqrt({unexplained}))",
+        "rmse": f"if({unexplained} <= {_PERFECT_FIT} * yy, 0D, sqrt({unexplained}))",
     }
     fitted = moments.where(f"trades >= {min_trades}").selectExpr("*", *aliased(fit))
     return fitted.select(*INSTRUMENT, "trades", "intercept", "size_slope", "market_slope", "rmse")

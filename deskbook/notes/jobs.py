@@ -75,6 +75,12 @@ def frequent_note_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.unlisted_phrases(sources.spread_trades, sources.read("signal_phrases"))
 
 
+def word_list_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the word lists agree with human reviews, which says how much to trust the reports built on them."""
+    sources = Sources(spark, source_dir)
+    return reports.agreement_with_reviews(sources.read("note_labels"), Lexicon.of(sources))
+
+
 def approx_frequent_notes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stock wordings that traders paste again and again in place of a real reason."""
     return reports.stock_wordings(Sources(spark, source_dir).trades)

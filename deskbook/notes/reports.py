@@ -11,14 +11,14 @@ from deskbook.functions.text import phrases, words
 from deskbook.functions.times import month_start
 from deskbook.notes.lexicon import Lexicon
 from deskbook.notes.scoring import score_notes
-from deskbook.operators.skew import look_up
+from deskbook.operators.skew import look_up, matching
 from deskbook.pnl.books import DESK_ID
 from deskbook.pnl.outcomes import pair_outcomes
 from deskbook.storage.scratch import materialize
 
 # The frequent-items sketch counts to within 3.5 / 32768 of the rows at this size.
 _TRACKED_NOTES = 24_000
-_SKETCH_GROUPS = 256
+_SKETCHES = 256
 
 
 def pnl_by_reason(trades: DataFrame, bars: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -101,22 +101,36 @@ def unlisted_phrases(trades: DataFrame, signal_phrases: DataFrame, places: int =
     return leaders.join(users, "place")
 
 
+def agreement_with_reviews(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per driver that reviewers gave and driver that the lists give: how many reviews, and how well the rest agrees."""
+    judged = score_notes(reviews, lexicon, ["trade_driver", "sentiment", "phrase"])
+    marked = f"array_join({words('signal_label')}, ' ')"
+    return judged.groupBy("driver_label", "trade_driver").agg(
+        *named(
+            reviews="count(*)",
+            sentiment_error="avg(abs(sentiment - sentiment_label))",
+            marked_signals="count(signal_label)",
+            signals_found=f"count_if(phrase = {marked})",
+        )
+    )
+
+
 def stock_wordings(trades: DataFrame) -> DataFrame:
     """The notes on at least a thousandth of the noted rows, without shuffling all the distinct texts.
 
-    A frequent-items sketch over hashes of the notes, merged in two steps, names the candidates. Its error is far
-    below the threshold, so it misses none. A second scan fetches and counts the candidates' texts.
+    Such a note is at least as frequent in some part of the book, so a frequent-items sketch per part names the
+    candidates. Its error is far below the threshold, so it misses none. A second scan counts the candidates' texts.
     """
     noted = trades.where("notes IS NOT NULL").selectExpr("notes", "xxhash64(notes) AS note_hash")
-    sketches = noted.groupBy(*named(sketch_group=f"pmod(spark_partition_id(), {_SKETCH_GROUPS})")).agg(
-        *named(sketch=f"approx_top_k_accumulate(note_hash, {_TRACKED_NOTES})", noted_rows="count(*)")
+    parts = noted.groupBy(*named(part=f"spark_partition_id() % {_SKETCHES}")).agg(
+        *named(frequent=f"approx_top_k(note_hash, 2000, {_TRACKED_NOTES})", part_rows="count(*)")
     )
-    merged = sketches.agg(*named(sketch=f"approx_top_k_combine(sketch, {_TRACKED_NOTES})"), *sums(["noted_rows"]))
-    candidates = merged.selectExpr("noted_rows", "inline(approx_top_k_estimate(sketch, 2000)) AS (note_hash, estimate)")
-    candidates = materialize(candidates.where("estimate * 2000 >= noted_rows"), "frequent-notes")
+    parts = materialize(parts, "frequent-notes")
+    noted_rows = parts.selectExpr("coalesce(sum(part_rows), 0)").first()[0]
+    estimates = parts.selectExpr("part_rows", "inline(frequent) AS (note_hash, estimate)")
     return (
-        noted.join(candidates, "note_hash")
+        matching(noted, estimates.where("estimate * 2000 >= part_rows"), ["note_hash"])
         .groupBy("notes")
-        .agg(*named(approx_rows="count(*)", noted_rows="max(noted_rows)"))
+        .agg(*named(approx_rows="count(*)", noted_rows=f"{noted_rows}L"))
         .where("approx_rows * 1000 >= noted_rows")
     )

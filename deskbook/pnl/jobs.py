@@ -74,6 +74,11 @@ def allocation_status_streaks(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.status_streaks(marts.pnl_vs_target(daily_desk_metrics(spark, source_dir), weights))
 
 
+def pnl_target_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why the allocation report does not add up to the desk P&L: groups with no target drop out, others repeat."""
+    return reports.target_coverage(daily_desk_metrics(spark, source_dir), Sources(spark, source_dir).weights)
+
+
 def trader_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten traders with the highest matched P&L on each desk in each month."""
     sources = Sources(spark, source_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from deskbook.domain import ON_EQUITY_DESK, ON_FX_DESK
 from deskbook.execution.market import BAR_KEY, daily_closes
 from deskbook.functions.columns import named, sums
-from deskbook.functions.money import AMOUNT, ratio, usd_minus
+from deskbook.functions.money import AMOUNT, ratio, usd_minus, usd_times
 from deskbook.functions.times import month_start
 from deskbook.operators.skew import look_up
 from deskbook.pnl.books import PAIRED_PNL, in_usd, sell_days, valued_sides, with_day_rates
@@ -104,6 +104,19 @@ def drawdowns(desk_pnl: DataFrame) -> DataFrame:
     )
 
 
+def target_coverage(desk_pnl: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per month, desk and region: the P&L, its number of `targets`, and what the allocation report makes of it."""
+    group = ["desk", "region"]
+    monthly = desk_pnl.groupBy(*group, *named(month_start=month_start("trade_date")))
+    targets = weights.groupBy(*group).agg(*named(listed="count(*)"))
+    return monthly.agg(*named(pnl_usd="sum(total_pnl_usd)")).join(targets, group, "left").selectExpr(
+        "* EXCEPT (listed)",
+        "coalesce(listed, 0L) AS targets",
+        f"{usd_times('pnl_usd', 'coalesce(listed, 0L)')} AS reported_usd",
+        "CASE WHEN listed IS NULL THEN 'left_out' WHEN listed > 1 THEN 'repeated' ELSE 'reported' END AS outcome",
+    )
+
+
 def status_streaks(allocations: DataFrame) -> DataFrame:
     """The runs of report days on which a desk and region kept the same status against a target."""
     series = ["desk", "region", "target_allocation"]

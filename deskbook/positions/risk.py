@@ -24,11 +24,14 @@ def value_at_risk(trades: DataFrame, bars: DataFrame, tail_percent: int = 5) ->
     positions, (moves, scenarios) = in_parallel(spark, lambda: _open_positions(trades), lambda: _daily_moves(bars))
     traders = positions.groupBy("trader_name").agg(*named(open_positions="count(*)"))
     part = f"pmod(xxhash64(ticker), open_positions div {POSITIONS_PER_PART} + 1) AS part"
+    by_trader = shuffle_partitions(spark), "trader_name", "part"
+    # Spark drops the second repartitioning if the moves are small enough to broadcast.
     results = (
         look_up(positions, traders, ["trader_name"])
+        .selectExpr(*positions.columns, part)
+        .repartition(*by_trader)
         .join(moves, "ticker")
-        .selectExpr("trader_name", part, "position", "moves")
-        .repartition(shuffle_partitions(spark), "trader_name", "part")
+        .repartition(*by_trader)
         .selectExpr("trader_name", "position", "inline(moves)")
         .groupBy("trader_name", "trade_date")
         .agg(*named(result="sum(position * move)"))

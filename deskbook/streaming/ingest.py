@@ -32,7 +32,7 @@ def ingest_trade_files(sources: Sources, output_dir: str, interval: str | None =
         # The log comes last, so that it lists only files whose lines are all stored.
         log.append(csv_files.load_log(parsed), batch=batch)
 
-    return on_each_batch(sources.watch_trade_files(), output_dir, interval, update)
+    return on_each_batch(sources.watch_trade_files(), output_dir, interval, update, reads_once=True)
 
 
 def clean_trades(sources: Sources, output_dir: str, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:

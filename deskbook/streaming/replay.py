@@ -43,8 +43,14 @@ class _Landing(Sources):
         self._mover.make_folder(self._watched(table))
 
     def land(self, table: str, batch: int) -> None:
-        if self._mover.exists(waiting := f"{self._landing}/waiting/{table}/batch={batch}"):
-            self._mover.move(waiting, f"{self._watched(table)}/{batch}")
+        """Move a batch into the watched folder. One without rows lands as an empty file, so the job still runs."""
+        waiting, landed = f"{self._landing}/waiting/{table}/batch={batch}", f"{self._watched(table)}/{batch}"
+        if self._mover.exists(waiting):
+            self._mover.move(waiting, landed)
+        elif table == ARCHIVED_FILES:
+            self._mover.create_text(landed, "")
+        else:
+            self.read(table).limit(0).write.parquet(landed)
 
     def _watched(self, table: str) -> str:
         return f"{self._landing}/watched/{table}"

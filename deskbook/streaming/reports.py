@@ -34,7 +34,7 @@ def trade_vs_market(sources: Sources, output_dir: str, interval: str | None = RE
     def update(arrived: DataFrame, batch: int) -> None:
         compared.append(compare_with_market(arrived, sources.bars), batch=batch)
 
-    return on_each_batch(sources.watch("trading_books"), output_dir, interval, update)
+    return on_each_batch(sources.watch("trading_books"), output_dir, interval, update, reads_once=True)
 
 
 def fx_matches(sources: Sources, output_dir: str, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:
@@ -43,17 +43,18 @@ def fx_matches(sources: Sources, output_dir: str, interval: str | None = REFRESH
     sides = Table(sources.spark, f"{output_dir}/fx_trades")
     book = ["trader_name", "ticker", "trade_date"]
 
-    def update(arrived: DataFrame, batch: int) -> None:
-        new = arrived.where(f"{ON_FX_DESK} AND {CAN_PAIR}")
+    def update(new: DataFrame, batch: int) -> None:
         meetings = [new]
         if sides.exists():
-            old = matching(within_range_of(sides.read(), new, "trade_date"), new, book)
+            old = materialize(matching(within_range_of(sides.read(), new, "trade_date"), new, book), "earlier-sides")
             meetings = [new.unionByName(old.where(IS_SELL)), new.where(IS_SELL).unionByName(old.where(IS_BUY))]
+        pairs = in_parallel(sources.spark, *[partial(fx_pairs, trades, sources.fx_bars) for trades in meetings])
         # Matches are committed first, so a batch that still has to write them never finds itself among the old sides.
-        matches.append(reduce(DataFrame.union, [fx_pairs(trades, sources.fx_bars) for trades in meetings]), batch=batch)
+        matches.append(reduce(DataFrame.union, pairs), batch=batch)
         sides.append(new, batch=batch)
 
-    return on_each_batch(sources.watch("trading_books"), output_dir, interval, update)
+    pairable = sources.watch("trading_books").where(f"{ON_FX_DESK} AND {CAN_PAIR}")
+    return on_each_batch(pairable, output_dir, interval, update)
 
 
 def desk_pnl(sources: Sources, output_dir: str, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:
@@ -107,7 +108,7 @@ def trader_profiles(sources: Sources, output_dir: str, interval: str | None = RE
         else:
             profiles.replace(driver_profiles(counts), batch=batch)
 
-    return on_each_batch(sources.watch("trading_books"), output_dir, interval, update)
+    return on_each_batch(sources.watch("trading_books"), output_dir, interval, update, reads_once=True)
 
 
 def live_positions(sources: Sources, output_dir: str, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:

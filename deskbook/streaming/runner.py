@@ -11,16 +11,24 @@ REFRESH_INTERVAL = "1 minute"
 
 
 def on_each_batch(
-    stream: DataFrame, output_dir: str, interval: str | None, update: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    output_dir: str,
+    interval: str | None,
+    update: Callable[[DataFrame, int], None],
+    reads_once: bool = False,
 ) -> StreamingQuery:
     """Call `update` with each batch and its id, and save the progress beside the output.
 
-    With no `interval`, the job takes what has arrived so far and then stops, which suits a scheduler.
+    With no `interval`, the job takes what has arrived so far and then stops, which suits a scheduler. The batch is
+    cached unless `update` only `reads_once`.
     """
 
     def update_and_clean_up(arrived: DataFrame, batch: int) -> None:
-        with scratch_scope(arrived.sparkSession):
-            update(arrived, batch)
+        try:
+            with scratch_scope(arrived.sparkSession):
+                update(arrived if reads_once else arrived.persist(), batch)
+        finally:
+            arrived.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", f"{output_dir}/progress").foreachBatch(update_and_clean_up)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

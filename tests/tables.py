@@ -84,6 +84,7 @@ def tangled_tables(seed: int, trades: int = 600, ids: int = 900) -> dict[str, li
     stocks = ["AAA", "AAA", "BBB", "CCC/B", "NOBARS"]
     pairs = ["EUR/USD", "USD/EUR", "USD/JPY", "CHF/JPY", "CHF/SEK", "ABC/XYZ", "BASKET"]
     vocabulary = "calm SUPERB uneasy awful late Wage print hedge roll review 42 café o\N{KELVIN SIGN}".split()
+    drivers = ["Market Signal", "Execution Strategy"]
     separators = [" ", " ", ", ", "_", "\n"]
 
     def pick(values: Sequence):
@@ -148,6 +149,10 @@ def tangled_tables(seed: int, trades: int = 600, ids: int = 900) -> dict[str, li
         "trade_changes": with_copies(changes),
         "stock_revisions": with_copies(revisions),
         "trade_csv_lines": _csv_lines(rng),
+        "note_labels": [
+            (number, note() or "", number % 5 == 0, pick(drivers), pick([-1.0, 0.3]), pick(["Wage", "hedge  roll"]))
+            for number in range(60)
+        ],
         **WORD_LISTS,
     }
 
