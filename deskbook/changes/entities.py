@@ -6,7 +6,7 @@ from deskbook.changes.merge import TRADE_FEED, trade_versions
 from deskbook.domain import TRADE_COLUMNS
 from deskbook.notes.lexicon import Lexicon
 from deskbook.notes.scoring import ENTITIES, extract_entities
-from deskbook.operators.skew import look_up, matching
+from deskbook.operators.joins import look_up, matching
 from deskbook.storage.scratch import materialize
 from deskbook.storage.table import Table
 

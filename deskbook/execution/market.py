@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from deskbook.domain import BEST_PRICE, HAS_SIDE, IS_BUY, MIDDLE_PRICE, ON_PRICED_DESK, SIDE_SIGN, WORST_PRICE
 from deskbook.functions.columns import aliased, all_present, named
 from deskbook.functions.money import ratio, rounded_percent
-from deskbook.operators.skew import look_up
+from deskbook.operators.joins import look_up
 
 INSTRUMENT = ["desk", "ticker"]
 BAR_KEY = ["ticker", "trade_date", "desk"]

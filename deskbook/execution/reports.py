@@ -6,8 +6,8 @@ from deskbook.domain import BAR_DATE_FLOOR, BEST_PRICE, IS_BUY, IS_FILL, IS_SELL
 from deskbook.execution.market import INSTRUMENT, compare_with_market
 from deskbook.functions.columns import aliased, all_present, named
 from deskbook.functions.money import ratio
+from deskbook.operators.joins import look_up
 from deskbook.operators.ordered import Over, RunningSum, Total, per_group
-from deskbook.operators.skew import look_up
 from deskbook.storage.scratch import materialize
 
 _TRADER = ["desk", "trader_name"]

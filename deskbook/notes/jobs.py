@@ -10,8 +10,8 @@ from deskbook.notes.learned import DriverModel, NoteModel, SentimentModel, Signa
 from deskbook.notes.lexicon import Lexicon
 from deskbook.notes.scoring import ENTITIES, distinct_notes, extract_entities, score_notes
 from deskbook.notes.themes import theme_mix
+from deskbook.operators.joins import look_up
 from deskbook.operators.parallel import in_parallel
-from deskbook.operators.skew import look_up
 from deskbook.sources.catalog import Sources
 from deskbook.storage.scratch import output_path
 from deskbook.storage.table import Table

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from deskbook.domain import EXECUTION_STRATEGY, MARKET_SIGNAL
 from deskbook.functions.columns import aliased, is_in, named, sums
 from deskbook.functions.text import digest, phrase_at, phrases, words
-from deskbook.operators.skew import look_up
+from deskbook.operators.joins import look_up
 from deskbook.sources.catalog import Sources
 
 # Lists up to this size travel inside the query plan. Longer ones are joined.

@@ -6,7 +6,7 @@ from deskbook.functions.columns import named
 from deskbook.functions.money import rounded_percent
 from deskbook.notes.lexicon import Lexicon
 from deskbook.notes.scoring import score_notes
-from deskbook.operators.skew import matching
+from deskbook.operators.joins import matching
 
 
 def signal_counts(entities: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from deskbook.functions.text import phrases, words
 from deskbook.functions.times import month_start
 from deskbook.notes.lexicon import Lexicon
 from deskbook.notes.scoring import score_notes
-from deskbook.operators.skew import look_up, matching
+from deskbook.operators.joins import look_up, matching
 from deskbook.pnl.books import DESK_ID
 from deskbook.pnl.outcomes import pair_outcomes
 from deskbook.storage.scratch import materialize

@@ -7,7 +7,7 @@ grows with the logarithm of a component's size, not with the length of its chain
 from pyspark.sql import DataFrame
 
 from deskbook.functions.columns import named
-from deskbook.operators.skew import look_up
+from deskbook.operators.joins import look_up
 from deskbook.storage.scratch import materialize
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import aliased, named, same_key
-from deskbook.operators.skew import hot_groups, with_keys, without_keys
+from deskbook.operators.joins import with_keys, without_keys
+from deskbook.operators.skew import hot_groups
 from deskbook.storage.scratch import materialize
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"

@@ -9,8 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def in_parallel(spark: SparkSession, *calls: Callable[[], Any], threads: int = 8) -> list[Any]:
+def in_parallel(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
     """The results of the calls, in order. They run in the caller's job group, and all end before an error is raised."""
-    with ThreadPoolExecutor(threads) as pool:
+    with ThreadPoolExecutor(max(len(calls), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(call)) for call in calls]
     return [call.result() for call in running]

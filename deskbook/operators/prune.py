@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskbook.functions.columns import is_in
+
+MAX_PUSHED_VALUES = 200
+
 
 def within_range_of(stored: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
     """The stored rows that lie, in each column, between the batch's least and greatest value.
@@ -16,3 +20,12 @@ def within_range_of(stored: DataFrame, batch: DataFrame, *columns: str) -> DataF
     for name, least, greatest in zip(columns, bounds[::2], bounds[1::2]):
         stored = stored.where(F.col(name).between(least, greatest))
     return stored
+
+
+def among_values_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """At least the stored rows that have one of the batch's values in a column by which the files are sorted.
+
+    A few values reach the scan as literals, so Parquet skips the pages without them. Many would skip nothing.
+    """
+    values = [row[0] for row in batch.select(column).distinct().limit(MAX_PUSHED_VALUES + 1).collect()]
+    return stored.where(is_in(column, values)) if len(values) <= MAX_PUSHED_VALUES else stored

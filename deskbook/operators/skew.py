@@ -1,32 +1,21 @@
-"""Finding hot groups, and joins that spread them over many tasks."""
+"""Finding the groups that need other treatment than the rest."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from deskbook.functions.columns import named, same_key
+from deskbook.functions.columns import named
 from deskbook.storage.scratch import materialize
 
 # A group with more rows than this is not sorted by a single task.
 MAX_GROUP_ROWS = 100_000
 
-# A side of a join group is cut into tiles of about this many rows, but into no more than MAX_TILES.
-TILE_ROWS = 1000
-MAX_TILES = 256
-
 # Sizes are estimated from about this many rows per borderline group, so a group of twice the limit is never missed.
 _ROWS_PER_ESTIMATE = 200
-_ANY_NUMBER_OF_PARTITIONS = 1_000_000
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of partitions. Naming it keeps a small shuffle that causes much work from being merged."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None, **parts: str) -> DataFrame | None:
-    """The keys of the groups with more than about `limit` rows, or None if there is no such group.
+    """The keys of the groups with more than about `limit` rows, by default MAX_GROUP_ROWS; None if there is none.
 
     Each of `parts` adds the estimated number of rows that meet a condition. The estimates only choose between plans
     that give the same result. They are stored, so that all consumers agree on them.
@@ -39,68 +28,11 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None, *
     return None if hot.isEmpty() else materialize(hot, "hot-groups")
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str], count: str = "row_count") -> DataFrame:
-    """The keys that are on several rows, with their number of rows. Stored, so that Spark knows how few they are."""
+def keys_on_several_rows(rows: DataFrame, keys: Sequence[str], count: str = "row_count") -> DataFrame:
+    """Exactly those keys, with their number of rows as `count`. Stored, so that Spark knows how few they are."""
     return materialize(rows.groupBy(*keys).agg(*named(**{count: "count(*)"})).where(f"{count} > 1"), "repeated-keys")
 
 
-def with_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is listed. Nulls equal each other."""
-    return rows.alias("own").join(listed.alias("listed"), F.expr(same_key(keys, "own", "listed")), "left_semi")
-
-
-def without_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not listed. Nulls equal each other."""
-    return rows.alias("own").join(listed.alias("listed"), F.expr(same_key(keys, "own", "listed")), "left_anti")
-
-
-def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with an aggregate by the same keys, in a way that lets adaptive execution split hot keys.
-
-    Spark would run the join inside the aggregate's own partitions, where a skewed one cannot be split. Coalescing to
-    more partitions than there are moves no data, but gives the aggregate a shuffle of its own. One that is under the
-    broadcast threshold is still broadcast.
-    """
-    return rows.join(per_key.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(keys), how)
-
-
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose non-null key occurs among the others, however often it occurs there."""
-    return look_up(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
-
-
-def tile_grid(rows: DataFrame, keys: Sequence[str], is_left: str) -> DataFrame | None:
-    """The large groups of a many-to-many join, with the number of tiles for either side. None if there are none."""
-    large = hot_groups(rows, keys, 2 * TILE_ROWS, left_rows=is_left, right_rows=f"NOT ({is_left})")
-    tiles = f"least(floor({{0}}_rows / {TILE_ROWS}) + 1, {MAX_TILES}) AS {{0}}_tiles"
-    return None if large is None else large.selectExpr(*keys, tiles.format("left"), tiles.format("right"))
-
-
-def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], grid: DataFrame | None) -> DataFrame:
-    """Inner equi-join that deals the output of each group in `grid` out to many tasks.
-
-    Adaptive execution sizes partitions by their input, so it misses a group that is small to read and huge to join.
-    Here a row goes to one tile of its own side and is repeated for each tile of the other, so that any two rows meet
-    in exactly one cell. Tiles come from a hash of the row and its place among its copies, so copies are dealt out
-    too and a retried task deals the same way.
-    """
-    if grid is None:
-        return left.join(right.hint("merge"), keys)
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        distinct = rows.join(grid, keys).groupBy(*rows.columns, "left_tiles", "right_tiles").count()
-        turns = distinct.selectExpr("*", f"explode(sequence(0L, least(count, {own}_tiles) - 1)) AS turn")
-        tiled = turns.selectExpr(
-            *rows.columns,
-            f"(count - turn - 1) div {own}_tiles + 1 AS {own}_copies",
-            f"(pmod(xxhash64({', '.join(rows.columns)}), {own}_tiles) + turn) % {own}_tiles AS {own}_tile",
-            f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
-        )
-        cell = f"struct({', '.join(keys)}, left_tile, right_tile) AS cell"
-        return tiled.selectExpr("*", cell).repartition(shuffle_partitions(rows.sparkSession), "cell")
-
-    small = without_keys(left, grid, keys).join(without_keys(right, grid, keys).hint("merge"), keys)
-    large = dealt(left, "left", "right").join(dealt(right, "right", "left").drop(*keys).hint("merge"), "cell")
-    for side in ("left", "right"):
-        large = large.selectExpr("*", f"explode(sequence(1L, {side}_copies)) AS {side}_copy")
-    return small.unionByName(large.select(*small.columns))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of partitions. Naming it keeps a small shuffle that causes much work from being merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from deskbook.domain import ON_EQUITY_DESK, ON_FX_DESK
+from deskbook.domain import ON_EQUITY_DESK, ON_FX_DESK, ON_PRICED_DESK
 from deskbook.notes.lexicon import Lexicon
 from deskbook.notes.profiles import trader_drivers
 from deskbook.notes.scoring import extract_entities
+from deskbook.pnl.detail import totals_by_id, trade_pnl
 from deskbook.pnl.marts import pnl_by_desk, pnl_vs_target
-from deskbook.pnl.pairs import trade_pnl
 from deskbook.sources.staging import equity_bars, fx_bars, market_bars, stage_trades, stage_weights
 
 STAGING, INTERMEDIATE, MARTS = "staging", "intermediate", "marts"
@@ -20,18 +20,29 @@ _TRADES, _STOCKS, _FOREX = "stg_trading_books", "stg_stock_metrics", "stg_forex_
 
 @dataclass(frozen=True)
 class Model:
-    """`compute` takes the `Sources`, then the models in `reads`. `control` is the USD column that a build totals."""
+    """`compute` takes the `Sources`, then the models in `reads`. `control` is the USD column that a build totals.
+
+    A model that lists pairs also has a `tally`. It takes the same arguments, and counts and sums the rows per id.
+    """
 
     layer: str
     compute: Callable[..., DataFrame]
     reads: tuple[str, ...] = ()
     control: str | None = None
+    tally: Callable[..., DataFrame] | None = None
 
     @property
     def is_table(self) -> bool:
         return self.layer == STAGING
 
 
+def _trade_level(on_desk: str, as_bars: Callable[..., DataFrame], *bar_models: str) -> Model:
+    def applying(function: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[..., DataFrame]:
+        return lambda _, trades, *bars: function(trades.where(on_desk), as_bars(*bars))
+
+    return Model(INTERMEDIATE, applying(trade_pnl), (_TRADES, *bar_models), "pnl_usd", applying(totals_by_id))
+
+
 # Each model comes after those that it reads. The desk mart equals a summary of int_trade_pnl, but is computed from
 # staging so that it never has to list the pairs.
 MODELS = {
@@ -39,24 +50,9 @@ MODELS = {
     _FOREX: Model(STAGING, lambda sources: sources.forex_metrics),
     _STOCKS: Model(STAGING, lambda sources: sources.stock_metrics),
     "stg_weights": Model(STAGING, lambda sources: stage_weights(sources.weights)),
-    "int_equity_trade_pnl": Model(
-        INTERMEDIATE,
-        lambda _, trades, stocks: trade_pnl(trades.where(ON_EQUITY_DESK), equity_bars(stocks)),
-        reads=(_TRADES, _STOCKS),
-        control="pnl_usd",
-    ),
-    "int_fx_trade_pnl": Model(
-        INTERMEDIATE,
-        lambda _, trades, forex: trade_pnl(trades.where(ON_FX_DESK), fx_bars(forex)),
-        reads=(_TRADES, _FOREX),
-        control="pnl_usd",
-    ),
-    "int_trade_pnl": Model(
-        INTERMEDIATE,
-        lambda _, trades, stocks, forex: trade_pnl(trades, market_bars(stocks, forex)),
-        reads=(_TRADES, _STOCKS, _FOREX),
-        control="pnl_usd",
-    ),
+    "int_equity_trade_pnl": _trade_level(ON_EQUITY_DESK, equity_bars, _STOCKS),
+    "int_fx_trade_pnl": _trade_level(ON_FX_DESK, fx_bars, _FOREX),
+    "int_trade_pnl": _trade_level(ON_PRICED_DESK, market_bars, _STOCKS, _FOREX),
     "int_extracted_entities": Model(
         INTERMEDIATE, lambda sources, trades: extract_entities(trades, Lexicon.of(sources)), reads=(_TRADES,)
     ),

@@ -1,11 +1,12 @@
 """One environment's models: where the staged tables lie, and under which names the views are published."""
 
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from deskbook.operators.parallel import in_parallel
-from deskbook.plans.models import require_model, staged_inputs
+from deskbook.plans.models import MODELS, require_model, staged_inputs
 from deskbook.sources.catalog import Sources
 from deskbook.storage.scratch import output_path
 from deskbook.storage.table import Table
@@ -23,6 +24,7 @@ class Warehouse:
         self.spark = sources.spark
         self.folder = f"{output_path(self.spark, folder)}/{sources.environment}"
         self._published: dict[str, DataFrame] = {}
+        self._building = {name: Lock() for name in MODELS}
 
     def table(self, name: str) -> Table:
         rows_per_file = self.sources.rows_per_file("trading_books") if name == "stg_trading_books" else 0
@@ -35,7 +37,8 @@ class Warehouse:
     def build(self, name: str) -> DataFrame:
         """Compute one model anew and publish it. What it reads is built only if it is not there yet."""
         model = require_model(name)
-        rows = model.compute(self.sources, *self.read_all(*model.reads).values())
+        inputs = in_parallel(self.spark, *[partial(self.read, needed) for needed in model.reads])
+        rows = model.compute(self.sources, *inputs)
         if model.is_table:
             rows = self.table(name).replace(rows)
             for outdated in [view for view in list(self._published) if name in staged_inputs(view)]:
@@ -43,18 +46,14 @@ class Warehouse:
         return self._publish(name, rows)
 
     def read(self, name: str) -> DataFrame:
-        """A model as it was last built."""
-        if name in self._published:
-            return self._published[name]
-        if require_model(name).is_table and (table := self.table(name)).exists():
-            return self._publish(name, table.read())
-        return self.build(name)
-
-    def read_all(self, *names: str) -> dict[str, DataFrame]:
-        """Several models. The staged tables that they lack are written side by side."""
-        staged = set().union(*map(staged_inputs, names)).difference(list(self._published))
-        in_parallel(self.spark, *[partial(self.read, name) for name in staged])
-        return {name: self.read(name) for name in names}
+        """A model as it was last built. Readers in several threads wait for one of them to build it."""
+        is_table = require_model(name).is_table
+        with self._building[name]:
+            if name in self._published:
+                return self._published[name]
+            if is_table and (table := self.table(name)).exists():
+                return self._publish(name, table.read())
+            return self.build(name)
 
     def preview(self, name: str, limit: int = 10) -> DataFrame:
         """Some rows of a model. A staged table that was never stored is previewed straight from its source."""

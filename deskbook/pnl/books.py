@@ -18,7 +18,7 @@ from deskbook.domain import HAS_SIDE, IS_BUY, IS_SELL, ON_EQUITY_DESK, ON_FX_DES
 from deskbook.execution.market import BAR_KEY
 from deskbook.functions.columns import aliased, all_present, named, sums
 from deskbook.functions.money import USD, at_rate
-from deskbook.operators.skew import look_up
+from deskbook.operators.joins import look_up
 
 # Keys start with their most selective column, which is the one that Spark's sort compares quickly.
 BOOK = ["trader_name", "ticker", "desk", "match_day"]

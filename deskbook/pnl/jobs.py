@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deskbook.domain import ON_EQUITY_DESK, ON_FX_DESK
-from deskbook.pnl import marts, pairs, reports
+from deskbook.pnl import detail, marts, pairs, reports
 from deskbook.pnl.cross_rates import usd_rates
 from deskbook.sources.catalog import Sources
 
@@ -38,7 +38,13 @@ def fx_overnight_matched_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
 def trade_pnl_keep_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
     """The trade-level P&L with every trade of the two desks in it, also those that lack a bar or a partner."""
     sources = Sources(spark, source_dir)
-    return pairs.trade_pnl(sources.trades, sources.bars, keep_unmatched=True)
+    return detail.trade_pnl(sources.trades, sources.bars, keep_unmatched=True)
+
+
+def pnl_by_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each trade id adds to the trade-level P&L. Unlike that detail, this stays small however large a book is."""
+    sources = Sources(spark, source_dir)
+    return detail.totals_by_id(sources.trades, sources.bars)
 
 
 def daily_desk_metrics(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Totals of the trade-level P&L per desk, ticker and sell date, computed without listing pairs or legs.
 
-The rows to be summed are those of `pairs.trade_pnl`: each pair once for every leg of its buy's id and once for every
+The rows to be summed are those of `detail.trade_pnl`: each pair once for every leg of its buy's id and once for every
 leg of its sell's id. Each total is thus the leg measures of one side times the own measures of the other. Running sums
 over a book's buys give one factor, and each sell gives the other.
 
@@ -10,12 +10,14 @@ bring their legs along; `scattered_ids` adds those.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deskbook.domain import IS_BUY, IS_SELL, ON_PRICED_DESK
 from deskbook.execution.market import BAR_KEY
 from deskbook.functions.columns import aliased, all_present, named, sums
+from deskbook.operators.joins import with_keys, without_keys
 from deskbook.operators.parallel import in_parallel
-from deskbook.operators.skew import hot_groups, repeated_keys, with_keys, without_keys
+from deskbook.operators.skew import hot_groups, keys_on_several_rows
 from deskbook.pnl import books
 from deskbook.pnl.books import BOOK, CAN_PAIR, DESK_ID
 from deskbook.pnl.measures import LEG, OWN, SHOWN_BUY_IDS, TOTALS, with_measures
@@ -45,8 +47,8 @@ def leg_totals(trades: DataFrame, bars: DataFrame) -> DataFrame:
     bars = bars.select(*BAR_KEY, "day_open", "day_close")
     reused_ids, repeated_days, hot_books = in_parallel(
         trades.sparkSession,
-        lambda: repeated_keys(trades.where("has_id"), DESK_ID, "id_rows"),
-        lambda: repeated_keys(bars, BAR_KEY, "day_bars"),
+        lambda: keys_on_several_rows(trades.where("has_id"), DESK_ID, "id_rows"),
+        lambda: keys_on_several_rows(bars, BAR_KEY, "day_bars"),
         lambda: hot_groups(trades.where(CAN_PAIR), BOOK),
     )
     marked = trades.join(reused_ids, DESK_ID, "left").join(repeated_days, BAR_KEY, "left")
@@ -69,8 +71,13 @@ def leg_totals(trades: DataFrame, bars: DataFrame) -> DataFrame:
 
 def _with_own_leg(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """Measures of trades that are their id's only leg. Without an id, a sell still pairs but has no leg."""
-    one_leg = bars.selectExpr("*", "true AS has_id", "1L AS legs")
-    priced = trades.where(f"has_id OR {IS_SELL}").join(one_leg, [*BAR_KEY, "has_id"], "left")
+    same_day = " AND ".join(f"trade.{name} = bar.{name}" for name in BAR_KEY)
+    priced = (
+        trades.where(f"has_id OR {IS_SELL}")
+        .alias("trade")
+        .join(bars.alias("bar"), F.expr(f"has_id AND {same_day}"), "left")
+        .selectExpr("trade.*", "day_open", "day_close", "if(bar.desk IS NULL, 0L, 1L) AS legs")
+    )
     return with_measures(priced, _SIDE_KEY).selectExpr("*", "true AS first_buy")
 
 

@@ -6,11 +6,11 @@ what the report adds up. A leg is a trade row compared with one bar of its day.
 
 from pyspark.sql import DataFrame
 
-from deskbook.domain import BEST_PRICE, MIDDLE_PRICE, WORST_PRICE
+from deskbook.domain import BEST_PRICE, IS_BUY, MIDDLE_PRICE, WORST_PRICE
 from deskbook.execution.market import rate_execution
 from deskbook.functions.columns import aliased
 from deskbook.functions.money import AMOUNT, basis_points, ticks
-from deskbook.pnl.books import HAS_VALUE, WEIGHT
+from deskbook.pnl.books import HAS_VALUE, WEIGHT, in_usd
 
 PERCENTAGES = {
     "vs_open": "vs_open_performance_pct",
@@ -37,6 +37,14 @@ LEG = {
     **{f"{name}_count": f"if(price_performance = '{label}', legs, 0L)" for name, label in PRICE_CLASSES.items()},
 }
 
+# The pairs of some trades, from their OWN, their partners' as other_<own>, and their day's rates.
+_PNL_WITH_OTHERS = f"if({IS_BUY}, -1, 1) * (value * other_weight - other_value * weight)"
+PAIR_TOTALS = {
+    "pairs": "sum(trades * other_trades * bars)",
+    "valued_pairs": "sum(valued * other_valued * rates)",
+    "pnl_usd": f"sum({in_usd(_PNL_WITH_OTHERS)})",
+}
+
 # The totals of one desk, ticker and sell date.
 TOTALS = [*LEG, "pnl_count", "pnl_sum", "buy_ids"]
 

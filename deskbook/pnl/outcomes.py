@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from deskbook.domain import IS_BUY, IS_SELL
 from deskbook.functions.columns import named, sums
+from deskbook.operators.joins import look_up, with_keys, without_keys
 from deskbook.operators.ordered import RunningSum, Total, per_group
-from deskbook.operators.skew import hot_groups, look_up, with_keys, without_keys
+from deskbook.operators.skew import hot_groups
 from deskbook.pnl.books import BOOK, in_usd, valued_sides, with_day_rates
 from deskbook.storage.scratch import materialize
 

@@ -1,18 +1,12 @@
-"""The detail models, which list every match. Their size is that of their definition; reports do not read them.
-
-All other joins happen before the pairing, so that pairs are produced last and are never shuffled.
-"""
+"""The matched pairs, listed one by one. Their number is quadratic in a book's size, so no report reads them."""
 
 from pyspark.sql import DataFrame
 
-from deskbook.domain import IS_BUY, IS_SELL, ON_EQUITY_DESK, ON_FX_DESK, ON_PRICED_DESK
-from deskbook.execution.market import BAR_KEY, compare_with_market
-from deskbook.functions.columns import aliased, named
+from deskbook.domain import IS_BUY, IS_SELL, ON_EQUITY_DESK, ON_FX_DESK
+from deskbook.execution.market import BAR_KEY
 from deskbook.functions.money import AMOUNT, USD
-from deskbook.operators.parallel import in_parallel
-from deskbook.operators.skew import look_up, repeated_keys, tile_grid, tiled_join
-from deskbook.pnl.books import BOOK, CAN_PAIR, DESK_ID, in_books, in_usd, match_day
-from deskbook.storage.scratch import materialize
+from deskbook.operators.tiles import tile_grid, tiled_join
+from deskbook.pnl.books import BOOK, in_books, in_usd
 
 MATCH_COLUMNS = [
     "buy_trade_id",
@@ -28,16 +22,10 @@ MATCH_COLUMNS = [
     "sell_notes",
 ]
 
-_PNL = f"CAST((sell_price - buy_price) * {{quantity}} AS {AMOUNT}) AS pnl"
 
-# What a pair shows of either side.
-_SIDE_FACTS = {
-    "trade_id": "trade_id",
-    "date": "trade_date",
-    "price": "price",
-    "quantity": "quantity",
-    "notes": f"if({IS_SELL}, notes, NULL)",
-}
+def pair_pnl(bought: str = "quantity") -> str:
+    """A pair's P&L in the price's currency. Only the bought quantity counts."""
+    return f"CAST((sell_price - buy_price) * {bought} AS {AMOUNT})"
 
 
 def match_trades(trades: DataFrame) -> DataFrame:
@@ -49,81 +37,24 @@ def match_trades(trades: DataFrame) -> DataFrame:
 def equity_pairs(trades: DataFrame) -> DataFrame:
     """The equity desk's matches with their P&L, which is already in USD."""
     matches = match_trades(trades.where(ON_EQUITY_DESK))
-    return matches.selectExpr("*", _PNL.format(quantity="quantity")).selectExpr("*", f"CAST(pnl AS {USD}) AS pnl_usd")
+    return matches.selectExpr("*", f"{pair_pnl()} AS pnl", f"CAST(pnl AS {USD}) AS pnl_usd")
 
 
 def fx_pairs(trades: DataFrame, bars: DataFrame, overnight: bool = False) -> DataFrame:
     """The currency desk's matches, valued at the close of the sell's day. `overnight` also pairs across days."""
     sides = in_books(trades.where(ON_FX_DESK), overnight)
-    matches = _match(sides, _with_close_rate(sides.where(IS_SELL), bars))
-    priced = matches.selectExpr(*MATCH_COLUMNS, "close_rate", _PNL.format(quantity="quantity"))
-    return priced.selectExpr("*", f"{in_usd('pnl', 'close_rate')} AS pnl_usd")
-
-
-def trade_pnl(trades: DataFrame, bars: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-    """One row per leg and pair of the same desk that has the leg's trade_id on either side.
-
-    A leg is a trade compared with a bar of its day, and each leg carries the pair's whole P&L. Only the id links the
-    two, so a reused id attaches the legs of all its rows. `keep_unmatched` also keeps what lacks a bar or a pair.
-    """
-    legs = compare_with_market(trades, bars, keep_without_bar=keep_unmatched)
-    sides = in_books(trades)
-    matched = _legs_with_partners(legs, trades, _with_close_rate(sides, bars, keep_unmatched))
-    of_side = {"buy": "if(own_is_buy, own_{0}, partner_{0})", "sell": "if(own_is_buy, partner_{0}, own_{0})"}
-    pair = {f"{side}_{fact}": column.format(fact) for fact in _SIDE_FACTS for side, column in of_side.items()}
-    rows = (
-        matched.selectExpr(*legs.columns, "close_rate", *aliased(pair))
-        .selectExpr("*", _PNL.format(quantity="buy_quantity"))
-        .selectExpr(*legs.columns, "pnl", f"{in_usd('pnl', 'close_rate')} AS pnl_usd", *pair)
-        .drop("buy_quantity", "sell_quantity", "buy_notes")
-    )
-    if not keep_unmatched:
-        return rows
-    unpaired = look_up(legs, _paired_ids(sides), DESK_ID, "left_anti")
-    return rows.unionByName(unpaired, allowMissingColumns=True)
-
-
-def book_reach(sides: DataFrame) -> DataFrame:
-    """Per book, the first buy and the last sell. A trade has a partner exactly if its date lies between the two."""
-    first_buy, last_sell = f"min(if({IS_BUY}, trade_date, NULL))", f"max(if({IS_SELL}, trade_date, NULL))"
-    return sides.groupBy(*BOOK).agg(*named(first_buy=first_buy, last_sell=last_sell)).where("first_buy <= last_sell")
+    matches = _match(sides, with_close_rate(sides.where(IS_SELL), bars)).select(*MATCH_COLUMNS, "close_rate")
+    return matches.selectExpr("*", f"{pair_pnl()} AS pnl", f"{in_usd('pnl', 'close_rate')} AS pnl_usd")
 
 
-def _legs_with_partners(legs: DataFrame, trades: DataFrame, partners: DataFrame) -> DataFrame:
-    """Each leg with each side that has its id (`own_<fact>`) and each partner of that side (`partner_<fact>`).
+def with_close_rate(sides: DataFrame, bars: DataFrame, keep_without_bar: bool = False) -> DataFrame:
+    """Repeat currency trades for each bar of their day, with its close as close_rate.
 
-    Unless its id is reused, a leg's side is its own trade, so only the sides of reused ids are joined.
+    This is done before the pairing, so that pairs are produced last and are never shuffled.
     """
-    book = {f"book_{name}": name for name in BOOK}
-    own = book | {"own_is_buy": IS_BUY} | {f"own_{fact}": column for fact, column in _SIDE_FACTS.items()}
-    partner = book | {"own_is_buy": IS_SELL} | {f"partner_{fact}": column for fact, column in _SIDE_FACTS.items()}
-    sides = in_books(trades)
-
-    def sides_of_reused_ids() -> DataFrame:
-        reused = sides.join(repeated_keys(trades.where(ON_PRICED_DESK), DESK_ID), DESK_ID, "left_semi")
-        return materialize(reused.selectExpr(*DESK_ID, *aliased({f"reused_{n}": c for n, c in own.items()})), "sides")
-
-    reused, grid = in_parallel(legs.sparkSession, sides_of_reused_ids, lambda: tile_grid(sides, BOOK, IS_BUY))
-    if grid is not None:
-        both_ways = "stack(2, true, left_tiles, right_tiles, false, right_tiles, left_tiles)"
-        grid = grid.selectExpr(*aliased(book), f"{both_ways} AS (own_is_buy, left_tiles, right_tiles)")
-    with_sides = (
-        legs.where("trade_id IS NOT NULL")
-        .selectExpr("*", "trade_price AS price", f"{match_day()} AS match_day")
-        .join(reused.selectExpr("*", "true AS is_reused"), DESK_ID, "left")
-        .where(f"is_reused OR ({CAN_PAIR})")
-        .selectExpr(*legs.columns, *aliased({name: f"if(is_reused, reused_{name}, {own[name]})" for name in own}))
-    )
-    matched = tiled_join(with_sides, partners.selectExpr(*aliased(partner), "close_rate"), [*book, "own_is_buy"], grid)
-    # A pair with one id on both sides gets that id's legs once, through its buy.
-    return matched.where(
-        "if(own_is_buy, own_date <= partner_date, own_date >= partner_date AND NOT own_trade_id <=> partner_trade_id)"
-    )
-
-
-def _paired_ids(sides: DataFrame) -> DataFrame:
-    paired = look_up(sides, book_reach(sides), BOOK).where("trade_date BETWEEN first_buy AND last_sell")
-    return paired.select(*DESK_ID).distinct()
+    closes = bars.where(ON_FX_DESK).selectExpr(*BAR_KEY, "day_close AS close_rate", "true AS has_bar")
+    rated = sides.join(closes, BAR_KEY, "left")
+    return (rated if keep_without_bar else rated.where(f"{ON_EQUITY_DESK} OR has_bar")).drop("has_bar")
 
 
 def _match(sides: DataFrame, sells: DataFrame) -> DataFrame:
@@ -134,10 +65,3 @@ def _match(sides: DataFrame, sells: DataFrame) -> DataFrame:
         {"trade_id": "sell_trade_id", "trade_date": "sell_date", "price": "sell_price", "notes": "sell_notes"}
     )
     return tiled_join(buys, sells, BOOK, tile_grid(sides, BOOK, IS_BUY)).where("buy_date <= sell_date")
-
-
-def _with_close_rate(sides: DataFrame, bars: DataFrame, keep_without_bar: bool = False) -> DataFrame:
-    """Repeat currency trades for each bar of their day, with its close as close_rate."""
-    closes = bars.where(ON_FX_DESK).selectExpr(*BAR_KEY, "day_close AS close_rate", "true AS has_bar")
-    rated = sides.join(closes, BAR_KEY, "left")
-    return (rated if keep_without_bar else rated.where(f"{ON_EQUITY_DESK} OR has_bar")).drop("has_bar")

@@ -7,7 +7,7 @@ from deskbook.execution.market import BAR_KEY, daily_closes
 from deskbook.functions.columns import named, sums
 from deskbook.functions.money import AMOUNT, ratio, usd_minus, usd_times
 from deskbook.functions.times import month_start
-from deskbook.operators.skew import look_up
+from deskbook.operators.joins import look_up
 from deskbook.pnl.books import PAIRED_PNL, in_usd, sell_days, valued_sides, with_day_rates
 from deskbook.pnl.cross_rates import PAIR_NAME
 from deskbook.pnl.outcomes import pair_outcomes

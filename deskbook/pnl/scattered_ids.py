@@ -13,10 +13,10 @@ from deskbook.domain import IS_BUY, IS_SELL
 from deskbook.execution.market import BAR_KEY
 from deskbook.functions.columns import aliased, named, sums
 from deskbook.functions.money import usd_times
-from deskbook.operators.skew import look_up, matching
+from deskbook.operators.joins import look_up, matching
 from deskbook.pnl import books
 from deskbook.pnl.books import BOOK, CAN_PAIR, DESK_ID
-from deskbook.pnl.measures import LEG, OWN, SHOWN_BUY_IDS
+from deskbook.pnl.measures import LEG, OWN, PAIR_TOTALS, SHOWN_BUY_IDS
 from deskbook.storage.scratch import materialize_all
 
 _BOOK_DAY = [*BOOK, "trade_date"]
@@ -55,14 +55,7 @@ def _meet_sell_days(bookings: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def _leg_rows(met: DataFrame, legs: DataFrame) -> DataFrame:
-    pnl = f"if({IS_BUY}, -1, 1) * (value * other_weight - other_value * weight)"
-    pairs = met.groupBy(*DESK_ID, "trade_date").agg(
-        *named(
-            pairs="sum(trades * other_trades * bars)",
-            valued_pairs="sum(valued * other_valued * rates)",
-            pnl_usd=f"sum({books.in_usd(pnl)})",
-        )
-    )
+    pairs = met.groupBy(*DESK_ID, "trade_date").agg(*named(**PAIR_TOTALS))
     return pairs.join(legs, DESK_ID).selectExpr(
         *BAR_KEY,
         *[f"{name} * pairs AS {name}" for name in LEG],

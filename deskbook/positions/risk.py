@@ -6,8 +6,9 @@ from deskbook.domain import HAS_SIDE, ON_EQUITY_DESK, SIDE_SIGN
 from deskbook.execution.market import daily_closes
 from deskbook.functions.columns import all_present, named
 from deskbook.functions.money import AMOUNT
+from deskbook.operators.joins import look_up
 from deskbook.operators.parallel import in_parallel
-from deskbook.operators.skew import look_up, shuffle_partitions
+from deskbook.operators.skew import shuffle_partitions
 from deskbook.storage.scratch import materialize
 
 # A trader's positions are valued in one task, in parts of about this many.

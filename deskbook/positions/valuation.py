@@ -6,7 +6,7 @@ from deskbook.domain import IS_FILL, IS_VALID_TRADE, ON_FX_DESK, ON_PRICED_DESK,
 from deskbook.execution.market import BAR_KEY
 from deskbook.functions.columns import aliased, all_present, named, sums
 from deskbook.functions.money import AMOUNT
-from deskbook.operators.skew import look_up
+from deskbook.operators.joins import look_up
 from deskbook.positions.lots import POSITION
 
 # What one trade adds to its position.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from deskbook.domain import IS_BUY, IS_FILL, IS_SELL
 from deskbook.functions.columns import all_present, named, sums
 from deskbook.operators.components import connected_components
-from deskbook.operators.skew import look_up
+from deskbook.operators.joins import look_up
 from deskbook.storage.scratch import materialize
 
 _TERMS = ["ticker", "trade_date", "price", "quantity"]

@@ -7,7 +7,7 @@ from deskbook.execution.market import BAR_KEY, INSTRUMENT
 from deskbook.functions.columns import aliased, all_present, named, sums
 from deskbook.functions.money import ratio
 from deskbook.functions.times import month_start
-from deskbook.operators.skew import look_up
+from deskbook.operators.joins import look_up
 from deskbook.pnl.books import BOOK, match_day
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from deskbook.domain import HAS_SIDE, ON_EQUITY_DESK, REQUIRED_COLUMNS
 from deskbook.functions.columns import all_present, is_in, named, names_of_true, quoted, sums
-from deskbook.operators.skew import repeated_keys, with_keys
+from deskbook.operators.joins import with_keys
+from deskbook.operators.skew import keys_on_several_rows
 from deskbook.sources.staging import BAR_PRICES
 from deskbook.storage.scratch import materialize
 
@@ -26,7 +27,7 @@ def failed_trade_checks(repeated_id: str = "false") -> str:
 
 def screen_trades(trades: DataFrame) -> DataFrame:
     """Every trade with its `failed_checks`, counting an id on several rows as a failure of them all."""
-    marked = trades.join(repeated_keys(trades, ["trade_id"]), "trade_id", "left")
+    marked = trades.join(keys_on_several_rows(trades, ["trade_id"]), "trade_id", "left")
     return marked.selectExpr(*trades.columns, f"{failed_trade_checks('row_count > 1')} AS failed_checks")
 
 
@@ -52,7 +53,7 @@ def failing_bars(bars: DataFrame) -> DataFrame:
 
 def repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys on several rows, with `row_count` and `distinct_rows`. Only those keys' rows are shuffled whole."""
-    repeated = with_keys(rows, repeated_keys(rows, key), key)
+    repeated = with_keys(rows, keys_on_several_rows(rows, key), key)
     variants = repeated.groupBy(*rows.columns).agg(*named(row_count="count(*)"))
     return variants.groupBy(*key).agg(*sums(["row_count"]), *named(distinct_rows="count(*)"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskbook.functions.columns import same_key
-from deskbook.operators.skew import with_keys
+from deskbook.operators.joins import with_keys
 from deskbook.storage.files import Files
 
 # A table is rewritten as one folder once it has this many appends or upserts.

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from deskbook.domain import IS_VALID_TRADE, TRADE_COLUMNS, TRADE_ERROR_HOURS, TRADE_WARN_HOURS
 from deskbook.functions.columns import named
 from deskbook.functions.times import MICROS_PER_HOUR, micros_between, utc_hour_start, whole_seconds
+from deskbook.operators.joins import matching, without_keys
 from deskbook.operators.parallel import in_parallel
 from deskbook.operators.prune import within_range_of
-from deskbook.operators.skew import matching, without_keys
 from deskbook.quality.rules import failed_trade_checks
 from deskbook.sources import csv_files
 from deskbook.sources.catalog import Sources

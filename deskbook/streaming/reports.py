@@ -12,9 +12,9 @@ from deskbook.execution.market import compare_with_market
 from deskbook.notes.lexicon import Lexicon
 from deskbook.notes.profiles import driver_profiles, extend_profiles, signal_counts
 from deskbook.notes.scoring import extract_entities
+from deskbook.operators.joins import matching
 from deskbook.operators.parallel import in_parallel
 from deskbook.operators.prune import within_range_of
-from deskbook.operators.skew import matching
 from deskbook.pnl.books import CAN_PAIR
 from deskbook.pnl.marts import pnl_vs_target
 from deskbook.pnl.pairs import fx_pairs
@@ -63,7 +63,7 @@ def desk_pnl(sources: Sources, output_dir: str, interval: str | None = REFRESH_I
     stored = StoredDeskPnl(sources.spark, output_dir)
 
     def update(arrived: DataFrame, batch: int) -> None:
-        trades.append(arrived, batch=batch)
+        trades.append(arrived.sortWithinPartitions("ticker"), batch=batch)
         stored.refresh(trades.read(), sources.bars, arrived, sources.bars.limit(0), batch=batch)
 
     return on_each_batch(_priced_trades(sources), output_dir, interval, update)
@@ -88,7 +88,8 @@ def allocation(sources: Sources, output_dir: str, interval: str | None = REFRESH
 
     def update(arrived: DataFrame, batch: int) -> None:
         new = {name: arrived.where(f"feed = '{name}'").select(*stream.columns) for name, stream in streams.items()}
-        in_parallel(sources.spark, *[partial(tables[name].append, new[name], batch=batch) for name in streams])
+        appends = [partial(tables[name].append, new[name].sortWithinPartitions("ticker"), batch=batch) for name in new]
+        in_parallel(sources.spark, *appends)
         stored.refresh(tables["trades"].read(), tables["bars"].read(), new["trades"], new["bars"], batch=batch)
         report.replace(pnl_vs_target(stored.report.read(), sources.read("weights_table")))
 

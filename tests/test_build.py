@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from deskbook.plans import jobs
+from deskbook.plans import audit, jobs
 from deskbook.plans.build import BuildError, BuildRecord, run_build
 from deskbook.plans.models import MODELS
 from deskbook.plans.warehouse import Warehouse
@@ -41,6 +41,12 @@ def test_a_failed_build_is_finished_by_the_next_run(spark, source, out):
     assert after_completion.finished() == {}
 
 
+def test_a_book_too_large_to_list_is_tallied_to_the_same_totals(spark, tangled, monkeypatch, caplog):
+    monkeypatch.setattr(audit, "MAX_LISTED_TRADES", 5)
+    assert_matches_definition(jobs.build_all_models(spark, tangled), "build_all_models", tangled)
+    assert "int_trade_pnl is too large to list" in caplog.text
+
+
 def test_an_unknown_environment_fails_before_anything_is_written(spark, source, out):
     with pytest.raises(ValueError, match="test"):
         jobs.build_all_models(spark, source(trading_books=BOOK), out, environment="test")

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from deskbook.definitions import definition
-from deskbook.pnl import jobs, marts, pairs
+from deskbook.pnl import detail, jobs, marts
 from deskbook.sources.catalog import Sources
 from tests.compare import assert_matches_definition, assert_same_rows, run_sql, values
 from tests.tables import EQUITY, FX, day, fx_bar, stock_bar, tangled_tables, trade
@@ -67,7 +67,7 @@ def test_legs_attach_by_id_alone(spark, source):
     )
     sources = Sources(spark, folder)
     # The sell of day 2 has no bar. The pair that has id 3 on both sides meets each of that id's legs once.
-    assert values(pairs.trade_pnl(sources.trades, sources.equity_bars), "trade_id", "ticker", "quantity", "pnl") == [
+    assert values(detail.trade_pnl(sources.trades, sources.equity_bars), "trade_id", "ticker", "quantity", "pnl") == [
         (1, "AAA", 1, 3),
         (1, "BBB", 7, 3),
         (3, "AAA", 1, 1),
@@ -81,13 +81,14 @@ def test_detail_equals_a_literal_either_side_join(spark, tangled):
         FROM ({definition("trade_vs_market")}) leg JOIN ({definition("matched_pnl")}) pair
         ON leg.desk = pair.desk AND leg.trade_id IN (buy_trade_id, sell_trade_id)"""
     expected, sources = run_sql(literal, tangled), Sources(spark, tangled)
-    assert_same_rows(pairs.trade_pnl(sources.trades, sources.bars).select(expected.column_names).toArrow(), expected)
+    assert_same_rows(detail.trade_pnl(sources.trades, sources.bars).select(expected.column_names).toArrow(), expected)
 
 
 @pytest.mark.parametrize("ids", [3, 80, 100_000])
-def test_desk_totals_equal_the_listed_pairs_however_often_ids_are_reused(spark, source, ids):
+def test_totals_equal_the_listed_pairs_however_often_ids_are_reused(spark, source, ids):
     folder = source(**tangled_tables(seed=ids, trades=300, ids=ids))
     assert_matches_definition(jobs.daily_desk_metrics(spark, folder), "daily_desk_metrics", folder)
+    assert_matches_definition(jobs.pnl_by_trade(spark, folder), "pnl_by_trade", folder)
 
 
 def test_large_amounts_keep_all_eight_decimals(spark, source):

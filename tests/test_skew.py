@@ -5,8 +5,9 @@ from functools import partial
 
 from deskbook.jobs import all_jobs
 from deskbook.notes import lexicon
-from deskbook.operators import skew
+from deskbook.operators import skew, tiles
 from deskbook.operators.components import connected_components
+from deskbook.operators.joins import look_up
 from deskbook.operators.ordered import LastKnown, NextValue, RunningSum, Total, per_group
 from deskbook.operators.parallel import in_parallel
 from deskbook.pnl import outcomes
@@ -41,7 +42,7 @@ def test_wins_of_pairs_within_one_id_count_once_in_large_books(spark, source, mo
 
 
 def test_tiled_books_list_each_pair_once(spark, tangled, monkeypatch):
-    monkeypatch.setattr(skew, "TILE_ROWS", 3)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 3)
     assert_jobs_match(spark, tangled, "equity_matched_pnl", "fx_overnight_matched_pnl", "trade_pnl_keep_unmatched")
 
 
@@ -54,10 +55,10 @@ def test_nothing_depends_on_a_broadcast(spark, tangled, monkeypatch, setting):
 
 
 def test_copies_of_one_row_are_dealt_out_to_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(skew, "TILE_ROWS", 10)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 10)
     rows = spark.range(203).selectExpr("'hot' AS key", "id % 2 = 0 AS is_left")
     left, right = rows.where("is_left").select("key"), rows.where("NOT is_left").select("key")
-    joined = skew.tiled_join(left, right, ["key"], skew.tile_grid(rows, ["key"], "is_left"))
+    joined = tiles.tiled_join(left, right, ["key"], tiles.tile_grid(rows, ["key"], "is_left"))
     per_task = values(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
     assert sum(per_task) == 102 * 101
     assert max(per_task) < 0.4 * sum(per_task)
@@ -68,7 +69,7 @@ def test_adaptive_execution_can_split_a_hot_key_of_a_lookup(spark, setting):
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = spark.range(0, 100_000, numPartitions=8).selectExpr("if(id % 20 = 0, id, 1) AS key", "id")
-    assert "skew=true" in executed_plan(skew.look_up(rows, rows.groupBy("key").count(), ["key"]))
+    assert "skew=true" in executed_plan(look_up(rows, rows.groupBy("key").count(), ["key"]))
 
 
 def test_a_group_with_a_third_of_the_rows_is_found(spark):
