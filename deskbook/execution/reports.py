@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from deskbook.domain import BAR_DATE_FLOOR, BEST_PRICE, IS_BUY, IS_FILL, IS_SELL, ON_EQUITY_DESK, WORST_PRICE
-from deskbook.execution.market import INSTRUMENT, compare_with_market
+from deskbook.execution.market import BAR_KEY, INSTRUMENT, compare_with_market
 from deskbook.functions.columns import aliased, all_present, named
 from deskbook.functions.money import ratio
 from deskbook.operators.joins import look_up
@@ -35,7 +35,7 @@ def scorecard(trades: DataFrame, bars: DataFrame) -> DataFrame:
         f"price_performance = '{BEST_PRICE}' AS best",
         f"price_performance = '{WORST_PRICE}' AS worst",
     )
-    scores = materialize(per_group(rated, _TRADER, _score_traders, like=trades), "trader-scores")
+    scores = materialize(per_group(rated, _TRADER, _score_traders, like=trades.join(bars, BAR_KEY)), "trader-scores")
     ties = scores.groupBy("desk", "median_vs_close_pct").agg(*named(traders="count(*)"))
     ranks = per_group(ties, ["desk"], _rank_medians, like=scores)
     return look_up(scores, ranks, ["desk", "median_vs_close_pct"]).select(*scores.columns, "desk_rank")

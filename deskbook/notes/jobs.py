@@ -97,7 +97,7 @@ def learned_note_driver(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def learned_note_sentiment(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn the reviewers' sentiment scores, save the model and its quality, and score every text."""
+    """Learn sentiment from reviewed notes, save the model and its quality, and score every text."""
     return _learn_and_score(SentimentModel(spark, output_path(spark, output_dir)), Sources(spark, source_dir))
 
 

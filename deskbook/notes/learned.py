@@ -127,7 +127,7 @@ class SignalModel(NoteModel):
     usable_label = "signal_label IS NOT NULL"
     quality_measures = {"exact_share": "avg(int(signal_answer <=> signal_label))"}
 
-    # A reviewer who marked nothing may just have skipped the question, so such a review counts less.
+    # Where no passage is marked the question may just have been skipped, so such a review counts less.
     _UNMARKED_WEIGHT = 0.25
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def unlisted_phrases(trades: DataFrame, signal_phrases: DataFrame, places: int =
 
 
 def agreement_with_reviews(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per driver that reviewers gave and driver that the lists give: how many reviews, and how well the rest agrees."""
+    """Per labelled driver and driver that the lists give: how many reviews, and how well the rest agrees."""
     judged = score_notes(reviews, lexicon, ["trade_driver", "sentiment", "phrase"])
     marked = f"array_join({words('signal_label')}, ' ')"
     return judged.groupBy("driver_label", "trade_driver").agg(

@@ -28,7 +28,7 @@ def noted(*notes, trader="Ada"):
 def made_up_reviews(spoil_held_out=False):
     rng, reviews = random.Random(0), []
     for number in range(400):
-        signal, driver = rng.choice([("wage print", MARKET), ("crop yield survey", MARKET), ("hedge roll", EXECUTION)])
+        signal, driver = rng.choice([("wage print", MARKET), ("crop yield report", MARKET), ("hedge roll", EXECUTION)])
         mood, tone = rng.choice([("pleased", 0.6), ("not pleased", -0.6), ("unsure", 0.0)])
         text, held_out = f"{rng.choice(['Bought', 'Sold a few'])} because of {signal}, {mood}", number % 5 == 0
         labels = (EXECUTION, 1.0, "because") if held_out and spoil_held_out else (driver, tone, signal)
@@ -115,11 +115,11 @@ def test_learned_models_hold_up_on_held_out_reviews(spark, data_dir, out):
     [
         (DriverModel, "trade_driver", MARKET),
         (SentimentModel, "sentiment", pytest.approx(-0.6, abs=0.1)),
-        (SignalModel, "signal_answer", "CROP  yield Survey"),
+        (SignalModel, "signal_answer", "CROP  yield Report"),
     ],
 )
 def test_a_saved_model_answers_odd_notes_and_ignores_held_out_labels(spark, source, out, kind, column, expected):
-    text = "Bought because of CROP  yield Survey, not pleased"
+    text = "Bought because of CROP  yield Report, not pleased"
     answers = []
     for spoiled in (False, True):
         sources = Sources(spark, source(note_labels=made_up_reviews(spoiled), trading_books=noted(text, *ODD_NOTES)))

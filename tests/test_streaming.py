@@ -10,7 +10,8 @@ from deskbook.operators.parallel import in_parallel
 from deskbook.sources.catalog import Sources
 from deskbook.storage.table import Table
 from deskbook.streaming import ingest, reports
-from tests.compare import assert_matches_definition, values
+from deskbook.streaming.runner import on_each_batch
+from tests.compare import assert_matches_definition, executed_plan, values
 from tests.tables import EQUITY, FX, HEADER, WORD_LISTS, change, fx_bar, stock_bar, trade, write_tables
 
 
@@ -68,6 +69,13 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, source, land, o
     assert all(in_parallel(spark, *[partial(run_until_done, *stream) for stream in streams]))
 
 
+def test_batches_keep_adaptive_execution_which_splits_their_hot_keys(spark, land, out):
+    plans = []
+    stream = Sources(spark, land(trading_books=[trade(1, 1, "BUY", 1, "1")])).watch("trading_books")
+    on_each_batch(stream, out, None, lambda rows, _: plans.append(executed_plan(rows.distinct()))).awaitTermination()
+    assert plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_a_trade_counts_once_its_bar_has_arrived(spark, source, land, out):
     source(weights_table=[("North America", EQUITY, 0.5)])
     book = [trade(1, 1, "BUY", 10, "5"), trade(2, 1, "SELL", 10, "6")]
