@@ -1,6 +1,7 @@
 """Finding the entries of curated word lists in notes."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Mapping
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
@@ -70,12 +71,13 @@ class Lexicon:
         """Look words up row by row. Nothing is shuffled, so a note on a third of all rows is no hot key."""
         listed = self._inline_weights
 
-        def weigh(word_array: str, kind: str) -> str:
-            by_weight = {weight: [] for weight in sorted(listed[kind].values())}
-            for term, weight in listed[kind].items():
-                by_weight[weight].append(term)
-            steps = "".join(f" + if({is_in('word', terms)}, {weight}, 0)" for weight, terms in by_weight.items())
-            return f"aggregate({word_array}, 0L, (total, word) -> total{steps})"
+        def note_weight(kind: str) -> str:
+            hits = "driver_words" if kind in _DRIVERS else "tone_words"
+            return f"aggregate({hits}, 0L, (total, word) -> total + {_weight_of('word', listed[kind])})"
+
+        def phrase_weight(kind: str) -> str:
+            weights = {phrase: sum(listed[kind][word] for word in phrase.split(" ")) for phrase in listed["signal"]}
+            return _weight_of("phrase", weights)
 
         lengths = sorted({phrase.count(" ") + 1 for phrase in listed["signal"]} | {1})
         starts_phrase = is_in("word", (phrase.split(" ")[0] for phrase in listed["signal"]))
@@ -87,7 +89,7 @@ class Lexicon:
                                   candidate -> {is_in("candidate", listed["signal"])})""",
         }
         evidence = {
-            **{f"note_{kind}": weigh("driver_words" if kind in _DRIVERS else "tone_words", kind) for kind in _WEIGHED},
+            **{f"note_{kind}": note_weight(kind) for kind in _WEIGHED},
             "has_driver": "size(driver_words) > 0",
             "distinct_phrases": "array_size(array_distinct(signals))",
             "phrase": f"array_min(transform(signals, signal -> {_LONGEST_FIRST.format('signal')})).text",
@@ -96,7 +98,7 @@ class Lexicon:
             rows.selectExpr("*", f"{words('notes')} AS note_words")
             .selectExpr(*rows.columns, *aliased(found))
             .selectExpr(*rows.columns, *aliased(evidence))
-            .selectExpr("*", *aliased({f"phrase_{kind}": weigh("split(phrase, ' ')", kind) for kind in _DRIVERS}))
+            .selectExpr("*", *aliased({f"phrase_{kind}": phrase_weight(kind) for kind in _DRIVERS}))
         )
 
     def _evidence_by_join(self, rows: DataFrame) -> DataFrame:
@@ -134,3 +136,12 @@ class Lexicon:
         )
         keyed = rows.selectExpr("*", f"{digest('notes')} AS note_key")
         return look_up(keyed, evidence, ["note_key"], "left").drop("note_key")
+
+
+def _weight_of(value: str, weights: Mapping[str, int]) -> str:
+    """A value's weight, or 0. Spark searches a map from end to end, so this asks one hashed list per weight."""
+    by_weight = defaultdict(list)
+    for entry, weight in weights.items():
+        by_weight[weight].append(entry)
+    cases = " ".join(f"WHEN {is_in(value, entries)} THEN {weight}L" for weight, entries in by_weight.items() if weight)
+    return f"CASE {cases} ELSE 0L END" if cases else "0L"

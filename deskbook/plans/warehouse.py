@@ -26,8 +26,7 @@ class Warehouse:
         self._published: dict[str, DataFrame] = {}
         self._building = {name: Lock() for name in MODELS}
 
-    def table(self, name: str) -> Table:
-        rows_per_file = self.sources.rows_per_file("trading_books") if name == "stg_trading_books" else 0
+    def table(self, name: str, rows_per_file: int = 0) -> Table:
         return Table(self.spark, f"{self.folder}/{require_model(name).layer}/{name}", rows_per_file=rows_per_file)
 
     def failures(self, suite: str) -> Table:
@@ -40,7 +39,8 @@ class Warehouse:
         inputs = in_parallel(self.spark, *[partial(self.read, needed) for needed in model.reads])
         rows = model.compute(self.sources, *inputs)
         if model.is_table:
-            rows = self.table(name).replace(rows)
+            rows_per_file = self.sources.rows_per_file("trading_books") if name == "stg_trading_books" else 0
+            rows = self.table(name, rows_per_file).replace(rows)
             for outdated in [view for view in list(self._published) if name in staged_inputs(view)]:
                 self._published.pop(outdated, None)
         return self._publish(name, rows)

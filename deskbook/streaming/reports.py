@@ -58,7 +58,10 @@ def fx_matches(sources: Sources, output_dir: str, interval: str | None = REFRESH
 
 
 def desk_pnl(sources: Sources, output_dir: str, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:
-    """Keep `pnl_by_desk` current as trades arrive. An equity buy never expires, so all trades are kept."""
+    """Keep `pnl_by_desk` current as trades arrive. An equity buy never expires, so all trades are kept.
+
+    A new bar alone refreshes nothing. Where bars arrive late, run `allocation`, which keeps this table too.
+    """
     trades = Table(sources.spark, f"{output_dir}/trades")
     stored = StoredDeskPnl(sources.spark, output_dir)
 
