@@ -8,7 +8,7 @@ from deskbook.functions.columns import named
 from deskbook.storage.scratch import materialize
 
 # A group with more rows than this is not sorted by a single task.
-MAX_GROUP_ROWS = 100_000
+MAX_GROUP_ROWS = 50_000
 
 # Sizes are estimated from about this many rows per borderline group, so a group of twice the limit is never missed.
 _ROWS_PER_ESTIMATE = 200

@@ -46,21 +46,19 @@ def leg_totals(trades: DataFrame, bars: DataFrame) -> DataFrame:
     bars = bars.select(*BAR_KEY, "day_open", "day_close")
     reused_ids, repeated_days, hot_books = in_parallel(
         trades.sparkSession,
-        lambda: keys_on_several_rows(trades.where("has_id"), DESK_ID, "id_rows"),
+        lambda: _reused_ids(trades),
         lambda: keys_on_several_rows(bars, BAR_KEY, "day_bars"),
         lambda: hot_groups(trades.where(CAN_PAIR), BOOK),
     )
     marked = trades.join(reused_ids, DESK_ID, "left").join(repeated_days, BAR_KEY, "left")
-    several_legs = "has_id AND coalesce(id_rows, day_bars) IS NOT NULL"
+    several_legs = "has_id AND (in_several_books IS NOT NULL OR day_bars IS NOT NULL)"
     single = _as_sides(_with_own_leg(marked.where(f"NOT ({several_legs})"), bars))
     pooled = _with_pooled_legs(marked.where(several_legs), bars)
 
-    scattered_ids = pooled.where("first_in_book").groupBy(*DESK_ID).count().where("count > 1")
-    if scattered_ids.isEmpty():
+    scattered = pooled.where("in_several_books")
+    if scattered.isEmpty():
         return _totals(single, pooled, hot_books, bars).where("legs > 0")
-    scattered_ids = materialize(scattered_ids, "scattered-ids")
-    scattered = pooled.join(scattered_ids, DESK_ID, "left_semi")
-    pooled = pooled.join(scattered_ids, DESK_ID, "left_anti")
+    pooled = pooled.where("in_several_books IS NOT TRUE")
     legless = scattered.selectExpr(*_SIDE_KEY, *OWN, *aliased(dict.fromkeys(LEG, "0L")), "false AS first_buy")
     others = single.unionByName(_as_sides(legless))
     added = scattered_totals(scattered, others.unionByName(_as_sides(pooled)), bars)
@@ -68,6 +66,13 @@ def leg_totals(trades: DataFrame, bars: DataFrame) -> DataFrame:
     return totals.groupBy(*BAR_KEY).agg(*sums(TOTALS)).where("legs > 0")
 
 
+def _reused_ids(trades: DataFrame) -> DataFrame:
+    """The ids on several rows, and whether those are `in_several_books`."""
+    book = f"xxhash64({', '.join(BOOK)})"
+    facts = named(id_rows="count(*)", in_several_books=f"min({book}) < max({book})")
+    return materialize(trades.where("has_id").groupBy(*DESK_ID).agg(*facts).where("id_rows > 1"), "reused-ids")
+
+
 def _with_own_leg(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """Measures of trades that are their id's only leg. Without an id, a sell still pairs but has no leg."""
     one_leg = bars.selectExpr("*", "true AS has_id", "1L AS legs")
@@ -80,7 +85,7 @@ def _with_pooled_legs(trades: DataFrame, bars: DataFrame) -> DataFrame:
 
     Copies of trades and of bars are counted before they meet. A window then sees at most two rows per calendar day.
     """
-    key = [*_SIDE_KEY, "trade_id"]
+    key = [*_SIDE_KEY, "trade_id", "in_several_books"]
     trades = trades.groupBy(*key, "quantity", "price").agg(*named(copies="count(*)"))
     bars = bars.groupBy(*bars.columns).agg(*named(bar_copies="count(*)"))
     priced = trades.join(bars, BAR_KEY, "left").selectExpr(

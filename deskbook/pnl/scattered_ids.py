@@ -35,7 +35,7 @@ def scattered_totals(scattered: DataFrame, sides: DataFrame, bars: DataFrame) ->
     seller_ids = look_up(sells, sellers, _BOOK_DAY).select("sellers", *DESK_ID).distinct()
     reach = seller_ids.join(legs, DESK_ID).select(*_SELLERS, "ticker").distinct()
     days = books.with_day_rates(days, bars).join(sellers, _BOOK_DAY, "left")
-    days, reach = materialize_all([days, reach], "scattered-sells")
+    days, legs, reach = materialize_all([days, legs, reach], "scattered-ids")
     met = _meet_sell_days(pairable, days)
     buy_ids = _other_buys_reached(days, reach).unionByName(_scattered_buys_shown(met.where(IS_BUY), legs, reach))
     return _leg_rows(met, legs).unionByName(buy_ids, allowMissingColumns=True)

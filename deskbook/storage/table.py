@@ -99,7 +99,8 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one folder."""
-        self.replace(self.read(), **self.progress)
+        latest = self._latest()
+        self._save(replace(latest, version=latest.version + 1, base=self._write(self._rows(latest)), patches=[]))
 
     def unused_folders(self) -> list[str]:
         """What earlier or broken-off writes left behind. An operator may remove it while no job uses the table."""
@@ -114,6 +115,8 @@ class Table:
         if latest.base is None:
             self.replace(rows, **progress)
             return
+        if latest.key != self.key:
+            raise ValueError(f"{self.path} has the key {latest.key}, not {self.key}")
         patch = rows.selectExpr("*", "false AS _dropped")
         if keys is not None:
             patch = patch.unionByName(keys.selectExpr(*self.key, "true AS _dropped"), allowMissingColumns=True)

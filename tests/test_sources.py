@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from deskbook.plans import jobs as plans
 from deskbook.sources import jobs
@@ -47,8 +49,19 @@ def test_staging_again_replaces_the_table_from_the_given_floor(spark, source, ou
     assert values(plans.stg_stock_metrics(spark, folder, out, floor=day(2)), "run_date") == [day(2)]
 
 
+def test_hand_kept_csv_files_serve_as_source_tables(spark, tmp_path):
+    (tmp_path / "trading_books.csv").write_text(f"{HEADER}\n7,2024-01-02,Ada,FX Desk,EUR/USD,1000,1.085,BUY,why not ")
+    (tmp_path / "weights_table.csv").write_text("REGION,DESK,TARGET_ALLOCATION\nEurope,FX Desk,0.4 ")
+    assert values(Sources(spark, tmp_path).trades, "price", "notes") == [(Decimal("1.085"), "why not ")]
+    assert values(plans.stg_weights(spark, tmp_path), "target_allocation") == [0.4]
+    (tmp_path / "weights_table.csv").write_text("DESK,REGION,TARGET_ALLOCATION\nFX Desk,Europe,0.4")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        plans.stg_weights(spark, tmp_path)
+
+
 def test_targets_pass_through_csv_unchanged(spark, source):
     texts = ["", None, " padded ", 'a "quoted", word', "two\nlines", "back\\slash\\", "#remark", "null", '""', "Zürich"]
+    texts += ["line\r\nend"]
     targets = [(text, text, 0.1 + 0.2) for text in texts] + [(None, None, None), ("tiny", "", 5e-324)]
     folder = source(weights_table=targets)
     assert_matches_definition(plans.stg_weights(spark, folder), "stg_weights", folder)

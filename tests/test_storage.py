@@ -68,6 +68,15 @@ def test_compaction_keeps_rows_and_progress(spark, out, rows, monkeypatch):
     assert values(table.read(), "value") == [2, 9, 9, 9]
 
 
+def test_a_table_keeps_its_key(spark, out, rows):
+    Table(spark, out, ["key"]).replace(rows("('a', 1)"))
+    Table(spark, out).compact()
+    with pytest.raises(ValueError, match="has the key"):
+        Table(spark, out).append(rows("('a', 2)"))
+    Table(spark, out, ["key"]).upsert(rows("('a', 3)"))
+    assert values(Table(spark, out).read(), "value") == [3]
+
+
 def test_a_commit_is_never_overwritten(spark, out):
     files = Files(spark, out)
     files.create_text(f"{out}/1.json", "first")
