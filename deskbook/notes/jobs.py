@@ -88,7 +88,7 @@ def approx_frequent_notes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def note_themes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each trader's mix of the themes that recur in the notes, found without labels or word lists."""
-    return theme_mix(Sources(spark, source_dir).trades)
+    return theme_mix(Sources(spark, source_dir).spread_trades)
 
 
 def learned_note_driver(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,71 +1,93 @@
-"""Recurring themes in notes, found without labels or word lists."""
+"""Recurring themes in notes, found without labels or word lists.
+
+A note is too short to show a theme, and clustering notes mostly finds turns of phrase that everybody uses. So words
+are pooled per trader, and a theme is a set of words that the same traders favour. Correspondence analysis of the
+table of traders and words gives the axes along which traders differ most, and either end of an axis is a theme.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskbook.functions.columns import is_in, literal_rows, named, sums
-from deskbook.functions.text import words
+from deskbook.functions.columns import literal_rows, named, sums
 from deskbook.storage.scratch import materialize
 
-# The most words that a model knows. This bounds its size.
-VOCABULARY_SIZE = 4096
+# The most words that can be in a theme. This bounds the size of the model.
+VOCABULARY_SIZE = 1000
+
+# A word belongs to a theme only if the theme's axis explains at least this share of how its use varies among traders.
+_MIN_EXPLAINED = 0.1
+_MIN_USES = 5
+_ROUNDING_NOISE = 1e-12
+_WORDS_PER_NAME = 5
 
-_WORDS_PER_NAME = 4
-_THEME_SCHEMA = "theme int, theme_words string"
+# A note's different words of three or more letters, in any script.
+_WORDS = r"array_distinct(regexp_extract_all(lower(notes), r'\p{L}{3,}', 0))"
 
 
-def theme_mix(trades: DataFrame, themes: int = 12) -> DataFrame:
-    """Per trader and theme: the theme's leading words, the trader's `trade_rows` in it, and their `share`.
+def theme_mix(trades: DataFrame, axes: int = 3) -> DataFrame:
+    """Per trader and theme: the theme's leading words, the trader's `word_uses` in it, and their `share`.
 
-    A theme is a k-means cluster of the distinct notes' TF-IDF vectors. Notes without any recurring word count under
-    a null theme, so that a trader's shares add up to 1.
+    Themes 0 and 1 are the ends of the strongest axis. Words outside all themes count under a null theme, so that a
+    trader's shares add up to 1.
     """
     noted = trades.where("notes IS NOT NULL AND trader_name IS NOT NULL")
-    assigned, names = discover_themes(noted.select("notes").distinct(), themes)
-    uses = noted.groupBy("trader_name", "notes").agg(*named(trade_rows="count(*)"))
-    mix = uses.join(assigned, "notes", "left").groupBy("trader_name", "theme").agg(*sums(["trade_rows"]))
-    return mix.join(names, "theme", "left").selectExpr(
-        "trader_name",
-        "theme",
-        "theme_words",
-        "trade_rows",
-        "trade_rows / sum(trade_rows) OVER (PARTITION BY trader_name) AS share",
-    )
+    uses = noted.selectExpr("trader_name", f"explode_outer({_WORDS}) AS word").groupBy("trader_name", "word")
+    uses = materialize(uses.agg(*named(word_uses="count(*)")), "word-uses")
+    themed = uses.join(F.broadcast(word_themes(uses, axes)), "word", "left")
+    mix = themed.groupBy("trader_name", "theme", "theme_words").agg(*sums(["word_uses"]))
+    return mix.selectExpr("*", "word_uses / sum(word_uses) OVER (PARTITION BY trader_name) AS share")
+
 
+def word_themes(uses: DataFrame, axes: int) -> DataFrame:
+    """From the word_uses per trader and word: at most VOCABULARY_SIZE words with their theme and its theme_words."""
+    totals = uses.groupBy("word").agg(*sums(["word_uses"])).where(f"word IS NOT NULL AND word_uses >= {_MIN_USES}")
+    vocabulary = [row.word for row in totals.orderBy(F.desc("word_uses"), "word").limit(VOCABULARY_SIZE).collect()]
+    themed = []
+    for theme, members in enumerate(_axis_ends(_shared_use(uses, vocabulary), axes) if vocabulary else []):
+        name = " ".join(vocabulary[member] for member in members[:_WORDS_PER_NAME])
+        themed += [{"word": vocabulary[member], "theme": theme, "theme_words": name} for member in members]
+    return literal_rows(uses.sparkSession, themed, "word string, theme int, theme_words string")
 
-def discover_themes(texts: DataFrame, themes: int) -> tuple[DataFrame, DataFrame]:
-    """The `theme` of each distinct text that has a recurring word, and each theme's `theme_words`."""
-    spark = texts.sparkSession
-    lettered = f"array_distinct(filter({words('notes')}, word -> length(word) > 2 AND word >= 'a')) AS note_words"
-    worded = materialize(texts.selectExpr("notes", lettered), "note-words")
-    frequencies = worded.selectExpr("explode(note_words) AS word").groupBy("word").agg(*named(texts="count(*)"))
-    recurring = frequencies.where("texts > 1").orderBy(F.desc("texts"), "word").limit(VOCABULARY_SIZE).collect()
-    if not recurring:
-        return texts.selectExpr("notes", "int(NULL) AS theme"), literal_rows(spark, [], _THEME_SCHEMA)
-
-    vocabulary = [row.word for row in recurring]
-    rarity = np.log1p(worded.count() / np.array([row.texts for row in recurring]))
-    to_vectors = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="note_words", outputCol="present"),
-            ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="present", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-        ]
+
+def _shared_use(uses: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """For any two words, the product of a trader's uses of them over that trader's total, summed over all traders."""
+    size = len(vocabulary)
+    numbered = [{"word": word, "number": number} for number, word in enumerate(vocabulary)]
+    profiles = (
+        uses.join(F.broadcast(literal_rows(uses.sparkSession, numbered, "word string, number int")), "word")
+        .groupBy("trader_name")
+        .agg(*named(used="collect_list(struct(number, word_uses))"))
+        .select("used.number", "used.word_uses")
     )
-    known = worded.where(f"exists(note_words, word -> {is_in('word', vocabulary)})")
-    vectors = materialize(to_vectors.transform(known).select("notes", "features"), "note-vectors")
-    model = KMeans(k=themes, seed=0, maxIter=10, distanceMeasure="cosine", predictionCol="theme").fit(vectors)
-    names = [
-        {"theme": theme, "theme_words": " ".join(vocabulary[word] for word in _leading(centre))}
-        for theme, centre in enumerate(model.clusterCenters())
-    ]
-    return model.transform(vectors).select("notes", "theme"), literal_rows(spark, names, _THEME_SCHEMA)
-
-
-def _leading(centre: np.ndarray) -> list[int]:
-    return [word for word in np.argsort(-centre, kind="stable")[:_WORDS_PER_NAME] if centre[word] > 0]
+
+    def sum_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        products = np.zeros((size, size))
+        for batch in batches:
+            for numbers, counts in zip(batch["number"], batch["word_uses"]):
+                products[np.ix_(numbers, numbers)] += np.outer(counts, counts / counts.sum())
+        cells = np.flatnonzero(products)
+        yield pd.DataFrame({"cell": cells, "product": products.flat[cells]})
+
+    summed = profiles.mapInPandas(sum_products, "cell long, product double").groupBy("cell").agg(*sums(["product"]))
+    cells, products = (column.to_numpy() for column in summed.toArrow().columns)
+    return np.bincount(cells, products, size * size).reshape(size, size)
+
+
+def _axis_ends(shared: np.ndarray, axes: int) -> list[list[int]]:
+    """The words at either end of the strongest axes, the most telling first. Each word has one axis at most."""
+    root_totals = np.sqrt(shared.sum(axis=0))
+    scale = np.outer(root_totals, root_totals)
+    variation = shared / scale - scale / shared.sum()
+    strengths, directions = np.linalg.eigh(variation)
+    loadings = (directions * np.sqrt(strengths.clip(0)))[:, ::-1][:, :axes]
+    best_axis = np.abs(loadings).argmax(axis=1)
+    ends = []
+    for axis, loading in enumerate(loadings.T):
+        telling = (best_axis == axis) & (loading**2 > _MIN_EXPLAINED * variation.diagonal() + _ROUNDING_NOISE)
+        members = [word for word in np.argsort(-np.abs(loading), kind="stable") if telling[word]]
+        ends += [[word for word in members if side * loading[word] * loading[members[0]] > 0] for side in (1, -1)]
+    return ends

@@ -69,20 +69,29 @@ def test_frequent_notes_are_found_among_more_texts_than_the_sketch_tracks(spark,
     assert found == [("", 30_000, 100_000), ("See chat", 100, 100_000), ("see chat", 101, 100_000)]
 
 
-def test_themes_separate_unrelated_vocabularies(spark, source):
+def test_themes_are_the_words_that_set_traders_apart(spark, source):
     rng = random.Random(0)
-    topics = {"Ada": "wheat corn harvest drought barley".split(), "Zoë": "coupon yield auction curve gilt".split()}
-    book = noted("📈", None)
-    for trader, vocabulary in topics.items():
-        book += noted(*[" ".join(rng.sample(vocabulary, 4)) for _ in range(39)], trader=trader)
-    mix = theme_mix(Sources(spark, source(trading_books=book)).trades, themes=2).collect()
-    assert sorted((row.trader_name, row.share) for row in mix) == [("Ada", 1 / 40), ("Ada", 39 / 40), ("Zoë", 1)]
-    assert all(set(row.theme_words.split()) < set(topics[row.trader_name]) for row in mix if row.theme is not None)
-
-
-def test_notes_without_a_recurring_word_have_no_theme(spark, source):
-    mix = jobs.note_themes(spark, source(trading_books=noted("once", "")))
-    assert values(mix, "theme", "trade_rows") == [(None, 2)]
+    crops, bonds = "barley corn drought harvest wheat".split(), "auction coupon curve gilt yield".split()
+    book = noted("📈", "", None, trader="Mute")
+    for crop_notes in range(0, 41, 10):
+        topics = [crops] * crop_notes + [bonds] * (40 - crop_notes)
+        book += noted(*[" ".join(["went", "long", *rng.sample(topic, 3)]) for topic in topics], trader=str(crop_notes))
+    mix = theme_mix(Sources(spark, source(trading_books=book)).trades, axes=1).collect()
+    shares = {(row.trader_name, *sorted((row.theme_words or "").split())): row.share for row in mix}
+    assert (shares["10", *crops], shares["10", *bonds], shares["10",]) == (0.15, 0.45, 0.4)
+    assert (shares["40", *crops], shares["Mute",]) == (0.6, 1)
+
+
+@pytest.mark.parametrize("notes", [("once", ""), ("same old words", "old words") * 5])
+def test_a_single_trader_has_no_themes(spark, source, notes):
+    assert values(jobs.note_themes(spark, source(trading_books=noted(*notes))), "theme", "share") == [(None, 1)]
+
+
+def test_the_strongest_themes_part_market_words_from_execution_words(spark, data_dir):
+    names = dict(values(jobs.note_themes(spark, data_dir / "sf0.01").where("theme < 2"), "theme", "theme_words"))
+    drivers = dict(values(Sources(spark, data_dir / "sf0.01").read("driver_terms"), "term", "driver"))
+    found = [{drivers[word] for word in name.split() if word in drivers} for name in names.values()]
+    assert found in ([{MARKET}, {EXECUTION}], [{EXECUTION}, {MARKET}])
 
 
 def test_learned_models_hold_up_on_held_out_reviews(spark, data_dir, out):
