@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or keep a stream running."""
+"""The command line: list the jobs, run one, query the models, or keep a stream running."""
 
 import argparse
 import inspect
@@ -7,11 +7,16 @@ import pkgutil
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from deskbook.jobs import all_jobs, public_functions
+from pyspark.sql import DataFrame, SparkSession
+
+from deskbook.jobs import all_jobs, all_streams
+from deskbook.plans.warehouse import Warehouse
 from deskbook.session import get_session
 from deskbook.sources.catalog import ENVIRONMENT_SETTING, ENVIRONMENTS, Sources
 from deskbook.streaming.runner import REFRESH_INTERVAL
 
+_SHOWN_ROWS = 20
+
 # The parameters that some jobs take besides their sources.
 _JOB_OPTIONS = {
     "output_dir": {"help": "where the job keeps its tables; without it they vanish with the application"},
@@ -26,47 +31,57 @@ _JOB_OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
-    streams = public_functions("deskbook.streaming.ingest") | public_functions("deskbook.streaming.reports")
-    parser = _parser(list(jobs), list(streams))
+    parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for command, listed in (("run", jobs), ("watch", streams)):
+        for command, listed in (("run", all_jobs()), ("watch", all_streams())):
             for name, job in listed.items():
                 print(f"{command} {name}: {inspect.getdoc(job).splitlines()[0]}")
-        return
+    elif args.command == "run":
+        job = all_jobs()[args.job]
+        options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name)) is not None}
+        if unknown := options.keys() - inspect.signature(job).parameters.keys():
+            parser.error(f"{args.job} does not take {', '.join(map(_flag, sorted(unknown)))}")
+        _deliver(job(_start(args), args.source_dir, **options), args.save, options.get("limit", _SHOWN_ROWS))
+    elif args.command == "sql":
+        warehouse = Warehouse(Sources(_start(args), args.source_dir), args.output_dir)
+        _deliver(warehouse.sql(args.statement), args.save, _SHOWN_ROWS)
+    else:
+        sources, interval = Sources(_start(args), args.source_dir), None if args.once else args.interval
+        all_streams()[args.stream](sources, args.output_dir, interval).awaitTermination()
 
-    options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name, None)) is not None}
-    if args.command == "run" and (unknown := options.keys() - inspect.signature(jobs[args.job]).parameters.keys()):
-        parser.error(f"{args.job} does not take {', '.join(map(_flag, sorted(unknown)))}")
+
+def _start(args: argparse.Namespace) -> SparkSession:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("deskbook").setLevel(logging.INFO)
-    spark = get_session()
-    if args.environment:
-        spark.conf.set(ENVIRONMENT_SETTING, args.environment)
-    if args.command == "watch":
-        interval = None if args.once else args.interval
-        streams[args.stream](Sources(spark, args.source_dir), args.output_dir, interval).awaitTermination()
-    elif args.save:
-        jobs[args.job](spark, args.source_dir, **options).write.parquet(args.save)
+    return get_session(settings={ENVIRONMENT_SETTING: args.environment} if args.environment else None)
+
+
+def _deliver(result: DataFrame, folder: str | None, shown_rows: int) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
-        jobs[args.job](spark, args.source_dir, **options).show(options.get("limit", 20), truncate=40)
+        result.show(shown_rows, truncate=40)
 
 
-def _parser(jobs: list[str], streams: list[str]) -> argparse.ArgumentParser:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deskbook", description="Trading P&L and trade-note analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="say what each job and stream does")
     run = commands.add_parser("run", help="run a job, and show or save its result")
-    run.add_argument("job", choices=jobs, metavar="job")
+    run.add_argument("job", choices=all_jobs(), metavar="job")
+    sql = commands.add_parser("sql", help="run Spark SQL over the models, and show or save its result")
+    sql.add_argument("statement")
     watch = commands.add_parser("watch", help="keep tables current as files land in the source folders")
-    watch.add_argument("stream", choices=streams)
-    for command in (run, watch):
+    watch.add_argument("stream", choices=all_streams())
+    for command in (run, sql, watch):
         command.add_argument("source_dir", help="the folder of the source tables")
         command.add_argument("--environment", choices=ENVIRONMENTS)
-    run.add_argument("--save", metavar="FOLDER", help="write the result as Parquet to a new folder")
+    for command in (run, sql):
+        command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet to a new folder")
     for name, settings in _JOB_OPTIONS.items():
         run.add_argument(_flag(name), **settings)
+    sql.add_argument("--output-dir", help="the warehouse whose staged tables to read")
     watch.add_argument("output_dir", help="where the stream keeps its tables and its progress")
     watch.add_argument("--interval", default=REFRESH_INTERVAL, help="how often to refresh (default: %(default)s)")
     watch.add_argument("--once", action="store_true", help="take what has arrived so far, then stop")

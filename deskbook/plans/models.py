@@ -20,14 +20,16 @@ _TRADES, _STOCKS, _FOREX = "stg_trading_books", "stg_stock_metrics", "stg_forex_
 
 @dataclass(frozen=True)
 class Model:
-    """`compute` takes the `Sources`, then the models in `reads`. `control` is the USD column that a build totals.
+    """`compute` takes the `Sources`, then the models in `reads`. A staging model names its `source` table instead.
 
-    A model that lists pairs also has a `tally`. It takes the same arguments, and counts and sums the rows per id.
+    `control` is the USD column that a build totals. A model that lists pairs also has a `tally`, which takes the
+    arguments of `compute` and counts and sums the rows per id.
     """
 
     layer: str
     compute: Callable[..., DataFrame]
     reads: tuple[str, ...] = ()
+    source: str | None = None
     control: str | None = None
     tally: Callable[..., DataFrame] | None = None
 
@@ -40,16 +42,17 @@ def _trade_level(on_desk: str, as_bars: Callable[..., DataFrame], *bar_models: s
     def applying(function: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[..., DataFrame]:
         return lambda _, trades, *bars: function(trades.where(on_desk), as_bars(*bars))
 
-    return Model(INTERMEDIATE, applying(trade_pnl), (_TRADES, *bar_models), "pnl_usd", applying(totals_by_id))
+    reads = (_TRADES, *bar_models)
+    return Model(INTERMEDIATE, applying(trade_pnl), reads, control="pnl_usd", tally=applying(totals_by_id))
 
 
 # Each model comes after those that it reads. The desk mart equals a summary of int_trade_pnl, but is computed from
 # staging so that it never has to list the pairs.
 MODELS = {
-    _TRADES: Model(STAGING, lambda sources: stage_trades(sources.trades)),
-    _FOREX: Model(STAGING, lambda sources: sources.forex_metrics),
-    _STOCKS: Model(STAGING, lambda sources: sources.stock_metrics),
-    "stg_weights": Model(STAGING, lambda sources: stage_weights(sources.weights)),
+    _TRADES: Model(STAGING, lambda sources: stage_trades(sources.trades), source="trading_books"),
+    _FOREX: Model(STAGING, lambda sources: sources.forex_metrics, source="forex_metrics"),
+    _STOCKS: Model(STAGING, lambda sources: sources.stock_metrics, source="us_stock_metrics"),
+    "stg_weights": Model(STAGING, lambda sources: stage_weights(sources.weights), source="weights_table"),
     "int_equity_trade_pnl": _trade_level(ON_EQUITY_DESK, equity_bars, _STOCKS),
     "int_fx_trade_pnl": _trade_level(ON_FX_DESK, fx_bars, _FOREX),
     "int_trade_pnl": _trade_level(ON_PRICED_DESK, market_bars, _STOCKS, _FOREX),

@@ -39,8 +39,7 @@ class Warehouse:
         inputs = in_parallel(self.spark, *[partial(self.read, needed) for needed in model.reads])
         rows = model.compute(self.sources, *inputs)
         if model.is_table:
-            rows_per_file = self.sources.rows_per_file("trading_books") if name == "stg_trading_books" else 0
-            rows = self.table(name, rows_per_file).replace(rows)
+            rows = self.table(name, self.sources.rows_per_file(model.source)).replace(rows)
             for outdated in [view for view in list(self._published) if name in staged_inputs(view)]:
                 self._published.pop(outdated, None)
         return self._publish(name, rows)
@@ -61,6 +60,11 @@ class Warehouse:
         unbuilt = model.is_table and not self.table(name).exists()
         return (model.compute(self.sources) if unbuilt else self.read(name)).limit(limit)
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL, after publishing the models whose names occur in it."""
+        in_parallel(self.spark, *[partial(self.read, name) for name in MODELS if name in statement.lower()])
+        return self.spark.sql(statement)
+
     def _publish(self, name: str, rows: DataFrame) -> DataFrame:
         for view in (f"{self.sources.environment}_{require_model(name).layer}_{name}", name):
             rows.createOrReplaceTempView(view)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskbook.operators.parallel import in_parallel
 from deskbook.storage.files import Files
+from deskbook.storage.parquet import parquet_writer
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch scope", default=None)
@@ -58,7 +59,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from deskbook.functions.columns import same_key
 from deskbook.operators.joins import with_keys
 from deskbook.storage.files import Files
+from deskbook.storage.parquet import parquet_writer
 
 # A table is rewritten as one folder once it has this many appends or upserts.
 MAX_PATCHES = 256
@@ -150,7 +151,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"data-{uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", self._rows_per_file).parquet(f"{self.path}/{folder}")
+        parquet_writer(rows, self._rows_per_file).save(f"{self.path}/{folder}")
         return folder
 
     def _latest(self) -> _Commit:
