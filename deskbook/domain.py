@@ -2,12 +2,17 @@
 
 from datetime import date
 
+# The desks that have market bars, as the trade book spells them.
 EQUITY_DESK = "Equity Desk"
 FX_DESK = "FX Desk"
 
+# The kinds of reason that can drive a trade.
 MARKET_SIGNAL = "Market Signal"
 EXECUTION_STRATEGY = "Execution Strategy"
 
+# The reports' labels for a price against the open, against the close, and against both.
+VS_OPEN_LABELS = ("Better than open", "Worse than open", "Equal to open")
+VS_CLOSE_LABELS = ("Better than close", "Worse than close", "Equal to close")
 BEST_PRICE = "Best price of day"
 WORST_PRICE = "Worst price of day"
 MIDDLE_PRICE = "Middle price of day"

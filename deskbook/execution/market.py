@@ -4,7 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from deskbook.domain import BEST_PRICE, HAS_SIDE, IS_BUY, MIDDLE_PRICE, ON_PRICED_DESK, SIDE_SIGN, WORST_PRICE
+from deskbook.domain import (
+    BEST_PRICE,
+    HAS_SIDE,
+    IS_BUY,
+    MIDDLE_PRICE,
+    ON_PRICED_DESK,
+    SIDE_SIGN,
+    VS_CLOSE_LABELS,
+    VS_OPEN_LABELS,
+    WORST_PRICE,
+)
 from deskbook.functions.columns import aliased, all_present, named
 from deskbook.functions.money import ratio, rounded_percent
 from deskbook.operators.joins import look_up
@@ -35,12 +45,9 @@ def rate_execution(priced: DataFrame, percent: Callable[[str, str], str] = round
         "vs_open_performance_pct": percent("open_edge", "day_open"),
         "vs_close_performance_pct": percent("close_edge", "day_close"),
         "market_daily_performance_pct": percent("(day_close - day_open)", "day_open"),
-        "vs_open_price": _against("open"),
-        "vs_close_price": _against("close"),
-        "price_performance": f"""
-            CASE WHEN open_edge > 0 AND close_edge > 0 THEN '{BEST_PRICE}'
-                 WHEN open_edge < 0 AND close_edge < 0 THEN '{WORST_PRICE}'
-                 WHEN has_side THEN '{MIDDLE_PRICE}' END""",
+        "vs_open_price": _label(["open_edge"], *VS_OPEN_LABELS),
+        "vs_close_price": _label(["close_edge"], *VS_CLOSE_LABELS),
+        "price_performance": _label(["open_edge", "close_edge"], BEST_PRICE, WORST_PRICE, MIDDLE_PRICE),
         "relative_performance_pct": percent(f"if({IS_BUY}, close_edge, open_edge)", f"if({IS_BUY}, price, day_open)"),
     }
     return edges.selectExpr(*priced.columns, *aliased(ratings))
@@ -81,8 +88,8 @@ def compare_with_last_close(trades: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _against(moment: str) -> str:
+def _label(edges: list[str], better: str, worse: str, neither: str) -> str:
     return f"""
-        CASE WHEN {moment}_edge > 0 THEN 'Better than {moment}'
-             WHEN {moment}_edge < 0 THEN 'Worse than {moment}'
-             WHEN has_side THEN 'Equal to {moment}' END"""
+        CASE WHEN {" AND ".join(f"{edge} > 0" for edge in edges)} THEN '{better}'
+             WHEN {" AND ".join(f"{edge} < 0" for edge in edges)} THEN '{worse}'
+             WHEN has_side THEN '{neither}' END"""

@@ -21,9 +21,12 @@ SELECT * EXCLUDE (side, p, o, c, on_open, on_close, pct),
     pct[1]::DECIMAL(18, 2) AS vs_open_performance_pct,
     pct[2]::DECIMAL(18, 2) AS vs_close_performance_pct,
     pct[3]::DECIMAL(18, 2) AS market_daily_performance_pct,
-    ['Worse than', 'Equal to', 'Better than'][2 + coalesce(sign(on_open), 0 * side)] || ' open' AS vs_open_price,
-    ['Worse than', 'Equal to', 'Better than'][2 + coalesce(sign(on_close), 0 * side)] || ' close' AS vs_close_price,
-    ['Worst', 'Middle', 'Best'][2 + if(sign(on_open) = sign(on_close), sign(on_open), 0 * side)] || ' price of day'
-        AS price_performance,
+    CASE WHEN on_open > 0 THEN 'Better than open' WHEN on_open < 0 THEN 'Worse than open'
+        WHEN side IS NOT NULL THEN 'Equal to open' END AS vs_open_price,
+    CASE WHEN on_close > 0 THEN 'Better than close' WHEN on_close < 0 THEN 'Worse than close'
+        WHEN side IS NOT NULL THEN 'Equal to close' END AS vs_close_price,
+    CASE WHEN on_open > 0 AND on_close > 0 THEN 'Best price of day'
+        WHEN on_open < 0 AND on_close < 0 THEN 'Worst price of day'
+        WHEN side IS NOT NULL THEN 'Middle price of day' END AS price_performance,
     pct[4]::DECIMAL(18, 2) AS relative_performance_pct
 FROM rounded

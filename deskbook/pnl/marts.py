@@ -6,7 +6,16 @@ from deskbook.domain import REGION
 from deskbook.functions.columns import named
 from deskbook.functions.money import ratio
 from deskbook.pnl.leg_totals import leg_totals
-from deskbook.pnl.measures import PERCENTAGES, PRICE_CLASSES
+
+_PORTFOLIO_EXECUTION = {
+    "portfolio_vs_open_performance": "avg(avg_vs_open_performance_pct)",
+    "portfolio_vs_close_performance": "avg(avg_vs_close_performance_pct)",
+    "portfolio_market_performance": "avg(avg_market_performance_pct)",
+    "portfolio_relative_performance": "avg(avg_relative_performance_pct)",
+    "total_best_price_trades": "sum(best_price_trades)",
+    "total_worst_price_trades": "sum(worst_price_trades)",
+    "total_middle_price_trades": "sum(middle_price_trades)",
+}
 
 
 def daily_metrics(trades: DataFrame, bars: DataFrame) -> DataFrame:
@@ -21,8 +30,13 @@ def daily_metrics(trades: DataFrame, bars: DataFrame) -> DataFrame:
         "if(pnl_count > 0, pnl_sum, NULL) AS total_pnl_usd",
         f"{ratio('quantity_sum', 'quantity_count')} AS avg_trade_size",
         f"{ratio('pnl_sum', 'pnl_count')} AS avg_pnl_usd",
-        *[f"{ratio(f'{name}_sum', f'{name}_count * 100D')} AS avg_{name}_performance_pct" for name in PERCENTAGES],
-        *[f"{name}_count AS {name}_price_trades" for name in PRICE_CLASSES],
+        "try_divide(vs_open_sum, 100D * vs_open_count) AS avg_vs_open_performance_pct",
+        "try_divide(vs_close_sum, 100D * vs_close_count) AS avg_vs_close_performance_pct",
+        "try_divide(market_sum, 100D * market_count) AS avg_market_performance_pct",
+        "try_divide(relative_sum, 100D * relative_count) AS avg_relative_performance_pct",
+        "best_count AS best_price_trades",
+        "worst_count AS worst_price_trades",
+        "middle_count AS middle_price_trades",
     )
 
 
@@ -34,13 +48,8 @@ def pnl_by_desk(trades: DataFrame, bars: DataFrame) -> DataFrame:
 
 def portfolio_values(desk_pnl: DataFrame) -> DataFrame:
     """Desk P&L per date, desk and region. The performance columns weigh each ticker equally."""
-    return desk_pnl.groupBy("trade_date", "desk", "region").agg(
-        *named(
-            portfolio_value_usd="sum(total_pnl_usd)",
-            **{f"portfolio_{name}_performance": f"avg(avg_{name}_performance_pct)" for name in PERCENTAGES},
-            **{f"total_{name}_price_trades": f"sum({name}_price_trades)" for name in PRICE_CLASSES},
-        )
-    )
+    groups = desk_pnl.groupBy("trade_date", "desk", "region")
+    return groups.agg(*named(portfolio_value_usd="sum(total_pnl_usd)", **_PORTFOLIO_EXECUTION))
 
 
 def firm_values(desk_pnl: DataFrame) -> DataFrame:
@@ -61,8 +70,7 @@ def pnl_vs_target(desk_pnl: DataFrame, weights: DataFrame) -> DataFrame:
         "target_allocation",
         "portfolio_value_usd",
         "total_portfolio_value_usd",
-        *[f"portfolio_{name}_performance" for name in PERCENTAGES],
-        *[f"total_{name}_price_trades" for name in PRICE_CLASSES],
+        *_PORTFOLIO_EXECUTION,
         "actual_allocation",
         "actual_allocation - target_allocation AS allocation_variance",
         """CASE WHEN actual_allocation > target_allocation THEN 'Overweight'

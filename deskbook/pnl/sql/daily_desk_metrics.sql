@@ -4,9 +4,9 @@ SELECT desk, ticker, sell_date AS trade_date, if(contains(ticker, '/'), 'Europe'
     sum(pnl_usd) AS total_pnl_usd,
     avg(quantity) AS avg_trade_size, avg(pnl_usd) AS avg_pnl_usd,
     avg(COLUMNS('^(vs_open|vs_close|market|relative).*_pct$')) AS 'avg_\1_performance_pct',
-    count(*) FILTER (price_performance LIKE 'Best%') AS best_price_trades,
-    count(*) FILTER (price_performance LIKE 'Worst%') AS worst_price_trades,
-    count(*) FILTER (price_performance LIKE 'Middle%') AS middle_price_trades
+    count(*) FILTER (price_performance = 'Best price of day') AS best_price_trades,
+    count(*) FILTER (price_performance = 'Worst price of day') AS worst_price_trades,
+    count(*) FILTER (price_performance = 'Middle price of day') AS middle_price_trades
 FROM int_trade_pnl
 WHERE buy_trade_id IS NOT NULL
 GROUP BY desk, ticker, sell_date

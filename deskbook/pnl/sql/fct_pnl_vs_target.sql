@@ -3,5 +3,6 @@ SELECT trade_date, desk, region, target_allocation, portfolio_value_usd, total_p
     COLUMNS('_performance$|_price_trades$'),
     portfolio_value_usd::DOUBLE / nullif(total_portfolio_value_usd, 0)::DOUBLE AS actual_allocation,
     actual_allocation - target_allocation AS allocation_variance,
-    ['Underweight', 'On Target', 'Overweight'][2 + coalesce(sign(allocation_variance), 0)] AS allocation_status
+    CASE sign(allocation_variance) WHEN 1 THEN 'Overweight' WHEN -1 THEN 'Underweight' ELSE 'On Target' END
+        AS allocation_status
 FROM portfolio_value JOIN total_portfolio_value USING (trade_date) JOIN weights_table USING (desk, region)

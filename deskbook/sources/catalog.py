@@ -16,7 +16,7 @@ ENVIRONMENT_SETTING = "spark.deskbook.environment"
 
 # Spark gives a task at least this many bytes of a scan, which leaves cores idle on a table of a few megabytes.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_SPREADING_BYTES = 2 << 20
+_BYTES_WORTH_SPREADING = range(2 << 20, 256 << 20)
 _ROWS_PER_SMALL_FILE = 25_000
 
 
@@ -112,4 +112,5 @@ class Sources:
 
     def _leaves_cores_idle(self, table: str) -> bool:
         busy_at = self.spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES / 2
-        return _WORTH_SPREADING_BYTES < self._files.size(self.location(table)) < busy_at
+        size = self._files.size(self.location(table))
+        return size in _BYTES_WORTH_SPREADING and size < busy_at
