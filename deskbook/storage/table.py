@@ -6,6 +6,7 @@ Nothing is ever changed in place or deleted. A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -19,6 +20,8 @@ from deskbook.operators.joins import with_keys
 from deskbook.storage.files import Files
 from deskbook.storage.parquet import parquet_writer
 
+log = logging.getLogger(__name__)
+
 # A table is rewritten as one folder once it has this many appends or upserts.
 MAX_PATCHES = 256
 
@@ -163,6 +166,7 @@ class Table:
 
     def _save(self, commit: _Commit) -> None:
         self._files.create_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
+        log.info("%s is at version %d", self.path, commit.version)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:012d}.json"

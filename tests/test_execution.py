@@ -89,6 +89,10 @@ def test_traders_lie_nearest_to_the_stored_centre_of_their_style(spark, data_dir
     assert ((offsets**2).sum(axis=2).argmin(axis=1) == traders["style"]).mean() >= 0.99
 
 
+def test_shares_of_traders_with_odd_rows(spark, tangled):
+    assert_matches_definition(jobs.trader_style_clusters(spark, tangled).drop("style"), "trader_shares", tangled)
+
+
 @pytest.mark.parametrize("points", [1, 2])
 def test_there_are_no_more_styles_than_distinct_points(spark, points):
     shares = spark.range(6).selectExpr(*[f"id % {points} / 2 AS {name}" for name in SHARES])
