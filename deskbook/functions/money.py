@@ -1,7 +1,7 @@
 """Exact arithmetic on prices (4 decimals), amounts (4 decimals) and USD values (8 decimals).
 
 When a decimal result would need more than 38 digits, Spark silently gives up decimal places. These expressions stay
-clear of that, so money is either exact or overflows.
+clear of that, so money is either exact or, beyond about 10^24 USD, overflows.
 """
 
 import math
