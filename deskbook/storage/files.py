@@ -33,19 +33,29 @@ class Files:
         """The bytes in a file, or in all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def read_text(self, path: str) -> str:
+    def qualified(self, path: str) -> str:
+        """The path with its file system and from the root, so that it means the same in every process."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def read(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        return self.read(path).decode()
+
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Make a new file appear whole. Fails if it exists."""
         draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)

@@ -34,6 +34,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def application_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder that lasts until the application ends, also if asked for within a scope."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, so that a stream does not pile them up."""
