@@ -12,7 +12,7 @@ from deskbook.llm.license_templates import MENTIONS
 from deskbook.llm.mixing import Mixture, count_copies
 from deskbook.llm.near_duplicates import find_near_duplicates
 from deskbook.llm.neighbours import build_forest, search_forest
-from deskbook.llm.pieces import decode_pieces, encode_pieces
+from deskbook.llm.pieces import encode_pieces
 from deskbook.llm.quality import judge_quality
 from deskbook.llm.repeated_spans import remove_repeated_spans
 from deskbook.llm.secret_scan import GENERIC_RULES, scan_secrets
@@ -63,9 +63,8 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text again."""
-    model_file = model_file or tokenizer_path(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(_documents(spark, source_dir), model_file), model_file)
-    return decoded.selectExpr("doc_id", "ids", "n_tokens", "decoded <=> text AS round_trip")
+    docs = _documents(spark, source_dir)
+    return encode_pieces(docs, model_file or tokenizer_path(PIECE_MODEL), verify=True).drop("text")
 
 
 def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from deskbook.storage.scratch import materialize
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
 
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 256
 _TRAINING_WINDOWS = 48
 _EXCERPT_CHARS = 512
 _LEARNING_RATE = 0.04

@@ -5,7 +5,9 @@ The `sentencepiece` library only reads the model file and normalises text; segme
 
 import re
 import struct
+from collections.abc import Iterable
 from functools import cached_property
+from operator import eq
 from pathlib import Path
 
 import numpy as np
@@ -27,15 +29,22 @@ _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _ID = struct.Struct("<i")
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
     """Add `ids`, the pieces of the whole `text` as the unigram or BPE model segments it, and `n_tokens`.
 
+    `verify` decodes the ids again, and adds as `round_trip` whether that gives the text.
+
     A character outside the vocabulary becomes its bytes if the model has byte pieces, and else the unknown id. An empty
     text has no ids. A null text has null ids and 0 tokens. Only `text` is read, so repeated rows get equal results. Of
     equally good paths, the one whose last piece is longest wins.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file))
-    return annotate(docs, "text", lambda texts: model.value.encode(texts), "ids array<int>, n_tokens long")
+
+    def encode(texts: pa.Array) -> list:
+        ids, counts = model.value.encode(texts)
+        return [ids, counts, list(map(eq, model.value.decode(ids), texts.to_pylist()))] if verify else [ids, counts]
+
+    return annotate(docs, "text", encode, "ids array<int>, n_tokens long" + ", round_trip boolean" * verify)
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
@@ -117,17 +126,20 @@ class _WordIds(dict):
         self.piece_ids = {piece: _ID.pack(number) for piece, number in numbers.items()}
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > _MAX_REMEMBERED_CHARS:
+            return self._serialized(self._search.segment(word))
+        if len(self) >= MAX_REMEMBERED_WORDS:
+            self.clear()
+        self[word] = ids = self._serialized(self._search.segment_word(word))
+        return ids
+
+    def _serialized(self, pieces: Iterable[str]) -> bytes:
         found = []
-        for piece in self._search.segment(word):
-            if piece in self.piece_ids:
-                found.append(self.piece_ids[piece])
+        for piece in pieces:
+            if known := self.piece_ids.get(piece):
+                found.append(known)
             elif self._byte_ids:
                 found.extend(self._byte_ids[byte] for byte in piece.encode())
             elif found[-1:] != [self._unknown]:
                 found.append(self._unknown)
-        ids = b"".join(found)
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_REMEMBERED_CHARS:
-            self[word] = ids
-        return ids
+        return b"".join(found)

@@ -10,11 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from deskbook.llm.batches import split_words
+from deskbook.llm.batches import offsets_of, split_words
 
 # A Python worker remembers the ids of at most this many words, at about 150 bytes each.
 MAX_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 500
 
 
 def tokenizer_path(name: str) -> str:
@@ -64,6 +64,14 @@ class TextEncoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [self._serialized(encoding.ids) for encoding in encodings]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """One call for all the words costs half as much as a call for each. Offsets tell whose ids are whose."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_starts = offsets_of([len(word) + 1 for word in words])
+        cuts = (np.searchsorted([start for start, _ in encoding.offsets], word_starts) * self.dtype.itemsize).tolist()
+        ids = self._serialized(encoding.ids)
+        return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         if len(self._word_ids) > MAX_REMEMBERED_WORDS:
             self._word_ids.clear()
@@ -73,6 +81,6 @@ class TextEncoder:
         unseen = [word for word in distinct if word not in self._word_ids]
         for start in range(0, len(unseen), _WORDS_PER_CALL):
             some = unseen[start : start + _WORDS_PER_CALL]
-            self._word_ids.update(zip(some, self._encode_whole(some)))
+            self._word_ids.update(zip(some, self._encode_words(some)))
         ids = pa.array([self._word_ids[word] for word in distinct], pa.binary()).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()

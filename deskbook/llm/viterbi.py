@@ -12,24 +12,13 @@ cases the best path is the segmentation that the model was trained to give.
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import takewhile
-from typing import NamedTuple
 
-# A window follows from the text that it has not committed, so steps are remembered by that text.
-MAX_REMEMBERED_STEPS = 200_000
-_MAX_REMEMBERED_CHARS = 48
+# A Python worker remembers at most this many steps, at about 300 bytes each.
+MAX_REMEMBERED_STEPS = 500_000
 
-
-class Path(NamedTuple):
-    """The best `pieces` since the last commit up to some boundary, and the `tail` of text read since that boundary."""
-
-    score: float
-    pieces: tuple[str, ...]
-    tail: str
-
-
-Window = tuple[Path, ...]
-START: Window = (Path(0.0, (), ""),)
+# For each boundary: the text read since, and the score and the uncommitted pieces of the best path up to it.
+Window = list[tuple[str, float, tuple[str, ...]]]
+START: Window = [("", 0.0, ())]
 
 
 class StreamingViterbi:
@@ -42,53 +31,67 @@ class StreamingViterbi:
         self._scores, self._merges = scores, merges
         self._beginnings = {piece[:end] for piece in scores for end in range(1, len(piece))}
         self._unknown_score = min(scores.values()) - 10
-        self._steps: dict[str, tuple[tuple[str, ...], str]] = {}
-        self._windows: dict[str, Window] = {"": START}
+        self._steps: dict[str, tuple[tuple[str, ...], str, tuple[str, ...]]] = {}
         self._gains: dict[tuple[str, ...], float] = {}
+        self._shared = {piece: piece for piece in scores}
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of a text of any length, each as soon as it is certain."""
-        pending, steps = "", self._steps
+        window = START
         for character in characters:
-            committed, pending = steps.get(pending + character) or self._learn_step(pending, character)
+            committed, window = self.advance(window, character)
             yield from committed
-        yield from self._windows[pending][-1].pieces
+        yield from window[-1][2]
+
+    def segment_word(self, word: str) -> tuple[str, ...]:
+        """`segment` for a short text. A window follows from its uncommitted text, so steps are remembered by that."""
+        steps, pieces, pending, undecided = self._steps, (), "", ()
+        for character in word:
+            pending += character
+            committed, pending, undecided = steps.get(pending) or self._learn_step(pending)
+            pieces += committed
+        return pieces + undecided
 
     def advance(self, window: Window, character: str) -> tuple[tuple[str, ...], Window]:
         """The pieces that one more character settles, and the window after it. Its last path ends at the character."""
-        grown = [Path(score, pieces, tail + character) for score, pieces, tail in window]
-        ending = [
-            Path(score + self._gain(pieces[-1:], tail), (*pieces, tail), "")
-            for score, pieces, tail in grown
-            if tail in self._scores or tail == character
-        ]
-        best = max(ending, key=lambda path: path.score)
-        surviving = [*(path for path in grown if path.tail in self._beginnings), best]
-        columns = zip(*(path.pieces for path in surviving))
-        agreed = sum(1 for _ in takewhile(lambda column: len(set(column)) == 1, columns))
-        after = tuple(Path(score - best.score, pieces[agreed:], tail) for score, pieces, tail in surviving)
-        return best.pieces[:agreed], after
-
-    def _learn_step(self, pending: str, character: str) -> tuple[tuple[str, ...], str]:
-        committed, window = self.advance(self._windows[pending], character)
+        surviving, best_score, best = [], -math.inf, ()
+        for tail, score, pieces in window:
+            piece = self._shared.get(tail + character) if tail else character
+            if piece and (total := score + self._gain(pieces[-1:] + (piece,))) > best_score:
+                best_score, best = total, (*pieces, piece)
+            if tail + character in self._beginnings:
+                surviving.append((tail + character, score, pieces))
+        surviving.append(("", best_score, best))
+        agreed = surviving[0][2]
+        for _, _, pieces in surviving:
+            while pieces[: len(agreed)] != agreed:
+                agreed = agreed[:-1]
+        if agreed:
+            surviving = [(tail, score - best_score, pieces[len(agreed) :]) for tail, score, pieces in surviving]
+        return agreed, surviving
+
+    def _learn_step(self, text: str) -> tuple[tuple[str, ...], str, tuple[str, ...]]:
+        """What a text commits, the text that is left, and the best pieces of that."""
+        window, committed = START, ()
+        for character in text:
+            agreed, window = self.advance(window, character)
+            committed += agreed
         if len(self._steps) >= MAX_REMEMBERED_STEPS:
             self._steps.clear()
-            self._windows, self._gains = {"": START}, {}
-        step = committed, "".join(window[-1].pieces)
-        if len(pending) < _MAX_REMEMBERED_CHARS:
-            self._steps[pending + character] = step
-        elif len(pending) > _MAX_REMEMBERED_CHARS:
-            del self._windows[pending]
-        self._windows.setdefault(step[1], window)
+        undecided = window[-1][2]
+        self._steps[text] = step = committed, "".join(undecided) if committed else text, undecided
         return step
 
-    def _gain(self, previous: tuple[str, ...], piece: str) -> float:
+    def _gain(self, neighbours: tuple[str, ...]) -> float:
+        """What the last of one or two pieces adds to a path."""
         if not self._merges:
-            return self._scores.get(piece, self._unknown_score)
-        neighbours = (*previous, piece)
-        if neighbours not in self._gains:
-            self._gains[neighbours] = 0.0 if self._merged("".join(neighbours)) == neighbours else -math.inf
-        return self._gains[neighbours]
+            return self._scores.get(neighbours[-1], self._unknown_score)
+        gain = self._gains.get(neighbours)
+        if gain is None:
+            if len(self._gains) >= MAX_REMEMBERED_STEPS:
+                self._gains.clear()
+            self._gains[neighbours] = gain = 0.0 if self._merged("".join(neighbours)) == neighbours else -math.inf
+        return gain
 
     def _merged(self, text: str) -> tuple[str, ...]:
         """What merging makes of the text of one or two pieces: the highest priority first, and then the leftmost."""
