@@ -60,13 +60,13 @@ def map_slices(rows: DataFrame, convert: Callable[[pa.RecordBatch], Sequence], s
     return map_partitions(rows, lambda parts: map(convert, parts), schema)
 
 
-def annotate(rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
-    """Add the columns that `compute` derives, row for row, from one column. They replace those of their name."""
+def annotate(rows: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], schema: str) -> DataFrame:
+    """Add the columns that `compute` derives, row for row, from the `inputs`. They replace those of their name."""
     added = StructType.fromDDL(schema)
-    source = [name.lower() for name in rows.columns].index(column)
-    kept = [place for place, name in enumerate(rows.columns) if name.lower() not in added.names]
+    names = [name.lower() for name in rows.columns]
+    read, kept = list(map(names.index, inputs)), [place for place, name in enumerate(names) if name not in added.names]
     result = StructType([*(rows.schema[place] for place in kept), *added])
-    return map_slices(rows, lambda part: [*map(part.column, kept), *compute(part.column(source))], result)
+    return map_slices(rows, lambda part: [*map(part.column, kept), *compute(*map(part.column, read))], result)
 
 
 class Words(NamedTuple):

@@ -40,7 +40,7 @@ def token_files(
     encoder = TextEncoder(tokenizer_file or tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT, by_word=not tokenizer_file)
     store = TokenStore(spark, output_path(spark, output_dir))
     store.write(_documents(spark, source_dir), encoder)
-    summed = annotate(store.read(), "ids", lambda ids: [list(map(zlib.crc32, ids.to_pylist()))], "ids_crc32 long")
+    summed = annotate(store.read(), ["ids"], lambda ids: [list(map(zlib.crc32, ids.to_pylist()))], "ids_crc32 long")
     return summed.drop("ids")
 
 

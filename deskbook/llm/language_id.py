@@ -61,13 +61,13 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     Only `text` is read, so repeated rows get equal results. A text that is null, empty or has no letter gets `und` and
     0. A tie goes to the first language in order.
     """
-    return annotate(docs, "text", partial(_identify, identifier), "lang_pred string, score double")
+    return annotate(docs, ["text"], partial(_identify, identifier), "lang_pred string, score double")
 
 
 def label_positions(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """Add `lang_runs`: the runs of bytes with one label, from `start` up to `end`. None for a null or empty text."""
     schema = "lang_runs array<struct<start: long, end: long, lang: string>>"
-    return annotate(docs, "text", partial(_label_runs, identifier), schema)
+    return annotate(docs, ["text"], partial(_label_runs, identifier), schema)
 
 
 def _identify(identifier: LanguageIdentifier, texts: pa.Array) -> list:

@@ -40,7 +40,7 @@ def scan_licenses(
     vocabulary = pa.array(sorted({word for template in templates for word in _words(template.text)}), pa.string())
     idf = inverse_document_frequencies(docs, vocabulary)
     index = [_IndexedTemplate.of(template, vocabulary, idf, min_percent) for template in templates]
-    return annotate(docs, "text", partial(_scan, vocabulary, index), _RESULTS)
+    return annotate(docs, ["text"], partial(_scan, vocabulary, index), _RESULTS)
 
 
 def inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:

@@ -36,7 +36,7 @@ class Mixture:
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row as often as `count_copies` says, with its own columns only."""
     counted = _with_copies(docs, mixture).where("copies > 0")
-    return disclose(counted.selectExpr("row", "explode(sequence(1, copies))"))
+    return disclose(counted.selectExpr("*", "explode(sequence(1, copies))"))
 
 
 def count_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -62,7 +62,7 @@ def source_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _with_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
     sized = enclose(docs, size=word_count(F.col("text")), draw=hash_fraction(mixture.seed, "doc_id", "text"))
-    rated = sized.join(source_rates(docs, mixture), F.col("row.source").eqNullSafe(F.col("source")))
+    rated = sized.join(source_rates(docs, mixture), F.col("row_source").eqNullSafe(F.col("source")))
     return computed_once(rated, copies=F.expr("int(floor(rate)) + int(draw < rate - floor(rate))"))
 
 

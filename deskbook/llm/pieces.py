@@ -44,7 +44,7 @@ def encode_pieces(docs: DataFrame, model_file: str, verify: bool = False) -> Dat
         ids, counts = model.value.encode(texts)
         return [ids, counts, list(map(eq, model.value.decode(ids), texts.to_pylist()))] if verify else [ids, counts]
 
-    return annotate(docs, "text", encode, "ids array<int>, n_tokens long" + ", round_trip boolean" * verify)
+    return annotate(docs, ["text"], encode, "ids array<int>, n_tokens long" + ", round_trip boolean" * verify)
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
@@ -54,7 +54,7 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     no character give U+FFFD.
     """
     model = rows.sparkSession.sparkContext.broadcast(PieceModel(model_file))
-    return annotate(rows, "ids", lambda ids: [model.value.decode(ids)], "decoded string")
+    return annotate(rows, ["ids"], lambda ids: [model.value.decode(ids)], "decoded string")
 
 
 class PieceModel:

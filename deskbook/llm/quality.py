@@ -105,9 +105,9 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
 def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None) -> DataFrame:
     references = language_references(docs) if references is None else references
     reliable = references.where(_total(F.col("word_counts")) >= rules.min_reference_words)
-    rows = enclose(docs).join(reliable, F.col("row.lang").eqNullSafe(F.col("lang")), "left")
+    rows = enclose(docs).join(reliable, F.col("row_lang").eqNullSafe(F.col("lang")), "left")
 
-    text, words = F.coalesce("row.text", F.lit("")), F.col("words")
+    text, words = F.coalesce("row_text", F.lit("")), F.col("words")
     n_words, word_chars = F.col("n_words"), F.col("word_chars")
     rows = computed_once(rows, words=_words(text))
     rows = computed_once(

@@ -8,10 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from deskbook.llm.batches import map_slices, offsets_of
+from deskbook.llm.batches import annotate, map_slices, offsets_of
 from deskbook.llm.rows import disclose, enclose
 from deskbook.operators.joins import look_up
 from deskbook.storage.scratch import materialize
@@ -51,13 +50,11 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     placed = enclose(docs, place=place, variant=F.hash("text"))
     schema = "span_hash long, size int, place long, variant int, first int, end int, again boolean"
-    hashed = map_slices(placed.select("place", "variant", "row.text"), partial(_hash_spans, shape), schema)
+    hashed = map_slices(placed.select("place", "variant", "row_text"), partial(_hash_spans, shape), schema)
     later = _later_occurrences(materialize(hashed, "spans"))
     cuts = materialize(later.groupBy("place", "variant").agg(F.expr("collect_set(array(first, end)) AS cuts")), "cuts")
-
-    results = StructType.fromDDL(_RESULTS)
-    marked = placed.join(cuts, ["place", "variant"], "left").select("row", "cuts")
-    return disclose(map_slices(marked, _cut_rows, StructType([marked.schema["row"], *results])), *results.names)
+    cleaned = annotate(placed.join(cuts, ["place", "variant"], "left"), ["row_text", "cuts"], _cut_rows, _RESULTS)
+    return disclose(cleaned, "text", "n_removed_sentences", "n_removed_chars", "removed")
 
 
 def split_sentences(text: str) -> list[str]:
@@ -92,16 +89,15 @@ def _spans(text: str, shape: SpanShape) -> list[tuple[int, int, int, int, bool]]
 
 
 def _hash_spans(shape: SpanShape, rows: pa.RecordBatch) -> list:
-    found = [_spans(text or "", shape) for text in rows["text"].to_pylist()]
+    found = [_spans(text or "", shape) for text in rows["row_text"].to_pylist()]
     owners = np.repeat(np.arange(len(rows)), [len(own) for own in found])
     spans = np.array([span for own in found for span in own], np.uint64).reshape(-1, 5)
     span_hash, size, first, end, again = spans.view(np.int64).T
     return [span_hash, size, rows["place"].take(owners), rows["variant"].take(owners), first, end, again > 0]
 
 
-def _cut_rows(rows: pa.RecordBatch) -> list:
-    texts = rows["row"].field("text").to_pylist()
-    return [rows["row"], *zip(*map(_cut, texts, rows["cuts"].to_pylist()))]
+def _cut_rows(texts: pa.Array, cuts: pa.Array) -> list:
+    return list(zip(*map(_cut, texts.to_pylist(), cuts.to_pylist())))
 
 
 def _cut(text: str | None, cuts: list[list[int]] | None) -> tuple[str | None, int, int, list[tuple[int, int]]]:

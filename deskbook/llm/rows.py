@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_CALLERS = "row_"
+
 
 def enclose(docs: DataFrame, **working: Column) -> DataFrame:
-    """Each row as the struct `row`, beside working columns whose names can then clash with nothing."""
-    return docs.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in working.items()])
+    """The caller's columns as `row_<name>`, beside working columns whose names can then clash with nothing."""
+    together = docs.select("*", *working.values())
+    return together.toDF(*[_CALLERS + name for name in docs.columns], *working)
 
 
 def disclose(enclosed: DataFrame, *results: str) -> DataFrame:
-    """The caller's columns again, followed by the results, which replace columns of their name."""
-    names = enclosed.schema["row"].dataType.names
-    return enclosed.select(*[F.col("row")[name].alias(name) for name in names if name.lower() not in results], *results)
+    """The caller's columns under their own names, followed by the results, which replace columns of their name."""
+    names = [name.removeprefix(_CALLERS) for name in enclosed.columns if name.startswith(_CALLERS)]
+    kept = [name for name in names if name.lower() not in results]
+    return enclosed.select(*[F.col(f"`{_CALLERS}{name.replace('`', '``')}`").alias(name) for name in kept], *results)
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
