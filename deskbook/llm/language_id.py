@@ -119,7 +119,7 @@ def _sample_excerpts(labelled: DataFrame, max_documents: int, seed: int) -> dict
     excerpt = F.substring("text", start, _EXCERPT_CHARS).cast("binary")
     chosen = drawn.join(counts, "lang").where(turn < quota).select(turn.alias("turn"), "lang", excerpt.alias("excerpt"))
     excerpts: dict[str, list[bytes]] = {}
-    for row in chosen.orderBy("turn", "lang", "excerpt").take(max_documents):
+    for row in chosen.distinct().orderBy("turn", "lang", "excerpt").take(max_documents):
         excerpts.setdefault(row.lang, []).append(bytes(row.excerpt))
     return excerpts
 

@@ -30,6 +30,8 @@ from deskbook.storage.scratch import materialize
 TILE_SHINGLES = 200_000
 TILE_DOCUMENTS = 250
 
+_TILE = "bucket", "i", "j"
+
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """For each row only `doc_id`, `n_shingles`, `component_id` (the lowest id it is linked to) and `kept`.
@@ -124,8 +126,8 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) -> D
         *who, "pmod(xxhash64(doc_id), n_rows) AS i", "explode(sequence(0, n_columns - 1)) AS j", "true AS probes"
     )
     seats = in_column.unionByName(in_row).groupBy(*who, "i", "j").agg(*named(probes="bool_or(probes)"))
-    tiles = seats.join(texts, "doc_id").repartition(shuffle_partitions(texts.sparkSession), "bucket", "i", "j")
-    return tiles.groupBy("bucket", "i", "j").applyInArrow(lambda tile: _link_tile(minhash, tile), "one long, other long")
+    tiles = seats.join(texts, "doc_id").repartition(shuffle_partitions(texts.sparkSession), *_TILE)
+    return tiles.groupBy(*_TILE).applyInArrow(lambda tile: _link_tile(minhash, tile), "one long, other long")
 
 
 def _sketch(minhash: MinHash, rows: pa.RecordBatch) -> list:

@@ -7,6 +7,7 @@ or holds a null or non-finite value. Repeated rows count once. Vectors meet only
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,24 +39,25 @@ def search_forest(
 ) -> DataFrame:
     """Each query's `k` nearest rows as `query_id`, `rank` from 1, `vec_id` and `score`, the exact inner product.
 
-    A `relaxation` of 1 is exact; a greater one prunes more and may miss neighbours. Ties go to the smaller vec_id, and a
-    query never finds its own id. A query with fewer than k candidates gets them all, and none gives no row. Different
-    vectors under one query id share one ranking. Queries visit every tree, in blocks of about `block_rows`.
+    A `relaxation` of 1 is exact; a greater one prunes more and may miss neighbours. Ties go to the smaller vec_id,
+    and a query never finds its own id. A query with fewer than k candidates gets them all, and none gives no row.
+    Different vectors under one query id share one ranking. Queries visit every tree, in blocks of about `block_rows`.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
 
     def pack(rows: pa.Table) -> pa.Table:
         ids, vectors = ([array.tobytes()] for array in _arrays(rows))
-        return pa.table({"part": rows["part"][:1], "dimension": rows["dimension"][:1], "ids": ids, "vectors": vectors})
-
-    schema = "part long, dimension int, ids binary, vectors binary"
-    blocks = materialize(_in_parts(queries, block_rows).applyInArrow(pack, schema), "query-blocks")
-    # The grid is laid out on keys alone. Its cells are then dealt out evenly, each with its own block and tree.
-    grid = blocks.select("dimension", "part").join(forest.select("dimension", "shard"), "dimension")
-    cells = grid.join(blocks, ["dimension", "part"]).join(forest, ["dimension", "shard"])
-    cells = cells.repartition(shuffle_partitions(forest.sparkSession), "dimension", "part", "shard")
-    found = map_partitions(cells, partial(_search_cells, k, relaxation), "query_id long, vec_id long, score double")
+        return pa.table({"dimension": rows["dimension"][:1], "ids": ids, "vectors": vectors})
+
+    blocks = _in_parts(queries, block_rows).applyInArrow(pack, "dimension int, ids binary, vectors binary")
+    last_shard = forest.agg(F.max("shard")).first()[0] or 0
+    visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last_shard))))
+    # A tree moves only once. Sorted in front of its visitors, it lets them stream past one block at a time.
+    together = forest.unionByName(visits, allowMissingColumns=True)
+    by_shard = together.repartition(shuffle_partitions(forest.sparkSession), "shard", "dimension")
+    lined_up = by_shard.sortWithinPartitions("shard", "dimension", F.isnull("tree"))
+    found = map_partitions(lined_up, partial(_search_shards, k, relaxation), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -80,9 +82,12 @@ def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _search_cells(k: int, relaxation: float, slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for cells in slices:
-        for cell in cells.to_pylist():
-            ids = np.frombuffer(cell["ids"], np.int64)
-            queries = np.frombuffer(cell["vectors"], np.float64).reshape(len(ids), -1)
-            yield TreeSearch(VantageTree.from_bytes(cell["tree"]), ids, queries, k, relaxation).run()
+def _search_shards(k: int, relaxation: float, slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    tree, home = None, None
+    for row in chain.from_iterable(rows.to_pylist() for rows in slices):
+        if row["tree"] is not None:
+            tree, home = VantageTree.from_bytes(row["tree"]), (row["shard"], row["dimension"])
+        elif home == (row["shard"], row["dimension"]):
+            ids = np.frombuffer(row["ids"], np.int64)
+            queries = np.frombuffer(row["vectors"], np.float64).reshape(len(ids), -1)
+            yield TreeSearch(tree, ids, queries, k, relaxation).run()

@@ -108,5 +108,6 @@ def _cut(text: str | None, cuts: list[list[int]] | None) -> tuple[str | None, in
     for first, end in cuts:
         covered[first:end] = True
     rest = "".join(sentence for sentence, gone in zip(sentences, covered.tolist()) if not gone)
-    edges = offsets_of([len(sentence) for sentence in sentences])[np.diff(covered, prepend=False, append=False)].tolist()
+    starts = offsets_of([len(sentence) for sentence in sentences])
+    edges = starts[np.diff(covered, prepend=False, append=False)].tolist()
     return rest, int(covered.sum()), len(text) - len(rest), list(zip(edges[::2], edges[1::2]))

@@ -60,7 +60,7 @@ class VantageTree(NamedTuple):
 class TreeSearch:
     """Finds for each query the `k` rows with the largest inner product, other than rows with the query's own id.
 
-    A subtree is skipped if, by the triangle inequality, it cannot come `relaxation` times nearer than the k-th row found
+    A subtree is skipped if, by the triangle inequality, it cannot come `relaxation` times nearer than the k-th row
     so far. So 1 gives the exact result. `n_compared` counts the pairs of a query and a row that were looked at.
     """
 

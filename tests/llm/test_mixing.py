@@ -13,7 +13,8 @@ def test_the_excess_of_full_sources_is_shared_out_until_none_is_over(spark, tmp_
     rows = [(number, "w " * size, None, source) for number, (source, size) in enumerate(sizes.items())]
     found = jobs.source_mix(spark, folder_of(tmp_path, [*rows, (9, None, None, "a")])).collect()
     assert {row.source: row.source_size for row in found} == sizes
-    assert {row.source: row.target for row in found} == pytest.approx({"Z": 100, None: 700, "a": 1400 / 3, "é": 700 / 3})
+    targets = {row.source: row.target for row in found}
+    assert targets == pytest.approx({"Z": 100, None: 700, "a": 1400 / 3, "é": 700 / 3})
     taken = {row.doc_id: row.taken for row in found}
     assert (taken[1], taken[2], taken[9]) == (700, 100, 0) and taken[0] in (400, 800) and taken[3] in (200, 400)
 

@@ -22,10 +22,12 @@ def brute_force(vectors: dict[int, list[float]], query_ids, k: int) -> list[tupl
 def test_factor_one_is_exact_across_shards_with_ties_and_odd_rows(spark):
     rng = np.random.default_rng(0)
     usable = dict(enumerate((rng.normal(size=(900, 4)) * rng.uniform(0.1, 5, (900, 1))).tolist()))
-    usable |= dict.fromkeys(range(0, 900, 3), [0.1, 0.7, -3.3, 9.9]) | {1000: [1.0, 2.0], 1001: [-1.0, 0.0], 1050: [5.0]}
+    usable |= dict.fromkeys(range(0, 900, 3), [0.1, 0.7, -3.3, 9.9])
+    usable |= {1000: [1.0, 2.0], 1001: [-1.0, 0.0], 1050: [5.0]}
     unusable = [None, [], [0.0] * 4, [1.0, None, 1.0, 1.0], [math.nan, 1.0, 1.0, 1.0], [math.inf, 1.0, 1.0, 1.0]]
-    rows = [*usable.items(), *[(2000 + 25 * n, own) for n, own in enumerate(unusable)], (0, usable[0]), (None, usable[1])]
-    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "1 AS part", "2 AS score")
+    rows = [*usable.items(), *[(2000 + 25 * n, own) for n, own in enumerate(unusable)]]
+    rows += [(0, usable[0]), (None, usable[1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "1 AS part")
     found = search_forest(build_forest(vectors, shard_rows=400), vectors.where("vec_id % 25 = 0"), 7, block_rows=15)
     assert sorted(map(tuple, found.collect())) == brute_force(usable, [n for n in usable if n % 25 == 0], 7)
 

@@ -26,7 +26,7 @@ FRAGMENTS = [
 
 def brute_force(text: str | None, rules=DEFAULT_RULES) -> list[tuple[str, int, int]]:
     matches = [(rule, match) for rule in rules for match in re.finditer(rule.pattern, text or "", re.ASCII)]
-    found = [(rule.kind, *match.span(rule.group)) for rule, match in matches if len(match[rule.group]) >= rule.min_length]
+    found = [(rule.kind, *own.span(rule.group)) for rule, own in matches if len(own[rule.group]) >= rule.min_length]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -35,11 +35,14 @@ def satisfies(pattern: str, text: str) -> bool:
     return not query or query.evaluate({t: t in text.lower() for t in query.trigrams()}, operator.and_, operator.or_)
 
 
-@pytest.mark.parametrize("pattern", [r"ab(cd|e)?f+gh", r"x(yz){2,}w|[kl]m\dnop", r"(?i)a[bc]{3}(de)*f", r"(ab|)c.d{5}e"])
+@pytest.mark.parametrize(
+    "pattern", [r"ab(cd|e)?f+gh", r"x(yz){2,}w|[kl]m\dnop", r"(?i)a[bc]{3}(de)*f", r"(ab|)c.d{5}e"]
+)
 @settings(deadline=None, database=None, derandomize=True, max_examples=40)
 @given(data=strategies.data())
 def test_every_match_satisfies_its_pattern_s_query(pattern, data):
-    assert satisfies(pattern, data.draw(strategies.from_regex(re.compile(pattern, re.ASCII), alphabet=set(map(chr, range(128))))))
+    matching = strategies.from_regex(re.compile(pattern, re.ASCII), alphabet=set(map(chr, range(128))))
+    assert satisfies(pattern, data.draw(matching))
 
 
 def test_queries_rule_texts_out_unless_no_trigram_is_mandatory():
@@ -49,9 +52,9 @@ def test_queries_rule_texts_out_unless_no_trigram_is_mandatory():
 
 
 def test_the_index_names_only_documents_that_satisfy_a_query(spark):
-    texts = spark.createDataFrame([(0, "AKIA"), (1, "aki"), (2, "kia aki"), (70, "Akia"), (200, "kia")], "number long, text string")
-    query = trigram_query("AKIA")
-    assert dict(search_index(build_index(texts, query.trigrams()), {"access": query}).collect()) == {0: 0b101, 1: 1 << 6}
+    rows, query = [(0, "AKIA"), (1, "aki"), (2, "kia aki"), (70, "Akia"), (200, "kia")], trigram_query("AKIA")
+    index = build_index(spark.createDataFrame(rows, "number long, text string"), query.trigrams())
+    assert dict(search_index(index, {"access": query}).collect()) == {0: 0b101, 1: 1 << 6}
 
 
 def test_the_report_equals_a_full_scan_and_runs_no_python(spark, tmp_path):
