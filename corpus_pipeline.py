@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its SentencePiece `ids` and `n_tokens`. A null text has null ids, an empty one none."""
+    """Replace each text by its SentencePiece `ids` and `n_tokens`. A null text has null ids, an empty one none."""
     return encode_pieces(docs, tokenizer_path(PIECE_MODEL)).drop("text")
 
 
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in `sf_dir`. Each one's result is stored in the shared folder and read again."""
+    """Apply the stages to the documents in `sf_dir`. Each result is stored in the shared folder and read again."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
