@@ -1,3 +1,3 @@
-SELECT run_date, currency_pair_name, COLUMNS('^(open|high|low|close)$') AS '\1_rate'
+SELECT run_date, currency_pair_name, open AS open_rate, high AS high_rate, low AS low_rate, close AS close_rate
 FROM forex_metrics
 WHERE run_date >= DATE '2024-01-01'

@@ -1,3 +1,3 @@
-SELECT run_date, ticker, COLUMNS('^(open|high|low|close)$') AS '\1_price', volume
+SELECT run_date, ticker, open AS open_price, high AS high_price, low AS low_price, close AS close_price, volume
 FROM us_stock_metrics
 WHERE run_date >= DATE '2024-01-01'
