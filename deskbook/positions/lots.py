@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from deskbook.domain import IS_BUY, IS_SELL, IS_VALID_TRADE, SIDE_SIGN
 from deskbook.functions.columns import named
 from deskbook.functions.money import AMOUNT
-from deskbook.operators.ordered import LastKnown, Over, RunningSum, per_group
+from deskbook.operators.ordered import LastKnown, Over, RunningSum, Total, per_group
 
 POSITION = ["desk", "trader_name", "ticker"]
 
@@ -63,11 +63,11 @@ def _match_lots(fills: DataFrame, over: Over) -> DataFrame:
 
 
 def _final_cost(fills: DataFrame, over: Over) -> DataFrame:
-    """The final cost is a weighted mean of the prices paid since the position was last opened.
+    """The final position consists of what is left of the lots that were added since it was last opened.
 
-    A trade that enlarges the position gets the share of the units that it adds, and dilutes all earlier shares. The
-    dilutions multiply, so their logarithms are summed, from the last trade backwards. What was realised is then all
-    cash flows plus the cost of what is still held.
+    A reduction closes the same fraction of every lot. Those fractions multiply, so their logarithms are summed, from
+    the last trade backwards. What was realised is all cash flows, less those of the units that are left. To keep large
+    positions precise, only the closed part of the final lots is valued in doubles, and prices count from the first.
     """
     signed = f"{SIDE_SIGN} * quantity"
     steps = over(fills, _TRADE_ORDER, held=RunningSum(signed), backwards=RunningSum("-1L")).selectExpr(
@@ -75,18 +75,28 @@ def _final_cost(fills: DataFrame, over: Over) -> DataFrame:
         "backwards",
         "price",
         f"{signed} AS change",
-        f"sign(held) != sign(held - {signed}) AS opens",
-        f"least(try_divide(abs(held - {signed}), abs(held)), 1D) AS kept",
+        "held - change AS before",
+        "sign(held) != sign(before) AS opens",
+        "CASE WHEN opens THEN held WHEN sign(change) = sign(held) THEN change ELSE 0L END AS added",
+        """CASE WHEN opens OR added != 0 THEN 0D
+                WHEN abs(change) < abs(held) THEN log1p(change / before)
+                ELSE ln(held / before) END AS log_kept""",
     )
-    log_kept = "if(opens, 0D, ln(kept))"
-    later = over(steps, ["backwards"], openings=RunningSum("if(opens, 1L, 0L)"), dilution=RunningSum(log_kept))
-    share = f"CASE WHEN openings = 0 THEN 1 - kept WHEN openings = 1 AND opens THEN 1 END * exp(dilution - {log_kept})"
-    totals = later.selectExpr("*", f"{share} AS share").groupBy(*POSITION).agg(
+    later = over(
+        steps,
+        ["backwards"],
+        openings=RunningSum("if(opens, 1L, 0L)"),
+        log_left=RunningSum("log_kept"),
+        first_price=Total("if(backwards = -1, price, 0)"),
+    )
+    lots = later.selectExpr(
+        "*", "if(openings = int(opens), added, 0L) AS lot", "CAST(price - first_price AS decimal(18,4)) AS premium"
+    )
+    return lots.groupBy(*POSITION).agg(
         *named(
             trades="count(*)",
             net_quantity="sum(change)",
-            average_cost="if(sum(change) = 0, NULL, sum(share * price) / sum(share))",
-            paid="sum(change * price)",
+            average_cost="try_divide(sum(lot * exp(log_left) * price), sum(lot * exp(log_left)))",
+            realized_pnl="double(sum((lot - change) * premium)) + sum(lot * expm1(log_left) * premium)",
         )
     )
-    return totals.selectExpr("* EXCEPT (paid)", "coalesce(net_quantity * average_cost, 0D) - paid AS realized_pnl")

@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 from fractions import Fraction
 
@@ -28,14 +29,14 @@ def walk_through_trades(folder) -> dict[tuple, tuple]:
     return states
 
 
-def assert_equals_the_walk(spark, folder):
+def assert_equals_the_walk(spark, folder, error=1e-5):
     expected = walk_through_trades(folder)
     found = {row[:3]: row[3:] for row in jobs.average_cost_pnl(spark, folder).collect()}
     assert found.keys() == expected.keys()
     for position, (trades, held, cost, realized) in expected.items():
         assert found[position][:2] == (trades, held)
         assert found[position][2] == (cost and pytest.approx(float(cost), rel=1e-12))
-        assert found[position][3] == pytest.approx(float(realized), abs=1e-5)
+        assert found[position][3] == pytest.approx(float(realized), abs=error)
 
 
 def test_average_cost_equals_a_walk_through_the_trades(spark, data_dir):
@@ -53,6 +54,17 @@ def test_average_cost_survives_thousands_of_dilutions(spark, source):
     assert_equals_the_walk(spark, source(trading_books=[trade(-1, 1, "BUY", 1, "90"), *swings]))
 
 
+def test_realised_pnl_of_huge_positions_is_right_to_a_thousandth(spark, source):
+    rng, book = random.Random(0), []
+    for trader, sell_share in enumerate([0, 0, 0.002, 0.1, 0.3, 0.5, 0.9]):
+        for n in range(1000):
+            side, units = "SELL" if rng.random() < sell_share else "BUY", rng.randrange(60_000_000, 120_000_000)
+            book.append(trade(n, 1, side, units, f"{rng.uniform(145, 155):.4f}", trader=str(trader)))
+    folder = source(trading_books=book)
+    assert_equals_the_walk(spark, folder, error=0.001)
+    assert values(jobs.average_cost_pnl(spark, folder).where("trader_name < '2'"), "realized_pnl") == [0, 0]
+
+
 def test_later_buys_cover_a_short_sale(spark, source):
     book = [trade(1, 1, "SELL", 5, "10"), trade(2, 3, "BUY", 3, "8"), trade(3, 4, "BUY", 9, "11")]
     lots = jobs.fifo_realized_pnl(spark, source(trading_books=book))
