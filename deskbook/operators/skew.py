@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from deskbook.functions.columns import named
-from deskbook.storage.scratch import materialize
+from deskbook.storage.scratch import materialize, materialize_any
 
 # A group with more rows than this is not sorted by a single task.
 MAX_GROUP_ROWS = 50_000
@@ -24,8 +24,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None, *
     fraction = min(1.0, _ROWS_PER_ESTIMATE / limit)
     estimates = {name: f"count_if({holds}) / {fraction}D" for name, holds in (parts | {"group_rows": "true"}).items()}
     sizes = rows.sample(fraction=fraction, seed=0).groupBy(*keys).agg(*named(**estimates))
-    hot = sizes.where(f"group_rows > {limit}")
-    return None if hot.isEmpty() else materialize(hot, "hot-groups")
+    return materialize_any(sizes.where(f"group_rows > {limit}"), "hot-groups")
 
 
 def keys_on_several_rows(rows: DataFrame, keys: Sequence[str], count: str = "row_count") -> DataFrame:

@@ -22,6 +22,11 @@ def tile_grid(rows: DataFrame, keys: list[str], is_left: str) -> DataFrame | Non
     return None if large is None else large.selectExpr(*keys, *tiles)
 
 
+def grid_between(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
+    """`tile_grid` for two tables."""
+    return tile_grid(left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false")), keys, "is_left")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], grid: DataFrame | None) -> DataFrame:
     """The inner equi-join. It always shuffles, as a broadcast would leave all output to the few tasks of a scan."""
     if grid is None:

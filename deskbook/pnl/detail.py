@@ -10,18 +10,22 @@ from deskbook.domain import IS_BUY, IS_SELL, ON_PRICED_DESK
 from deskbook.execution.market import BAR_KEY, compare_with_market
 from deskbook.functions.columns import aliased, named, sums
 from deskbook.functions.money import usd_times
-from deskbook.operators.joins import look_up
+from deskbook.operators.joins import look_up, matching
 from deskbook.operators.parallel import in_parallel
 from deskbook.operators.skew import keys_on_several_rows
-from deskbook.operators.tiles import tile_grid, tiled_join
+from deskbook.operators.tiles import grid_between, tile_grid, tiled_join
 from deskbook.pnl import books
 from deskbook.pnl.books import BOOK, CAN_PAIR, DESK_ID
 from deskbook.pnl.measures import OWN, PAIR_TOTALS
 from deskbook.pnl.pairs import pair_pnl, with_close_rate
-from deskbook.storage.scratch import materialize
+from deskbook.storage.scratch import materialize, materialize_all
+
+# The legs and sides of a reused id multiply. An id on more rows than this is crowded, and takes a plan of its own.
+MAX_ROWS_PER_ID = 16
 
 # A leg's own side of a pair and its partner meet on these columns, and each brings these facts.
 _BOOK_OF_SIDE = {f"book_{name}": name for name in BOOK}
+_MEETING = [*_BOOK_OF_SIDE, "own_is_buy"]
 _FACTS = {
     "id": "trade_id",
     "date": "trade_date",
@@ -49,18 +53,32 @@ def trade_pnl(trades: DataFrame, bars: DataFrame, keep_unmatched: bool = False)
     """
     legs = compare_with_market(trades, bars, keep_without_bar=keep_unmatched)
     sides = books.in_books(trades)
-    own, grid = in_parallel(trades.sparkSession, lambda: _with_own_sides(legs, trades), lambda: _grid_both_ways(sides))
-    partners = with_close_rate(sides, bars, keep_unmatched).selectExpr(*aliased(_PARTNER), "close_rate")
+    rated_sides = with_close_rate(sides, bars, keep_unmatched)
+    reused_ids, grid = in_parallel(
+        trades.sparkSession,
+        lambda: keys_on_several_rows(trades.where(f"{ON_PRICED_DESK} AND trade_id IS NOT NULL"), DESK_ID),
+        lambda: _grid_both_ways(sides),
+    )
+    crowded_ids = reused_ids.where(f"row_count > {MAX_ROWS_PER_ID}")
+    own, none_crowded = in_parallel(
+        trades.sparkSession, lambda: _with_own_sides(legs, sides, reused_ids), crowded_ids.isEmpty
+    )
+    partners = rated_sides.selectExpr(*aliased(_PARTNER), "close_rate")
+    if none_crowded:
+        met = tiled_join(own, partners, _MEETING, grid)
+    else:
+        met = tiled_join(own.join(crowded_ids, DESK_ID, "left_anti"), partners, _MEETING, grid)
+        met = met.unionByName(_meet_crowded(legs, _with_partner(sides, rated_sides), crowded_ids, partners))
     rows = (
-        tiled_join(own, partners, [*_BOOK_OF_SIDE, "own_is_buy"], grid)
-        .selectExpr("*", *aliased(_PAIR), f"{pair_pnl('if(own_is_buy, own_quantity, partner_quantity)')} AS pnl")
+        met.selectExpr("*", *aliased(_PAIR), f"{pair_pnl('if(own_is_buy, own_quantity, partner_quantity)')} AS pnl")
         # A pair with one id on both sides gets that id's legs once, through its buy.
         .where("buy_date <= sell_date AND (own_is_buy OR NOT own_id <=> partner_id)")
         .selectExpr(*legs.columns, "pnl", f"{books.in_usd('pnl', 'close_rate')} AS pnl_usd", *_PAIR)
     )
     if not keep_unmatched:
         return rows
-    return rows.unionByName(look_up(legs, _paired_ids(sides), DESK_ID, "left_anti"), allowMissingColumns=True)
+    paired_ids = _with_partner(sides, sides).select(*DESK_ID).distinct()
+    return rows.unionByName(look_up(legs, paired_ids, DESK_ID, "left_anti"), allowMissingColumns=True)
 
 
 def totals_by_id(trades: DataFrame, bars: DataFrame) -> DataFrame:
@@ -86,21 +104,33 @@ def totals_by_id(trades: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _with_own_sides(legs: DataFrame, trades: DataFrame) -> DataFrame:
-    """Each leg with each side that has its id. Unless the id is reused, that is just the leg's own trade."""
-    reused_ids = keys_on_several_rows(trades.where(ON_PRICED_DESK), DESK_ID)
-    reused = books.in_books(trades).join(reused_ids, DESK_ID, "left_semi")
+def _with_own_sides(legs: DataFrame, sides: DataFrame, reused_ids: DataFrame) -> DataFrame:
+    """Each leg with each side that has its id, but for crowded ids. Mostly that is just the leg's own trade."""
+    reused = sides.join(reused_ids.where(f"row_count <= {MAX_ROWS_PER_ID}"), DESK_ID, "left_semi")
     reused = reused.selectExpr(*DESK_ID, f"struct({', '.join(aliased(_OWN_SIDE))}) AS reused")
-    sides = {name: f"if(reused IS NULL, {own}, reused.{name})" for name, own in _OWN_SIDE.items()}
+    own_side = {name: f"if(reused IS NULL, {own}, reused.{name})" for name, own in _OWN_SIDE.items()}
     return (
         legs.where("trade_id IS NOT NULL")
         .selectExpr("*", "trade_price AS price", f"{books.match_day()} AS match_day")
         .join(materialize(reused, "reused-sides"), DESK_ID, "left")
         .where(f"reused IS NOT NULL OR ({CAN_PAIR})")
-        .selectExpr(*legs.columns, *aliased(sides))
+        .selectExpr(*legs.columns, *aliased(own_side))
     )
 
 
+def _meet_crowded(legs: DataFrame, paired_sides: DataFrame, crowded_ids: DataFrame, partners: DataFrame) -> DataFrame:
+    """The legs of ids on many rows, with their sides and those sides' partners.
+
+    Only sides that have a partner take part, so no row is made in vain. Both joins are tiled, the second by the size
+    that the books have once their sides are repeated for every leg.
+    """
+    legs, sides = (rows.join(crowded_ids, DESK_ID, "left_semi") for rows in (legs, paired_sides))
+    legs, sides = materialize_all([legs, sides.selectExpr(*DESK_ID, *aliased(_OWN_SIDE))], "crowded-ids")
+    own = materialize(tiled_join(legs, sides, DESK_ID, grid_between(legs, sides, DESK_ID)), "crowded-legs")
+    partners = materialize(matching(partners, own, _MEETING), "crowded-partners")
+    return tiled_join(own, partners, _MEETING, grid_between(own, partners, _MEETING))
+
+
 def _grid_both_ways(sides: DataFrame) -> DataFrame | None:
     grid = tile_grid(sides, BOOK, IS_BUY)
     if grid is None:
@@ -109,11 +139,12 @@ def _grid_both_ways(sides: DataFrame) -> DataFrame | None:
     return grid.selectExpr(*aliased(_BOOK_OF_SIDE), f"{both_ways} AS (own_is_buy, left_tiles, right_tiles)")
 
 
-def _paired_ids(sides: DataFrame) -> DataFrame:
+def _with_partner(sides: DataFrame, partners: DataFrame) -> DataFrame:
     """A trade has a partner exactly if its date lies between its book's first buy and last sell."""
     first_buy, last_sell = f"min(if({IS_BUY}, trade_date, NULL))", f"max(if({IS_SELL}, trade_date, NULL))"
-    reach = sides.groupBy(*BOOK).agg(*named(first_buy=first_buy, last_sell=last_sell)).where("first_buy <= last_sell")
-    return look_up(sides, reach, BOOK).where("trade_date BETWEEN first_buy AND last_sell").select(*DESK_ID).distinct()
+    reach = partners.groupBy(*BOOK).agg(*named(first_buy=first_buy, last_sell=last_sell))
+    in_paired_books = look_up(sides, reach.where("first_buy <= last_sell"), BOOK)
+    return in_paired_books.where("trade_date BETWEEN first_buy AND last_sell")
 
 
 def _partner_sums(keys: list[str], prefix: str) -> list[str]:

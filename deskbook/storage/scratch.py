@@ -68,6 +68,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_any(rows: DataFrame, purpose: str) -> DataFrame | None:
+    """`materialize`, but None if there is no row."""
+    stored = materialize(rows, purpose)
+    return None if stored.isEmpty() else stored
+
+
 def materialize_all(tables: Sequence[DataFrame], purpose: str) -> list[DataFrame]:
     """`materialize` for several tables, side by side."""
     return in_parallel(tables[0].sparkSession, *[partial(materialize, rows, purpose) for rows in tables])

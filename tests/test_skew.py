@@ -10,10 +10,12 @@ from deskbook.operators.components import connected_components
 from deskbook.operators.joins import look_up
 from deskbook.operators.ordered import LastKnown, NextValue, RunningSum, Total, per_group
 from deskbook.operators.parallel import in_parallel
-from deskbook.pnl import outcomes
+from deskbook.pnl import detail, outcomes
 from deskbook.positions import risk
-from tests.compare import assert_matches_definition, executed_plan, values
-from tests.tables import tangled_tables
+from deskbook.sources.catalog import Sources
+from deskbook.storage import scratch
+from tests.compare import assert_matches_definition, executed_plan, shuffled_rows, values
+from tests.tables import stock_bar, tangled_tables, trade
 
 
 def assert_jobs_match(spark, folder, *names):
@@ -46,6 +48,35 @@ def test_tiled_books_list_each_pair_once(spark, tangled, monkeypatch):
     assert_jobs_match(spark, tangled, "equity_matched_pnl", "fx_overnight_matched_pnl", "trade_pnl_keep_unmatched")
 
 
+def test_crowded_ids_list_each_row_once(spark, tangled, monkeypatch):
+    monkeypatch.setattr(detail, "MAX_ROWS_PER_ID", 2)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 2)
+    assert_jobs_match(spark, tangled, "int_fx_trade_pnl", "trade_pnl_keep_unmatched")
+
+
+def test_unpaired_rows_under_one_id_cost_a_linear_number_of_rows(spark, source, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    book = [trade(0, 1, "BUY", n, "5", trader=str(n % 50)) for n in range(20_000)]
+    book += [trade(1, 1, "BUY", 1, "5"), trade(2, 1, "SELL", 1, "6")]
+    sources = Sources(spark, source(trading_books=book, us_stock_metrics=[stock_bar(1, "5", "6")]))
+    stored, writer = [], scratch.parquet_writer
+    monkeypatch.setattr(scratch, "parquet_writer", lambda rows: stored.append(rows) or writer(rows))
+    rows = detail.trade_pnl(sources.trades, sources.equity_bars)
+    moved = in_parallel(spark, *[partial(shuffled_rows, step) for step in (rows, *stored)], *[s.count for s in stored])
+    assert len(book) < sum(moved) < 20 * len(book)
+    assert sorted(row.trade_id for row in rows.collect()) == [1, 2]
+
+
+def test_a_paired_id_on_many_rows_is_spread_over_many_tasks(spark, source, monkeypatch, setting):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 20)
+    setting("spark.sql.shuffle.partitions", 16)
+    book = [*[trade(0, 1, "BUY", n, "5") for n in range(100)], trade(1, 1, "SELL", 1, "6")]
+    sources = Sources(spark, source(trading_books=book, us_stock_metrics=[stock_bar(1, "5", "6")]))
+    rows = detail.trade_pnl(sources.trades, sources.equity_bars)
+    per_task = values(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(per_task) == 100 * 100 + 100 and max(per_task) < 0.15 * sum(per_task)
+
+
 def test_nothing_depends_on_a_broadcast(spark, tangled, monkeypatch, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(lexicon, "MAX_INLINE_ENTRIES", 2)
