@@ -3,91 +3,99 @@
 A note is too short to show a theme, and clustering notes mostly finds turns of phrase that everybody uses. So words
 are pooled per trader, and a theme is a set of words that the same traders favour. Correspondence analysis of the
 table of traders and words gives the axes along which traders differ most, and either end of an axis is a theme.
-"""
 
-from collections.abc import Iterator
+The axes come from reciprocal averaging: a trader scores the mean of their words, and a word that of its traders. Each
+pass is two joins, so every word takes part, and only a few sums per pair of axes ever leave the cluster.
+"""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from deskbook.functions.columns import literal_rows, named, sums
+from deskbook.functions.columns import aliased, named, sums
+from deskbook.operators.joins import look_up
 from deskbook.storage.scratch import materialize
 
-# The most words that can be in a theme. This bounds the size of the model.
-VOCABULARY_SIZE = 1000
-
 # A word belongs to a theme only if the theme's axis explains at least this share of how its use varies among traders.
 _MIN_EXPLAINED = 0.1
-_MIN_USES = 5
+# Axes beyond those asked for, which make the wanted ones converge sooner.
+_SPARE_AXES = 4
 _ROUNDING_NOISE = 1e-12
 _WORDS_PER_NAME = 5
 
-# A note's different words of three or more letters, in any script.
-_WORDS = r"array_distinct(regexp_extract_all(lower(notes), r'\p{L}{3,}', 0))"
+# A note's different words, in any script.
+_WORDS = r"array_distinct(regexp_extract_all(lower(notes), r'[\p{L}\p{M}]+', 0))"
 
 
-def theme_mix(trades: DataFrame, axes: int = 3) -> DataFrame:
+def theme_mix(trades: DataFrame, axes: int = 3, passes: int = 6) -> DataFrame:
     """Per trader and theme: the theme's leading words, the trader's `word_uses` in it, and their `share`.
 
-    Themes 0 and 1 are the ends of the strongest axis. Words outside all themes count under a null theme, so that a
+    Themes 0 and 1 are the ends of the strongest axis. Words that set nobody apart count under a null theme, so that a
     trader's shares add up to 1.
     """
     noted = trades.where("notes IS NOT NULL AND trader_name IS NOT NULL")
     uses = noted.selectExpr("trader_name", f"explode_outer({_WORDS}) AS word").groupBy("trader_name", "word")
     uses = materialize(uses.agg(*named(word_uses="count(*)")), "word-uses")
-    themed = uses.join(F.broadcast(word_themes(uses, axes)), "word", "left")
+    themed = uses.join(word_themes(uses.where("word IS NOT NULL"), axes, passes), "word", "left")
     mix = themed.groupBy("trader_name", "theme", "theme_words").agg(*sums(["word_uses"]))
     return mix.selectExpr("*", "word_uses / sum(word_uses) OVER (PARTITION BY trader_name) AS share")
 
 
-def word_themes(uses: DataFrame, axes: int) -> DataFrame:
-    """From the word_uses per trader and word: at most VOCABULARY_SIZE words with their theme and its theme_words."""
-    totals = uses.groupBy("word").agg(*sums(["word_uses"])).where(f"word IS NOT NULL AND word_uses >= {_MIN_USES}")
-    vocabulary = [row.word for row in totals.orderBy(F.desc("word_uses"), "word").limit(VOCABULARY_SIZE).collect()]
-    themed = []
-    for theme, members in enumerate(_axis_ends(_shared_use(uses, vocabulary), axes) if vocabulary else []):
-        name = " ".join(vocabulary[member] for member in members[:_WORDS_PER_NAME])
-        themed += [{"word": vocabulary[member], "theme": theme, "theme_words": name} for member in members]
-    return literal_rows(uses.sparkSession, themed, "word string, theme int, theme_words string")
-
-
-def _shared_use(uses: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """For any two words, the product of a trader's uses of them over that trader's total, summed over all traders."""
-    size = len(vocabulary)
-    numbered = [{"word": word, "number": number} for number, word in enumerate(vocabulary)]
-    profiles = (
-        uses.join(F.broadcast(literal_rows(uses.sparkSession, numbered, "word string, number int")), "word")
-        .groupBy("trader_name")
-        .agg(*named(used="collect_list(struct(number, word_uses))"))
-        .select("used.number", "used.word_uses")
+def word_themes(uses: DataFrame, axes: int, passes: int) -> DataFrame:
+    """From the word_uses per trader and word: each word that has a theme, with the `theme` and its `theme_words`."""
+    strongest = f"array_max(transform(slice(loadings, 1, {axes}), (loading, axis) -> (abs(loading), axis, loading)))"
+    loaded = _loadings(uses, axes + _SPARE_AXES, passes)
+    members = loaded.selectExpr("*", f"inline(array({strongest})) AS (pull, axis, loading)")
+    members = members.where(f"pull * pull > {_MIN_EXPLAINED} * variation + {_ROUNDING_NOISE}")
+    leads = members.groupBy("axis").agg(*named(lead="max_by(loading, struct(round(pull, 9), word))"))
+    themed = look_up(members, leads, ["axis"]).selectExpr("word", "pull", "2 * axis + int(loading * lead < 0) AS theme")
+    place = "row_number() OVER (PARTITION BY theme ORDER BY round(pull, 9) DESC, word) AS place"
+    names = (
+        themed.selectExpr("*", place)
+        .where(f"place <= {_WORDS_PER_NAME}")
+        .groupBy("theme")
+        .agg(*named(theme_words="array_join(sort_array(collect_list(struct(place, word))).word, ' ')"))
     )
-
-    def sum_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        products = np.zeros((size, size))
-        for batch in batches:
-            for numbers, counts in zip(batch["number"], batch["word_uses"]):
-                products[np.ix_(numbers, numbers)] += np.outer(counts, counts / counts.sum())
-        cells = np.flatnonzero(products)
-        yield pd.DataFrame({"cell": cells, "product": products.flat[cells]})
-
-    summed = profiles.mapInPandas(sum_products, "cell long, product double").groupBy("cell").agg(*sums(["product"]))
-    cells, products = (column.to_numpy() for column in summed.toArrow().columns)
-    return np.bincount(cells, products, size * size).reshape(size, size)
-
-
-def _axis_ends(shared: np.ndarray, axes: int) -> list[list[int]]:
-    """The words at either end of the strongest axes, the most telling first. Each word has one axis at most."""
-    root_totals = np.sqrt(shared.sum(axis=0))
-    scale = np.outer(root_totals, root_totals)
-    variation = shared / scale - scale / shared.sum()
-    strengths, directions = np.linalg.eigh(variation)
-    loadings = (directions * np.sqrt(strengths.clip(0)))[:, ::-1][:, :axes]
-    best_axis = np.abs(loadings).argmax(axis=1)
-    ends = []
-    for axis, loading in enumerate(loadings.T):
-        telling = (best_axis == axis) & (loading**2 > _MIN_EXPLAINED * variation.diagonal() + _ROUNDING_NOISE)
-        members = [word for word in np.argsort(-np.abs(loading), kind="stable") if telling[word]]
-        ends += [[word for word in members if side * loading[word] * loading[members[0]] > 0] for side in (1, -1)]
-    return ends
+    return materialize(look_up(themed, names, ["theme"]).drop("pull"), "word-themes")
+
+
+def _loadings(uses: DataFrame, axes: int, passes: int) -> DataFrame:
+    """Each word's `loadings` on the strongest axes, and its `variation`, the sum of their squares over all axes."""
+    traders = uses.groupBy("trader_name").agg(*named(trader_uses="sum(word_uses)"))
+    uses = materialize(look_up(uses, traders, ["trader_name"]), "word-uses")
+    all_uses, n_words = uses.selectExpr("coalesce(sum(word_uses), 1L)", "greatest(count(DISTINCT word), 1L)").first()
+    # Adding the mean use to a word's weight keeps one trader's rare words from making an axis, without dropping them.
+    facts = {
+        "total": "double(sum(word_uses))",
+        "weight": f"sum(word_uses) + {all_uses / n_words}D",
+        "surplus": f"sum(pow(word_uses, 2) / trader_uses) - pow(sum(word_uses), 2) / {all_uses}",
+    }
+    scores = [f"score_{axis}" for axis in range(axes)]
+    drawn = {score: f"hash(word, '{score}') / pow(2, 31)" for score in scores}
+    words, strengths = _orthonormal(uses.groupBy("word").agg(*named(**facts, **drawn)), scores)
+    for _ in range(passes):
+        of_traders = {score: f"sum(word_uses * {score}_centred / trader_uses)" for score in scores}
+        traders = uses.join(words, "word").groupBy("trader_name").agg(*named(**of_traders))
+        of_words = {score: f"sum(word_uses * {score}) / ({facts['weight']})" for score in scores}
+        averaged = look_up(uses, traders, ["trader_name"]).groupBy("word").agg(*named(**facts, **of_words))
+        words, strengths = _orthonormal(averaged, scores)
+    loadings = ", ".join(f"{score} * sqrt(weight * {strength}D)" for score, strength in zip(scores, strengths))
+    return words.selectExpr("word", "surplus / weight AS variation", f"array({loadings}) AS loadings")
+
+
+def _orthonormal(words: DataFrame, scores: list[str]) -> tuple[DataFrame, np.ndarray]:
+    """Turn the score columns into unrelated ones of unit size, the strongest first, and give the sizes they had.
+
+    Each also comes as `<score>_centred`, less its mean over all uses.
+    """
+    words = materialize(words, "word-scores")
+    products = [f"sum(weight * {one} * {other})" for one in scores for other in scores]
+    means = [f"sum(total * {score}) / sum(total)" for score in scores]
+    summed = np.nan_to_num(np.array(words.selectExpr(*products, *means).first(), float)).reshape(-1, len(scores))
+    squares, directions = np.linalg.eigh(summed[:-1])
+    is_real = squares > _ROUNDING_NOISE * max(squares.max(), _ROUNDING_NOISE)
+    sizes = np.sqrt(np.where(is_real, squares, 0))
+    turned = {}
+    for score, factors in zip(scores, (directions / np.where(is_real, sizes, np.inf)).T[::-1]):
+        turned[score] = " + ".join(f"{factor}D * {own}" for factor, own in zip(factors, scores))
+        turned[f"{score}_centred"] = f"{turned[score]} - ({factors @ summed[-1]}D)"
+    return words.selectExpr(f"* EXCEPT ({', '.join(scores)})", *aliased(turned)), sizes[::-1]
