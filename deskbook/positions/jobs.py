@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deskbook.pnl.cross_rates import usd_rates
-from deskbook.positions import lots, risk, valuation
+from deskbook.positions import currencies, lots, risk, swings, valuation
 from deskbook.sources.catalog import Sources
 
 
@@ -30,6 +30,18 @@ def exposure_vs_target(spark: SparkSession, source_dir: str) -> DataFrame:
     return valuation.exposure_vs_target(marked, usd_rates(sources.fx_bars), sources.weights)
 
 
+def currency_net_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The currency desk's daily open position in each currency, netted across all pairs and valued in USD."""
+    sources = Sources(spark, source_dir)
+    return currencies.net_currency_positions(sources.trades, usd_rates(sources.fx_bars))
+
+
+def trader_risk_adjusted_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each equity trader's P&L at market value, open positions included, against how much it swings from day to day."""
+    sources = Sources(spark, source_dir)
+    return swings.risk_adjusted_pnl(sources.trades, sources.equity_bars)
+
+
 def trader_value_at_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """The one-day 95% historical value at risk of each trader's open equity positions."""
     sources = Sources(spark, source_dir)
