@@ -7,6 +7,7 @@ from deskbook.domain import TRADE_COLUMNS
 from deskbook.notes.lexicon import Lexicon
 from deskbook.notes.scoring import ENTITIES, extract_entities
 from deskbook.operators.joins import look_up, matching
+from deskbook.storage.partitions import by_hash
 from deskbook.storage.scratch import materialize
 from deskbook.storage.table import Table
 
@@ -19,7 +20,7 @@ class StoredEntities:
 
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon):
         self.entities = TRADE_FEED.table(spark, f"{folder}/extracted_entities")
-        self.scores = Table(spark, f"{folder}/note_scores")
+        self.scores = Table(spark, f"{folder}/note_scores", partition=by_hash(spark, "notes"))
         self._lexicon = lexicon
 
     def build(self, trades: DataFrame) -> None:
@@ -36,7 +37,7 @@ class StoredEntities:
         texts = changed.where("NOT withdrawn AND notes IS NOT NULL").select("notes")
 
         def scores_of_texts() -> DataFrame:
-            return matching(self.scores.read(), texts, ["notes"])
+            return matching(self.scores.read_near(texts), texts, ["notes"])
 
         unseen = texts.distinct().join(scores_of_texts(), "notes", "left_anti")
         self.scores.append(self._score(unseen, newly_scored=True))

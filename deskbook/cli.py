@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from deskbook.jobs import all_jobs, all_streams
-from deskbook.plans.warehouse import Warehouse
+from deskbook.plans.warehouse import PublishedModels, Warehouse
 from deskbook.session import get_session
 from deskbook.sources.catalog import ENVIRONMENT_SETTING, ENVIRONMENTS, Sources
 from deskbook.streaming.runner import REFRESH_INTERVAL
@@ -27,6 +27,7 @@ _JOB_OPTIONS = {
     "model": {"help": "the model to preview"},
     "limit": {"type": int, "help": "how many rows to preview"},
     "load_model": {"type": pkgutil.resolve_name, "help": "module:function that loads a language model"},
+    "fall_back": {"action": "store_true", "default": None, "help": "let learned models answer what is left over"},
 }
 
 
@@ -46,9 +47,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "sql":
         warehouse = Warehouse(Sources(_start(args), args.source_dir), args.output_dir)
         _deliver(warehouse.sql(args.statement), args.save, _SHOWN_ROWS)
+    elif args.command == "query":
+        _deliver(PublishedModels.open(_start(args), args.warehouse_dir).sql(args.statement), args.save, _SHOWN_ROWS)
     else:
-        sources, interval = Sources(_start(args), args.source_dir), None if args.once else args.interval
-        all_streams()[args.stream](sources, args.output_dir, interval).awaitTermination()
+        sources = Sources(_start(args), args.source_dir, batch_bytes=args.batch_bytes)
+        all_streams()[args.stream](sources, args.output_dir, None if args.once else args.interval).awaitTermination()
 
 
 def _start(args: argparse.Namespace) -> SparkSession:
@@ -72,18 +75,23 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     sql = commands.add_parser("sql", help="run Spark SQL over the models, and show or save its result")
     sql.add_argument("statement")
+    query = commands.add_parser("query", help="run Spark SQL over the models that a build has published")
+    query.add_argument("statement")
+    query.add_argument("warehouse_dir", help="the output folder of the build")
     watch = commands.add_parser("watch", help="keep tables current as files land in the source folders")
     watch.add_argument("stream", choices=all_streams())
     for command in (run, sql, watch):
-        command.add_argument("source_dir", help="the folder of the source tables")
+        command.add_argument("source_dir", help="the folder of the source tables, or their configuration file")
+    for command in (run, sql, query, watch):
         command.add_argument("--environment", choices=ENVIRONMENTS)
-    for command in (run, sql):
+    for command in (run, sql, query):
         command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet to a new folder")
     for name, settings in _JOB_OPTIONS.items():
         run.add_argument(_flag(name), **settings)
     sql.add_argument("--output-dir", help="the warehouse whose staged tables to read")
     watch.add_argument("output_dir", help="where the stream keeps its tables and its progress")
     watch.add_argument("--interval", default=REFRESH_INTERVAL, help="how often to refresh (default: %(default)s)")
+    watch.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of about this many bytes")
     watch.add_argument("--once", action="store_true", help="take what has arrived so far, then stop")
     return parser
 

@@ -13,7 +13,7 @@ from deskbook.storage.table import Table
 def equity_trade_vs_market(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every equity trade, matched or not, compared with its day's open and close."""
     sources = Sources(spark, source_dir)
-    return market.compare_with_market(sources.spread_trades.where(ON_EQUITY_DESK), sources.equity_bars)
+    return market.compare_with_market(sources.trades.where(ON_EQUITY_DESK), sources.equity_bars)
 
 
 def fx_trade_vs_market(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,6 +56,6 @@ def trader_style_clusters(spark: SparkSession, source_dir: str, output_dir: str
     """Sort traders into four styles by side, execution quality and stated reasons, and store `style_centres`."""
     sources = Sources(spark, source_dir)
     lexicon = Lexicon.of(sources, "signal_phrases", "driver_terms")
-    styled = styles.assign_styles(styles.trader_shares(sources.spread_trades, sources.bars, lexicon))
+    styled = styles.assign_styles(styles.trader_shares(sources.trades, sources.bars, lexicon))
     Table(spark, f"{output_path(spark, output_dir)}/style_centres").replace(styles.style_centres(styled))
     return styled

@@ -1,20 +1,16 @@
 """Jobs on trade notes."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from deskbook.notes import profiles, reports
-from deskbook.notes.language_model import ModelLoader, ask_about_notes
+from deskbook.notes.enrichment import enrich, language_model_scorer, learned_scorer, with_fallback
+from deskbook.notes.language_model import ModelLoader, configured_model
 from deskbook.notes.learned import DriverModel, NoteModel, SentimentModel, SignalModel, notes_to_score
 from deskbook.notes.lexicon import Lexicon
-from deskbook.notes.scoring import ENTITIES, distinct_notes, extract_entities, score_notes
+from deskbook.notes.scoring import distinct_notes, extract_entities, score_notes
 from deskbook.notes.themes import theme_mix
-from deskbook.operators.joins import look_up
-from deskbook.operators.parallel import in_parallel
 from deskbook.sources.catalog import Sources
 from deskbook.storage.scratch import output_path
-from deskbook.storage.table import Table
 
 
 def note_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,38 +37,38 @@ def note_driver(spark: SparkSession, source_dir: str) -> DataFrame:
 def trader_driver_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per trader and kind of driver, the number of trades and the signals that they name."""
     sources = Sources(spark, source_dir)
-    return profiles.driver_stats(profiles.signal_counts(extract_entities(sources.spread_trades, _reasons(sources))))
+    return profiles.driver_stats(profiles.signal_counts(extract_entities(sources.trades, _reasons(sources))))
 
 
 def trader_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per trader, the number of trades whose note gives a driver, which shows how much a profile rests on."""
     sources = Sources(spark, source_dir)
-    return profiles.classified_trades(sources.spread_trades, Lexicon.of(sources, "driver_terms"))
+    return profiles.classified_trades(sources.trades, Lexicon.of(sources, "driver_terms"))
 
 
 def pnl_by_signal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which stated reasons make money: matched P&L by the signal and driver in the buy's or the sell's note."""
     sources = Sources(spark, source_dir)
-    return reports.pnl_by_reason(sources.spread_trades, sources.bars, _reasons(sources))
+    return reports.pnl_by_reason(sources.trades, sources.bars, _reasons(sources))
 
 
 def sentiment_vs_execution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the tone of the notes goes with how well the trades were priced, per desk, month and side."""
     sources = Sources(spark, source_dir)
     lexicon = Lexicon.of(sources, "sentiment_terms")
-    return reports.sentiment_against_execution(sources.spread_trades, sources.bars, lexicon)
+    return reports.sentiment_against_execution(sources.trades, sources.bars, lexicon)
 
 
 def signal_forward_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """A test of each named signal: did the stock move the trader's way 1, 5 and 20 closes later?"""
     sources = Sources(spark, source_dir)
-    return reports.forward_returns(sources.spread_trades, sources.equity_bars, Lexicon.of(sources, "signal_phrases"))
+    return reports.forward_returns(sources.trades, sources.equity_bars, Lexicon.of(sources, "signal_phrases"))
 
 
 def frequent_note_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 200 commonest phrases that the signal list lacks, as candidates for whoever keeps the list."""
     sources = Sources(spark, source_dir)
-    return reports.unlisted_phrases(sources.spread_trades, sources.read("signal_phrases"))
+    return reports.unlisted_phrases(sources.trades, sources.read("signal_phrases"))
 
 
 def word_list_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,7 +84,7 @@ def approx_frequent_notes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def note_themes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each trader's mix of the themes that recur in the notes, found without labels or word lists."""
-    return theme_mix(Sources(spark, source_dir).spread_trades)
+    return theme_mix(Sources(spark, source_dir).trades)
 
 
 def learned_note_driver(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,27 +103,23 @@ def learned_note_signal(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def language_model_entities(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, load_model: ModelLoader | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    load_model: ModelLoader | None = None,
+    fall_back: bool = False,
 ) -> DataFrame:
-    """Every noted trade with sentiment, signal and driver from a model rather than from word lists.
+    """Every noted trade with the sentiment, signal and driver that a language model finds in its note.
 
-    Texts go to the language model that `load_model` gives. Those without a usable reply, and all of them if there is
-    no such model, go to the three models learned from reviews. `answered_by` says which it was.
+    The model is the one that `load_model` gives, or else the one that the setting `spark.deskbook.languageModel` names
+    as module:function. Without either, only answers stored by earlier runs are known. A text without a usable answer
+    has nulls, unless `fall_back` hands it to the models learned from reviews. `answered_by` says who answered.
     """
     sources, folder = Sources(spark, source_dir), output_path(spark, output_dir)
-    noted = sources.trades.where("notes IS NOT NULL")
-    unanswered, answers = noted.select("notes").distinct(), []
-    if load_model is not None:
-        asked = ask_about_notes(unanswered, load_model, Table(spark, f"{folder}/answers"))
-        unanswered = unanswered.join(asked, "notes", "left_anti")
-        answers.append(asked.selectExpr("*", "'language model' AS answered_by"))
-    reviews = sources.read("note_labels")
-    models = [kind(spark, folder) for kind in (SignalModel, SentimentModel, DriverModel)]
-    for model in in_parallel(spark, *[partial(model.train, reviews) for model in models]):
-        unanswered = model.score(unanswered)
-    answers.append(unanswered.selectExpr("notes", *ENTITIES, "'learned models' AS answered_by"))
-    answered = look_up(noted, reduce(DataFrame.union, answers), ["notes"])
-    return answered.select(*noted.columns, *ENTITIES, "answered_by")
+    scorer = language_model_scorer(load_model or configured_model(spark), folder)
+    if fall_back:
+        scorer = with_fallback(scorer, lambda: learned_scorer(sources.read("note_labels"), folder))
+    return enrich(sources.trades, scorer)
 
 
 def _reasons(sources: Sources) -> Lexicon:

@@ -1,16 +1,23 @@
 """Asking a language model about notes. No model is bundled: the caller brings one."""
 
+import logging
+import pkgutil
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskbook.domain import EXECUTION_STRATEGY, MARKET_SIGNAL
+from deskbook.functions.columns import literal_rows
 from deskbook.notes.scoring import ENTITIES
 from deskbook.storage.scratch import materialize
 from deskbook.storage.table import Table
 
+log = logging.getLogger(__name__)
+
+MODEL_SETTING = "spark.deskbook.languageModel"
+
 # Called once per task, on the executor. It returns a function that answers a list of prompts with one reply each.
 ModelLoader = Callable[[], Callable[[Sequence[str]], Sequence[str | None]]]
 
@@ -25,12 +32,23 @@ _REPLY = "sentiment double, signal_answer string, trade_driver string"
 _USABLE = f"sentiment BETWEEN -1 AND 1 AND trade_driver IN ('{MARKET_SIGNAL}', '{EXECUTION_STRATEGY}')"
 
 
-def ask_about_notes(texts: DataFrame, load_model: ModelLoader, answers: Table, prompts_per_call: int = 32) -> DataFrame:
+def configured_model(spark: SparkSession) -> ModelLoader | None:
+    """The loader that the session's setting names as module:function, if it names one."""
+    name = spark.conf.get(MODEL_SETTING, None)
+    return pkgutil.resolve_name(name) if name else None
+
+
+def ask_about_notes(
+    texts: DataFrame, load_model: ModelLoader | None, answers: Table, prompts_per_call: int = 32
+) -> DataFrame:
     """Add the model's usable answers for distinct `notes` to the table `answers`, and return that table.
 
     Model calls cost far more than anything else here and need not repeat themselves. So a text with a stored answer is
     not asked again, and replies are stored before they are parsed. A text with an unusable reply is asked next time.
     """
+    if load_model is None:
+        log.warning("no language model is given, so new notes stay unanswered; name one in %s", MODEL_SETTING)
+        return answers.read() if answers.exists() else literal_rows(answers.spark, [], f"notes string, {_REPLY}")
     if answers.exists():
         texts = texts.join(answers.read(), "notes", "left_anti")
 

@@ -15,7 +15,13 @@ from deskbook.sources.catalog import Sources
 # Lists up to this size travel inside the query plan. Longer ones are joined.
 MAX_INLINE_ENTRIES = 5000
 
-WORD_LISTS = ("sentiment_terms", "signal_phrases", "driver_terms")
+_DRIVER_KIND = f"decode(driver, '{MARKET_SIGNAL}', 'market', '{EXECUTION_STRATEGY}', 'execution')"
+_AS_ENTRIES = {
+    "sentiment_terms": ["if(weight > 0, 'positive', 'negative')", "term", "abs(weight)"],
+    "signal_phrases": ["'signal'", "phrase", "0"],
+    "driver_terms": [_DRIVER_KIND, "term", "weight"],
+}
+WORD_LISTS = tuple(_AS_ENTRIES)
 
 _DRIVERS = ["market", "execution"]
 _WEIGHED = ["positive", "negative", *_DRIVERS]
@@ -25,26 +31,15 @@ _LONGEST_FIRST = "struct(-length({0}) AS rank, {0} AS text)"
 class Lexicon:
     """Any of the three word lists, as one table of `entries`: kind, entry and weight."""
 
-    def __init__(
-        self,
-        sentiment_terms: DataFrame | None = None,
-        signal_phrases: DataFrame | None = None,
-        driver_terms: DataFrame | None = None,
-    ):
-        driver_kind = f"decode(driver, '{MARKET_SIGNAL}', 'market', '{EXECUTION_STRATEGY}', 'execution')"
-        shapes = [
-            (sentiment_terms, ["if(weight > 0, 'positive', 'negative')", "term", "abs(weight)"]),
-            (signal_phrases, ["'signal'", "phrase", "0"]),
-            (driver_terms, [driver_kind, "term", "weight"]),
-        ]
-        parts = [word_list.selectExpr(*columns) for word_list, columns in shapes if word_list is not None]
-        entries = reduce(DataFrame.union, parts).toDF("kind", "entry", "weight")
-        self.entries = entries.where("kind = 'signal' OR (kind IS NOT NULL AND NOT contains(entry, ' '))")
+    def __init__(self, entries: DataFrame):
+        self.entries = entries
 
     @classmethod
     def of(cls, sources: Sources, *word_lists: str) -> "Lexicon":
         """The named word lists of the sources, by default all three."""
-        return cls(**{name: sources.read(name) for name in word_lists or WORD_LISTS})
+        parts = [sources.read(name).selectExpr(*_AS_ENTRIES[name]) for name in word_lists or WORD_LISTS]
+        entries = reduce(DataFrame.union, parts).toDF("kind", "entry", "weight")
+        return cls(entries.where("kind = 'signal' OR (kind IS NOT NULL AND NOT contains(entry, ' '))"))
 
     def add_evidence(self, rows: DataFrame) -> DataFrame:
         """Add what the lists find in each row's `notes`. A null in any of these columns means that nothing was found.

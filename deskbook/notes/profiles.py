@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from deskbook.domain import EXECUTION_STRATEGY, MARKET_SIGNAL
 from deskbook.functions.columns import named
 from deskbook.functions.money import rounded_percent
 from deskbook.notes.lexicon import Lexicon
 from deskbook.notes.scoring import score_notes
-from deskbook.operators.joins import matching
+from deskbook.operators.joins import look_up, matching
+
+_PROFILE = ["trader_name", "trade_driver"]
 
 
 def signal_counts(entities: DataFrame) -> DataFrame:
@@ -17,7 +20,7 @@ def signal_counts(entities: DataFrame) -> DataFrame:
 
 def driver_stats(counts: DataFrame) -> DataFrame:
     """Per trader and driver, total_trades and the sorted signals_used. Only distinct signals reach the list."""
-    return counts.groupBy("trader_name", "trade_driver").agg(
+    return counts.groupBy(*_PROFILE).agg(
         *named(total_trades="sum(trades)", signals_used="sort_array(collect_set(signal_answer))")
     )
 
@@ -28,9 +31,8 @@ def classified_trades(trades: DataFrame, lexicon: Lexicon) -> DataFrame:
     return scored.where("has_driver").groupBy("trader_name").agg(*named(total_trades="count(*)"))
 
 
-def driver_profiles(counts: DataFrame) -> DataFrame:
+def driver_profiles(stats: DataFrame) -> DataFrame:
     """`driver_stats` with each driver's percentage of the trader's trades."""
-    stats = driver_stats(counts)
     with_total = stats.selectExpr("*", "sum(total_trades) OVER (PARTITION BY trader_name) AS trader_trades")
     percentage = rounded_percent("total_trades", "trader_trades")
     return with_total.selectExpr(*stats.columns, f"{percentage} AS driver_percentage")
@@ -38,14 +40,24 @@ def driver_profiles(counts: DataFrame) -> DataFrame:
 
 def trader_drivers(entities: DataFrame) -> DataFrame:
     """The profiles in report order: by trader, the commoner driver first."""
-    return driver_profiles(signal_counts(entities)).orderBy(["trader_name", "total_trades"], ascending=[True, False])
+    profiles = driver_profiles(driver_stats(signal_counts(entities)))
+    return profiles.orderBy(["trader_name", "total_trades"], ascending=[True, False])
+
+
+def extend_profiles(profiles: DataFrame, stats: DataFrame) -> DataFrame:
+    """The profiles of the traders in `stats`, after adding those `driver_stats`."""
+    both = matching(profiles, stats, ["trader_name"]).select(*stats.columns).union(stats)
+    signals = "sort_array(array_distinct(flatten(collect_list(signals_used))))"
+    return driver_profiles(both.groupBy(*_PROFILE).agg(*named(total_trades="sum(total_trades)", signals_used=signals)))
 
 
-def extend_profiles(profiles: DataFrame, counts: DataFrame) -> DataFrame:
-    """The profiles of the traders in `counts`, after adding those counts."""
-    earlier = (
-        matching(profiles, counts, ["trader_name"])
-        .selectExpr("*", "posexplode(signals_used) AS (place, signal_answer)")
-        .selectExpr("trader_name", "trade_driver", "signal_answer", "if(place = 0, total_trades, 0L) AS trades")
+def with_agreement(profiles: DataFrame, entities: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add `reviewed_trades`, whose note has just one driver in the held-out reviews, and their `agreeing_trades`."""
+    verdicts = (
+        reviews.where(f"held_out AND driver_label IN ('{MARKET_SIGNAL}', '{EXECUTION_STRATEGY}')")
+        .groupBy("notes")
+        .agg(*named(verdict="if(min(driver_label) = max(driver_label), min(driver_label), NULL)"))
     )
-    return driver_profiles(earlier.unionByName(counts))
+    counts = named(reviewed_trades="count(verdict)", agreeing_trades="count_if(verdict = trade_driver)")
+    reviewed = look_up(entities, verdicts, ["notes"]).groupBy(*_PROFILE).agg(*counts)
+    return profiles.join(reviewed, _PROFILE, "left").fillna(0, ["reviewed_trades", "agreeing_trades"])

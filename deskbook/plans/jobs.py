@@ -1,19 +1,28 @@
 """Jobs that build models in a warehouse.
 
 `output_dir` is the warehouse's folder. A staging job replaces its table there. The other jobs read the staged tables,
-stage those that are missing, and publish a view.
+stage those that are missing or whose sources have changed, and publish a view.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskbook.domain import BAR_DATE_FLOOR
-from deskbook.plans.build import run_build
-from deskbook.plans.warehouse import Warehouse
+from deskbook.notes.enrichment import Scorer, enrich, language_model_scorer, learned_scorer
+from deskbook.notes.language_model import ModelLoader
+from deskbook.notes.profiles import trader_drivers, with_agreement
+from deskbook.plans.build import run_build, run_rebuild
+from deskbook.plans.catalog import describe_models
+from deskbook.plans.models import INTERMEDIATE
+from deskbook.plans.warehouse import PublishedModels, Warehouse
+from deskbook.quality.freshness import PERIOD_CLOSE
+from deskbook.session import fresh_session
 from deskbook.sources.catalog import Sources
-from deskbook.sources.csv_files import write_csv_table
-from deskbook.storage.scratch import scratch_path
+from deskbook.sources.seeds import with_archived_trades, with_loaded_seeds, with_targets_as_csv
+from deskbook.storage.scratch import output_path
+from deskbook.storage.table import Table
 
 
 def stg_trading_books(
@@ -41,12 +50,7 @@ def stg_weights(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, environment: str | None = None
 ) -> DataFrame:
     """Store the target allocations from their hand-kept CSV file. Targets that come as Parquet are exported first."""
-    sources = Sources(spark, source_dir, environment)
-    if not sources.location("weights_table").endswith(".csv"):
-        exported = scratch_path(spark, "targets")
-        write_csv_table(sources.weights, f"{exported}/weights_table.csv")
-        sources = Sources(spark, exported, environment)
-    return Warehouse(sources, output_dir).build("stg_weights")
+    return Warehouse(with_targets_as_csv(Sources(spark, source_dir, environment)), output_dir).build("stg_weights")
 
 
 def int_equity_trade_pnl(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,9 +83,35 @@ def fct_pnl_vs_target(spark: SparkSession, source_dir: str, output_dir: str | No
     return Warehouse(Sources(spark, source_dir), output_dir).build("fct_pnl_vs_target")
 
 
-def fct_trader_drivers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A profile of each trader: how many trades follow market signals or execution strategy, and which signals."""
-    return Warehouse(Sources(spark, source_dir), output_dir).build("fct_trader_drivers")
+def fct_trader_drivers(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, load_model: ModelLoader | None = None
+) -> DataFrame:
+    """A profile of each trader: how many trades follow market signals or execution strategy, and which signals.
+
+    The notes are read with the word lists, or else by the language model that `load_model` gives.
+    """
+    warehouse = Warehouse(Sources(spark, source_dir), output_dir)
+    if load_model is None:
+        return warehouse.build("fct_trader_drivers")
+    scorer = language_model_scorer(load_model, f"{warehouse.folder}/note_models")
+    profiles = trader_drivers(_stored_enrichment(warehouse, scorer))
+    profiles.createOrReplaceTempView("fct_trader_drivers")
+    return profiles
+
+
+def learned_trader_drivers(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, scorer: Scorer | None = None
+) -> DataFrame:
+    """Trader profiles from note models learned on the reviews, and how far they agree with the held-out reviews.
+
+    A supplied `scorer` takes the place of the learned models, and nothing is trained.
+    """
+    warehouse = Warehouse(Sources(spark, source_dir), output_dir)
+    reviews = warehouse.sources.read("note_labels")
+    entities = _stored_enrichment(warehouse, scorer or learned_scorer(reviews, f"{warehouse.folder}/note_models"))
+    profiles = with_agreement(trader_drivers(entities), entities, reviews)
+    profiles.createOrReplaceTempView("learned_trader_drivers")
+    return profiles
 
 
 def build_all_models(
@@ -91,6 +121,40 @@ def build_all_models(
     return run_build(Warehouse(Sources(spark, source_dir, environment), output_dir))
 
 
+def build_from_seeds(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, environment: str | None = None
+) -> DataFrame:
+    """Build and check all models on the archived trade files and the hand-kept targets, and give the main report."""
+    sources, folder = Sources(spark, source_dir, environment), output_path(spark, output_dir)
+    as_files = with_targets_as_csv(with_archived_trades(sources))
+    seeded = with_loaded_seeds(as_files, ["trading_books", "weights_table"], f"{folder}/{sources.environment}/seeds")
+    warehouse = Warehouse(seeded, folder)
+    run_build(warehouse)
+    return warehouse.read("fct_pnl_vs_target")
+
+
+def rebuild_models(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    environment: str | None = None,
+    as_of: Sequence[datetime] = PERIOD_CLOSE,
+) -> DataFrame:
+    """The recurring run: notice which sources were replaced, and bring only the models that rest on them up to date."""
+    return run_rebuild(Warehouse(Sources(spark, source_dir, environment), output_dir), as_of)
+
+
+def published_model_catalog(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, environment: str | None = None
+) -> DataFrame:
+    """Publish all models, and store their columns, sizes and missing values as another session finds them."""
+    warehouse = Warehouse(Sources(spark, source_dir, environment), folder := output_path(spark, output_dir))
+    warehouse.publish()
+    reader, path = fresh_session(spark), f"{warehouse.folder}/model_catalog"
+    Table(reader, path).replace(describe_models(PublishedModels.open(reader, folder, warehouse.environment)))
+    return Table(spark, path).read()
+
+
 def preview_model(
     spark: SparkSession,
     source_dir: str,
@@ -100,3 +164,9 @@ def preview_model(
 ) -> DataFrame:
     """A few rows of a model chosen by name, by default the staged trades."""
     return Warehouse(Sources(spark, source_dir), output_dir).preview(model, limit)
+
+
+def _stored_enrichment(warehouse: Warehouse, scorer: Scorer) -> DataFrame:
+    """Unlike the word lists' answers, those of a model are too costly to compute again for every reader."""
+    stored = Table(warehouse.spark, f"{warehouse.folder}/{INTERMEDIATE}/scored_entities")
+    return stored.replace(enrich(warehouse.read("stg_trading_books"), scorer))

@@ -1,87 +1,100 @@
 """The models: what each reads and how it is computed. Staging models are stored, the others are views over them."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from deskbook.domain import ON_EQUITY_DESK, ON_FX_DESK, ON_PRICED_DESK
-from deskbook.notes.lexicon import Lexicon
+from deskbook.domain import ON_EQUITY_DESK, ON_FX_DESK
+from deskbook.notes.lexicon import WORD_LISTS, Lexicon
 from deskbook.notes.profiles import trader_drivers
 from deskbook.notes.scoring import extract_entities
-from deskbook.pnl.detail import totals_by_id, trade_pnl
+from deskbook.pnl.detail import trade_pnl
 from deskbook.pnl.marts import pnl_by_desk, pnl_vs_target
+from deskbook.sources.catalog import Sources
 from deskbook.sources.staging import equity_bars, fx_bars, market_bars, stage_trades, stage_weights
 
-STAGING, INTERMEDIATE, MARTS = "staging", "intermediate", "marts"
-
-_TRADES, _STOCKS, _FOREX = "stg_trading_books", "stg_stock_metrics", "stg_forex_metrics"
+STAGING, INTERMEDIATE, MARTS = LAYERS = "staging", "intermediate", "marts"
 
 
-@dataclass(frozen=True)
-class Model:
-    """`compute` takes the `Sources`, then the models in `reads`. A staging model names its `source` table instead.
+class Model(NamedTuple):
+    """A view's `compute` takes the models in `reads`. That of a staged table takes the `Sources`, and names `sources`.
 
-    `control` is the USD column that a build totals. A model that lists pairs also has a `tally`, which takes the
-    arguments of `compute` and counts and sums the rows per id.
+    `control` is the USD column that a build totals.
     """
 
     layer: str
     compute: Callable[..., DataFrame]
     reads: tuple[str, ...] = ()
-    source: str | None = None
+    sources: tuple[str, ...] = ()
     control: str | None = None
-    tally: Callable[..., DataFrame] | None = None
 
     @property
     def is_table(self) -> bool:
         return self.layer == STAGING
 
+    @property
+    def stored_as(self) -> str:
+        return "table" if self.is_table else "view"
+
 
-def _trade_level(on_desk: str, as_bars: Callable[..., DataFrame], *bar_models: str) -> Model:
-    def applying(function: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[..., DataFrame]:
-        return lambda _, trades, *bars: function(trades.where(on_desk), as_bars(*bars))
+def staged_trades(sources: Sources) -> DataFrame:
+    return stage_trades(sources.trades)
 
-    reads = (_TRADES, *bar_models)
-    return Model(INTERMEDIATE, applying(trade_pnl), reads, control="pnl_usd", tally=applying(totals_by_id))
 
+def staged_stock_bars(sources: Sources) -> DataFrame:
+    return sources.stock_metrics
+
+
+def staged_currency_bars(sources: Sources) -> DataFrame:
+    return sources.forex_metrics
+
+
+def staged_targets(sources: Sources) -> DataFrame:
+    return stage_weights(sources.weights)
+
+
+def staged_word_lists(sources: Sources) -> DataFrame:
+    return Lexicon.of(sources).entries
 
-# Each model comes after those that it reads. The desk mart equals a summary of int_trade_pnl, but is computed from
-# staging so that it never has to list the pairs.
-MODELS = {
-    _TRADES: Model(STAGING, lambda sources: stage_trades(sources.trades), source="trading_books"),
-    _FOREX: Model(STAGING, lambda sources: sources.forex_metrics, source="forex_metrics"),
-    _STOCKS: Model(STAGING, lambda sources: sources.stock_metrics, source="us_stock_metrics"),
-    "stg_weights": Model(STAGING, lambda sources: stage_weights(sources.weights), source="weights_table"),
-    "int_equity_trade_pnl": _trade_level(ON_EQUITY_DESK, equity_bars, _STOCKS),
-    "int_fx_trade_pnl": _trade_level(ON_FX_DESK, fx_bars, _FOREX),
-    "int_trade_pnl": _trade_level(ON_PRICED_DESK, market_bars, _STOCKS, _FOREX),
-    "int_extracted_entities": Model(
-        INTERMEDIATE, lambda sources, trades: extract_entities(trades, Lexicon.of(sources)), reads=(_TRADES,)
-    ),
-    "fct_pnl_by_desk": Model(
-        MARTS,
-        lambda _, trades, stocks, forex: pnl_by_desk(trades, market_bars(stocks, forex)),
-        reads=(_TRADES, _STOCKS, _FOREX),
-        control="total_pnl_usd",
-    ),
-    "fct_pnl_vs_target": Model(
-        MARTS,
-        lambda _, desk_pnl, weights: pnl_vs_target(desk_pnl, weights),
-        reads=("fct_pnl_by_desk", "stg_weights"),
-        control="portfolio_value_usd",
-    ),
-    "fct_trader_drivers": Model(MARTS, lambda _, entities: trader_drivers(entities), reads=("int_extracted_entities",)),
-}
 
+def equity_detail(trades: DataFrame, stocks: DataFrame) -> DataFrame:
+    return trade_pnl(trades.where(ON_EQUITY_DESK), equity_bars(stocks))
 
-def require_model(name: str) -> Model:
-    if name not in MODELS:
-        raise ValueError(f"unknown model {name!r}; use one of {', '.join(MODELS)}")
-    return MODELS[name]
 
+def currency_detail(trades: DataFrame, forex: DataFrame) -> DataFrame:
+    return trade_pnl(trades.where(ON_FX_DESK), fx_bars(forex))
+
+
+def both_desks(equity: DataFrame, currency: DataFrame) -> DataFrame:
+    return equity.unionByName(currency)
+
+
+def enriched_notes(trades: DataFrame, word_lists: DataFrame) -> DataFrame:
+    return extract_entities(trades, Lexicon(word_lists))
+
+
+def desk_mart(trades: DataFrame, stocks: DataFrame, forex: DataFrame) -> DataFrame:
+    """Equals a summary of int_trade_pnl, but is computed from staging so that it never has to list the pairs."""
+    return pnl_by_desk(trades, market_bars(stocks, forex))
+
+
+_TRADES, _STOCKS, _FOREX = "stg_trading_books", "stg_stock_metrics", "stg_forex_metrics"
+
+# Each model comes after those that it reads.
+MODELS = {
+    _TRADES: Model(STAGING, staged_trades, sources=("trading_books",)),
+    _FOREX: Model(STAGING, staged_currency_bars, sources=("forex_metrics",)),
+    _STOCKS: Model(STAGING, staged_stock_bars, sources=("us_stock_metrics",)),
+    "stg_weights": Model(STAGING, staged_targets, sources=("weights_table",)),
+    "int_equity_trade_pnl": Model(INTERMEDIATE, equity_detail, (_TRADES, _STOCKS), control="pnl_usd"),
+    "int_fx_trade_pnl": Model(INTERMEDIATE, currency_detail, (_TRADES, _FOREX), control="pnl_usd"),
+    "int_trade_pnl": Model(INTERMEDIATE, both_desks, ("int_equity_trade_pnl", "int_fx_trade_pnl"), control="pnl_usd"),
+    "int_extracted_entities": Model(INTERMEDIATE, enriched_notes, (_TRADES, "word_lists")),
+    "fct_pnl_by_desk": Model(MARTS, desk_mart, (_TRADES, _STOCKS, _FOREX), control="total_pnl_usd"),
+    "fct_pnl_vs_target": Model(MARTS, pnl_vs_target, ("fct_pnl_by_desk", "stg_weights"), control="portfolio_value_usd"),
+    "fct_trader_drivers": Model(MARTS, trader_drivers, ("int_extracted_entities",)),
+}
 
-def staged_inputs(name: str) -> set[str]:
-    """The staging models that a model rests on."""
-    model = require_model(name)
-    return {name} if model.is_table else set().union(*map(staged_inputs, model.reads))
+# The word lists are no model, but are stored with the models so that the views need nothing outside the warehouse.
+RELATIONS = MODELS | {"word_lists": Model(STAGING, staged_word_lists, sources=WORD_LISTS)}

@@ -1,72 +1,152 @@
-"""One environment's models: where the staged tables lie, and under which names the views are published."""
+"""One environment's models: where the staged tables and the view definitions lie, and how they reach a session."""
 
+import json
+from collections import defaultdict
 from functools import partial
-from threading import Lock
+from threading import RLock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from deskbook.operators.parallel import in_parallel
-from deskbook.plans.models import MODELS, require_model, staged_inputs
-from deskbook.sources.catalog import Sources
+from deskbook.plans.models import RELATIONS, Model
+from deskbook.sources.catalog import Sources, environment_of
+from deskbook.sources.seeds import with_loaded_seeds
+from deskbook.storage.files import Files
 from deskbook.storage.scratch import output_path
 from deskbook.storage.table import Table
 
 
-class Warehouse:
-    """Tables lie in `<folder>/<environment>/<layer>/<model>`. Without a folder they last as long as the application.
+class PublishedModels:
+    """Reads models by name from an environment's folder, where tables lie in `<layer>/<model>`. It needs no source.
 
-    Every model is published to the session as the view `<environment>_<layer>_<model>`, and under its bare name,
-    which follows the environment that was used last.
+    A model that is read becomes the session's view `<environment>_<layer>_<model>`, and also that of its bare name,
+    which follows the environment that was used last. A view stores no rows, and is planned anew once a table under it
+    has been replaced.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, environment: str, models: dict[str, Model]):
+        self.spark = spark
+        self.environment = environment
+        self.folder = f"{folder}/{environment}"
+        self.models = models
+        self._planned: dict[str, tuple[dict[str, int], DataFrame]] = {}
+        self._locks: dict[str, RLock] = defaultdict(RLock)
+
+    @staticmethod
+    def open(spark: SparkSession, folder: str, environment: str | None = None) -> "PublishedModels":
+        """The models as a build, in any process, last published them under `folder`."""
+        environment, files = environment_of(spark, environment), Files(spark, folder)
+        catalog = f"{folder}/{environment}/catalog"
+        if not (published := files.names(catalog)):
+            raise FileNotFoundError(f"no models are published in {folder}/{environment}")
+        functions = {model.compute.__name__: model.compute for model in RELATIONS.values()}
+        models = {
+            name: Model(entry["layer"], functions[entry["function"]], tuple(entry["reads"]))
+            for name, entry in json.loads(files.read_text(f"{catalog}/{published[-1]}")).items()
+        }
+        return PublishedModels(spark, folder, environment, models)
+
+    def model(self, name: str) -> Model:
+        if name not in self.models:
+            raise ValueError(f"unknown model {name!r}; use one of {', '.join(self.models)}")
+        return self.models[name]
+
+    def table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{self.model(name).layer}/{name}")
+
+    def tables_under(self, name: str) -> set[str]:
+        """The staged tables that a model rests on."""
+        model = self.model(name)
+        return {name} if model.is_table else set().union(*map(self.tables_under, model.reads))
+
+    def read(self, name: str) -> DataFrame:
+        """A model over the staged tables as they are now. Readers in several threads wait for one to plan it."""
+        model = self.model(name)
+        with self._locks[name]:
+            inputs = in_parallel(self.spark, *[partial(self.read, needed) for needed in model.reads])
+            versions = {table: self.table(table).version for table in self.tables_under(name)}
+            if name not in self._planned or self._planned[name][0] != versions:
+                rows = self.table(name).read() if model.is_table else model.compute(*inputs)
+                for view in (f"{self.environment}_{model.layer}_{name}", name):
+                    rows.createOrReplaceTempView(view)
+                self._planned[name] = versions, rows
+            return self._planned[name][1]
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL, after reading the models whose names occur in it."""
+        named = [name for name in self.models if name in statement.lower()]
+        for name, rows in zip(named, in_parallel(self.spark, *[partial(self.read, name) for name in named])):
+            rows.createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
+
+class Warehouse(PublishedModels):
+    """The models together with their sources. Without a `folder` they last as long as the application.
+
+    A staged table remembers the state of its sources. When a warehouse first reads it, it is staged anew if they have
+    changed, so that a run never reports from an outdated table and never stages an unchanged one.
     """
 
     def __init__(self, sources: Sources, folder: str | None = None):
+        super().__init__(sources.spark, output_path(sources.spark, folder), sources.environment, RELATIONS)
         self.sources = sources
-        self.spark = sources.spark
-        self.folder = f"{output_path(self.spark, folder)}/{sources.environment}"
-        self._published: dict[str, DataFrame] = {}
-        self._building = {name: Lock() for name in MODELS}
-
-    def table(self, name: str, rows_per_file: int = 0) -> Table:
-        return Table(self.spark, f"{self.folder}/{require_model(name).layer}/{name}", rows_per_file=rows_per_file)
+        self._is_lasting = bool(folder)
+        self._current: set[str] = set()
 
     def failures(self, suite: str) -> Table:
         """Where the failures of a suite of checks are kept."""
         return Table(self.spark, f"{self.folder}/failures/{suite}")
 
+    def source(self, table: str) -> DataFrame:
+        """A source's raw rows. For trade files, those are the rows that staging could load."""
+        is_seed = table == "trading_books" and self.sources.format(table) == "csv"
+        return self.read("stg_trading_books") if is_seed else self.sources.read(table)
+
     def build(self, name: str) -> DataFrame:
-        """Compute one model anew and publish it. What it reads is built only if it is not there yet."""
-        model = require_model(name)
-        inputs = in_parallel(self.spark, *[partial(self.read, needed) for needed in model.reads])
-        rows = model.compute(self.sources, *inputs)
-        if model.is_table:
-            rows = self.table(name, self.sources.rows_per_file(model.source)).replace(rows)
-            for outdated in [view for view in list(self._published) if name in staged_inputs(view)]:
-                self._published.pop(outdated, None)
-        return self._publish(name, rows)
+        """Stage a table anew, changed or not, or plan a view. Either way, return its rows."""
+        if self.model(name).is_table:
+            self._stage(name, self._state_of_sources(name))
+        return self.read(name)
+
+    def refresh(self, name: str) -> bool:
+        """Stage a table if it is missing or its sources have changed, and say whether that was so."""
+        state = self._state_of_sources(name)
+        if is_outdated := not state or self.table(name).progress != state:
+            self._stage(name, state)
+        self._current.add(name)
+        return is_outdated
 
     def read(self, name: str) -> DataFrame:
-        """A model as it was last built. Readers in several threads wait for one of them to build it."""
-        is_table = require_model(name).is_table
-        with self._building[name]:
-            if name in self._published:
-                return self._published[name]
-            if is_table and (table := self.table(name)).exists():
-                return self._publish(name, table.read())
-            return self.build(name)
+        with self._locks[name]:
+            if self.model(name).is_table and name not in self._current:
+                self.refresh(name)
+            return super().read(name)
 
     def preview(self, name: str, limit: int = 10) -> DataFrame:
         """Some rows of a model. A staged table that was never stored is previewed straight from its source."""
-        model = require_model(name)
+        model = self.model(name)
         unbuilt = model.is_table and not self.table(name).exists()
         return (model.compute(self.sources) if unbuilt else self.read(name)).limit(limit)
 
-    def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL, after publishing the models whose names occur in it."""
-        in_parallel(self.spark, *[partial(self.read, name) for name in MODELS if name in statement.lower()])
-        return self.spark.sql(statement)
+    def publish(self) -> None:
+        """Bring all tables up to date, and store the models' definitions beside them for `PublishedModels.open`."""
+        in_parallel(self.spark, *[partial(self.read, name) for name, model in self.models.items() if model.is_table])
+        entries = {
+            name: {"layer": model.layer, "function": model.compute.__name__, "reads": model.reads}
+            for name, model in self.models.items()
+        }
+        files, catalog, text = Files(self.spark, self.folder), f"{self.folder}/catalog", json.dumps(entries, indent=2)
+        published = files.names(catalog)
+        if not published or files.read_text(f"{catalog}/{published[-1]}") != text:
+            files.create_text(f"{catalog}/{len(published) + 1:06d}.json", text)
+
+    def _state_of_sources(self, name: str) -> dict[str, int]:
+        """Nothing for a warehouse that no later run can open."""
+        return {"sources": self.sources.fingerprint(*self.model(name).sources)} if self._is_lasting else {}
 
-    def _publish(self, name: str, rows: DataFrame) -> DataFrame:
-        for view in (f"{self.sources.environment}_{require_model(name).layer}_{name}", name):
-            rows.createOrReplaceTempView(view)
-        self._published[name] = rows
-        return rows
+    def _stage(self, name: str, state: dict[str, int]) -> None:
+        """The state is taken before the rows are read, so that the next run notices a change in between."""
+        model = self.model(name)
+        rows = model.compute(with_loaded_seeds(self.sources, model.sources, f"{self.folder}/seeds"))
+        self.table(name).replace(rows, **state)
+        self._current.add(name)

@@ -20,7 +20,12 @@ _PORTFOLIO_EXECUTION = {
 
 def daily_metrics(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """P&L and execution quality per desk, ticker and sell date. Both legs count, so a pair usually counts twice."""
-    return leg_totals(trades, bars).selectExpr(
+    return metrics_of(leg_totals(trades, bars))
+
+
+def metrics_of(totals: DataFrame) -> DataFrame:
+    """`daily_metrics` from the sums and counts of `leg_totals`."""
+    return totals.selectExpr(
         "desk",
         "ticker",
         "trade_date",
@@ -42,8 +47,12 @@ def daily_metrics(trades: DataFrame, bars: DataFrame) -> DataFrame:
 
 def pnl_by_desk(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """`daily_metrics` with the running P&L of each desk and ticker."""
+    return with_running_pnl(daily_metrics(trades, bars))
+
+
+def with_running_pnl(metrics: DataFrame) -> DataFrame:
     running = "sum(total_pnl_usd) OVER (PARTITION BY ticker, desk ORDER BY trade_date) AS cumulative_pnl_usd"
-    return daily_metrics(trades, bars).selectExpr("*", running)
+    return metrics.selectExpr("*", running)
 
 
 def portfolio_values(desk_pnl: DataFrame) -> DataFrame:

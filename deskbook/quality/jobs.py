@@ -1,7 +1,7 @@
 """Jobs on data quality. Those that run declared checks take `config_path`, a file in the form of checks.toml."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +11,11 @@ from deskbook.plans.audit import Audit
 from deskbook.plans.warehouse import Warehouse
 from deskbook.quality import crosses, freshness, reconcile, rules, volumes
 from deskbook.quality.checks import read_config
+from deskbook.quality.freshness import PERIOD_CLOSE
 from deskbook.sources.catalog import Sources
 from deskbook.storage.scratch import output_path
 from deskbook.storage.table import Table
 
-# The close of the first half of 2024: the morning of its last trading day, the day after, and the next Monday.
-PERIOD_CLOSE = (
-    datetime(2024, 6, 28, 5, tzinfo=UTC),
-    datetime(2024, 6, 29, 12, tzinfo=UTC),
-    datetime(2024, 7, 1, tzinfo=UTC),
-)
-
 
 def check_sources(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, config_path: str | None = None
@@ -79,7 +73,7 @@ def relationship_report(spark: SparkSession, source_dir: str, output_dir: str |
 def source_freshness(spark: SparkSession, source_dir: str, as_of: Sequence[datetime] = PERIOD_CLOSE) -> DataFrame:
     """Whether each source is fresh, late or too old at the given moments. The clock is never read."""
     sources = Sources(spark, source_dir)
-    return freshness.freshness({name: sources.read(name) for name in freshness.SOURCE_LIMITS}, as_of)
+    return freshness.freshness(sources.read, sources.config, as_of)
 
 
 def feed_staleness_gaps(spark: SparkSession, source_dir: str) -> DataFrame:

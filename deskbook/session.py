@@ -23,3 +23,12 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def fresh_session(spark: SparkSession) -> SparkSession:
+    """Another session with the same settings, which knows none of this one's views."""
+    fresh = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if fresh.conf.isModifiable(name) or name.startswith("spark.deskbook."):
+            fresh.conf.set(name, value)
+    return fresh

@@ -1,76 +1,115 @@
 """Finding and reading the source tables of an environment."""
 
+from copy import copy
 from datetime import date
+from functools import reduce
+from typing import Self
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from deskbook.domain import BAR_DATE_FLOOR
 from deskbook.sources import staging
+from deskbook.sources.config import parse_config
 from deskbook.sources.csv_files import read_csv_table, watch_lines
 from deskbook.sources.schemas import SCHEMAS
 from deskbook.storage.files import Files
+from deskbook.storage.table import Table
 
 ENVIRONMENTS = ("dev", "prod")
 ENVIRONMENT_SETTING = "spark.deskbook.environment"
+CONFIG_FILE = "sources.toml"
 
-# Spark gives a task at least this many bytes of a scan, which leaves cores idle on a table of a few megabytes.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_SPREADING = range(2 << 20, 256 << 20)
-_ROWS_PER_SMALL_FILE = 25_000
+
+def environment_of(spark: SparkSession, environment: str | None = None) -> str:
+    """The given environment, or else that of the session's setting, or else dev."""
+    environment = spark.conf.get(ENVIRONMENT_SETTING, "dev") if environment is None else environment
+    if environment not in ENVIRONMENTS:
+        raise ValueError(f"unknown environment {environment!r}; use one of {', '.join(ENVIRONMENTS)}")
+    return environment
 
 
 class Sources:
-    """The source tables under one folder, each as `<table>.parquet` or `<table>.csv`.
+    """The source tables that `place` names: a configuration file in the form of sources.toml, or a folder.
 
-    An environment's own tables, typically the trade book and the targets, lie in `<folder>/<environment>`. Tables
-    that all environments share, such as vendor bars, lie in the folder itself. Unless one is given, the environment
-    is that of the session setting `spark.deskbook.environment`, or else dev.
+    A folder may hold such a file under that name. Tables without a configured location lie in the folder as
+    `<table>.parquet` or `<table>.csv`, or, if they are an environment's own, in `<folder>/<environment>`.
 
     The properties give the tables as staging would, without storing them. Each use lists the files anew, so a
-    long-running job sees what has landed since. Bars before `floor` are left out.
+    long-running job sees what has landed since. Bars before `floor` are left out. A stream takes files of about
+    `batch_bytes` at most in one batch, and leaves the rest to the next.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, environment: str | None = None, floor: date = BAR_DATE_FLOOR):
+    def __init__(
+        self,
+        spark: SparkSession,
+        place: str,
+        environment: str | None = None,
+        floor: date = BAR_DATE_FLOOR,
+        batch_bytes: int | None = None,
+    ):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self.environment = spark.conf.get(ENVIRONMENT_SETTING, "dev") if environment is None else environment
-        if self.environment not in ENVIRONMENTS:
-            raise ValueError(f"unknown environment {self.environment!r}; use one of {', '.join(ENVIRONMENTS)}")
+        self.environment = environment_of(spark, environment)
         self.floor = floor
-        self._files = Files(spark, self.folder)
+        self._stream_options = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        place = str(place).rstrip("/")
+        self._files = Files(spark, place)
+        config_path = place if place.endswith(".toml") else f"{place}/{CONFIG_FILE}"
+        self.folder = config_path.rpartition("/")[0] or "."
+        is_configured = config_path == place or self._files.exists(config_path)
+        self.config = parse_config(self._files.read_text(config_path) if is_configured else "")
+
+    def relocated(self, table: str, location: str, format: str, line_end: str | None = None) -> Self:
+        """The same sources, but for one table that lies elsewhere."""
+        moved, location = copy(self), Files(self.spark, location).qualified(location)
+        entry = self.config[table]._replace(location=location, format=format, line_end=line_end)
+        moved.config = self.config | {table: entry}
+        return moved
 
     def location(self, table: str, suffixes: tuple[str, ...] = (".parquet", ".csv")) -> str:
+        if table in self.config and (configured := self.config[table].location):
+            path = configured.replace("{environment}", self.environment).rstrip("/")
+            return path if path.startswith("/") or urlparse(path).scheme else f"{self.folder}/{path}"
         for folder in (f"{self.folder}/{self.environment}", self.folder):
             for suffix in suffixes:
                 if self._files.exists(path := f"{folder}/{table}{suffix}"):
                     return path
         raise FileNotFoundError(f"no table {table} for environment {self.environment} under {self.folder}")
 
+    def format(self, table: str) -> str:
+        return self.config[table].format or ("csv" if self.location(table).endswith(".csv") else "parquet")
+
     def read(self, table: str) -> DataFrame:
         """A raw table under its declared schema. Column names match in any case."""
-        path = self.location(table)
-        if path.endswith(".csv"):
-            return read_csv_table(self.spark, path, table)
+        path, declared = self.location(table), SCHEMAS[table]
+        match self.format(table):
+            case "csv":
+                return read_csv_table(self.spark, path, table)
+            case "table":
+                return Table(self.spark, path).read().to(StructType.fromDDL(declared))
         if self.spark.conf.get("spark.sql.caseSensitive").lower() != "true":
-            return self.spark.read.schema(SCHEMAS[table]).parquet(path)
-        declared = StructType.fromDDL(SCHEMAS[table])
+            return self.spark.read.schema(declared).parquet(path)
+        fields = StructType.fromDDL(declared)
         spelling = {name.lower(): name for name in self.spark.read.parquet(path).columns}
-        as_stored = StructType([StructField(spelling.get(f.name, f.name), f.dataType) for f in declared])
-        return self.spark.read.schema(as_stored).parquet(path).toDF(*declared.names)
+        as_stored = StructType([StructField(spelling.get(f.name, f.name), f.dataType) for f in fields])
+        return self.spark.read.schema(as_stored).parquet(path).toDF(*fields.names)
 
-    def rows_per_file(self, table: str) -> int:
-        """For a stored copy of a table: a limit that gives all cores a file to read, or 0 if none is needed."""
-        return _ROWS_PER_SMALL_FILE if self._leaves_cores_idle(table) else 0
+    def fingerprint(self, *tables: str) -> int:
+        """A hash of the floor, and of the paths, sizes and times of the tables' files. No file is opened."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reduce(DataFrame.union, [listed.load(self.location(table)) for table in tables])
+        state = f"xxhash64('{self.floor}', bit_xor(xxhash64(path, length, modificationTime)))"
+        return files.selectExpr(state).first()[0]
 
     def watch(self, table: str) -> DataFrame:
         """A stream of the files that land in a table's Parquet folder."""
-        folder = self.location(table, (".parquet",))
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+        reader = self.spark.readStream.options(**self._stream_options).schema(SCHEMAS[table])
+        return reader.parquet(self.location(table, (".parquet",)), recursiveFileLookup=True)
 
     def watch_trade_files(self) -> DataFrame:
         """A stream of the lines of the CSV files that land in the folder `trade_files`."""
-        return watch_lines(self.spark, self.trade_files)
+        return watch_lines(self.spark, self.trade_files, **self._stream_options)
 
     @property
     def trade_files(self) -> str:
@@ -80,12 +119,6 @@ class Sources:
     def trades(self) -> DataFrame:
         return self.read("trading_books")
 
-    @property
-    def spread_trades(self) -> DataFrame:
-        """The trades for work that is heavy per row: a book too small to keep all cores busy is dealt out to them."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return self.trades.repartition(cores) if self._leaves_cores_idle("trading_books") else self.trades
-
     @property
     def stock_metrics(self) -> DataFrame:
         return staging.stage_stock_metrics(self.read("us_stock_metrics"), self.floor)
@@ -109,8 +142,3 @@ class Sources:
     @property
     def bars(self) -> DataFrame:
         return staging.market_bars(self.stock_metrics, self.forex_metrics)
-
-    def _leaves_cores_idle(self, table: str) -> bool:
-        busy_at = self.spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES / 2
-        size = self._files.size(self.location(table))
-        return size in _BYTES_WORTH_SPREADING and size < busy_at

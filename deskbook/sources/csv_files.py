@@ -34,9 +34,9 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     return _locate(spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True))
 
 
-def watch_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+def watch_lines(spark: SparkSession, folder: str, line_end: str | None = None, **options: int) -> DataFrame:
     """`read_lines` as a stream of the files that land in a folder."""
-    return _locate(spark.readStream.text(folder, lineSep=line_end, recursiveFileLookup=True))
+    return _locate(spark.readStream.options(**options).text(folder, lineSep=line_end, recursiveFileLookup=True))
 
 
 def parse_trade_lines(lines: DataFrame) -> DataFrame:

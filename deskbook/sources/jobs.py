@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskbook.sources import csv_files
 from deskbook.sources.catalog import Sources
-from deskbook.storage.scratch import output_path, scratch_path
+from deskbook.sources.seeds import with_archived_trades
+from deskbook.storage.scratch import output_path
 
 
 def load_trade_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -15,7 +16,6 @@ def load_trade_files(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 def seed_trades_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the CSV files archived in the table `trade_csv_lines`, and load them as `load_trade_files` does."""
-    restored = scratch_path(spark, "trade-files")
-    csv_files.restore_files(Sources(spark, source_dir).read("trade_csv_lines"), restored)
+    restored = with_archived_trades(Sources(spark, source_dir)).location("trading_books")
     lines = csv_files.read_lines(spark, restored, csv_files.LINE_END)
     return csv_files.store_trade_lines(lines, output_path(spark, output_dir))

@@ -29,10 +29,6 @@ class Files:
             return 0
         return len(self._system.listStatus(self._path(folder), self._name_filter("[!._]*")))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
     def qualified(self, path: str) -> str:
         """The path with its file system and from the root, so that it means the same in every process."""
         return self._system.makeQualified(self._path(path)).toString()
@@ -70,9 +66,9 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def remove(self, scratch_folder: str) -> None:
-        """Only for scratch folders that this application has made itself."""
-        self._system.delete(self._path(scratch_folder), True)
+    def remove(self, own_folder: str) -> None:
+        """Only for folders that this application has made itself."""
+        self._system.delete(self._path(own_folder), True)
 
     def remove_at_exit(self, scratch_folder: str) -> None:
         """Only for scratch folders that this application has made itself."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, DataFrameWriter
 _NO_DICTIONARY = {f"parquet.enable.dictionary#{column}": "false" for column in ("trade_id", "price", "notes")}
 
 
-def parquet_writer(rows: DataFrame, rows_per_file: int = 0) -> DataFrameWriter:
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for a new folder. It fails rather than touch one that exists."""
-    writer = rows.write.format("parquet").options(**_NO_DICTIONARY)
-    return writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer
+    return rows.write.format("parquet").options(**_NO_DICTIONARY)

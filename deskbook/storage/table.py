@@ -1,29 +1,41 @@
-"""A stored result that readers see whole or not at all.
+"""A stored result that readers see whole or not at all, and that can be read and changed a partition at a time.
 
 Parquet's own overwrite deletes first and writes afterwards, and its append doubles rows when a batch is replayed.
-Here each write goes to a new folder, and only then does a small commit file name the folders that make up the table.
-Nothing is ever changed in place or deleted. A table has one writer at a time.
+Here each write goes to a new folder, and only then does a small commit file say which partitions of which folders make
+up the table. Nothing is changed in place. A table has one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskbook.functions.columns import same_key
-from deskbook.operators.joins import with_keys
+from deskbook.operators.joins import without_keys
 from deskbook.storage.files import Files
 from deskbook.storage.parquet import parquet_writer
+from deskbook.storage.partitions import by_hash
+from deskbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A table is rewritten as one folder once it has this many appends or upserts.
-MAX_PATCHES = 256
+# So many appends are merged into one folder, and so many of those again. The rows of a `replace` never take part.
+MERGED_AT_ONCE = 16
+# A writer removes a folder of its own making once it has been out of use for so many commits.
+RETAINED_VERSIONS = 100
+
+
+class _Folder(NamedTuple):
+    name: str
+    partitions: list[int]
+    appends: int = 0
+
+    def without(self, partitions: Collection[int]) -> "_Folder":
+        return self._replace(partitions=sorted(set(self.partitions).difference(partitions)))
 
 
 @dataclass(frozen=True)
@@ -32,8 +44,8 @@ class _Commit:
     progress: dict[str, int] = field(default_factory=dict)
     schema: dict | None = None
     key: list[str] = field(default_factory=list)
-    base: str | None = None
-    patches: list[str] = field(default_factory=list)
+    partition: str | None = None
+    folders: list[_Folder] = field(default_factory=list)
 
     def has_reached(self, progress: Mapping[str, int]) -> bool:
         return bool(progress) and all(self.progress.get(name, -1) >= mark for name, mark in progress.items())
@@ -42,16 +54,19 @@ class _Commit:
 class Table:
     """Parquet under `path`. A table with a `key` takes upserts, one without takes appends. A key may own several rows.
 
-    Writes take keywords that say how far the input has been read, such as `batch=7`. The marks are committed with the
-    rows, and an append or upsert whose marks were reached before does nothing.
+    `partition` is one of the expressions in `partitions`. A keyed table's must follow from the key, and is by default
+    its hash. Writes take keywords that say how far the input has been read, such as `batch=7`. The marks are committed
+    with the rows, and an append or upsert whose marks were reached before does nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), rows_per_file: int = 0):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition: str | None = None):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._rows_per_file = rows_per_file
+        self._partition = partition or (by_hash(spark, *key) if key else None)
         self._files = Files(spark, path)
+        self._known = _Commit()
+        self._last_used: dict[str, int] = {}
 
     @property
     def version(self) -> int:
@@ -72,101 +87,123 @@ class Table:
         """The rows of the last complete write. Later writes do not change the returned frame."""
         return self._rows(self._latest())
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Only the partitions in which the given rows would be stored."""
+        latest = self._latest()
+        return self._rows(latest, _partitions_of(rows, latest))
+
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The rows to take away from an earlier version, and the rows to add, to get the current one."""
         then, now = self._load(version), self._latest()
-        if now == then:
-            return self._rows(now).limit(0), self._rows(now).limit(0)
-        if then.base != now.base:
-            return self._rows(then), self._rows(now)
-        patches = now.patches[len(then.patches) :]
-        earlier, written = self._rows(then), self._scan(now, patches)
-        removed = with_keys(earlier, written.select(*now.key).distinct(), now.key) if now.key else earlier.limit(0)
-        return removed, self._surviving(written, now, patches)
+        before, after = self._rows(_missing_from(now, then)), self._rows(_missing_from(then, now))
+        return before.exceptAll(after), after.exceptAll(before)
 
     def replace(self, rows: DataFrame, **progress: int) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        commit = _Commit(self.version + 1, progress, rows.schema.jsonValue(), self.key, self._write(rows))
-        self._save(commit)
-        return self._rows(commit)
+        fresh = _Commit(self.version, {}, rows.schema.jsonValue(), self.key, self._partition)
+        self._save(fresh, [self._write(rows, fresh)], progress)
+        return self.read()
 
     def append(self, rows: DataFrame, **progress: int) -> None:
         """Add rows to a table without a key."""
-        self._patch(rows, None, progress)
+        if latest := self._to_change(rows, progress):
+            folders = [*latest.folders, self._write(rows, latest, appends=1)]
+            while [folder.appends for folder in folders[-MERGED_AT_ONCE:]] == [folders[-1].appends] * MERGED_AT_ONCE:
+                small = self._rows(replace(latest, folders=folders[-MERGED_AT_ONCE:]))
+                folders[-MERGED_AT_ONCE:] = [self._write(small, latest, MERGED_AT_ONCE * folders[-1].appends)]
+            self._save(latest, folders, progress)
 
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None, **progress: int) -> None:
-        """Make `rows` the only rows of their keys. Only the change is written; readers apply it with an anti join.
+        """Make `rows` the only rows of their keys. Only the partitions of those keys are written anew.
 
         Pass `keys` to also drop those of them that have no rows any more.
         """
-        self._patch(rows, keys, progress)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder."""
+        if latest := self._to_change(rows, progress):
+            rows = materialize(rows, "upserted")
+            keys = rows.select(*self.key) if keys is None else rows.select(*self.key).union(keys.select(*self.key))
+            if touched := _partitions_of(keys, latest):
+                staying = without_keys(self._rows(latest, touched), keys.distinct(), self.key)
+                others = [folder.without(touched) for folder in latest.folders]
+                self._save(latest, [*others, self._write(staying.unionByName(rows), latest)], progress)
+            elif progress:
+                self.mark(**progress)
+
+    def mark(self, **progress: int) -> None:
+        """Record progress that changes no row."""
         latest = self._latest()
-        self._save(replace(latest, version=latest.version + 1, base=self._write(self._rows(latest)), patches=[]))
+        self._save(latest, latest.folders, progress)
 
     def unused_folders(self) -> list[str]:
         """What earlier or broken-off writes left behind. An operator may remove it while no job uses the table."""
-        latest = self._latest()
-        in_use = {"commits", latest.base, *latest.patches}
+        in_use = {"commits", *(folder.name for folder in self._latest().folders)}
         return [f"{self.path}/{name}" for name in self._files.names(self.path) if name not in in_use]
 
-    def _patch(self, rows: DataFrame, keys: DataFrame | None, progress: dict[str, int]) -> None:
+    def _to_change(self, rows: DataFrame, progress: dict[str, int]) -> _Commit | None:
+        """The commit to build on. None if the write was made before, or if it is the table's first, now made."""
         latest = self._latest()
-        if latest.has_reached(progress):
-            return
-        if latest.base is None:
+        if not latest.version:
             self.replace(rows, **progress)
-            return
+            return None
         if latest.key != self.key:
             raise ValueError(f"{self.path} has the key {latest.key}, not {self.key}")
-        patch = rows.selectExpr("*", "false AS _dropped")
-        if keys is not None:
-            patch = patch.unionByName(keys.selectExpr(*self.key, "true AS _dropped"), allowMissingColumns=True)
-        version = latest.version + 1
-        folder = self._write(patch.selectExpr("*", f"{version}L AS _version"))
-        if not progress and self._scan(latest, [folder]).isEmpty():
-            return
-        patches = [*latest.patches, folder]
-        self._save(replace(latest, version=version, progress=latest.progress | progress, patches=patches))
-        if len(patches) >= MAX_PATCHES:
-            self.compact()
-
-    def _rows(self, commit: _Commit) -> DataFrame:
-        if commit.base is None:
+        return None if latest.has_reached(progress) else latest
+
+    def _rows(self, commit: _Commit, only: Collection[int] | None = None) -> DataFrame:
+        if commit.schema is None:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        if not commit.patches:
-            return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(f"{self.path}/{commit.base}")
-        return self._surviving(self._scan(commit, [commit.base, *commit.patches]), commit, commit.patches)
-
-    def _surviving(self, rows: DataFrame, commit: _Commit, patches: list[str]) -> DataFrame:
-        """The rows whose key none of the later patches has written or dropped."""
-        if commit.key:
-            newer = self._scan(commit, patches).select(*commit.key, "_version").distinct()
-            superseded = f"{same_key(commit.key, 'stored', 'newer')} AND newer._version > coalesce(stored._version, 0)"
-            rows = rows.alias("stored").join(newer.alias("newer"), F.expr(superseded), "left_anti")
-        return rows.where("_dropped IS NOT TRUE").drop("_version", "_dropped")
-
-    def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add("_version", "long").add("_dropped", "boolean")
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"data-{uuid4().hex}"
-        parquet_writer(rows, self._rows_per_file).save(f"{self.path}/{folder}")
-        return folder
+        paths = [
+            f"{self.path}/{folder.name}/partition={number}" if commit.partition else f"{self.path}/{folder.name}"
+            for folder in commit.folders
+            for number in folder.partitions
+            if only is None or number in only
+        ]
+        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
+
+    def _write(self, rows: DataFrame, commit: _Commit, appends: int = 0) -> _Folder:
+        name, partitions = f"data-{uuid4().hex}", [0]
+        if commit.partition:
+            placed = rows.selectExpr("*", f"{commit.partition} AS partition").hint("rebalance", "partition")
+            parquet_writer(placed).partitionBy("partition").save(f"{self.path}/{name}")
+            partitions = [int(entry.removeprefix("partition=")) for entry in self._files.names(f"{self.path}/{name}")]
+        else:
+            parquet_writer(rows).save(f"{self.path}/{name}")
+        self._last_used[name] = commit.version
+        return _Folder(name, partitions, appends)
+
+    def _save(self, earlier: _Commit, folders: list[_Folder], progress: dict[str, int]) -> None:
+        version, folders = earlier.version + 1, [folder for folder in folders if folder.partitions]
+        commit = replace(earlier, version=version, progress=earlier.progress | progress, folders=folders)
+        self._files.create_text(self._commit_path(version), json.dumps(asdict(commit)))
+        log.info("%s is at version %d", self.path, version)
+        self._last_used |= {folder.name: version for folder in folders if folder.name in self._last_used}
+        for name in [name for name, used in self._last_used.items() if used < version - RETAINED_VERSIONS]:
+            del self._last_used[name]
+            self._files.remove(f"{self.path}/{name}")
 
     def _latest(self) -> _Commit:
-        version = self._files.count(f"{self.path}/commits")
-        return self._load(version) if version else _Commit()
+        """Probe onwards from the last known commit in growing strides, so that the commits are never listed."""
+        version, stride = self._known.version, 1
+        while stride:
+            found = self._files.exists(self._commit_path(version + stride))
+            version, stride = (version + stride, 2 * stride) if found else (version, stride // 2)
+        if version != self._known.version:
+            self._known = self._load(version)
+        return self._known
 
     def _load(self, version: int) -> _Commit:
-        return _Commit(**json.loads(self._files.read_text(self._commit_path(version))))
-
-    def _save(self, commit: _Commit) -> None:
-        self._files.create_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
-        log.info("%s is at version %d", self.path, commit.version)
+        fields = json.loads(self._files.read_text(self._commit_path(version)))
+        return _Commit(**fields | {"folders": [_Folder(*folder) for folder in fields["folders"]]})
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:012d}.json"
+
+
+def _partitions_of(rows: DataFrame, commit: _Commit) -> set[int]:
+    """No more than the table has buckets, or the calendar days."""
+    return {row[0] for row in rows.selectExpr(commit.partition or "0").distinct().collect()}
+
+
+def _missing_from(commit: _Commit, other: _Commit) -> _Commit:
+    """The part of `other` that lies in files which `commit` does not use."""
+    used = {folder.name: folder.partitions for folder in commit.folders}
+    return replace(other, folders=[folder.without(used.get(folder.name, [])) for folder in other.folders])

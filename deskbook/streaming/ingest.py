@@ -8,10 +8,10 @@ from deskbook.functions.columns import named
 from deskbook.functions.times import MICROS_PER_HOUR, micros_between, utc_hour_start, whole_seconds
 from deskbook.operators.joins import matching, without_keys
 from deskbook.operators.parallel import in_parallel
-from deskbook.operators.prune import within_range_of
 from deskbook.quality.rules import failed_trade_checks
 from deskbook.sources import csv_files
 from deskbook.sources.catalog import Sources
+from deskbook.storage.partitions import by_date, by_utc_day
 from deskbook.storage.table import Table
 from deskbook.streaming.runner import REFRESH_INTERVAL, on_each_batch
 
@@ -37,14 +37,13 @@ def ingest_trade_files(sources: Sources, output_dir: str, interval: str | None =
 
 def clean_trades(sources: Sources, output_dir: str, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:
     """Append each valid trade once to `clean_trades`, however late its copies come, and the others to `quarantine`."""
-    clean = Table(sources.spark, f"{output_dir}/clean_trades")
+    clean = Table(sources.spark, f"{output_dir}/clean_trades", partition=by_date("trade_date"))
     quarantine = Table(sources.spark, f"{output_dir}/quarantine")
 
     def keep_valid(arrived: DataFrame, batch: int) -> None:
         unseen = arrived.where(IS_VALID_TRADE)
         if clean.exists():
-            nearby = within_range_of(clean.read(), unseen, "trade_date", "trade_id")
-            unseen = without_keys(unseen, matching(nearby, unseen, ["trade_id"]), TRADE_COLUMNS)
+            unseen = without_keys(unseen, matching(clean.read_near(unseen), unseen, ["trade_id"]), TRADE_COLUMNS)
         clean.append(unseen.distinct(), batch=batch)
 
     def update(arrived: DataFrame, batch: int) -> None:
@@ -59,7 +58,7 @@ def hourly_changes(sources: Sources, output_dir: str, interval: str | None = REF
 
     A redelivery belongs to the same hour as its original, so only a batch's hours are counted again.
     """
-    deliveries = Table(sources.spark, f"{output_dir}/deliveries")
+    deliveries = Table(sources.spark, f"{output_dir}/deliveries", partition=by_utc_day("hour_start"))
     hours = Table(sources.spark, f"{output_dir}/hourly_changes", ["hour_start"])
 
     def update(arrived: DataFrame, batch: int) -> None:
@@ -70,8 +69,7 @@ def hourly_changes(sources: Sources, output_dir: str, interval: str | None = REF
             f"{micros_between('changed_at', 'received_at')} AS delay",
         )
         deliveries.append(delivered, batch=batch)
-        nearby = within_range_of(deliveries.read(), delivered, "hour_start")
-        hours.upsert(_count_hours(matching(nearby, delivered, ["hour_start"])), batch=batch)
+        hours.upsert(_count_hours(matching(deliveries.read_near(delivered), delivered, ["hour_start"])), batch=batch)
 
     return on_each_batch(sources.watch("trade_changes"), output_dir, interval, update)
 

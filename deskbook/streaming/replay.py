@@ -40,7 +40,7 @@ class _Landing(Sources):
             restore_files(rows.selectExpr("*", f"pmod(xxhash64(file_name), {batches}) AS batch"), waiting, "batch")
         else:
             dealt = rows.selectExpr("*", f"monotonically_increasing_id() % {batches} AS batch")
-            parquet_writer(dealt, self.rows_per_file(table)).partitionBy("batch").save(waiting)
+            parquet_writer(dealt).partitionBy("batch").save(waiting)
         self._mover.make_folder(self._watched(table))
 
     def land(self, table: str, batch: int) -> None:

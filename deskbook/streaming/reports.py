@@ -5,23 +5,23 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from deskbook.changes.desk_pnl import StoredDeskPnl
+from deskbook.changes.desk_pnl import StoredDeskPnl, additions
 from deskbook.changes.merge import TRADE_FEED, trade_versions
 from deskbook.domain import IS_BUY, IS_SELL, ON_FX_DESK, ON_PRICED_DESK
 from deskbook.execution.market import compare_with_market
 from deskbook.notes.lexicon import Lexicon
-from deskbook.notes.profiles import driver_profiles, extend_profiles, signal_counts
+from deskbook.notes.profiles import driver_profiles, driver_stats, extend_profiles, signal_counts
 from deskbook.notes.scoring import extract_entities
 from deskbook.operators.joins import matching
 from deskbook.operators.parallel import in_parallel
-from deskbook.operators.prune import within_range_of
 from deskbook.pnl.books import CAN_PAIR
-from deskbook.pnl.marts import pnl_vs_target
+from deskbook.pnl.marts import metrics_of, pnl_vs_target
 from deskbook.pnl.pairs import fx_pairs
 from deskbook.positions.lots import POSITION
 from deskbook.positions.valuation import FLOWS, net_positions, position_flows
 from deskbook.sources import staging
 from deskbook.sources.catalog import Sources
+from deskbook.storage.partitions import by_date
 from deskbook.storage.scratch import materialize
 from deskbook.storage.table import Table
 from deskbook.streaming.runner import REFRESH_INTERVAL, on_each_batch
@@ -40,13 +40,13 @@ def trade_vs_market(sources: Sources, output_dir: str, interval: str | None = RE
 def fx_matches(sources: Sources, output_dir: str, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:
     """Append each same-day currency match to `fx_matches` in the batch that brings the later of its two sides."""
     matches = Table(sources.spark, f"{output_dir}/fx_matches")
-    sides = Table(sources.spark, f"{output_dir}/fx_trades")
+    sides = Table(sources.spark, f"{output_dir}/fx_trades", partition=by_date("trade_date"))
     book = ["trader_name", "ticker", "trade_date"]
 
     def update(new: DataFrame, batch: int) -> None:
         meetings = [new]
         if sides.exists():
-            old = materialize(matching(within_range_of(sides.read(), new, "trade_date"), new, book), "earlier-sides")
+            old = materialize(matching(sides.read_near(new), new, book), "earlier-sides")
             meetings = [new.unionByName(old.where(IS_SELL)), new.where(IS_SELL).unionByName(old.where(IS_BUY))]
         pairs = in_parallel(sources.spark, *[partial(fx_pairs, trades, sources.fx_bars) for trades in meetings])
         # Matches are committed first, so a batch that still has to write them never finds itself among the old sides.
@@ -60,14 +60,23 @@ def fx_matches(sources: Sources, output_dir: str, interval: str | None = REFRESH
 def desk_pnl(sources: Sources, output_dir: str, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:
     """Keep `pnl_by_desk` current as trades arrive. An equity buy never expires, so all trades are kept.
 
-    A new bar alone refreshes nothing. Where bars arrive late, run `allocation`, which keeps this table too.
+    Bars that have changed count from the next batch of trades on. Where they should count at once, run `allocation`,
+    which keeps this table too.
     """
-    trades = Table(sources.spark, f"{output_dir}/trades")
+    bars = Table(sources.spark, f"{output_dir}/bars")
     stored = StoredDeskPnl(sources.spark, output_dir)
 
     def update(arrived: DataFrame, batch: int) -> None:
-        trades.append(arrived.sortWithinPartitions("ticker"), batch=batch)
-        stored.refresh(trades.read(), sources.bars, arrived, sources.bars.limit(0), batch=batch)
+        # A batch that is replayed must see the bars that it saw the first time.
+        if not bars.has_reached(batch=batch):
+            state = sources.fingerprint("us_stock_metrics", "forex_metrics")
+            if bars.progress.get("sources") == state:
+                bars.mark(batch=batch)
+            else:
+                bars.replace(sources.bars, sources=state, batch=batch)
+        seen = stored.report.progress.get("bar_version")
+        changed_bars = bars.changes_since(seen) if seen else additions(bars.read())
+        stored.refresh(additions(arrived), changed_bars, batch=batch, bar_version=bars.version)
 
     return on_each_batch(_priced_trades(sources), output_dir, interval, update)
 
@@ -75,8 +84,8 @@ def desk_pnl(sources: Sources, output_dir: str, interval: str | None = REFRESH_I
 def allocation(sources: Sources, output_dir: str, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:
     """Keep `pnl_vs_target` current as trades, stock bars and currency bars arrive, in any interleaving.
 
-    The three streams feed one query, so that a single writer with a single record of progress sees them all. The
-    report is rewritten from the stored desk P&L, which has one row per ticker and day.
+    The three streams feed one query, so that a single writer with a single record of progress sees them all. Only
+    the dates whose totals have moved are reported anew, and all of them if the targets have changed.
     """
     streams = {
         "trades": _priced_trades(sources),
@@ -85,16 +94,21 @@ def allocation(sources: Sources, output_dir: str, interval: str | None = REFRESH
             staging.stage_forex_metrics(sources.watch("forex_metrics"), sources.floor),
         ),
     }
-    tables = {name: Table(sources.spark, f"{output_dir}/{name}") for name in streams}
     stored = StoredDeskPnl(sources.spark, output_dir)
-    report = Table(sources.spark, f"{output_dir}/pnl_vs_target")
+    report = Table(sources.spark, f"{output_dir}/pnl_vs_target", ["trade_date"], by_date("trade_date", days=365))
 
     def update(arrived: DataFrame, batch: int) -> None:
-        new = {name: arrived.where(f"feed = '{name}'").select(*stream.columns) for name, stream in streams.items()}
-        appends = [partial(tables[name].append, new[name].sortWithinPartitions("ticker"), batch=batch) for name in new]
-        in_parallel(sources.spark, *appends)
-        stored.refresh(tables["trades"].read(), tables["bars"].read(), new["trades"], new["bars"], batch=batch)
-        report.replace(pnl_vs_target(stored.report.read(), sources.read("weights_table")))
+        new = [arrived.where(f"feed = '{name}'").select(*stream.columns) for name, stream in streams.items()]
+        stored.refresh(*map(additions, new), batch=batch)
+        marks, targets = report.progress, sources.fingerprint("weights_table")
+        if marks.get("targets") != targets:
+            rows = pnl_vs_target(metrics_of(stored.totals.read()), sources.weights)
+            report.replace(rows, totals=stored.totals.version, targets=targets)
+        elif marks["totals"] < stored.totals.version:
+            moved = DataFrame.union(*stored.totals.changes_since(marks["totals"]))
+            dates = materialize(moved.select("trade_date").distinct(), "dates")
+            rows = pnl_vs_target(metrics_of(stored.totals.read_near(dates).join(dates, "trade_date")), sources.weights)
+            report.upsert(rows, dates, totals=stored.totals.version)
 
     tagged = [stream.selectExpr("*", f"'{name}' AS feed") for name, stream in streams.items()]
     return on_each_batch(tagged[0].unionByName(tagged[1], allowMissingColumns=True), output_dir, interval, update)
@@ -106,11 +120,11 @@ def trader_profiles(sources: Sources, output_dir: str, interval: str | None = RE
     lexicon = Lexicon.of(sources)
 
     def update(arrived: DataFrame, batch: int) -> None:
-        counts = signal_counts(extract_entities(arrived, lexicon))
+        stats = materialize(driver_stats(signal_counts(extract_entities(arrived, lexicon))), "driver-stats")
         if profiles.exists():
-            profiles.upsert(extend_profiles(profiles.read(), materialize(counts, "signal-counts")), batch=batch)
+            profiles.upsert(extend_profiles(profiles.read_near(stats), stats), batch=batch)
         else:
-            profiles.replace(driver_profiles(counts), batch=batch)
+            profiles.replace(driver_profiles(stats), batch=batch)
 
     return on_each_batch(sources.watch("trading_books"), output_dir, interval, update, reads_once=True)
 
@@ -134,7 +148,7 @@ def live_positions(sources: Sources, output_dir: str, interval: str | None = REF
         changed = book.changes_since(positions.progress["book"])
         before, after = [position_flows(TRADE_FEED.live(rows)) for rows in changed]
         moves = materialize(after.union(before.selectExpr(*POSITION, *[f"-{name}" for name in FLOWS])), "moves")
-        moved = net_positions(matching(positions.read(), moves, POSITION).union(moves))
+        moved = net_positions(matching(positions.read_near(moves), moves, POSITION).union(moves))
         positions.upsert(moved.where("trades > 0"), moves.where("trades < 0"), book=book.version)
 
     return on_each_batch(sources.watch("trade_changes"), output_dir, interval, update)

@@ -165,7 +165,8 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
     for name in ("a.csv", "b c+d%20.csv", "ü=x/y:z.csv", "_hidden.csv", "007"):
         lines.append((name, 1, HEADER))
         for number in range(2, 60):
-            fields = [str(number), "2024-01-02", "Zoë", EQUITY, "AAA", "-10", "12.5", "BUY", '"one, two"']
+            price, side = ("12.5", "BUY") if number % 9 else ("13", "SELL")
+            fields = [str(number), "2024-01-02", "Zoë", EQUITY, "AAA", "-10", price, side, '"one, two"']
             fields[rng.randrange(len(fields))] = rng.choice(odd_fields)
             lines.append((name, number, rng.choice([",".join(fields)] * 12 + ["", " ", HEADER, "1,2", "," * 8])))
     return rng.sample(lines, len(lines))

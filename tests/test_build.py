@@ -1,20 +1,23 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from deskbook.plans import audit, jobs
+from deskbook.plans import jobs
 from deskbook.plans.build import BuildError, BuildRecord, run_build
-from deskbook.plans.models import MODELS
+from deskbook.plans.models import MODELS, RELATIONS
 from deskbook.plans.warehouse import Warehouse
+from deskbook.quality.jobs import check_models
 from deskbook.sources.catalog import Sources
 from tests.compare import assert_matches_definition, values
-from tests.tables import EQUITY, WORD_LISTS, stock_bar, trade
+from tests.tables import EQUITY, WORD_LISTS, stock_bar, trade, write_tables
 
 BOOK = [trade(1, 1, "BUY", 10, "5", notes="wage print"), trade(2, 1, "SELL", 10, "6", notes="hedge roll")]
 
 
 def test_models_are_listed_after_those_they_read():
-    assert all(set(model.reads) <= set(list(MODELS)[:place]) for place, model in enumerate(MODELS.values()))
+    for place, model in enumerate(MODELS.values()):
+        assert set(model.reads) <= {"word_lists", *list(MODELS)[:place]}
 
 
 def test_a_failed_build_is_finished_by_the_next_run(spark, source, out):
@@ -41,10 +44,16 @@ def test_a_failed_build_is_finished_by_the_next_run(spark, source, out):
     assert after_completion.finished() == {}
 
 
-def test_a_book_too_large_to_list_is_tallied_to_the_same_totals(spark, tangled, monkeypatch, caplog):
-    monkeypatch.setattr(audit, "MAX_LISTED_TRADES", 5)
-    assert_matches_definition(jobs.build_all_models(spark, tangled), "build_all_models", tangled)
-    assert "int_trade_pnl is too large to list" in caplog.text
+def test_a_broken_model_fails_its_checks_however_large_a_book_is(spark, source, monkeypatch):
+    def with_shifted_ids(equity, currency):
+        return equity.union(currency).withColumn("trade_id", F.col("trade_id") + 100_000)
+
+    monkeypatch.setitem(RELATIONS, "int_trade_pnl", RELATIONS["int_trade_pnl"]._replace(compute=with_shifted_ids))
+    book = [trade(n, 1, "BUY" if n else "SELL", 1, "5") for n in range(12_001)]
+    bars = [stock_bar(1, "5", "6")]
+    folder = source(trading_books=book, us_stock_metrics=bars, forex_metrics=[], weights_table=[], **WORD_LISTS)
+    report = check_models(spark, folder).where("check_kind = 'relationships' AND status = 'warn'")
+    assert values(report, "model_name", "failures") == [("int_equity_trade_pnl", 24_000), ("int_trade_pnl", 24_000)]
 
 
 def test_an_unknown_environment_fails_before_anything_is_written(spark, source, out):
@@ -56,7 +65,7 @@ def test_an_unknown_environment_fails_before_anything_is_written(spark, source,
 def test_views_read_what_was_staged_for_their_environment(spark, source, out):
     folder = source(trading_books=BOOK, **WORD_LISTS)
     jobs.stg_trading_books(spark, folder, out)
-    source(trading_books=BOOK[:1])
+    write_tables(Path(folder) / "prod", trading_books=BOOK[:1])
     jobs.stg_trading_books(spark, folder, out, environment="prod")
     jobs.int_extracted_entities(spark, folder, out)
     assert spark.table("int_extracted_entities").count() == 2

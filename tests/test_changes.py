@@ -1,7 +1,9 @@
+from pathlib import Path
+
 import pytest
 
-from deskbook.changes import entities, jobs
-from deskbook.changes.desk_pnl import StoredDeskPnl
+from deskbook.changes import desk_pnl, entities, jobs
+from deskbook.changes.desk_pnl import StoredDeskPnl, additions
 from deskbook.changes.merge import TRADE_FEED, in_batches, trade_versions
 from deskbook.sources.catalog import Sources
 from deskbook.storage.table import Table
@@ -58,6 +60,49 @@ def test_a_refresh_that_was_cut_off_is_made_up_for_the_affected_tickers_only(spa
     assert values(report.changes_since(1)[1], "ticker") == ["AAA", "BBB"]
 
 
+def test_a_refresh_reads_only_the_partitions_and_books_that_it_touches(spark, source, out, monkeypatch):
+    buys = [trade(n, 1, "BUY", 1, "5", "HOT", f"trader {n}") for n in range(1000)]
+    buys += [trade(n, 1, "BUY", 1, "5", f"T{n}") for n in range(1000, 3000)]
+    bars = [stock_bar(1, "5", "6", ticker) for ticker in {buy[4] for buy in buys}]
+    sources = Sources(spark, source(trading_books=buys, us_stock_metrics=bars, forex_metrics=[]))
+    stored = StoredDeskPnl(spark, out)
+    stored.build(sources.trades, sources.bars, batch=0)
+    ledger, hot_buy = Table(spark, f"{out}/trade_ledger"), sources.trades.where("trade_id = 7")
+    neighbours = ledger.read_near(ledger.read().where("trade_id = 7")).where("ticker != 'HOT'")
+    many_tickers = neighbours.count()
+    assert many_tickers > 200
+
+    partitions, summed, read, leg_totals = set(), [], Table._rows, desk_pnl.leg_totals
+
+    def recording_read(table, *arguments):
+        rows = read(table, *arguments)
+        partitions.update(Path(file).parent.name for file in rows.inputFiles() if "trade_ledger" in file)
+        return rows
+
+    def recording_totals(trades, bars):
+        summed.append(trades.count())
+        return leg_totals(trades, bars)
+
+    monkeypatch.setattr(Table, "_rows", recording_read)
+    monkeypatch.setattr(desk_pnl, "leg_totals", recording_totals)
+    for batch, bought in enumerate([hot_buy, neighbours], 1):
+        sells = bought.withColumns({"trade_id": -bought.trade_id}).replace("BUY", "SELL", "trade_type")
+        stored.refresh(additions(sells), additions(sources.bars.limit(0)), batch=batch)
+    assert len(partitions) == 1 and sorted(summed) == [1, 2, many_tickers, 2 * many_tickers]
+    assert stored.report.read().count() == 1 + many_tickers
+
+
+def test_a_refresh_follows_ids_through_a_chain_of_books(spark, source, out):
+    # Buy 1 shows under AAA through its pair with sell 3 in CCC. A new leg of sell 2 must not make it count again.
+    book = [trade(1, 1, "BUY", 1, "5", "BBB"), trade(2, 1, "SELL", 1, "6", "BBB"), trade(1, 1, "BUY", 1, "5", "CCC")]
+    book += [trade(3, 1, "SELL", 1, "7", "CCC"), trade(3, 1, None, 1, "1"), trade(2, 1, None, 1, "1", trader="New")]
+    sources = Sources(spark, source(trading_books=book, us_stock_metrics=[stock_bar(1, "5", "6")], forex_metrics=[]))
+    stored = StoredDeskPnl(spark, out)
+    stored.build(sources.trades.where("trader_name != 'New'"), sources.bars, batch=0)
+    stored.refresh(additions(sources.trades.where("trader_name = 'New'")), additions(sources.bars.limit(0)), batch=1)
+    assert values(stored.report.read(), "ticker", "total_trades", "total_pnl_usd") == [("AAA", 1, 3)]
+
+
 def test_only_unseen_texts_are_scored_and_a_second_refresh_changes_nothing(spark, source, out, monkeypatch):
     folder = source(
         trading_books=[trade(n, 1, "BUY", 1, "1", notes=notes) for n, notes in enumerate(["calm", "awful", "wage"])],

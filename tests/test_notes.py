@@ -3,11 +3,13 @@
 import json
 import random
 from collections import Counter
+from itertools import product
+from pathlib import Path
 
 import pytest
 
 from deskbook.notes import jobs
-from deskbook.notes.language_model import ask_about_notes
+from deskbook.notes.language_model import MODEL_SETTING, ask_about_notes
 from deskbook.notes.learned import DriverModel, SentimentModel, SignalModel
 from deskbook.notes.themes import theme_mix
 from deskbook.operators.parallel import in_parallel
@@ -82,6 +84,17 @@ def test_themes_are_the_words_that_set_traders_apart(spark, source):
     assert (shares["40", *crops], shares["Mute",]) == (0.6, 1)
 
 
+def test_themes_of_rare_words_are_found_among_thousands_of_commoner_ones(spark, source):
+    rng, book = random.Random(0), []
+    common = ["".join(letters) for letters in product("abcdefghijklmnopqr", repeat=3)]
+    themes = ["ox barley corn drought wheat".split(), "fx auction coupon gilt yield".split()]
+    for trader in range(40):
+        chatter = " ".join(rng.sample(common, 5500))
+        book += noted(chatter, " ".join(themes[trader % 2]), trader=str(trader))
+    mix = theme_mix(Sources(spark, source(trading_books=book)).trades).where("theme < 2").collect()
+    assert {frozenset(row.theme_words.split()) for row in mix} == set(map(frozenset, themes))
+
+
 @pytest.mark.parametrize("notes", [("once", ""), ("same old words", "old words") * 5])
 def test_a_single_trader_has_no_themes(spark, source, notes):
     assert values(jobs.note_themes(spark, source(trading_books=noted(*notes))), "theme", "share") == [(None, 1)]
@@ -156,7 +169,7 @@ def stand_in_model():
 
 def test_unusable_replies_fall_back_on_the_learned_models_even_without_reviews(spark, source):
     folder = source(trading_books=noted('wage\n"print"', "hedge roll", None, 'wage\n"print"'), note_labels=[])
-    entities = jobs.language_model_entities(spark, folder, load_model=stand_in_model())
+    entities = jobs.language_model_entities(spark, folder, load_model=stand_in_model(), fall_back=True)
     assert values(entities, "trade_id", "sentiment", "signal_answer", "answered_by") == [
         (0, 0.5, "wage", "language model"),
         (1, 0, None, "learned models"),
@@ -164,6 +177,44 @@ def test_unusable_replies_fall_back_on_the_learned_models_even_without_reviews(s
     ]
 
 
+def test_a_language_model_needs_only_the_book_and_feeds_the_profiles(spark, source, out, setting):
+    folder = source(trading_books=noted('wage\n"print"', "hedge roll"))
+    assert jobs.language_model_entities(spark, folder).select("trade_driver").collect() == [(None,), (None,)]
+    setting(MODEL_SETTING, "builtins:no_such_loader")
+    with pytest.raises(AttributeError):
+        jobs.language_model_entities(spark, folder)
+    entities = jobs.language_model_entities(spark, folder, out, stand_in_model())
+    answers = values(entities, "trade_id", "trade_driver", "answered_by")
+    assert answers == [(0, MARKET, "language model"), (1, None, None)]
+
+    plans.fct_trader_drivers(spark, folder, load_model=stand_in_model())
+    assert spark.table("fct_trader_drivers").collect() == [("Ada", MARKET, 1, ["wage"], 100)]
+
+    source(trading_books=noted('wage\n"print"'))
+    assert jobs.language_model_entities(spark, folder, out, stand_in_model(), fall_back=True).count() == 1
+    assert [path.name for path in Path(out).iterdir()] == ["answers"]
+
+
+def test_learned_or_supplied_models_feed_the_profiles(spark, source, out):
+    market, hedge = "Bought because of wage print, unsure", "Bought because of hedge roll, unsure"
+    verdicts = [(market, True, MARKET), (market, False, EXECUTION), (hedge, True, MARKET), (hedge, True, EXECUTION)]
+    reviews = made_up_reviews() + [(n, *verdict, None, None) for n, verdict in enumerate(verdicts, 500)]
+    folder = source(trading_books=noted(market, market, hedge, None) + noted(market, trader=None), note_labels=reviews)
+    plans.learned_trader_drivers(spark, folder)
+    assert sorted(spark.table("learned_trader_drivers").drop("driver_percentage").collect()) == [
+        ("Ada", EXECUTION, 1, ["hedge roll"], 0, 0),
+        ("Ada", MARKET, 2, ["wage print"], 2, 2),
+    ]
+
+    def always_execution(texts):
+        answer = "0D AS sentiment", "string(NULL) AS signal_answer", f"'{EXECUTION}' AS trade_driver"
+        return texts.selectExpr("notes", *answer, "'a rule' AS answered_by")
+
+    supplied = plans.learned_trader_drivers(spark, folder, out, always_execution)
+    assert supplied.collect() == [("Ada", EXECUTION, 3, [], 100, 2, 0)]
+    assert not Path(out, "dev/note_models").exists()
+
+
 def test_a_text_with_a_stored_answer_is_not_asked_again(spark, source, out):
     texts = Sources(spark, source(trading_books=noted('wage\n"print"'))).trades.select("notes")
     ask_about_notes(texts, stand_in_model(), Table(spark, out))

@@ -12,6 +12,7 @@ from tests.tables import EQUITY, FX, day, fx_bar, stock_bar, tangled_tables, tra
 
 
 def test_every_buy_pairs_with_all_later_sells_and_both_legs_count(spark, source):
+    # The prices and quantities are those of the worked example in FIXTURES.md, section 3.
     folder = source(
         trading_books=[
             trade(1, 1, "BUY", 100, "175.50"),

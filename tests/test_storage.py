@@ -58,19 +58,35 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_reports_the_change(spark, o
     assert all(part.isEmpty() for part in table.changes_since(table.version))
 
 
-def test_compaction_keeps_rows_and_progress(spark, out, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
-    table = Table(spark, out, ["key"])
-    for batch in range(3):
-        table.upsert(rows(f"('a', {batch}), ('{batch}', 9)"), batch=batch)
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
-    table.upsert(rows("('a', -1)"), batch=2)
-    assert values(table.read(), "value") == [2, 9, 9, 9]
+def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, out):
+    table = Table(spark, out, ["id"], partition="id div 10")
+    before = set(table.replace(spark.range(30)).inputFiles())
+    table.upsert(spark.range(12, 14))
+    assert {Path(file).parent.name for file in before ^ set(table.read().inputFiles())} == {"partition=1"}
+    assert values(Table(spark, out).read_near(spark.range(25, 26)), "id") == list(range(20, 30))
+
+
+def test_merging_small_appends_keeps_rows_and_progress_and_leaves_older_rows_alone(spark, out, monkeypatch):
+    monkeypatch.setattr(table_module, "MERGED_AT_ONCE", 2)
+    table = Table(spark, out)
+    first_files = set(table.replace(spark.range(1)).inputFiles())
+    for batch in (1, 2, 3, 4, 5, 5):
+        table.append(spark.range(batch, batch + 1), batch=batch)
+    assert values(table.read(), "id") == [0, 1, 2, 3, 4, 5]
+    files = set(table.read().inputFiles())
+    assert first_files < files and len({Path(file).parent for file in files}) == 3
+
+
+def test_a_writer_removes_only_its_own_folders_and_only_when_long_out_of_use(spark, out, monkeypatch):
+    monkeypatch.setattr(table_module, "RETAINED_VERSIONS", 1)
+    versions, table = [Table(spark, out).replace(spark.range(1))], Table(spark, out)
+    versions += [table.replace(spark.range(1)) for _ in range(3)]
+    assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in versions] == [True, False, True, True]
 
 
 def test_a_table_keeps_its_key(spark, out, rows):
     Table(spark, out, ["key"]).replace(rows("('a', 1)"))
-    Table(spark, out).compact()
+    Table(spark, out).mark(batch=1)
     with pytest.raises(ValueError, match="has the key"):
         Table(spark, out).append(rows("('a', 2)"))
     Table(spark, out, ["key"]).upsert(rows("('a', 3)"))

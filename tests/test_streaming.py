@@ -45,7 +45,7 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, source, land, o
     folder = source(us_stock_metrics=[], forex_metrics=[fx_bar(1, "1.1", "1.3")], **WORD_LISTS)
 
     def run_until_done(start, table, stated) -> int:
-        for stops in range(5):
+        for stops in range(8):
             try:
                 start(Sources(spark, folder), f"{out}/{table}", None).awaitTermination()
             except StreamingQueryException as error:
@@ -92,6 +92,15 @@ def test_a_trade_counts_once_its_bar_has_arrived(spark, source, land, out):
     assert values(report.read(), "portfolio_value_usd", "allocation_status") == [(20, "Overweight")]
 
 
+def test_a_backlog_is_worked_off_in_batches_of_the_given_size(spark, land, out):
+    for trade_id in range(3):
+        folder = land(trading_books=[trade(trade_id, trade_id + 1, "BUY", 1, "1")])
+    ingest.clean_trades(Sources(spark, folder, batch_bytes=1), out, None).awaitTermination()
+    clean = Table(spark, f"{out}/clean_trades")
+    assert clean.progress == {"batch": 2} and values(clean.read(), "trade_id") == [0, 1, 2]
+    assert len(clean.read_near(clean.read().where("trade_id != 1")).inputFiles()) == 2
+
+
 def test_each_landed_file_is_loaded_once(spark, tmp_path, out):
     inbox = tmp_path / "trade_files"
     inbox.mkdir()
