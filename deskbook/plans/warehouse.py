@@ -1,7 +1,6 @@
 """One environment's models: where the staged tables and the view definitions lie, and how they reach a session."""
 
 import json
-from collections import defaultdict
 from functools import partial
 from threading import RLock
 
@@ -30,7 +29,7 @@ class PublishedModels:
         self.folder = f"{folder}/{environment}"
         self.models = models
         self._planned: dict[str, tuple[dict[str, int], DataFrame]] = {}
-        self._locks: dict[str, RLock] = defaultdict(RLock)
+        self._locks = {name: RLock() for name in models}
 
     @staticmethod
     def open(spark: SparkSession, folder: str, environment: str | None = None) -> "PublishedModels":
@@ -117,8 +116,9 @@ class Warehouse(PublishedModels):
         return is_outdated
 
     def read(self, name: str) -> DataFrame:
+        is_table = self.model(name).is_table
         with self._locks[name]:
-            if self.model(name).is_table and name not in self._current:
+            if is_table and name not in self._current:
                 self.refresh(name)
             return super().read(name)
 

@@ -9,17 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deskbook.definitions import definition
-from deskbook.sources.schemas import SCHEMAS
 
 
 def run_sql(sql: str, source_dir: str | Path) -> pa.Table:
     """Run a statement over the source tables that a folder has."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(source_dir) / f"{table}.parquet"
-            if path.exists():
-                files = path / "**/*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(source_dir).glob("*.parquet"):
+            files = path / "**/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
