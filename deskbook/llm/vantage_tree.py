@@ -60,7 +60,7 @@ class VantageTree(NamedTuple):
 class TreeSearch:
     """Finds for each query the `k` rows with the largest inner product, other than rows with the query's own id.
 
-    A subtree is skipped if, by the triangle inequality, it cannot come `relaxation` times nearer than the k-th row
+    A subtree is skipped if the triangle inequality, stretched by the factor `relaxation`, puts it beyond the k-th row
     so far. So 1 gives the exact result. `n_compared` counts the pairs of a query and a row that were looked at.
     """
 
@@ -93,14 +93,23 @@ class TreeSearch:
             self._compare(start, end, asked)
             return
         distances = _distance(self._directions[asked] @ self._tree.vantages[node])
-        gaps = [np.maximum(least - distances, distances - greatest) for least, greatest in self._tree.shells[node]]
+        gaps = [self._gap(distances, *shell) for shell in self._tree.shells[node]]
         edges, outer_first = (start, (start + end) // 2, end), gaps[1] < gaps[0]
         # Three visits give every query its nearer half first, and keep the queries in large batches.
         for half, whose_turn in ((0, ~outer_first), (1, True), (0, outer_first)):
-            within_reach = (gaps[half] - _DISTANCE_SLACK) * self._relaxation <= _distance(self._best[asked, 0])
+            within_reach = gaps[half] - _DISTANCE_SLACK <= _distance(self._best[asked, 0])
             if (going := asked[whose_turn & within_reach]).size:
                 self._visit(2 * node + 1 + half, edges[half], edges[half + 1], going)
 
+    def _gap(self, distances: np.ndarray, least: float, greatest: float) -> np.ndarray:
+        """How near a shell's rows are taken to come to queries at these distances from its centre.
+
+        Seen from afar, all rows of a small shell are almost equally near, and stretching the gap would rule out the
+        best of them. So the factor never does more than shrink the shell's radius would.
+        """
+        stretched = np.maximum(least - distances, distances - greatest) * self._relaxation
+        return np.where(distances > greatest, np.minimum(stretched, distances - greatest / self._relaxation), stretched)
+
     def _compare(self, start: int, end: int, asked: np.ndarray) -> None:
         cosines = self._directions[asked] @ self._points[start:end].T
         is_other = self._query_ids[asked, None] != self._tree.ids[start:end]

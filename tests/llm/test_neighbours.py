@@ -43,6 +43,14 @@ def test_the_triangle_inequality_prunes_and_a_greater_factor_prunes_more():
     assert relaxed.n_compared < 0.75 * exact.n_compared < 0.25 * 100 * 8000
 
 
+def test_one_huge_vector_does_not_spoil_a_relaxed_search():
+    vectors, ids = np.random.default_rng(2).normal(size=(2000, 32)), np.arange(2000)
+    vectors[-1] *= 1000
+    tree = VantageTree.build(ids, vectors)
+    exact, relaxed = (set(zip(*TreeSearch(tree, ids[:50], vectors[:50], 20, factor).run()[:2])) for factor in (1, 2))
+    assert len(relaxed & exact) > 0.95 * len(exact)
+
+
 def test_production_settings_find_nine_in_ten_true_neighbours(spark, data_dir):
     stored = pq.read_table(data_dir / "sf0.1/embeddings.parquet")
     ids, vectors = stored["vec_id"].to_numpy(), np.array(stored["embedding"].to_pylist())
