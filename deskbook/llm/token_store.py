@@ -107,7 +107,8 @@ def _sample(texts: DataFrame, size: int, max_chars: int) -> pa.Array:
 
 
 def _locate(folder: str, file: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(f"{folder.removeprefix('file:')}/shards/{file}")
+    """PyArrow spells local and S3 locations differently from Hadoop."""
+    return FileSystem.from_uri(f"{folder.removeprefix('file:').replace('s3a://', 's3://', 1)}/shards/{file}")
 
 
 def _write_shards(

@@ -12,8 +12,10 @@ from tokenizers import Tokenizer
 
 from deskbook.llm.batches import offsets_of, split_words
 
-# A Python worker remembers the ids of at most this many words, at about 150 bytes each.
-MAX_REMEMBERED_WORDS = 1_000_000
+# A Python worker forgets the ids of the words that it has seen once they take about this much memory.
+MAX_REMEMBERED_BYTES = 200 << 20
+
+_BYTES_PER_WORD, _BYTES_PER_CHARACTER = 120, 4
 _WORDS_PER_CALL = 500
 
 
@@ -34,13 +36,15 @@ class TextEncoder:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._by_word = by_word
         self._word_ids: dict[str, bytes] = {}
+        self._remembered_bytes = 0
         largest_id = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if largest_id < 2**16 else "<u4")
         self.end_id = end_id
         self.sha256 = hashlib.sha256(self._definition.encode()).hexdigest()
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"} | {"_word_ids": {}}
+        settings = {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+        return settings | {"_word_ids": {}, "_remembered_bytes": 0}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The serialized ids of each text, without special tokens. A null text is empty."""
@@ -67,18 +71,20 @@ class TextEncoder:
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """One call for all the words costs half as much as a call for each. Offsets tell whose ids are whose."""
         encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        word_starts = offsets_of([len(word) + 1 for word in words])
+        # Reordered accents can move a token's offset onto the space before its word.
+        word_starts = offsets_of([len(word) + 1 for word in words]) - 1
         cuts = (np.searchsorted([start for start, _ in encoding.offsets], word_starts) * self.dtype.itemsize).tolist()
         ids = self._serialized(encoding.ids)
         return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        if len(self._word_ids) > MAX_REMEMBERED_WORDS:
-            self._word_ids.clear()
+        if self._remembered_bytes > MAX_REMEMBERED_BYTES:
+            self._word_ids, self._remembered_bytes = {}, 0
         words = split_words(texts)
         coded = words.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         unseen = [word for word in distinct if word not in self._word_ids]
+        self._remembered_bytes += _BYTES_PER_WORD * len(unseen) + _BYTES_PER_CHARACTER * sum(map(len, unseen))
         for start in range(0, len(unseen), _WORDS_PER_CALL):
             some = unseen[start : start + _WORDS_PER_CALL]
             self._word_ids.update(zip(some, self._encode_words(some)))
