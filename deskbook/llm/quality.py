@@ -33,7 +33,7 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.3
     max_word_distance: float = 0.38
     min_judged_chars: int = 80
     min_judged_words: int = 50
