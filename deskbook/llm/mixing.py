@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskbook.llm.rows import computed_once, disclose, enclose, hash_fraction, word_count
@@ -20,17 +20,21 @@ class Mixture:
     `weights` gives each source's weight by name, and 0 to the unnamed. A sequence instead is dealt to the sources in
     code point order, null last, again and again. The sources share `budget` times all words by weight. None gets more
     than `max_epochs` times its own words; the others share the excess by weight.
+
+    In a small source, the luck of the draw shows. So each source takes, of `tries` seeds from `seed` on, the one whose
+    draws come nearest to its target.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_epochs: float = 4.0
     seed: int = 0
+    tries: int = 16
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(*weights, self.budget, self.max_epochs) < 0:
-            raise ValueError("a mixture needs weights, and none of its numbers may be negative")
+        if not weights or min(*weights, self.budget, self.max_epochs) < 0 or self.tries < 1:
+            raise ValueError("a mixture needs weights and a try, and none of its numbers may be negative")
 
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -42,7 +46,7 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def count_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Add `size` (words), the `source_size`, `target` and `rate` of the row's source, and its `copies` in the mix.
 
-    A row gets floor(rate) copies, and one more if a hash of its id and text falls under the rate's fraction.
+    A row gets floor(rate) copies, and one more if a seeded hash of its id and text falls under the rate's fraction.
 
     A null source is a source of its own. A null or blank text has size 0 and is drawn like any other, but a source
     without any word has rate 0. A null id is hashed like any value. Repeated rows all count, and draw alike.
@@ -51,19 +55,38 @@ def count_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def source_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """One stored row per `source`: its words as `source_size`, its `weight`, `target` words and repetition `rate`."""
-    sizes = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
+    """One stored row per `source`: its words as `source_size`, its `weight`, `target` words, `rate` and `seed`."""
+    sized = materialize(docs.select("source", _size().alias("size"), _identity().alias("identity")), "sizes")
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = materialize(_weighted(sizes, mixture.weights), "source-weights")
     level = _words_per_weight(sources, mixture)
     target = F.least(F.col("weight") * level, F.col("source_size") * float(mixture.max_epochs))
-    rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
-    return sources.withColumns({"target": target, "rate": rate})
+    rates = sources.withColumns({"target": target, "rate": F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))})
+
+    seeds = [F.lit(mixture.seed + step).cast("long") for step in range(mixture.tries)]
+    misses = F.array(*[F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target")) for seed in seeds])
+    best_seed = mixture.seed + F.array_position(misses, F.array_min(misses)) - 1
+    rated = sized.withColumnRenamed("source", "name").join(rates, F.expr("name <=> source"))
+    return materialize(rated.groupBy(*rates.columns).agg(best_seed.alias("seed")), "rates")
 
 
 def _with_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    sized = enclose(docs, size=word_count(F.col("text")), draw=hash_fraction(mixture.seed, "doc_id", "text"))
-    rated = sized.join(source_rates(docs, mixture), F.col("row_source").eqNullSafe(F.col("source")))
-    return computed_once(rated, copies=F.expr("int(floor(rate)) + int(draw < rate - floor(rate))"))
+    sized = enclose(docs, size=_size(), identity=_identity())
+    rated = sized.join(source_rates(docs, mixture), F.expr("row_source <=> source"))
+    return computed_once(rated, copies=_copies(F.col("seed")))
+
+
+def _size() -> Column:
+    return word_count(F.col("text"))
+
+
+def _identity() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _copies(seed: Column) -> Column:
+    whole = F.floor("rate")
+    return (whole + (hash_fraction(seed, "identity") < F.col("rate") - whole).cast("long")).cast("int")
 
 
 def _weighted(sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskbook.llm import jobs
 from deskbook.llm.mixing import Mixture, count_copies, mix, source_rates
@@ -21,7 +22,7 @@ def test_the_excess_of_full_sources_is_shared_out_until_none_is_over(spark, tmp_
 
 def test_the_mix_meets_its_targets_whatever_the_partitioning(spark):
     docs = documents(spark, [(n, "w " * (n % 7), None, ("web", "web", "books", "spam")[n % 4]) for n in range(6000)])
-    mixture = Mixture({"web": 1, "books": 3}, budget=0.8)
+    mixture = Mixture({"web": 1, "books": 3}, budget=0.8, tries=1)
     mixed = mix(docs, mixture).collect()
     taken = Counter(row.source for row in mixed for _ in row.text.split())
     assert taken == pytest.approx({"web": 3600, "books": 10_800}, rel=0.06)
@@ -30,6 +31,12 @@ def test_the_mix_meets_its_targets_whatever_the_partitioning(spark):
     assert copies == Counter(dict(count_copies(docs.repartition(3), mixture).select("doc_id", "copies").collect()))
 
 
+def test_trying_several_seeds_brings_small_sources_near_their_targets(spark):
+    docs = documents(spark, [(n, "w " * (n % 23) ** 2, None, str(n % 20)) for n in range(400)])
+    sources = count_copies(docs, Mixture((1,), budget=0.5)).groupBy("source", "target")
+    assert all(0.85 < row[-1] < 1.15 for row in sources.agg(F.expr("sum(size * copies) / target")).collect())
+
+
 def test_weights_follow_the_order_of_sources_across_partitions(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     rates = source_rates(documents(spark, [(n, "w", None, f"{n:03d}") for n in range(200)]), Mixture((5, 2, 1)))
