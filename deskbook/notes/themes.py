@@ -17,8 +17,9 @@ from deskbook.storage.scratch import materialize
 
 # A word belongs to a theme only if the theme's axis explains at least this share of how its use varies among traders.
 _MIN_EXPLAINED = 0.1
-# Axes beyond those asked for, which make the wanted ones converge sooner.
+# Axes beyond those asked for, which make the wanted ones converge sooner and show the level of noise.
 _SPARE_AXES = 4
+_STANDS_OUT = 2
 _ROUNDING_NOISE = 1e-12
 _WORDS_PER_NAME = 5
 
@@ -35,15 +36,20 @@ def theme_mix(trades: DataFrame, axes: int = 3, passes: int = 6) -> DataFrame:
     noted = trades.where("notes IS NOT NULL AND trader_name IS NOT NULL")
     uses = noted.selectExpr("trader_name", f"explode_outer({_WORDS}) AS word").groupBy("trader_name", "word")
     uses = materialize(uses.agg(*named(word_uses="count(*)")), "word-uses")
-    themed = uses.join(word_themes(uses.where("word IS NOT NULL"), axes, passes), "word", "left")
+    chance = noted.selectExpr("coalesce(try_divide(count(DISTINCT trader_name), count(*)), 0D)").first()[0]
+    themed = uses.join(word_themes(uses.where("word IS NOT NULL"), axes, passes, chance), "word", "left")
     mix = themed.groupBy("trader_name", "theme", "theme_words").agg(*sums(["word_uses"]))
     return mix.selectExpr("*", "word_uses / sum(word_uses) OVER (PARTITION BY trader_name) AS share")
 
 
-def word_themes(uses: DataFrame, axes: int, passes: int) -> DataFrame:
-    """From the word_uses per trader and word: each word that has a theme, with the `theme` and its `theme_words`."""
+def word_themes(uses: DataFrame, axes: int, passes: int, chance: float) -> DataFrame:
+    """From the word_uses per trader and word: each word that has a theme, with the `theme` and its `theme_words`.
+
+    Even if all traders write alike, their turns of phrase make axes of a strength up to about `chance`, the number of
+    traders per note. Axes after the first count only if they are stronger than that, or stand out from the spare ones.
+    """
     strongest = f"array_max(transform(slice(loadings, 1, {axes}), (loading, axis) -> (abs(loading), axis, loading)))"
-    loaded = _loadings(uses, axes + _SPARE_AXES, passes)
+    loaded = _loadings(uses, axes + _SPARE_AXES, passes, chance)
     members = loaded.selectExpr("*", f"inline(array({strongest})) AS (pull, axis, loading)")
     members = members.where(f"pull * pull > {_MIN_EXPLAINED} * variation + {_ROUNDING_NOISE}")
     leads = members.groupBy("axis").agg(*named(lead="max_by(loading, struct(round(pull, 9), word))"))
@@ -58,7 +64,7 @@ def word_themes(uses: DataFrame, axes: int, passes: int) -> DataFrame:
     return materialize(look_up(themed, names, ["theme"]).drop("pull"), "word-themes")
 
 
-def _loadings(uses: DataFrame, axes: int, passes: int) -> DataFrame:
+def _loadings(uses: DataFrame, axes: int, passes: int, chance: float) -> DataFrame:
     """Each word's `loadings` on the strongest axes, and its `variation`, the sum of their squares over all axes."""
     traders = uses.groupBy("trader_name").agg(*named(trader_uses="sum(word_uses)"))
     uses = materialize(look_up(uses, traders, ["trader_name"]), "word-uses")
@@ -78,6 +84,7 @@ def _loadings(uses: DataFrame, axes: int, passes: int) -> DataFrame:
         of_words = {score: f"sum(word_uses * {score}) / ({facts['weight']})" for score in scores}
         averaged = look_up(uses, traders, ["trader_name"]).groupBy("word").agg(*named(**facts, **of_words))
         words, strengths = _orthonormal(averaged, scores)
+    strengths = np.where(strengths >= min(strengths[0], chance, _STANDS_OUT * strengths[-1]), strengths, 0.0)
     loadings = ", ".join(f"{score} * sqrt(weight * {strength}D)" for score, strength in zip(scores, strengths))
     return words.selectExpr("word", "surplus / weight AS variation", f"array({loadings}) AS loadings")
 

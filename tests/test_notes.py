@@ -100,8 +100,8 @@ def test_a_single_trader_has_no_themes(spark, source, notes):
     assert values(jobs.note_themes(spark, source(trading_books=noted(*notes))), "theme", "share") == [(None, 1)]
 
 
-def test_the_strongest_themes_part_market_words_from_execution_words(spark, data_dir):
-    names = dict(values(jobs.note_themes(spark, data_dir / "sf0.01").where("theme < 2"), "theme", "theme_words"))
+def test_the_only_themes_part_market_words_from_execution_words(spark, data_dir):
+    names = dict(values(jobs.note_themes(spark, data_dir / "sf0.01").dropna(), "theme", "theme_words"))
     drivers = dict(values(Sources(spark, data_dir / "sf0.01").read("driver_terms"), "term", "driver"))
     found = [{drivers[word] for word in name.split() if word in drivers} for name in names.values()]
     assert found in ([{MARKET}, {EXECUTION}], [{EXECUTION}, {MARKET}])
