@@ -5,6 +5,8 @@ which line it is on. Large files are split across tasks like any text file. A fi
 folder `file_name=<name>` of files that are numbered in order.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +122,8 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
         mode="FAILFAST",
         multiLine=True,
         escape='"',
-        nullValue="\0",
+        # The reader turns an empty field into this text and the text into null, so no real value may equal it.
+        nullValue=uuid4().hex,
     )
 
 

@@ -61,7 +61,7 @@ def test_hand_kept_csv_files_serve_as_source_tables(spark, tmp_path):
 
 def test_targets_pass_through_csv_unchanged(spark, source):
     texts = ["", None, " padded ", 'a "quoted", word', "two\nlines", "back\\slash\\", "#remark", "null", '""', "Zürich"]
-    texts += ["line\r\nend"]
+    texts += ["line\r\nend", "\0"]
     targets = [(text, text, 0.1 + 0.2) for text in texts] + [(None, None, None), ("tiny", "", 5e-324)]
     folder = source(weights_table=targets)
     assert_matches_definition(plans.stg_weights(spark, folder), "stg_weights", folder)
