@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 
 from deskbook.llm import jobs
 from deskbook.llm.neighbours import build_forest, recall, search_forest
