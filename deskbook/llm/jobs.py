@@ -1,11 +1,8 @@
 """The corpus operators with production settings, as reports on the `documents` and `embeddings` of a folder."""
 
-import zlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskbook.llm.batches import annotate
 from deskbook.llm.language_id import identify_languages, train_identifier
 from deskbook.llm.license_scan import scan_licenses
 from deskbook.llm.license_templates import MENTIONS
@@ -40,8 +37,7 @@ def token_files(
     encoder = TextEncoder(tokenizer_file or tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT, by_word=not tokenizer_file)
     store = TokenStore(spark, output_path(spark, output_dir))
     store.write(_documents(spark, source_dir), encoder)
-    summed = annotate(store.read(), ["ids"], lambda ids: [list(map(zlib.crc32, ids.to_pylist()))], "ids_crc32 long")
-    return summed.drop("ids")
+    return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def language_id(spark: SparkSession, source_dir: str) -> DataFrame:
