@@ -70,7 +70,7 @@ class MinHash:
         return _fold(bands + (np.arange(self.bands, dtype=np.uint64)[:, None] << np.uint64(32))).view(np.int64)
 
     def alike(self, shared, size, other_size):
-        """Whether sets of these sizes with so many shared shingles reach the threshold. Takes numbers or arrays."""
+        """Whether sets of these sizes that share so many shingles reach the threshold. Also for arrays and columns."""
         return (shared > 0) & (100 * shared >= self.percent * (size + other_size - shared))
 
 

@@ -72,7 +72,7 @@ def _merges(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> list[DataFra
     unsettled = materialize(_in_divided_buckets(_relabel(uncompared, stars)), "unsettled")
     if unsettled.isEmpty():
         return [stars]
-    hopeful = materialize(matching(unsettled, _able_to_link(unsettled, texts, minhash), ["doc_id"]), "hopeful")
+    hopeful = materialize(_able_to_link(unsettled, texts, minhash), "hopeful")
     return [stars, connected_components(_links_in_tiles(hopeful, texts, minhash))]
 
 
@@ -93,13 +93,19 @@ def _in_divided_buckets(members: DataFrame) -> DataFrame:
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members of which other groups hold enough shingles. No single partner can share more than they all do."""
+    """The members that would reach the threshold with the best partner imaginable.
+
+    That partner holds all of a member's shingles that any other group holds, and is as small as the bucket allows.
+    """
     labelled = texts.join(members.select("doc_id", "component_id").distinct(), "doc_id")
     schema = "doc_id long, component_id long, n_shingles long, shingle long"
     held = materialize(map_slices(labelled, partial(_list_shingles, minhash), schema), "shingles")
     spread = held.groupBy("shingle").agg(*named(divided="min(component_id) < max(component_id)")).where("divided")
     shared = look_up(held, spread, ["shingle"], "left_semi").groupBy("doc_id", "n_shingles").count()
-    return shared.where(100 * F.col("count") >= minhash.percent * F.col("n_shingles"))
+    smallest = members.groupBy("bucket").agg(*named(smallest="min(n_shingles)"))
+    bounded = look_up(members.join(shared, ["doc_id", "n_shingles"]), smallest, ["bucket"])
+    could_link = minhash.alike(F.col("count"), F.col("n_shingles"), F.greatest("count", "smallest"))
+    return bounded.where(could_link).select(*members.columns)
 
 
 def _links_in_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
