@@ -1,113 +1,91 @@
-"""Removing repeated passages, found as runs of consecutive sentences that occur more than once in the corpus."""
+"""Removing repeated passages, found as runs of consecutive sentences that occur more than once in the corpus.
 
-import re
-from dataclasses import dataclass
+A task first compares its spans with each other. Only the earliest of each is then matched with those of all other
+tasks, so a span that stands in a third of the corpus has no more than a millionth of the rows, or one per task.
+"""
+
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from deskbook.llm.batches import annotate, map_slices, offsets_of
+from deskbook.llm.batches import annotate, map_partitions
 from deskbook.llm.rows import disclose, enclose
-from deskbook.operators.joins import look_up
+from deskbook.llm.sentences import SpanShape, TextSpans
 from deskbook.storage.scratch import materialize
 
-# A line break, a full-width stop, or a stop with closing marks before white space. Following white space is included.
-_SENTENCE_END = re.compile(r"""([.!?\n。！？](?:(?<![.!?])|["'”’)\]]*\s)\s*)""")
+# A task compares about this many spans at a time, at 40 bytes each.
+SPANS_AT_ONCE = 1_000_000
+
+_ROWS_PER_BATCH = 100_000
 _LAST_ID = 2**63 - 1
+_SPAN = "span_hash long, size int, place long, variant long, span int, is_repeat boolean"
 _RESULTS = "text string, n_removed_sentences long, n_removed_chars long, removed array<struct<start: long, end: long>>"
 
 
-@dataclass(frozen=True)
-class SpanShape:
-    """A span begins at every sentence and holds `sentences` of them.
-
-    It takes in further sentences until it has `min_words`, because a few very short ones recur by chance. It ends
-    sooner once it has `enough_words`, so that a passage made of one or two long sentences is found too.
-    """
-
-    sentences: int = 3
-    min_words: int = 20
-    enough_words: int = 25
-
-    def __post_init__(self):
-        if min(self.sentences, self.enough_words) < 1:
-            raise ValueError("a span needs at least one sentence and one word")
-
-
 def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
     """Cut out of `text` every sentence that lies in a span seen before, in a lower doc_id or earlier in the text.
 
-    Adds `n_removed_sentences`, `n_removed_chars` and `removed`, the cut ranges in code points of the original text.
-    Spans compare by their length and a 64-bit hash, with white space evened out. All other text stays as it was.
+    Adds `n_removed_sentences` (a long one also if only part of it goes), `n_removed_chars` and `removed`, the cut
+    ranges in code points of the original text. Spans compare by their length and a 64-bit hash, with white space
+    evened out. All other text stays as it was.
 
     Null and empty texts, and texts too short for a span, stay as they are. A later copy of a whole text becomes empty.
-    A null id counts as the highest. Rows that share an id are not repeats of each other, so repeated rows fare alike.
+    A null id counts as the highest. Different texts under one id are ordered by their hash. Repeated rows are one
+    document, and fare alike.
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    placed = enclose(docs, place=place, variant=F.hash("text"))
-    schema = "span_hash long, size int, place long, variant int, first int, end int, again boolean"
-    hashed = map_slices(placed.select("place", "variant", "row_text"), partial(_hash_spans, shape), schema)
-    later = _later_occurrences(materialize(hashed, "spans"))
-    cuts = materialize(later.groupBy("place", "variant").agg(F.expr("collect_set(array(first, end)) AS cuts")), "cuts")
-    cleaned = annotate(placed.join(cuts, ["place", "variant"], "left"), ["row_text", "cuts"], _cut_rows, _RESULTS)
+    placed = enclose(docs, place=place, variant=F.xxhash64("text"))
+    spans = map_partitions(placed.select("place", "variant", "row_text"), partial(_list_spans, shape), _SPAN)
+    cuts = _repeats(spans).groupBy("place", "variant").agg(F.sort_array(F.collect_set("span")).alias("cuts"))
+    marked = placed.join(materialize(cuts, "cuts"), ["place", "variant"], "left")
+    cleaned = annotate(marked, ["row_text", "cuts"], partial(_cut_rows, shape), _RESULTS)
     return disclose(cleaned, "text", "n_removed_sentences", "n_removed_chars", "removed")
 
 
-def split_sentences(text: str) -> list[str]:
-    """The sentences, each with the white space after it, so that together they are the text."""
-    parts = _SENTENCE_END.split(text)
-    sentences = list(map(str.__add__, parts[::2], parts[1::2]))
-    return [*sentences, parts[-1]] if parts[-1] else sentences
-
-
-def _later_occurrences(spans: DataFrame) -> DataFrame:
-    """All but the first occurrence of each span. A span in a third of the corpus shrinks before it is shuffled."""
-    key, fresh = ["span_hash", "size"], spans.where("NOT again")
-    shared = fresh.groupBy(*key).agg(F.min("place").alias("owner"), F.max("place").alias("last")).where("owner < last")
-    borrowed = look_up(fresh, shared.drop("last"), key).where("place > owner")
-    return borrowed.select(*spans.columns).unionByName(spans.where("again"))
+def _repeats(spans: DataFrame) -> DataFrame:
+    """All but the first occurrence of each span. Known repeats need not meet their like, and travel by document."""
+    meeting_point = F.when(F.col("is_repeat"), F.xxhash64("place", "variant")).otherwise(F.col("span_hash"))
+    turn = F.rank().over(Window.partitionBy("span_hash", "size", "is_repeat").orderBy("place", "variant"))
+    return spans.withColumn("span_hash", meeting_point).withColumn("turn", turn).where("is_repeat OR turn > 1")
 
 
-def _spans(text: str, shape: SpanShape) -> list[tuple[int, int, int, int, bool]]:
-    """Each span's hash, size, first sentence and end, and whether the text has had it before."""
-    words = [sentence.split() for sentence in split_sentences(text)]
-    sentences = [" ".join(own).encode() for own in words]
-    reached = offsets_of([len(own) for own in words])
-    usual = np.maximum(np.arange(len(words)) + shape.sentences, reached.searchsorted(reached[:-1] + shape.min_words))
-    ends = np.minimum(usual, reached.searchsorted(reached[:-1] + shape.enough_words))
-    spans, first_seen = [], {}
-    for first, end in enumerate(ends[ends <= len(words)].tolist()):
-        if words[first]:
-            content = b" ".join(sentences[first:end])
-            again = first_seen.setdefault(content, first) < first
-            spans.append((xxh3_64_intdigest(content), len(content), first, end, again))
-    return spans
+def _list_spans(shape: SpanShape, slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    held, n_held = [], 0
+    for rows in slices:
+        for place, variant, text in zip(*rows.to_pydict().values()):
+            hashes, sizes = TextSpans(text or "", shape).fingerprints()
+            if count := len(hashes):
+                held.append(np.array([hashes, sizes, np.full(count, place), np.full(count, variant), np.arange(count)]))
+                n_held += count
+            if n_held >= SPANS_AT_ONCE:
+                yield from _compared(np.hstack(held))
+                held, n_held = [], 0
+    if held:
+        yield from _compared(np.hstack(held))
 
 
-def _hash_spans(shape: SpanShape, rows: pa.RecordBatch) -> list:
-    found = [_spans(text or "", shape) for text in rows["row_text"].to_pylist()]
-    owners = np.repeat(np.arange(len(rows)), [len(own) for own in found])
-    spans = np.array([span for own in found for span in own], np.uint64).reshape(-1, 5)
-    span_hash, size, first, end, again = spans.view(np.int64).T
-    return [span_hash, size, rows["place"].take(owners), rows["variant"].take(owners), first, end, again > 0]
+def _compared(spans: np.ndarray) -> Iterator[list]:
+    """The distinct spans, given with one row per field, and whether an earlier one has the same hash and size."""
+    order = np.lexsort(spans[::-1])
+    as_before = np.zeros(spans.shape, bool)
+    for equal, field in zip(as_before, spans):
+        equal[order[1:]] = np.diff(field[order]) == 0
+    is_repeat, distinct = as_before[:2].all(axis=0), np.flatnonzero(~as_before.all(axis=0))
+    for start in range(0, len(distinct), _ROWS_PER_BATCH):
+        some = distinct[start : start + _ROWS_PER_BATCH]
+        yield [*spans[:, some], is_repeat[some]]
 
 
-def _cut_rows(texts: pa.Array, cuts: pa.Array) -> list:
-    return list(zip(*map(_cut, texts.to_pylist(), cuts.to_pylist())))
+def _cut_rows(shape: SpanShape, texts: pa.Array, cuts: pa.Array) -> list:
+    return list(zip(*map(partial(_cut, shape), texts.to_pylist(), cuts.to_pylist())))
 
 
-def _cut(text: str | None, cuts: list[list[int]] | None) -> tuple[str | None, int, int, list[tuple[int, int]]]:
+def _cut(shape: SpanShape, text: str | None, cuts: list[int] | None) -> tuple[str | None, int, int, list[tuple]]:
     if not text or not cuts:
         return text, 0, 0, []
-    sentences = split_sentences(text)
-    covered = np.zeros(len(sentences), bool)
-    for first, end in cuts:
-        covered[first:end] = True
-    rest = "".join(sentence for sentence, gone in zip(sentences, covered.tolist()) if not gone)
-    starts = offsets_of([len(sentence) for sentence in sentences])
-    edges = starts[np.diff(covered, prepend=False, append=False)].tolist()
-    return rest, int(covered.sum()), len(text) - len(rest), list(zip(edges[::2], edges[1::2]))
+    rest, n_sentences, ranges = TextSpans(text, shape).without(cuts)
+    return rest, n_sentences, len(text) - len(rest), ranges

@@ -1,6 +1,12 @@
 import random
 
-from deskbook.llm.repeated_spans import SpanShape, remove_repeated_spans, split_sentences
+import pyarrow as pa
+from hypothesis import given
+from hypothesis import strategies as st
+
+from deskbook.llm import repeated_spans
+from deskbook.llm.repeated_spans import remove_repeated_spans
+from deskbook.llm.sentences import SpanShape, TextSpans, split_sentences
 from tests.llm.corpus import assert_carried, documents, prose, with_odd_rows, words
 
 
@@ -46,3 +52,56 @@ def test_passages_go_wherever_they_stand_and_all_else_stays(spark):
     assert len(found) == len(rows) and {(row.doc_id, row.text) for row in found} == set((dict(rows) | cut).items())
     end = len(texts[2]) - len(after)
     assert [row[-3:] for row in found if row.doc_id == 2] == [(6, end - len(before), [(len(before), end)])]
+
+
+def ragged(rng: random.Random, count: int, stop_share: float) -> list[str]:
+    return [word + "." * (rng.random() < stop_share) for word in words(rng, count)]
+
+
+def test_every_passage_of_51_words_is_found_and_nothing_around_it_goes(spark):
+    rng, rows, pasted = random.Random(2), [], {}
+    for number in range(300):
+        stop_share = rng.choice([0, 0.02, 0.1, 0.5])
+        passage = " ".join(ragged(rng, 51, stop_share))
+        for doc_id in (number, 1000 + number):
+            before, after = (" ".join(ragged(rng, rng.randrange(1, 40), stop_share)) for _ in range(2))
+            rows.append((doc_id, f"{before} a{doc_id} {passage} z{doc_id} {after}"))
+        pasted[doc_id] = rows[-1][1].index(passage), rows[-1][1].index(f"z{doc_id}")
+    texts = dict(rows)
+    for row in remove_repeated_spans(documents(spark, rows).repartition(5)).collect():
+        if row.doc_id in pasted:
+            start, end = pasted[row.doc_id]
+            assert row.removed and all(start <= cut.start < cut.end <= end for cut in row.removed)
+        else:
+            assert row.text == texts[row.doc_id]
+
+
+@given(st.text("ab.。\n \xa0\x1c", max_size=80), st.data())
+def test_the_cut_ranges_and_the_rest_make_up_the_text(text, data):
+    spans = TextSpans(text, SpanShape(2, min_words=2, enough_words=3, max_sentence_words=2))
+    if count := len(spans.fingerprints()[0]):
+        rest, _, ranges = spans.without(data.draw(st.lists(st.integers(0, count - 1), min_size=1)))
+        assert rest == "".join(own for at, own in enumerate(text) if not any(a <= at < b for a, b in ranges))
+
+
+def test_a_later_copy_goes_whole_however_it_ends(spark):
+    rng = random.Random(3)
+    texts = ["\n " + " ".join(ragged(rng, rng.randrange(25, 90), 0.15)) for _ in range(200)]
+    found = sorted(remove_repeated_spans(documents(spark, enumerate(texts * 2)).repartition(3)).collect())
+    assert [row.text for row in found] == texts + [""] * len(texts)
+
+
+def test_texts_without_ids_share_a_passage_once_and_repeated_rows_fare_alike(spark):
+    passage = prose(random.Random(4), 6)
+    rows = [(None, f"Opening {n}. {passage}") for n in range(30)] * 2
+    found = remove_repeated_spans(documents(spark, rows).repartition(7)).collect()
+    whole = [row.text for row in found if passage in row.text]
+    assert len(found) == 60 and len(whole) == 2 and whole[0] == whole[1]
+
+
+def test_a_hot_span_leaves_each_load_of_a_task_once(monkeypatch):
+    monkeypatch.setattr(repeated_spans, "SPANS_AT_ONCE", 100)
+    text = prose(random.Random(5), 3)
+    rows = pa.record_batch({"place": range(250, 0, -1), "variant": [0] * 250, "row_text": [text] * 250})
+    loads = repeated_spans._list_spans(SpanShape(), iter([rows]))
+    assert [places[~is_repeat].tolist() for _, _, places, _, _, is_repeat in loads] == [[151], [51], [1]]
