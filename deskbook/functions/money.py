@@ -1,7 +1,7 @@
 """Exact arithmetic on prices (4 decimals), amounts (4 decimals) and USD values (8 decimals).
 
 When a decimal result would need more than 38 digits, Spark silently gives up decimal places. These expressions stay
-clear of that, so money is either exact or, beyond about 10^24 USD, overflows.
+clear of that, so money is either exact or, at the 10^30 USD that its type cannot hold, overflows.
 """
 
 import math
@@ -14,18 +14,17 @@ _JUST_ABOVE_ONE = math.nextafter(1, 2)
 
 def at_rate(amount: str, rate: str) -> str:
     """An amount times a rate, with all 8 decimals."""
-    in_ticks = f"CAST(({amount}) * CAST({rate} * 10000 AS decimal(32,0)) AS decimal(33,4))"
-    return f"CAST({in_ticks} * 0.0001 AS {USD})"
+    return _from_ticks(f"({amount}) * CAST({rate} * 10000 AS decimal(32,0))")
 
 
 def usd_times(usd: str, count: str) -> str:
     """A USD value times a whole number, with all 8 decimals."""
-    return at_rate(f"CAST(CAST({usd} AS decimal(32,8)) * 10000 AS {AMOUNT}) * {count}", "0.0001")
+    return _from_ticks(f"{_in_ticks(usd)} * {count}")
 
 
 def usd_minus(left: str, right: str) -> str:
     """The difference of two USD values, with all 8 decimals."""
-    return f"(CAST({left} AS decimal(37,8)) - CAST({right} AS decimal(37,8)))"
+    return _from_ticks(f"{_in_ticks(left)} - {_in_ticks(right)}")
 
 
 def ratio(numerator: str, denominator: str) -> str:
@@ -52,3 +51,18 @@ def basis_points(part_ticks: str, whole_ticks: str) -> str:
     A quotient of whole numbers lands on a half only if it is one, and the nudge then takes it away from zero.
     """
     return f"rint(try_divide(10000 * {part_ticks}, {whole_ticks}) * {_JUST_ABOVE_ONE}D)"
+
+
+def _in_ticks(usd: str) -> str:
+    """A USD value in ten-thousandths. With only 4 decimals left, Spark's arithmetic gives up none."""
+    return _shifted(usd, 4, "decimal(32,8)", AMOUNT)
+
+
+def _from_ticks(usd_ticks: str) -> str:
+    return _shifted(usd_ticks, -4, "decimal(33,4)", USD)
+
+
+def _shifted(value: str, places: int, narrow: str, result: str) -> str:
+    """Move the decimal point. A product is exact only if the value fits `narrow`, so a larger one goes through text."""
+    product = f"CAST(try_cast({value} AS {narrow}) * {10**places} AS {result})"
+    return f"coalesce({product}, CAST(concat(CAST({value} AS string), 'E{places}') AS {result}))"
