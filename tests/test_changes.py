@@ -80,7 +80,7 @@ def test_a_refresh_reads_only_the_partitions_and_books_that_it_touches(spark, so
         return rows
 
     def recording_totals(trades, bars):
-        summed.append(trades.count())
+        summed.extend(state["count"] for state in trades.groupBy("ticker.is_after").count().collect())
         return leg_totals(trades, bars)
 
     monkeypatch.setattr(Table, "_rows", recording_read)
