@@ -13,7 +13,7 @@ cases the best path is the segmentation that the model was trained to give.
 import math
 from collections.abc import Iterable, Iterator, Mapping
 
-# A Python worker remembers at most this many steps, at about 300 bytes each.
+# A Python worker remembers at most this many steps, at about 400 bytes each.
 MAX_REMEMBERED_STEPS = 500_000
 
 # For each boundary: the text read since, and the score and the uncommitted pieces of the best path up to it.
@@ -21,6 +21,15 @@ Window = list[tuple[str, float, tuple[str, ...]]]
 START: Window = [("", 0.0, ())]
 
 
+class _State(dict):
+    """A window, and for each character that has followed it, the pieces then committed and the next state."""
+
+    __slots__ = ("window",)
+
+    def __init__(self, window: Window):
+        self.window = window
+
+
 class StreamingViterbi:
     """`scores` maps each piece to its log probability or, with `merges`, to its merge priority.
 
@@ -31,7 +40,7 @@ class StreamingViterbi:
         self._scores, self._merges = scores, merges
         self._beginnings = {piece[:end] for piece in scores for end in range(1, len(piece))}
         self._unknown_score = min(scores.values()) - 10
-        self._steps: dict[str, tuple[tuple[str, ...], str, tuple[str, ...]]] = {}
+        self._states, self._n_steps = {(): _State(START)}, 0
         self._gains: dict[tuple[str, ...], float] = {}
         self._shared = {piece: piece for piece in scores}
 
@@ -45,12 +54,13 @@ class StreamingViterbi:
 
     def segment_word(self, word: str) -> tuple[str, ...]:
         """`segment` for a short text. A window follows from its uncommitted text, so steps are remembered by that."""
-        steps, pieces, pending, undecided = self._steps, (), "", ()
+        if self._n_steps >= MAX_REMEMBERED_STEPS:
+            self._forget_steps()
+        state, pieces = self._states[()], ()
         for character in word:
-            pending += character
-            committed, pending, undecided = steps.get(pending) or self._learn_step(pending)
+            committed, state = state.get(character) or self._learn_step(state, character)
             pieces += committed
-        return pieces + undecided
+        return pieces + state.window[-1][2]
 
     def advance(self, window: Window, character: str) -> tuple[tuple[str, ...], Window]:
         """The pieces that one more character settles, and the window after it. Its last path ends at the character."""
@@ -70,18 +80,21 @@ class StreamingViterbi:
             surviving = [(tail, score - best_score, pieces[len(agreed) :]) for tail, score, pieces in surviving]
         return agreed, surviving
 
-    def _learn_step(self, text: str) -> tuple[tuple[str, ...], str, tuple[str, ...]]:
-        """What a text commits, the text that is left, and the best pieces of that."""
-        window, committed = START, ()
-        for character in text:
-            agreed, window = self.advance(window, character)
-            committed += agreed
-        if len(self._steps) >= MAX_REMEMBERED_STEPS:
-            self._steps.clear()
+    def _learn_step(self, state: _State, character: str) -> tuple[tuple[str, ...], _State]:
+        committed, window = self.advance(state.window, character)
         undecided = window[-1][2]
-        self._steps[text] = step = committed, "".join(undecided) if committed else text, undecided
+        if undecided not in self._states:
+            self._states[undecided] = _State(window)
+        self._n_steps += 1
+        state[character] = step = committed, self._states[undecided]
         return step
 
+    def _forget_steps(self) -> None:
+        """States refer to each other in circles, so they are emptied to free their memory at once."""
+        for state in self._states.values():
+            state.clear()
+        self._states, self._n_steps = {(): _State(START)}, 0
+
     def _gain(self, neighbours: tuple[str, ...]) -> float:
         """What the last of one or two pieces adds to a path."""
         if not self._merges:
