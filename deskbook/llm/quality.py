@@ -48,7 +48,7 @@ def language_references(docs: DataFrame, n_common: int = 24) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     counted = docs.select("lang", F.explode(_words(text)).alias("word")).groupBy("lang", "word").count()
-    classes = computed_once(counted, classes=_class_counts(F.col("word"), F.length("word")))
+    classes = computed_once(counted, classes=_class_counts(_non_letters(F.col("word")), F.length("word")))
     sums = [F.sum(F.col("classes")[place] * F.col("count")) for place in range(len(CHARACTER_CLASSES) + 1)]
     totals = classes.groupBy("lang").agg(F.array(*sums).alias("class_counts"), F.sum("count").alias("total"))
 
@@ -105,21 +105,23 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
 def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None) -> DataFrame:
     references = language_references(docs) if references is None else references
     reliable = references.where(_total(F.col("word_counts")) >= rules.min_reference_words)
+    reliable = reliable.withColumn("pattern", _pattern_of(F.col("common_words")))
     rows = enclose(docs).join(reliable, F.col("row_lang").eqNullSafe(F.col("lang")), "left")
 
     text, words = F.coalesce("row_text", F.lit("")), F.col("words")
     n_words, word_chars = F.col("n_words"), F.col("word_chars")
-    rows = computed_once(rows, words=_words(text))
+    rows = computed_once(rows, words=_words(text), non_letters=_non_letters(text))
     rows = computed_once(
         rows,
         n_words=F.size(words).cast("long"),
         word_chars=F.length(F.concat_ws("", words)).cast("long"),
-        n_symbols=F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"),
+        n_symbols=F.regexp_count("non_letters", F.lit(f"[{SYMBOLS}]")).cast("long"),
         n_dup_lines=_duplicate_lines(text).cast("long"),
         n_repeat_words=_repeated_words(words),
     )
-    char_distance = jensen_shannon_distance(_class_counts(text, word_chars), F.col("class_counts"))
-    word_distance = jensen_shannon_distance(_word_counts(words, F.col("common_words")), F.col("word_counts"))
+    char_distance = jensen_shannon_distance(_class_counts(F.col("non_letters"), word_chars), F.col("class_counts"))
+    own_counts = _word_counts(words, F.col("common_words"), F.col("pattern"))
+    word_distance = jensen_shannon_distance(own_counts, F.col("word_counts"))
     has_reference = F.col("class_counts").isNotNull()
     rows = computed_once(
         rows,
@@ -142,7 +144,10 @@ def _too_far(distance: Column, limit: float, bins: Column, n_words: Column) -> C
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """Splitting at one plain character needs no pattern matcher, which makes it far faster than extracting words."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _total(counts: Column) -> Column:
@@ -153,21 +158,33 @@ def _with_rest(counts: Column, total: Column) -> Column:
     return let(counts.cast("array<long>"), lambda own: F.array_append(own, total - _total(own)))
 
 
-def _class_counts(text: Column, word_chars: Column) -> Column:
-    """The characters of words by class. The first class is the bulk of a text, so the others are sought in the rest."""
-    letters, *others = CHARACTER_CLASSES
+def _non_letters(text: Column) -> Column:
+    """The first class is the bulk of a text, so the others are sought in what it and white space leave."""
+    return F.regexp_replace(text, f"[{WHITE_SPACE}{CHARACTER_CLASSES[0]}]+", "")
+
+
+def _class_counts(non_letters: Column, word_chars: Column) -> Column:
+    """The characters of words by class."""
 
     def counts(rest: Column) -> Column:
-        return F.array(word_chars - F.length(rest), *[F.regexp_count(rest, F.lit(f"[{own}]")) for own in others])
+        others = [F.regexp_count(rest, F.lit(f"[{own}]")) for own in CHARACTER_CLASSES[1:]]
+        return F.array(word_chars - F.length(rest), *others)
+
+    return _with_rest(let(non_letters, counts), word_chars)
+
 
-    return _with_rest(let(F.regexp_replace(text, f"[{WHITE_SPACE}{letters}]+", ""), counts), word_chars)
+def _pattern_of(common_words: Column) -> Column:
+    """Matches any of the words between spaces."""
+    quoted = F.transform(common_words, lambda word: F.regexp_replace(word, r"\p{Punct}", r"\\$0"))
+    return F.concat(F.lit(" ("), F.array_join(quoted, "|"), F.lit(")(?= )"))
 
 
-def _word_counts(words: Column, common_words: Column) -> Column:
+def _word_counts(words: Column, common_words: Column, pattern: Column) -> Column:
     def counts(hits: Column) -> Column:
         return F.transform(common_words, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
 
-    return _with_rest(let(F.filter(words, lambda word: F.array_contains(common_words, word)), counts), F.size(words))
+    spaced = F.concat_ws(" ", F.lit(""), words, F.lit(""))
+    return _with_rest(let(F.regexp_extract_all(spaced, pattern, 1), counts), F.size(words))
 
 
 def _duplicate_lines(text: Column) -> Column:

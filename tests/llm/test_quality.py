@@ -87,3 +87,11 @@ def test_a_trusted_corpus_can_supply_the_references(spark):
     docs = documents(spark, [(0, prose(rng, 300).upper(), "north"), (1, prose(rng, 9), "north")], "kept")
     kept = drop_low_quality(docs, references=language_references(documents(spark, clean_rows())))
     assert kept.collect() == docs.where("doc_id = 1").collect()
+
+
+def test_common_words_count_literally_whatever_characters_they_hold(spark):
+    rng, vocabulary = random.Random(3), ["a", "a.", "ab", "a|b", "(", "\\E", "\\", "$1", "[a]", "a+", "é", "a\x85"]
+    texts = ["".join(word + rng.choice(" \t\n\v\f\r") for word in rng.choices(vocabulary, k=400)) for _ in range(3)]
+    reference = histograms(" ".join(texts), vocabulary)[1]
+    for row in judge_quality(documents(spark, [(n, text, "north") for n, text in enumerate(texts)])).collect():
+        assert row.word_distance == pytest.approx(distance(histograms(row.text, vocabulary)[1], reference))
