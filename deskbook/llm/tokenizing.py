@@ -2,7 +2,9 @@
 
 import hashlib
 import os
+from collections.abc import Callable
 from functools import cached_property
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from deskbook.llm.batches import offsets_of, split_words
+from deskbook.llm.plain_words import PlainWords, is_plain
 
 # A Python worker forgets the ids of the words that it has seen once they take about this much memory.
 MAX_REMEMBERED_BYTES = 200 << 20
@@ -43,7 +46,7 @@ class TextEncoder:
         self.sha256 = hashlib.sha256(self._definition.encode()).hexdigest()
 
     def __getstate__(self) -> dict:
-        settings = {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+        settings = {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_plain_words")}
         return settings | {"_word_ids": {}, "_remembered_bytes": 0}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -61,6 +64,10 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _plain_words(self) -> PlainWords | None:
+        return PlainWords.of(self._tokenizer)
+
     def _serialized(self, ids: list[int]) -> bytes:
         return np.array(ids, self.dtype).tobytes()
 
@@ -68,14 +75,28 @@ class TextEncoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [self._serialized(encoding.ids) for encoding in encodings]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> tuple[list[int], np.ndarray]:
         """One call for all the words costs half as much as a call for each. Offsets tell whose ids are whose."""
         encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         # Reordered accents can move a token's offset onto the space before its word.
         word_starts = offsets_of([len(word) + 1 for word in words]) - 1
-        cuts = (np.searchsorted([start for start, _ in encoding.offsets], word_starts) * self.dtype.itemsize).tolist()
-        ids = self._serialized(encoding.ids)
-        return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+        return encoding.ids, np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+
+    def _ids_of(self, words: list[str], encode: Callable) -> dict[str, bytes]:
+        found = {}
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            ids, offsets = encode(some)
+            serialized, cuts = self._serialized(ids), (offsets * self.dtype.itemsize).tolist()
+            found.update(zip(some, [serialized[begin:end] for begin, end in zip(cuts, cuts[1:])]))
+        return found
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        learned = self._ids_of(list(filter(is_plain, words)), self._plain_words.encode) if self._plain_words else {}
+        learned |= self._ids_of(list(filterfalse(learned.__contains__, words)), self._encode_words)
+        self._word_ids |= learned
+        self._remembered_bytes += _BYTES_PER_WORD * len(words) + _BYTES_PER_CHARACTER * sum(map(len, words))
+        return learned
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         if self._remembered_bytes > MAX_REMEMBERED_BYTES:
@@ -83,10 +104,7 @@ class TextEncoder:
         words = split_words(texts)
         coded = words.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        unseen = [word for word in distinct if word not in self._word_ids]
-        self._remembered_bytes += _BYTES_PER_WORD * len(unseen) + _BYTES_PER_CHARACTER * sum(map(len, unseen))
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            some = unseen[start : start + _WORDS_PER_CALL]
-            self._word_ids.update(zip(some, self._encode_words(some)))
-        ids = pa.array([self._word_ids[word] for word in distinct], pa.binary()).take(coded.indices)
+        known = list(map(self._word_ids.get, distinct))
+        learned = self._learn([word for word, ids in zip(distinct, known) if ids is None])
+        ids = pa.array(list(map(learned.get, distinct, known)), pa.binary()).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
