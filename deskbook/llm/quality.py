@@ -48,7 +48,9 @@ def language_references(docs: DataFrame, n_common: int = 24) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     counted = docs.select("lang", F.explode(_words(text)).alias("word")).groupBy("lang", "word").count()
-    classes = computed_once(counted, classes=_class_counts(_non_letters(F.col("word")), F.length("word")))
+    shape = _non_letters(F.col("word")).alias("non_letters"), F.length("word").alias("length")
+    shapes = counted.groupBy("lang", *shape).agg(F.sum("count").alias("count"))
+    classes = computed_once(shapes, classes=_class_counts(F.col("non_letters"), F.col("length")))
     sums = [F.sum(F.col("classes")[place] * F.col("count")) for place in range(len(CHARACTER_CLASSES) + 1)]
     totals = classes.groupBy("lang").agg(F.array(*sums).alias("class_counts"), F.sum("count").alias("total"))
 
@@ -174,17 +176,21 @@ def _class_counts(non_letters: Column, word_chars: Column) -> Column:
 
 
 def _pattern_of(common_words: Column) -> Column:
-    """Matches any of the words between spaces."""
+    """Matches any of the words between spaces, with the space before it."""
     quoted = F.transform(common_words, lambda word: F.regexp_replace(word, r"\p{Punct}", r"\\$0"))
-    return F.concat(F.lit(" ("), F.array_join(quoted, "|"), F.lit(")(?= )"))
+    return F.concat(F.lit(" (?:"), F.array_join(quoted, "|"), F.lit(")(?= )"))
 
 
 def _word_counts(words: Column, common_words: Column, pattern: Column) -> Column:
-    def counts(hits: Column) -> Column:
-        return F.transform(common_words, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
+    """The hits form one string, each between spaces of its own. Bytes are searched faster than array elements."""
+
+    def uses(hits: Column, word: Column) -> Column:
+        others = F.replace(hits, F.concat(F.lit(" "), word, F.lit(" ")))
+        return (F.octet_length(hits) - F.octet_length(others)) / (F.octet_length(word) + 2)
 
     spaced = F.concat_ws(" ", F.lit(""), words, F.lit(""))
-    return _with_rest(let(F.regexp_extract_all(spaced, pattern, 1), counts), F.size(words))
+    found = F.concat_ws(" ", F.regexp_extract_all(spaced, pattern, 0), F.lit(""))
+    return _with_rest(let(found, lambda hits: F.transform(common_words, lambda word: uses(hits, word))), F.size(words))
 
 
 def _duplicate_lines(text: Column) -> Column:
