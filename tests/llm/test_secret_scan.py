@@ -26,7 +26,8 @@ FRAGMENTS = [
 
 def brute_force(text: str | None, rules=DEFAULT_RULES) -> list[tuple[str, int, int]]:
     matches = [(rule, match) for rule in rules for match in re.finditer(rule.pattern, text or "", re.ASCII)]
-    found = [(rule.kind, *own.span(rule.group)) for rule, own in matches if len(own[rule.group]) >= rule.min_length]
+    kept = [(rule, own) for rule, own in matches if len(own[rule.group]) >= rule.min_length]
+    found = [(rule.kind, *own.span(0 if rule.kind == "assign" else rule.group)) for rule, own in kept]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -84,3 +85,8 @@ def test_overlapping_secrets_get_one_mask(spark):
     redacted = redact_secrets(docs, mask="#")
     assert redacted.columns == docs.columns
     assert [row.text for row in sorted(redacted.collect())] == list(masked.values())
+
+
+def test_an_assignment_is_reported_from_its_name_on_and_judged_by_its_value(spark):
+    docs = documents(spark, enumerate([f"📈 Token = '{HEX}'", "password = madeup"]))
+    assert [row.secrets for row in sorted(scan_secrets(docs).collect())] == [[("assign", 2, 43), ("hex", 11, 43)], []]
