@@ -1,12 +1,14 @@
 """Comparing Spark results with plain SQL run by DuckDB."""
 
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from deskbook.definitions import definition
 
@@ -63,6 +65,30 @@ def shuffled_rows(result: DataFrame) -> int:
     return written(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
 
 
+class Cost(NamedTuple):
+    tasks: int
+    shuffled_rows: int
+    shuffled_bytes: int
+
+
+def cost_of(spark: SparkSession, work: Callable[[], object]) -> Cost:
+    """What all the stages cost that the work runs, in whichever thread or stream."""
+    context = spark.sparkContext._jsc.sc()
+
+    def new_stage() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first = new_stage()
+    work()
+    # Stages that were skipped may have been forgotten already.
+    numbers = filter(spark.sparkContext.statusTracker().getStageInfo, range(first + 1, new_stage()))
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    costs = [(stage.numCompleteTasks(), stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages]
+    return Cost(*map(sum, zip(*costs)))
+
+
 def _flat(table: pa.Table) -> pa.Table:
     """The table with its lists as text, which Arrow can sort."""
     columns = [

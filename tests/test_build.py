@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskbook.plans import jobs
+from deskbook.plans.audit import Audit
 from deskbook.plans.build import BuildError, BuildRecord, run_build
 from deskbook.plans.models import MODELS, RELATIONS
 from deskbook.plans.warehouse import Warehouse
 from deskbook.quality.jobs import check_models
 from deskbook.sources.catalog import Sources
-from tests.compare import assert_matches_definition, values
+from tests.compare import assert_matches_definition, cost_of, values
 from tests.tables import EQUITY, WORD_LISTS, stock_bar, trade, write_tables
 
 BOOK = [trade(1, 1, "BUY", 10, "5", notes="wage print"), trade(2, 1, "SELL", 10, "6", notes="hedge roll")]
@@ -86,3 +87,13 @@ def test_preview_takes_a_model_and_a_limit(spark, tangled):
     assert len(values(jobs.preview_model(spark, tangled, model="int_extracted_entities", limit=3), "sentiment")) == 3
     with pytest.raises(ValueError, match="no_such_model"):
         jobs.preview_model(spark, tangled, model="no_such_model")
+
+
+def test_views_that_read_each_other_share_their_shuffles_in_an_audit(spark, source):
+    book = [trade(n, 1, "BUY" if n % 2 else "SELL", 1, "5", trader=str(n // 2)) for n in range(4000)]
+    bars, targets = [stock_bar(1, "5", "6")], [("North America", EQUITY, 1.0)]
+    folder = source(trading_books=book, us_stock_metrics=bars, forex_metrics=[], weights_table=targets)
+    warehouse = Warehouse(Sources(spark, folder))
+    warehouse.read("fct_pnl_vs_target")
+    cost = cost_of(spark, lambda: Audit(warehouse).inputs(["fct_pnl_by_desk", "fct_pnl_vs_target"]))
+    assert len(book) <= cost.shuffled_rows < 1.5 * len(book)
