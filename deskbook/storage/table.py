@@ -9,13 +9,16 @@ import json
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from deskbook.functions.columns import sums
 from deskbook.operators.joins import without_keys
+from deskbook.operators.sieve import Sieve
 from deskbook.storage.files import Files
 from deskbook.storage.parquet import parquet_writer
 from deskbook.storage.partitions import by_hash
@@ -46,6 +49,8 @@ class _Commit:
     key: list[str] = field(default_factory=list)
     partition: str | None = None
     folders: list[_Folder] = field(default_factory=list)
+    # The folders that list the keys which this write may have changed. None if it may have changed any row.
+    changed_keys: list[str] | None = None
 
     def has_reached(self, progress: Mapping[str, int]) -> bool:
         return bool(progress) and all(self.progress.get(name, -1) >= mark for name, mark in progress.items())
@@ -93,10 +98,23 @@ class Table:
         return self._rows(latest, _partitions_of(rows, latest))
 
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows to take away from an earlier version, and the rows to add, to get the current one."""
+        """The rows to take away from an earlier version, and the rows to add, to get the current one.
+
+        If there were only upserts in between, only the rows of their keys are compared.
+        """
         then, now = self._load(version), self._latest()
         before, after = self._rows(_missing_from(now, then)), self._rows(_missing_from(then, now))
-        return before.exceptAll(after), after.exceptAll(before)
+        if then.folders == now.folders:
+            return before, after
+        lists = [self._load(number).changed_keys for number in range(version + 1, now.version + 1)]
+        if None not in lists:
+            keys = [self.spark.read.parquet(f"{self.path}/{name}") for names in lists for name in names]
+            before, after = map(Sieve(reduce(DataFrame.union, keys), now.key).listed, (before, after))
+        signed = before.selectExpr("*", "-1L AS copies_gained").union(after.selectExpr("*", "1L"))
+        net = signed.groupBy(*before.columns).agg(*sums(["copies_gained"])).where("copies_gained != 0")
+        rows = materialize(net, "changes").selectExpr("*", "explode(sequence(1L, abs(copies_gained))) AS copy_gained")
+        removed, added = (rows.where(f"copies_gained {sign} 0").select(*before.columns) for sign in "<>")
+        return removed, added
 
     def replace(self, rows: DataFrame, **progress: int) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -122,20 +140,23 @@ class Table:
             rows = materialize(rows, "upserted")
             keys = rows.select(*self.key) if keys is None else rows.select(*self.key).union(keys.select(*self.key))
             if touched := _partitions_of(keys, latest):
-                staying = without_keys(self._rows(latest, touched), keys.distinct(), self.key)
+                key_list, keys = self._write_keys(keys.distinct(), latest)
+                doubtful, kept = Sieve(keys, self.key).sift(self._rows(latest, touched))
+                written = self._write(without_keys(doubtful, keys, self.key).unionByName(rows), latest, kept=kept)
                 others = [folder.without(touched) for folder in latest.folders]
-                self._save(latest, [*others, self._write(staying.unionByName(rows), latest)], progress)
+                self._save(latest, [*others, written], progress, [key_list])
             elif progress:
                 self.mark(**progress)
 
     def mark(self, **progress: int) -> None:
         """Record progress that changes no row."""
         latest = self._latest()
-        self._save(latest, latest.folders, progress)
+        self._save(latest, latest.folders, progress, [])
 
     def unused_folders(self) -> list[str]:
         """What earlier or broken-off writes left behind. An operator may remove it while no job uses the table."""
-        in_use = {"commits", *(folder.name for folder in self._latest().folders)}
+        latest = self._latest()
+        in_use = {"commits", *(folder.name for folder in latest.folders), *(latest.changed_keys or [])}
         return [f"{self.path}/{name}" for name in self._files.names(self.path) if name not in in_use]
 
     def _to_change(self, rows: DataFrame, progress: dict[str, int]) -> _Commit | None:
@@ -159,10 +180,14 @@ class Table:
         ]
         return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
 
-    def _write(self, rows: DataFrame, commit: _Commit, appends: int = 0) -> _Folder:
+    def _write(self, rows: DataFrame, commit: _Commit, appends: int = 0, kept: DataFrame | None = None) -> _Folder:
+        """`kept` rows come straight from the table's partitions, so they are written without a shuffle."""
         name, partitions = f"data-{uuid4().hex}", [0]
         if commit.partition:
-            placed = rows.selectExpr("*", f"{commit.partition} AS partition").hint("rebalance", "partition")
+            place = f"{commit.partition} AS partition"
+            placed = rows.selectExpr("*", place).hint("rebalance", "partition")
+            if kept is not None:
+                placed = placed.unionByName(kept.selectExpr("*", place))
             parquet_writer(placed).partitionBy("partition").save(f"{self.path}/{name}")
             partitions = [int(entry.removeprefix("partition=")) for entry in self._files.names(f"{self.path}/{name}")]
         else:
@@ -170,9 +195,19 @@ class Table:
         self._last_used[name] = commit.version
         return _Folder(name, partitions, appends)
 
-    def _save(self, earlier: _Commit, folders: list[_Folder], progress: dict[str, int]) -> None:
+    def _write_keys(self, keys: DataFrame, commit: _Commit) -> tuple[str, DataFrame]:
+        """The name of a new folder with the keys, and the keys as stored."""
+        name = f"keys-{uuid4().hex}"
+        parquet_writer(keys).save(f"{self.path}/{name}")
+        self._last_used[name] = commit.version
+        return name, self.spark.read.schema(keys.schema).parquet(f"{self.path}/{name}")
+
+    def _save(
+        self, earlier: _Commit, folders: list[_Folder], progress: dict[str, int], changed_keys: list[str] | None = None
+    ) -> None:
         version, folders = earlier.version + 1, [folder for folder in folders if folder.partitions]
-        commit = replace(earlier, version=version, progress=earlier.progress | progress, folders=folders)
+        progress = earlier.progress | progress
+        commit = replace(earlier, version=version, progress=progress, folders=folders, changed_keys=changed_keys)
         self._files.create_text(self._commit_path(version), json.dumps(asdict(commit)))
         log.info("%s is at version %d", self.path, version)
         self._last_used |= {folder.name: version for folder in folders if folder.name in self._last_used}

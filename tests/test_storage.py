@@ -6,11 +6,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from deskbook.operators import sieve
 from deskbook.storage import table as table_module
 from deskbook.storage.files import Files
 from deskbook.storage.scratch import materialize, materialize_all, scratch_scope, shared_folder
 from deskbook.storage.table import Table
-from tests.compare import values
+from tests.compare import cost_of, values
 
 
 @pytest.fixture
@@ -116,3 +117,37 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
     assert shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_neither_an_upsert_nor_its_changes_shuffle_the_rows_that_stay(spark, out, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    table, changed = Table(spark, out, ["id"]), range(0, 300_000, 100)
+    table.replace(spark.range(300_000).selectExpr("id", "0 AS value"))
+    amended = spark.range(0, 300_000, 100).selectExpr("id", "1 AS value")
+    assert cost_of(spark, lambda: table.upsert(amended)).shuffled_rows < 50_000
+    table.mark(batch=1)
+
+    def compare() -> None:
+        for value, part in enumerate(table.changes_since(1)):
+            assert values(part, "id", "value") == [(key, value) for key in changed]
+
+    assert cost_of(spark, compare).shuffled_rows < 50_000
+    assert table.read().selectExpr("count(*)", "count(DISTINCT id)", "sum(value)").first() == (300_000, 300_000, 3000)
+
+
+def test_changes_across_a_replacement_cover_all_keys_and_count_copies(spark, out, rows):
+    table = Table(spark, out, ["key"])
+    table.replace(rows("('a', 1), ('a', 1), ('a', 1), ('b', 2)"))
+    table.replace(rows("('a', 1), ('b', 2)"))
+    table.upsert(rows("('b', 3), ('b', 3)"))
+    assert [values(part, "value") for part in table.changes_since(1)] == [[1, 1, 2], [3, 3]]
+
+
+@pytest.mark.parametrize("words, kind", [(1, "bigint"), (100, "bigint"), (100, "int")])
+def test_a_sieve_is_exact_also_when_it_is_overfull(spark, monkeypatch, words, kind):
+    monkeypatch.setattr(sieve, "FEW_KEYS", 0)
+    monkeypatch.setattr(sieve, "MAX_WORDS", words)
+    numbers = spark.range(600).selectExpr("id", "nullif(id % 300, 0) AS key")
+    thirds = sieve.Sieve(spark.range(0, 300, 3).selectExpr(f"CAST(nullif(id, 0) AS {kind}) AS key"), ["key"])
+    assert values(thirds.listed(numbers), "id") == list(range(0, 600, 3))
+    assert values(thirds.unlisted(numbers), "id") == [number for number in range(600) if number % 3]
