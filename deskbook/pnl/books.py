@@ -9,7 +9,7 @@ used up. The number of pairs is therefore quadratic, but sums over them factor i
 where a buy weighs its quantity, a sell weighs 1, and value is weight times price.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,17 +49,23 @@ def daily_sides(sides: DataFrame, measures: Sequence[str]) -> DataFrame:
     return sides.groupBy(*BOOK, "trade_date", "trade_type").agg(*sums(measures))
 
 
-def sells_against_buys(sides: DataFrame, measures: Sequence[str], largest_first: str) -> DataFrame:
+def sells_against_buys(
+    sides: DataFrame,
+    measures: Sequence[str],
+    largest_first: str,
+    measure: Callable[[DataFrame], DataFrame] = lambda sides: sides,
+) -> DataFrame:
     """One row per sell row: its own `sell_<measure>`, and `buy_<measure>` summed over the buys that it matches.
 
     `first_of_day` marks one sell row per book and day, one with the greatest value of the measure `largest_first`.
-    A book is sorted by one task, so hot books must have gone through `daily_sides`.
+    A book is sorted by one task, so hot books must have gone through `daily_sides`. Measures that `measure` adds row
+    by row are neither shuffled nor sorted.
     """
     moment = ["trade_date", "trade_type"]
     in_order = f"PARTITION BY {', '.join(BOOK)} ORDER BY {', '.join(moment)}, {largest_first} DESC"
     # Sorting by hand keeps the window's arguments, a second copy of all measures, out of the shuffle.
     ordered = sides.repartition(*BOOK).sortWithinPartitions(*BOOK, *moment, F.desc(largest_first))
-    running = ordered.selectExpr(
+    running = measure(ordered).selectExpr(
         *BOOK,
         *moment,
         f"NOT ({' AND '.join(f'{name} <=> lag({name}) OVER ({in_order})' for name in moment)}) AS first_of_day",

@@ -16,6 +16,7 @@ from deskbook.execution.market import BAR_KEY
 from deskbook.functions.columns import aliased, all_present, named, sums
 from deskbook.operators.joins import with_keys, without_keys
 from deskbook.operators.parallel import in_parallel
+from deskbook.operators.sieve import Sieve
 from deskbook.operators.skew import hot_groups, keys_on_several_rows
 from deskbook.pnl import books
 from deskbook.pnl.books import BOOK, CAN_PAIR, DESK_ID
@@ -24,6 +25,7 @@ from deskbook.pnl.scattered_ids import scattered_totals
 from deskbook.storage.scratch import materialize
 
 _SIDE_KEY = [*BOOK, "trade_date", "trade_type"]
+_PRICED = ["quantity", "price", "day_open", "day_close"]
 
 # What a row of `trades` equal trades adds to the running sums, given the legs of one id. An id counts at its first buy.
 _SIDE = {
@@ -52,17 +54,17 @@ def leg_totals(trades: DataFrame, bars: DataFrame) -> DataFrame:
     )
     marked = trades.join(reused_ids, DESK_ID, "left").join(repeated_days, BAR_KEY, "left")
     several_legs = "has_id AND (in_several_books IS NOT NULL OR day_bars IS NOT NULL)"
-    single = _as_sides(_with_own_leg(marked.where(f"NOT ({several_legs})"), bars))
+    single = _with_own_leg(marked.where(f"NOT ({several_legs})"), bars)
     pooled = _with_pooled_legs(marked.where(several_legs), bars)
 
     scattered = pooled.where("in_several_books")
     if scattered.isEmpty():
-        return _totals(single, pooled, hot_books, bars).where("legs > 0")
+        return _totals(single, _as_sides(pooled), pooled, hot_books, bars).where("legs > 0")
     pooled = pooled.where("in_several_books IS NOT TRUE")
     legless = scattered.selectExpr(*_SIDE_KEY, *OWN, *aliased(dict.fromkeys(LEG, "0L")), "false AS first_buy")
-    others = single.unionByName(_as_sides(legless))
-    added = scattered_totals(scattered, others.unionByName(_as_sides(pooled)), bars)
-    totals = _totals(others, pooled, hot_books, bars).unionByName(added)
+    others = _as_sides(legless).unionByName(_as_sides(pooled))
+    added = scattered_totals(scattered, _single_sides(single).unionByName(others), bars)
+    totals = _totals(single, others, pooled, hot_books, bars).unionByName(added)
     return totals.groupBy(*BAR_KEY).agg(*sums(TOTALS)).where("legs > 0")
 
 
@@ -70,14 +72,28 @@ def _reused_ids(trades: DataFrame) -> DataFrame:
     """The ids on several rows, and whether those are `in_several_books`."""
     book = f"xxhash64({', '.join(BOOK)})"
     facts = named(id_rows="count(*)", in_several_books=f"min({book}) < max({book})")
-    return materialize(trades.where("has_id").groupBy(*DESK_ID).agg(*facts).where("id_rows > 1"), "reused-ids")
+    reused = Sieve(keys_on_several_rows(trades.where("has_id"), ["trade_id"]), ["trade_id"])
+    doubtful, _ = reused.sift(trades.where("has_id"))
+    return materialize(doubtful.groupBy(*DESK_ID).agg(*facts).where("id_rows > 1"), "reused-ids")
 
 
 def _with_own_leg(trades: DataFrame, bars: DataFrame) -> DataFrame:
-    """Measures of trades that are their id's only leg. Without an id, a sell still pairs but has no leg."""
+    """Trades that are their id's only leg, with its prices. Without an id, a sell still pairs but has no leg."""
     one_leg = bars.selectExpr("*", "true AS has_id", "1L AS legs")
     priced = trades.where(f"has_id OR {IS_SELL}").join(one_leg, [*BAR_KEY, "has_id"], "left")
-    return with_measures(priced, _SIDE_KEY).selectExpr("*", "true AS first_buy")
+    return priced.where(CAN_PAIR).selectExpr(*_SIDE_KEY, *_PRICED, "coalesce(legs, 0L) AS legs")
+
+
+def _single_sides(single: DataFrame, *carried: str) -> DataFrame:
+    measured = with_measures(single, [*_SIDE_KEY, *carried]).selectExpr("*", "true AS first_buy")
+    return measured.selectExpr(*_SIDE_KEY, *carried, *aliased(_SIDE))
+
+
+def _all_sides(rows: DataFrame) -> DataFrame:
+    """The sides of rows that either bring them as `summed`, or are single trades with their prices."""
+    sides = _single_sides(rows.selectExpr("*", "legs AS sorted_legs"), "summed", "sorted_legs")
+    either = {name: f"if(summed IS NULL, {name}, summed.{name})" for name in _SIDE}
+    return sides.selectExpr(*_SIDE_KEY, *aliased(either | {"legs": "sorted_legs"}))
 
 
 def _with_pooled_legs(trades: DataFrame, bars: DataFrame) -> DataFrame:
@@ -115,14 +131,21 @@ def _as_sides(measured: DataFrame) -> DataFrame:
     return measured.where(CAN_PAIR).selectExpr(*_SIDE_KEY, *aliased(_SIDE))
 
 
-def _totals(others: DataFrame, pooled: DataFrame, hot_books: DataFrame | None, bars: DataFrame) -> DataFrame:
-    """Set each sell against the running sums of its book's buys, sum by day, and apply the day's rates."""
-    sides = others.unionByName(_as_sides(pooled))
+def _totals(
+    single: DataFrame, others: DataFrame, pooled: DataFrame, hot_books: DataFrame | None, bars: DataFrame
+) -> DataFrame:
+    """Set each sell against the running sums of its book's buys, sum by day, and apply the day's rates.
+
+    The `single` trades travel to their books with a few prices, and only there become the many measures of a side.
+    """
     if hot_books is not None:
-        by_day = books.daily_sides(with_keys(sides, hot_books, BOOK), list(_SIDE))
-        sides = without_keys(sides, hot_books, BOOK).unionByName(by_day)
+        hot = with_keys(_single_sides(single).unionByName(others), hot_books, BOOK)
+        single = without_keys(single, hot_books, BOOK)
+        others = without_keys(others, hot_books, BOOK).unionByName(books.daily_sides(hot, list(_SIDE)))
+    summed = others.selectExpr(*_SIDE_KEY, "legs", f"struct({', '.join(_SIDE)}) AS summed")
+    sides = single.unionByName(summed, allowMissingColumns=True)
     of_buys, of_sells = _legs_of("buy", "sell"), _legs_of("sell", "buy")
-    paired = books.sells_against_buys(sides, list(_SIDE), largest_first="legs").selectExpr(
+    paired = books.sells_against_buys(sides, list(_SIDE), largest_first="legs", measure=_all_sides).selectExpr(
         *BAR_KEY,
         *aliased({name: f"{of_buys[name]} + {of_sells[name]}" for name in of_buys}),
         f"if(first_of_day, {SHOWN_BUY_IDS}, 0L) AS buy_ids",

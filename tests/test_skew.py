@@ -10,11 +10,11 @@ from deskbook.operators.components import connected_components
 from deskbook.operators.joins import look_up
 from deskbook.operators.ordered import LastKnown, NextValue, RunningSum, Total, per_group
 from deskbook.operators.parallel import in_parallel
-from deskbook.pnl import detail, outcomes
+from deskbook.pnl import detail, marts, outcomes
 from deskbook.positions import risk
 from deskbook.sources.catalog import Sources
 from deskbook.storage import scratch
-from tests.compare import assert_matches_definition, executed_plan, shuffled_rows, values
+from tests.compare import assert_matches_definition, cost_of, executed_plan, shuffled_rows, values
 from tests.tables import stock_bar, tangled_tables, trade
 
 
@@ -25,6 +25,21 @@ def assert_jobs_match(spark, folder, *names):
     in_parallel(spark, *[partial(check, name) for name in names])
 
 
+def ordinary_sources(spark, source) -> Sources:
+    """20,000 trades with ids of their own in 5,000 books, and 28 days of bars."""
+    rng = random.Random(0)
+
+    def price() -> str:
+        return f"{rng.uniform(10, 99):.4f}"
+
+    def booked(n: int) -> tuple:
+        side = rng.choice(["BUY", "SELL"])
+        return trade(n, rng.randint(1, 28), side, rng.randint(1, 9999), price(), f"T{n % 10}", str(n // 40))
+
+    bars = [stock_bar(on, price(), price(), f"T{n}") for n in range(10) for on in range(1, 29)]
+    return Sources(spark, source(trading_books=[booked(n) for n in range(20_000)], us_stock_metrics=bars))
+
+
 def test_sliced_and_pre_aggregated_groups_give_the_same_results(spark, tangled, monkeypatch, setting):
     monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 3)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -139,3 +154,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, tangled, setting):
 
 def test_the_leaderboard_is_cut_before_it_is_shuffled(spark, tangled):
     assert "row_number(), 10, Partial" in executed_plan(all_jobs()["trader_leaderboard"](spark, tangled))
+
+
+def test_trades_reach_their_books_without_their_measures(spark, source):
+    sources = ordinary_sources(spark, source)
+    cost = cost_of(spark, lambda: marts.daily_metrics(sources.trades, sources.equity_bars).toArrow())
+    assert cost.shuffled_bytes < 80 * 20_000
