@@ -18,6 +18,7 @@ from deskbook.storage.scratch import materialize
 from deskbook.storage.table import Table
 
 LINE_END = "\n"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # A field is wholly quoted, with inner quotes doubled, or has no quote. Possessive, so that long fields cost no stack.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -33,11 +34,13 @@ _TYPED = {
 
 def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
     """The lines of all files in a folder. Without `line_end`, any of LF, CR and CRLF ends a line."""
+    _list_files_in_few_tasks(spark)
     return _locate(spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True))
 
 
 def watch_lines(spark: SparkSession, folder: str, line_end: str | None = None, **options: int) -> DataFrame:
     """`read_lines` as a stream of the files that land in a folder."""
+    _list_files_in_few_tasks(spark)
     return _locate(spark.readStream.options(**options).text(folder, lineSep=line_end, recursiveFileLookup=True))
 
 
@@ -127,6 +130,16 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     )
 
 
+def _list_files_in_few_tasks(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let it list files in two tasks per core.
+
+    Spark would start a task per file, and each task's report is many times the size of the file's entry. A stream
+    lists its files anew for every batch, so the setting stays.
+    """
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(LISTING_TASKS_SETTING, 2 * spark.sparkContext.defaultParallelism)
+
+
 def _locate(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value AS raw_line")
 

@@ -11,7 +11,7 @@ from deskbook.sources.catalog import Sources
 from deskbook.storage.table import Table
 from deskbook.streaming import ingest, reports
 from deskbook.streaming.runner import on_each_batch
-from tests.compare import assert_matches_definition, executed_plan, values
+from tests.compare import assert_matches_definition, cost_of, executed_plan, values
 from tests.tables import EQUITY, FX, HEADER, WORD_LISTS, change, fx_bar, stock_bar, trade, write_tables
 
 
@@ -114,3 +114,13 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, out):
     ]
     assert values(Table(spark, f"{out}/trades").read(), "trade_id") == [1]
     assert values(Table(spark, f"{out}/quarantine").read(), "raw_line") == ["too,short"]
+
+
+def test_many_small_files_do_not_cost_a_task_each(spark, tmp_path, out):
+    landing = tmp_path / "sources" / "trade_files"
+    landing.mkdir(parents=True)
+    for n in range(400):
+        (landing / f"{n}.csv").write_text(f"{HEADER}\n{n},2024-01-02,Ada,Equity Desk,AAA,10,5,BUY,")
+    sources = Sources(spark, landing.parent)
+    assert cost_of(spark, lambda: ingest.ingest_trade_files(sources, out, None).awaitTermination()).tasks < 300
+    assert values(Table(spark, f"{out}/trades").read(), "trade_id") == list(range(400))
