@@ -28,9 +28,13 @@ def compare_with_market(trades: DataFrame, bars: DataFrame, keep_without_bar: bo
 
     Works on a stream of trades as well. Repeated bars repeat the trade.
     """
+    return rate_execution(with_day_prices(trades, bars, keep_without_bar)).withColumnRenamed("price", "trade_price")
+
+
+def with_day_prices(trades: DataFrame, bars: DataFrame, keep_without_bar: bool = False) -> DataFrame:
+    """One row per trade and bar of its day, with the bar's day_open and day_close."""
     priced = trades.where(ON_PRICED_DESK).join(bars, BAR_KEY, "left" if keep_without_bar else "inner")
-    rated = rate_execution(priced.select(*trades.columns, "day_open", "day_close"))
-    return rated.withColumnRenamed("price", "trade_price")
+    return priced.select(*trades.columns, "day_open", "day_close")
 
 
 def rate_execution(priced: DataFrame, percent: Callable[[str, str], str] = rounded_percent) -> DataFrame:

@@ -5,6 +5,8 @@ either side of such a group is cut into tiles. A row goes to one tile of its own
 the other, so that any two rows meet in exactly one cell of the grid.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from deskbook.operators.joins import without_keys
@@ -27,14 +29,24 @@ def grid_between(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFram
     return tile_grid(left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false")), keys, "is_left")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], grid: DataFrame | None) -> DataFrame:
-    """The inner equi-join. It always shuffles, as a broadcast would leave all output to the few tasks of a scan."""
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    grid: DataFrame | None,
+    widen: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The inner equi-join. It always shuffles, as a broadcast would leave all output to the few tasks of a scan.
+
+    `widen` adds columns to the left rows between their shuffle and the join, so they are neither moved nor repeated.
+    """
     if grid is None:
-        return left.join(right.hint("merge"), keys)
-    small = tiled_join(without_keys(left, grid, keys), without_keys(right, grid, keys), keys, None)
+        return (widen(left.repartition(*keys)) if widen else left).join(right.hint("merge"), keys)
+    small = tiled_join(without_keys(left, grid, keys), without_keys(right, grid, keys), keys, None, widen)
     left_cells, right_cells = _deal(left, keys, grid, "left", "right"), _deal(right, keys, grid, "right", "left")
     large = (
-        left_cells.join(right_cells.drop(*keys).hint("merge"), "cell")
+        (widen(left_cells) if widen else left_cells)
+        .join(right_cells.drop(*keys).hint("merge"), "cell")
         .selectExpr("*", "explode(sequence(1L, left_copies)) AS left_copy")
         .selectExpr("*", "explode(sequence(1L, right_copies)) AS right_copy")
     )

@@ -7,11 +7,12 @@ the legs of all its rows.
 from pyspark.sql import DataFrame
 
 from deskbook.domain import IS_BUY, IS_SELL, ON_PRICED_DESK
-from deskbook.execution.market import BAR_KEY, compare_with_market
+from deskbook.execution.market import BAR_KEY, compare_with_market, rate_execution, with_day_prices
 from deskbook.functions.columns import aliased, named, sums
 from deskbook.functions.money import usd_times
 from deskbook.operators.joins import look_up, matching
 from deskbook.operators.parallel import in_parallel
+from deskbook.operators.sieve import Sieve
 from deskbook.operators.skew import keys_on_several_rows
 from deskbook.operators.tiles import grid_between, tile_grid, tiled_join
 from deskbook.pnl import books
@@ -50,6 +51,7 @@ def trade_pnl(trades: DataFrame, bars: DataFrame, keep_unmatched: bool = False)
     """One row per leg and pair, with the pair's whole P&L. `keep_unmatched` also keeps what lacks a bar or a pair.
 
     Legs find their own side first and their partners last, so that the many rows of the result are never shuffled.
+    They are rated only once they have reached their books.
     """
     legs = compare_with_market(trades, bars, keep_without_bar=keep_unmatched)
     sides = books.in_books(trades)
@@ -61,13 +63,12 @@ def trade_pnl(trades: DataFrame, bars: DataFrame, keep_unmatched: bool = False)
     )
     crowded_ids = reused_ids.where(f"row_count > {MAX_ROWS_PER_ID}")
     own, none_crowded = in_parallel(
-        trades.sparkSession, lambda: _with_own_sides(legs, sides, reused_ids), crowded_ids.isEmpty
+        trades.sparkSession, lambda: _with_own_sides(trades, sides, reused_ids), crowded_ids.isEmpty
     )
     partners = rated_sides.selectExpr(*aliased(_PARTNER), "close_rate")
-    if none_crowded:
-        met = tiled_join(own, partners, _MEETING, grid)
-    else:
-        met = tiled_join(own.join(crowded_ids, DESK_ID, "left_anti"), partners, _MEETING, grid)
+    own = _packed(with_day_prices(own, bars, keep_unmatched))
+    met = _unpacked(tiled_join(own, partners, _MEETING, grid, widen=rate_execution))
+    if not none_crowded:
         met = met.unionByName(_meet_crowded(legs, _with_partner(sides, rated_sides), crowded_ids, partners))
     rows = (
         met.selectExpr("*", *aliased(_PAIR), f"{pair_pnl('if(own_is_buy, own_quantity, partner_quantity)')} AS pnl")
@@ -104,20 +105,39 @@ def totals_by_id(trades: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _with_own_sides(legs: DataFrame, sides: DataFrame, reused_ids: DataFrame) -> DataFrame:
-    """Each leg with each side that has its id, but for crowded ids. Mostly that is just the leg's own trade."""
-    reused = sides.join(reused_ids.where(f"row_count <= {MAX_ROWS_PER_ID}"), DESK_ID, "left_semi")
+def _with_own_sides(trades: DataFrame, sides: DataFrame, reused_ids: DataFrame) -> DataFrame:
+    """Each trade with each side that has its id, but for crowded ids. `reused` is null if that is just the trade."""
+    sieve, is_crowded = Sieve(reused_ids, DESK_ID), f"row_count > {MAX_ROWS_PER_ID}"
+    reused = sieve.sift(sides)[0].join(reused_ids.where(f"NOT {is_crowded}"), DESK_ID, "left_semi")
     reused = reused.selectExpr(*DESK_ID, f"struct({', '.join(aliased(_OWN_SIDE))}) AS reused")
-    own_side = {name: f"if(reused IS NULL, {own}, reused.{name})" for name, own in _OWN_SIDE.items()}
+    doubtful, single = sieve.sift(trades.where("trade_id IS NOT NULL"))
     return (
-        legs.where("trade_id IS NOT NULL")
-        .selectExpr("*", "trade_price AS price", f"{books.match_day()} AS match_day")
+        doubtful.join(reused_ids.where(is_crowded), DESK_ID, "left_anti")
         .join(materialize(reused, "reused-sides"), DESK_ID, "left")
+        .unionByName(single, allowMissingColumns=True)
         .where(f"reused IS NOT NULL OR ({CAN_PAIR})")
-        .selectExpr(*legs.columns, *aliased(own_side))
     )
 
 
+def _packed(priced: DataFrame) -> DataFrame:
+    """Legs under the book of their own side. Only for reused ids does `apart` hold what the two need not share."""
+    meeting = {name: f"if(reused IS NULL, {_OWN_SIDE[name]}, reused.{name})" for name in _MEETING}
+    apart = ", ".join(["trader_name", "ticker", *[f"reused.own_{name} AS own_{name}" for name in _FACTS]])
+    return priced.selectExpr("*", f"{books.match_day()} AS match_day").selectExpr(
+        *[name for name in priced.columns if name not in [*BOOK, "reused"]],
+        *aliased(meeting),
+        f"if(reused IS NULL, NULL, struct({apart})) AS apart",
+    )
+
+
+def _unpacked(met: DataFrame) -> DataFrame:
+    """`_packed` rows with all the columns of their leg and of their own side."""
+    usual = {"trader_name": "book_trader_name", "ticker": "book_ticker"}
+    usual |= {f"own_{name}": fact for name, fact in _FACTS.items()}
+    either = {name: f"if(apart IS NULL, {value}, apart.{name})" for name, value in usual.items()}
+    return met.selectExpr("* EXCEPT (apart, price)", "price AS trade_price", "book_desk AS desk", *aliased(either))
+
+
 def _meet_crowded(legs: DataFrame, paired_sides: DataFrame, crowded_ids: DataFrame, partners: DataFrame) -> DataFrame:
     """The legs of ids on many rows, with their sides and those sides' partners.
 

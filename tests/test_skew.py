@@ -5,7 +5,7 @@ from functools import partial
 
 from deskbook.jobs import all_jobs
 from deskbook.notes import lexicon
-from deskbook.operators import skew, tiles
+from deskbook.operators import sieve, skew, tiles
 from deskbook.operators.components import connected_components
 from deskbook.operators.joins import look_up
 from deskbook.operators.ordered import LastKnown, NextValue, RunningSum, Total, per_group
@@ -160,3 +160,15 @@ def test_trades_reach_their_books_without_their_measures(spark, source):
     sources = ordinary_sources(spark, source)
     cost = cost_of(spark, lambda: marts.daily_metrics(sources.trades, sources.equity_bars).toArrow())
     assert cost.shuffled_bytes < 80 * 20_000
+
+
+def test_legs_reach_their_books_without_their_ratings(spark, source):
+    sources = ordinary_sources(spark, source)
+    cost = cost_of(spark, detail.trade_pnl(sources.trades, sources.equity_bars).toArrow)
+    assert cost.shuffled_bytes < 100 * 20_000
+
+
+def test_sieved_ids_give_the_same_results(spark, tangled, monkeypatch):
+    monkeypatch.setattr(sieve, "FEW_KEYS", 0)
+    monkeypatch.setattr(detail, "MAX_ROWS_PER_ID", 3)
+    assert_jobs_match(spark, tangled, "trade_pnl_keep_unmatched", "daily_desk_metrics", "merge_trade_changes")
