@@ -172,3 +172,16 @@ def test_sieved_ids_give_the_same_results(spark, tangled, monkeypatch):
     monkeypatch.setattr(sieve, "FEW_KEYS", 0)
     monkeypatch.setattr(detail, "MAX_ROWS_PER_ID", 3)
     assert_jobs_match(spark, tangled, "trade_pnl_keep_unmatched", "daily_desk_metrics", "merge_trade_changes")
+
+
+def test_finding_unmatched_trades_does_not_move_the_notes_of_the_others(spark, source, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(sieve, "FEW_KEYS", 0)
+    rng = random.Random(0)
+    book = [trade(n, 1, "BUY", 1, "5", trader=str(n), notes=rng.randbytes(1000).hex()) for n in range(1000)]
+    book += [trade(-n, 1, "SELL", 1, "6", trader=str(n)) for n in [*range(10, 1000), 10]]
+    sources = Sources(spark, source(trading_books=book, us_stock_metrics=[stock_bar(1, "5", "6")]))
+    rows = detail.trade_pnl(sources.trades, sources.equity_bars, keep_unmatched=True)
+    # The notes travel to their bars and to their books.
+    assert cost_of(spark, rows.toArrow).shuffled_bytes < 2.5 * 2000 * 1000
+    assert values(rows.where("pnl IS NULL"), "trade_id") == list(range(10))
