@@ -10,11 +10,12 @@ from deskbook.notes.scoring import score_notes
 from deskbook.operators.joins import look_up, matching
 
 _PROFILE = ["trader_name", "trade_driver"]
+_IS_KNOWN = "trader_name IS NOT NULL AND trade_driver IS NOT NULL"
 
 
 def signal_counts(entities: DataFrame) -> DataFrame:
     """The number of `trades` per trader, driver and signal. Rows without a trader or a driver are left out."""
-    known = entities.where("trader_name IS NOT NULL AND trade_driver IS NOT NULL")
+    known = entities.where(_IS_KNOWN)
     return known.groupBy("trader_name", "trade_driver", "signal_answer").agg(*named(trades="count(*)"))
 
 
@@ -39,8 +40,11 @@ def driver_profiles(stats: DataFrame) -> DataFrame:
 
 
 def trader_drivers(entities: DataFrame) -> DataFrame:
-    """The profiles in report order: by trader, the commoner driver first."""
-    profiles = driver_profiles(driver_stats(signal_counts(entities)))
+    """The profiles in report order: by trader, the commoner driver first.
+
+    Trades are summed in one step, so a reader that does not ask for the signals shuffles none of them.
+    """
+    profiles = driver_profiles(driver_stats(entities.where(_IS_KNOWN).selectExpr("*", "1L AS trades")))
     return profiles.orderBy(["trader_name", "total_trades"], ascending=[True, False])
 
 

@@ -97,3 +97,10 @@ def test_views_that_read_each_other_share_their_shuffles_in_an_audit(spark, sour
     warehouse.read("fct_pnl_vs_target")
     cost = cost_of(spark, lambda: Audit(warehouse).inputs(["fct_pnl_by_desk", "fct_pnl_vs_target"]))
     assert len(book) <= cost.shuffled_rows < 1.5 * len(book)
+
+
+def test_an_audit_of_the_profiles_does_not_shuffle_their_signals(spark, source):
+    book = [trade(n, 1, "BUY", 1, "5", notes=f"review {n}") for n in range(2000)]
+    warehouse = Warehouse(Sources(spark, source(trading_books=book, **WORD_LISTS)))
+    assert cost_of(spark, lambda: Audit(warehouse).inputs(["fct_trader_drivers"])).shuffled_rows < 100
+    assert len(warehouse.read("fct_trader_drivers").first().signals_used) == len(book)
