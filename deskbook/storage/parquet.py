@@ -8,4 +8,4 @@ _NO_DICTIONARY = {f"parquet.enable.dictionary#{column}": "false" for column in (
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for a new folder. It fails rather than touch one that exists."""
-    return rows.write.format("parquet").options(**_NO_DICTIONARY)
+    return rows.write.format("parquet").options(compression="zstd", **_NO_DICTIONARY)

@@ -151,3 +151,11 @@ def test_a_sieve_is_exact_also_when_it_is_overfull(spark, monkeypatch, words, ki
     thirds = sieve.Sieve(spark.range(0, 300, 3).selectExpr(f"CAST(nullif(id, 0) AS {kind}) AS key"), ["key"])
     assert values(thirds.listed(numbers), "id") == list(range(0, 600, 3))
     assert values(thirds.unlisted(numbers), "id") == [number for number in range(600) if number % 3]
+
+
+def test_stored_tables_take_less_room_than_plain_parquet(spark, tmp_path):
+    book = spark.range(100_000).selectExpr("id AS trade_id", "concat('hedge roll ', hash(id) % 5000) AS notes")
+    Table(spark, str(tmp_path / "stored")).replace(book)
+    book.write.parquet(str(tmp_path / "plain"))
+    sizes = {path.name: sum(file.stat().st_size for file in path.rglob("*.parquet")) for path in tmp_path.iterdir()}
+    assert sizes["stored"] < 0.8 * sizes["plain"]
