@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from deskbook.domain import IS_VALID_TRADE, TRADE_COLUMNS, TRADE_ERROR_HOURS, TRADE_WARN_HOURS
+from deskbook.domain import IS_VALID_TRADE, TRADE_ERROR_HOURS, TRADE_WARN_HOURS
 from deskbook.functions.columns import named
 from deskbook.functions.times import MICROS_PER_HOUR, micros_between, utc_hour_start, whole_seconds
-from deskbook.operators.joins import matching, without_keys
+from deskbook.operators.copies import distinct_rows
+from deskbook.operators.joins import matching
 from deskbook.operators.parallel import in_parallel
 from deskbook.quality.rules import failed_trade_checks
 from deskbook.sources import csv_files
@@ -41,10 +42,9 @@ def clean_trades(sources: Sources, output_dir: str, interval: str | None = REFRE
     quarantine = Table(sources.spark, f"{output_dir}/quarantine")
 
     def keep_valid(arrived: DataFrame, batch: int) -> None:
-        unseen = arrived.where(IS_VALID_TRADE)
-        if clean.exists():
-            unseen = without_keys(unseen, matching(clean.read_near(unseen), unseen, ["trade_id"]), TRADE_COLUMNS)
-        clean.append(unseen.distinct(), batch=batch)
+        valid = arrived.where(IS_VALID_TRADE)
+        stored = clean.read_near(valid) if clean.exists() else None
+        clean.append(distinct_rows(valid, ["trade_id"], stored), batch=batch)
 
     def update(arrived: DataFrame, batch: int) -> None:
         invalid = arrived.where(f"NOT ({IS_VALID_TRADE})").selectExpr("*", f"{failed_trade_checks()} AS failed_checks")

@@ -1,5 +1,6 @@
 """Streams on live folders. That their final results equal the batch jobs' is tested with the SQL definitions."""
 
+import random
 from functools import partial
 from pathlib import Path
 
@@ -124,3 +125,16 @@ def test_many_small_files_do_not_cost_a_task_each(spark, tmp_path, out):
     sources = Sources(spark, landing.parent)
     assert cost_of(spark, lambda: ingest.ingest_trade_files(sources, out, None).awaitTermination()).tasks < 300
     assert values(Table(spark, f"{out}/trades").read(), "trade_id") == list(range(400))
+
+
+def test_trades_without_copies_are_shuffled_only_to_be_stored(spark, land, out):
+    rng = random.Random(0)
+    book = [trade(n, 1, "BUY", 1, "5", notes=rng.randbytes(1000).hex()) for n in range(1000)]
+    reused = trade(0, 1, "SELL", 1, "5")
+
+    def take(trades) -> None:
+        ingest.clean_trades(Sources(spark, land(trading_books=trades)), out, None).awaitTermination()
+
+    take(book[:3])
+    assert cost_of(spark, lambda: take([*book, book[9], reused, reused])).shuffled_bytes < 1.5 * 2000 * 1000
+    assert values(Table(spark, f"{out}/clean_trades").read(), "trade_id") == [0, *range(1000)]
