@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 
 import pytest
@@ -126,3 +127,15 @@ def test_only_unseen_texts_are_scored_and_a_second_refresh_changes_nothing(spark
         assert values(refreshed, "trade_id", "newly_scored") == [(2, False), (3, False), (4, True)]
     assert scored == [["awful", "calm", "wage"], ["superb"], []]
     assert Table(spark, f"{out}/extracted_entities").version == 2
+
+
+def test_copies_are_found_without_shuffling_all_notes(spark, source):
+    rng = random.Random(0)
+    book = [trade(n, 1, "BUY", 1, "5", trader=str(n), notes=rng.randbytes(1000).hex()) for n in range(1000)]
+    book += [trade(None, 1, "SELL", 1, "6", trader="0")] * 2
+    folder = source(trading_books=book, us_stock_metrics=[stock_bar(1, "5", "6")], forex_metrics=[])
+
+    def restate() -> None:
+        assert values(jobs.pnl_without_copies(spark, folder), "old_pnl_usd", "new_pnl_usd") == [(2, 1)]
+
+    assert cost_of(spark, restate).shuffled_bytes < 0.5 * 2000 * 1000
