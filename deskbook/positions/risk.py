@@ -18,27 +18,17 @@ POSITIONS_PER_PART = 1000
 def value_at_risk(trades: DataFrame, bars: DataFrame, tail_percent: int = 5) -> DataFrame:
     """Per trader with open equity positions: the loss at the edge of the worst `tail_percent` of days, and the worst.
 
-    A ticker's moves travel as one array, no longer than the calendar. They are unpacked only where a trader's
+    A ticker's moves travel as two flat arrays, no longer than the calendar. They are unpacked only where a trader's
     positions have come together, so the many position-days are summed in place and never shuffled.
     """
     spark = trades.sparkSession
     positions, (moves, scenarios) = in_parallel(spark, lambda: _open_positions(trades), lambda: _daily_moves(bars))
     traders = positions.groupBy("trader_name").agg(*named(open_positions="count(*)"))
+    counted = look_up(positions, traders, ["trader_name"])
     part = f"pmod(xxhash64(ticker), open_positions div {POSITIONS_PER_PART} + 1) AS part"
-    by_trader = shuffle_partitions(spark), "trader_name", "part"
-    # Spark drops the second repartitioning if the moves are small enough to broadcast.
-    results = (
-        look_up(positions, traders, ["trader_name"])
-        .selectExpr(*positions.columns, part)
-        .repartition(*by_trader)
-        .join(moves, "ticker")
-        .repartition(*by_trader)
-        .selectExpr("trader_name", "position", "inline(moves)")
-        .groupBy("trader_name", "trade_date")
-        .agg(*named(result="sum(position * move)"))
-        .groupBy("trader_name")
-        .agg(*named(results="collect_list(result)"))
-    )
+    whole = counted.where(f"open_positions < {POSITIONS_PER_PART}")
+    in_parts = counted.where(f"open_positions >= {POSITIONS_PER_PART}").selectExpr("*", part)
+    results = _results(whole, moves, "trader_name").union(_results(in_parts, moves, "trader_name", "part"))
     quiet_days = f"array_repeat(CAST(0 AS {AMOUNT}), {scenarios} - coalesce(array_size(results), 0))"
     ranked = traders.join(results, "trader_name", "left").selectExpr(
         *traders.columns, f"sort_array(concat(coalesce(results, array()), {quiet_days})) AS ascending"
@@ -50,6 +40,22 @@ def value_at_risk(trades: DataFrame, bars: DataFrame, tail_percent: int = 5) ->
     )
 
 
+def _results(positions: DataFrame, moves: DataFrame, *together: str) -> DataFrame:
+    """Each trader's `results`, one per day with a move. Positions that agree in `together` are valued in one task."""
+    by_task = shuffle_partitions(positions.sparkSession), *together
+    # Spark drops the second repartitioning if the moves are small enough to broadcast.
+    return (
+        positions.repartition(*by_task)
+        .join(moves, "ticker")
+        .repartition(*by_task)
+        .selectExpr("trader_name", "position", "inline(arrays_zip(days, moves)) AS (trade_date, move)")
+        .groupBy("trader_name", "trade_date")
+        .agg(*named(result="sum(position * move)"))
+        .groupBy("trader_name")
+        .agg(*named(results="collect_list(result)"))
+    )
+
+
 def _open_positions(trades: DataFrame) -> DataFrame:
     key = ["trader_name", "ticker"]
     counted = trades.where(f"{ON_EQUITY_DESK} AND {HAS_SIDE} AND quantity > 0 AND {all_present(*key)}")
@@ -58,8 +64,11 @@ def _open_positions(trades: DataFrame) -> DataFrame:
 
 
 def _daily_moves(bars: DataFrame) -> tuple[DataFrame, int]:
-    """Each ticker's `moves` from close to close, and the number of days on which any ticker has one."""
-    move = "day_close - lag(day_close) OVER (PARTITION BY ticker ORDER BY trade_date) AS move"
+    """Each ticker's `moves` from close to close with their `days`, and the number of days on which any ticker has one."""
+    # Closes are positive, so their difference fits their own type, which takes a third of the room of a wider one.
+    price = dict(bars.dtypes)["day_close"]
+    move = f"CAST(day_close - lag(day_close) OVER (PARTITION BY ticker ORDER BY trade_date) AS {price}) AS move"
     daily = daily_closes(bars.where(ON_EQUITY_DESK)).selectExpr("ticker", "trade_date", move).where("move IS NOT NULL")
-    moves = materialize(daily.groupBy("ticker").agg(*named(moves="collect_list(struct(trade_date, move))")), "moves")
-    return moves, moves.selectExpr("explode(moves.trade_date)").distinct().count()
+    series = daily.groupBy("ticker").agg(*named(series="sort_array(collect_list(struct(trade_date, move)))"))
+    moves = materialize(series.selectExpr("ticker", "series.trade_date AS days", "series.move AS moves"), "moves")
+    return moves, moves.selectExpr("explode(days)").distinct().count()

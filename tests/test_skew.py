@@ -185,3 +185,11 @@ def test_finding_unmatched_trades_does_not_move_the_notes_of_the_others(spark, s
     # The notes travel to their bars and to their books.
     assert cost_of(spark, rows.toArrow).shuffled_bytes < 2.5 * 2000 * 1000
     assert values(rows.where("pnl IS NULL"), "trade_id") == list(range(10))
+
+
+def test_the_days_of_an_ordinary_trader_are_not_shuffled(spark, source):
+    book = [trade(n, 1, "BUY", 1, "5", trader=str(n)) for n in range(1000)]
+    bars = [stock_bar(on, "5", str(on)) for on in range(1, 101)]
+    sources = Sources(spark, source(trading_books=book, us_stock_metrics=bars))
+    losses = risk.value_at_risk(sources.trades, sources.equity_bars)
+    assert cost_of(spark, losses.toArrow).shuffled_rows < 20 * len(book)
