@@ -10,10 +10,10 @@ from deskbook.domain import IS_BUY, IS_SELL, ON_PRICED_DESK
 from deskbook.execution.market import BAR_KEY, compare_with_market, rate_execution, with_day_prices
 from deskbook.functions.columns import aliased, named, sums
 from deskbook.functions.money import usd_times
-from deskbook.operators.joins import look_up, matching
+from deskbook.operators.joins import look_up, matching, with_keys, without_keys
 from deskbook.operators.parallel import in_parallel
 from deskbook.operators.sieve import Sieve
-from deskbook.operators.skew import keys_on_several_rows
+from deskbook.operators.skew import hot_groups, keys_on_several_rows
 from deskbook.operators.tiles import grid_between, tile_grid, tiled_join
 from deskbook.pnl import books
 from deskbook.pnl.books import BOOK, CAN_PAIR, DESK_ID
@@ -24,6 +24,8 @@ from deskbook.storage.scratch import materialize, materialize_all
 # The legs and sides of a reused id multiply. An id on more rows than this is crowded, and takes a plan of its own.
 MAX_ROWS_PER_ID = 16
 
+_MOMENT = [*BOOK, "trade_date", "trade_type"]
+
 # A leg's own side of a pair and its partner meet on these columns, and each brings these facts.
 _BOOK_OF_SIDE = {f"book_{name}": name for name in BOOK}
 _MEETING = [*_BOOK_OF_SIDE, "own_is_buy"]
@@ -87,11 +89,12 @@ def totals_by_id(trades: DataFrame, bars: DataFrame) -> DataFrame:
 
     Nothing is listed. Each trade meets the running sums of its partners.
     """
-    moment = [*BOOK, "trade_date", "trade_type"]
-    measured = books.in_books(trades).selectExpr(*moment, "trade_id", *aliased(OWN))
-    in_book = books.daily_sides(measured, list(OWN)).selectExpr(*moment, *_partner_sums(BOOK, "any"))
-    bookings = measured.where("trade_id IS NOT NULL").groupBy(*moment, "trade_id").agg(*sums(OWN))
-    met = look_up(bookings.selectExpr("*", *_partner_sums(["trade_id", *BOOK], "same")), in_book, moment)
+    measured = books.in_books(trades).selectExpr(*_MOMENT, "trade_id", *aliased(OWN))
+    if (hot_books := hot_groups(measured, BOOK)) is None:
+        met = _meet_in_place(measured)
+    else:
+        met = _meet_in_place(without_keys(measured, hot_books, BOOK))
+        met = met.unionByName(_meet_by_day(with_keys(measured, hot_books, BOOK)))
     others = {f"other_{name}": f"any_{name} - if({IS_SELL}, same_{name}, 0)" for name in OWN}
     pairs = books.with_day_rates(met.selectExpr("*", *aliased(others)), bars).groupBy(*DESK_ID)
     priced = look_up(trades, bars.groupBy(*BAR_KEY).agg(*named(legs="count(*)")), BAR_KEY)
@@ -105,6 +108,19 @@ def totals_by_id(trades: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def _meet_in_place(measured: DataFrame) -> DataFrame:
+    """Trades with the sums over `any` partner, and over those with the `same` id. One task takes a whole book."""
+    in_book = measured.repartition(*BOOK).selectExpr("*", *_partner_sums(BOOK, "any"))
+    return in_book.where("trade_id IS NOT NULL").selectExpr("*", *_partner_sums(["trade_id", *BOOK], "same"))
+
+
+def _meet_by_day(measured: DataFrame) -> DataFrame:
+    """`_meet_in_place` for hot books. They are summed by day first, so that a window sees two rows per day at most."""
+    in_book = books.daily_sides(measured, list(OWN)).selectExpr(*_MOMENT, *_partner_sums(BOOK, "any"))
+    bookings = measured.where("trade_id IS NOT NULL").groupBy(*_MOMENT, "trade_id").agg(*sums(OWN))
+    return look_up(bookings.selectExpr("*", *_partner_sums(["trade_id", *BOOK], "same")), in_book, _MOMENT)
+
+
 def _with_own_sides(trades: DataFrame, sides: DataFrame, reused_ids: DataFrame) -> DataFrame:
     """Each trade with each side that has its id, but for crowded ids. `reused` is null if that is just the trade."""
     sieve, is_crowded = Sieve(reused_ids, DESK_ID), f"row_count > {MAX_ROWS_PER_ID}"

@@ -193,3 +193,14 @@ def test_the_days_of_an_ordinary_trader_are_not_shuffled(spark, source):
     sources = Sources(spark, source(trading_books=book, us_stock_metrics=bars))
     losses = risk.value_at_risk(sources.trades, sources.equity_bars)
     assert cost_of(spark, losses.toArrow).shuffled_rows < 20 * len(book)
+
+
+def test_totals_by_id_shuffle_an_ordinary_book_once(spark, source):
+    sources = ordinary_sources(spark, source)
+    cost = cost_of(spark, lambda: detail.totals_by_id(sources.trades, sources.equity_bars).toArrow())
+    assert cost.shuffled_rows < 4 * 20_000
+
+
+def test_totals_by_id_are_the_same_for_hot_books(spark, tangled, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 3)
+    assert_jobs_match(spark, tangled, "pnl_by_trade")
