@@ -8,7 +8,7 @@ from deskbook.changes.desk_pnl import StoredDeskPnl, additions
 from deskbook.changes.merge import TRADE_FEED, in_batches, trade_versions
 from deskbook.sources.catalog import Sources
 from deskbook.storage.table import Table
-from tests.compare import assert_matches_definition, values
+from tests.compare import assert_matches_definition, cost_of, values
 from tests.tables import WORD_LISTS, change, stock_bar, trade
 
 
@@ -139,3 +139,14 @@ def test_copies_are_found_without_shuffling_all_notes(spark, source):
         assert values(jobs.pnl_without_copies(spark, folder), "old_pnl_usd", "new_pnl_usd") == [(2, 1)]
 
     assert cost_of(spark, restate).shuffled_bytes < 0.5 * 2000 * 1000
+
+
+def test_only_rows_that_were_taken_away_are_set_off_against_their_copies(spark):
+    added = spark.range(200_000).selectExpr("id AS trade_id", "0L AS book", "true AS is_added", "1L AS step")
+    removed = spark.range(3000).selectExpr("id", "0L", "false", "2L")
+
+    def count_states() -> None:
+        states = desk_pnl._before_and_after(added.union(removed), spark.range(1).toDF("book"), "book", ["trade_id"], 2)
+        assert dict(states.groupBy("trade_id.is_after").count().collect()) == {False: 200_000, True: 197_000}
+
+    assert cost_of(spark, count_states).shuffled_rows < 40_000
