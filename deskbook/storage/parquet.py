@@ -1,6 +1,18 @@
 """How all tables are written."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# A task writes to at most this many folders at once.
+MAX_OPEN_FILES = 64
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+_unsorted_writes: Counter[SparkSession] = Counter()
+_setting_lock = Lock()
 
 # These have too many values for a dictionary, and trying one takes about a quarter of the time to write the book.
 _NO_DICTIONARY = {f"parquet.enable.dictionary#{column}": "false" for column in ("trade_id", "price", "notes")}
@@ -9,3 +21,28 @@ _NO_DICTIONARY = {f"parquet.enable.dictionary#{column}": "false" for column in (
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for a new folder. It fails rather than touch one that exists."""
     return rows.write.format("parquet").options(compression="zstd", **_NO_DICTIONARY)
+
+
+def write_by_folder(rows: DataFrame, column: str, path: str) -> None:
+    """Write a folder for each of a column's few values. Tasks keep a file open in each, and sort nothing."""
+    with _several_open_files(rows.sparkSession):
+        parquet_writer(rows).partitionBy(column).save(path)
+
+
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Spark takes this only from the session. A session's own setting holds, and the last write takes ours back."""
+    with _setting_lock:
+        if is_ours := spark in _unsorted_writes or spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            # Spark begins to sort as soon as this number is reached.
+            spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES + 1)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _setting_lock:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(OPEN_FILES_SETTING)

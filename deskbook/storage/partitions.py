@@ -1,5 +1,7 @@
 """Ways to cut a stored table into partitions, as SQL expressions that give each row a whole number."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 BUCKETS_SETTING = "spark.deskbook.buckets"
@@ -11,6 +13,12 @@ def by_hash(spark: SparkSession, *values: str) -> str:
     return f"pmod(xxhash64({', '.join(values)}), {buckets})"
 
 
+def bucket_count(partition: str) -> int | None:
+    """The number of buckets of a `by_hash` expression. None for the others, which set no bound."""
+    hashed = re.fullmatch(r"pmod\(xxhash64\(.*\), (\d+)\)", partition)
+    return int(hashed[1]) if hashed else None
+
+
 def by_date(date: str, days: int = 1) -> str:
     """Periods of so many days. The date must not be null."""
     return f"unix_date({date}) div {days}"

@@ -20,8 +20,8 @@ from deskbook.functions.columns import sums
 from deskbook.operators.joins import without_keys
 from deskbook.operators.sieve import Sieve
 from deskbook.storage.files import Files
-from deskbook.storage.parquet import parquet_writer
-from deskbook.storage.partitions import by_hash
+from deskbook.storage.parquet import MAX_OPEN_FILES, parquet_writer, write_by_folder
+from deskbook.storage.partitions import bucket_count, by_hash
 from deskbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -128,7 +128,8 @@ class Table:
             folders = [*latest.folders, self._write(rows, latest, appends=1)]
             while [folder.appends for folder in folders[-MERGED_AT_ONCE:]] == [folders[-1].appends] * MERGED_AT_ONCE:
                 small = self._rows(replace(latest, folders=folders[-MERGED_AT_ONCE:]))
-                folders[-MERGED_AT_ONCE:] = [self._write(small, latest, MERGED_AT_ONCE * folders[-1].appends)]
+                merged = self._write(small, latest, MERGED_AT_ONCE * folders[-1].appends, compact=True)
+                folders[-MERGED_AT_ONCE:] = [merged]
             self._save(latest, folders, progress)
 
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None, **progress: int) -> None:
@@ -142,7 +143,8 @@ class Table:
             if touched := _partitions_of(keys, latest):
                 key_list, keys = self._write_keys(keys.distinct(), latest)
                 doubtful, kept = Sieve(keys, self.key).sift(self._rows(latest, touched))
-                written = self._write(without_keys(doubtful, keys, self.key).unionByName(rows), latest, kept=kept)
+                moved = without_keys(doubtful, keys, self.key).unionByName(rows)
+                written = self._write(moved, latest, kept=kept, compact=True)
                 others = [folder.without(touched) for folder in latest.folders]
                 self._save(latest, [*others, written], progress, [key_list])
             elif progress:
@@ -180,15 +182,26 @@ class Table:
         ]
         return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
 
-    def _write(self, rows: DataFrame, commit: _Commit, appends: int = 0, kept: DataFrame | None = None) -> _Folder:
-        """`kept` rows come straight from the table's partitions, so they are written without a shuffle."""
+    def _write(
+        self, rows: DataFrame, commit: _Commit, appends: int = 0, kept: DataFrame | None = None, compact: bool = False
+    ) -> _Folder:
+        """Rows go to a few buckets from where they are. They are shuffled for many partitions, or to `compact` files.
+
+        `kept` rows come straight from the table's partitions, so they are never shuffled.
+        """
         name, partitions = f"data-{uuid4().hex}", [0]
         if commit.partition:
-            place = f"{commit.partition} AS partition"
-            placed = rows.selectExpr("*", place).hint("rebalance", "partition")
+            place, buckets = f"{commit.partition} AS partition", bucket_count(commit.partition)
+            are_few = buckets is not None and buckets <= MAX_OPEN_FILES
+            placed = rows.selectExpr("*", place)
+            if compact or not are_few:
+                placed = placed.hint("rebalance", "partition")
             if kept is not None:
                 placed = placed.unionByName(kept.selectExpr("*", place))
-            parquet_writer(placed).partitionBy("partition").save(f"{self.path}/{name}")
+            if are_few:
+                write_by_folder(placed, "partition", f"{self.path}/{name}")
+            else:
+                parquet_writer(placed).partitionBy("partition").save(f"{self.path}/{name}")
             partitions = [int(entry.removeprefix("partition=")) for entry in self._files.names(f"{self.path}/{name}")]
         else:
             parquet_writer(rows).save(f"{self.path}/{name}")

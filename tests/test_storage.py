@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from deskbook.operators import sieve
 from deskbook.storage import table as table_module
 from deskbook.storage.files import Files
+from deskbook.storage.parquet import OPEN_FILES_SETTING
 from deskbook.storage.scratch import materialize, materialize_all, scratch_scope, shared_folder
 from deskbook.storage.table import Table
 from tests.compare import cost_of, values
@@ -159,3 +160,22 @@ def test_stored_tables_take_less_room_than_plain_parquet(spark, tmp_path):
     book.write.parquet(str(tmp_path / "plain"))
     sizes = {path.name: sum(file.stat().st_size for file in path.rglob("*.parquet")) for path in tmp_path.iterdir()}
     assert sizes["stored"] < 0.8 * sizes["plain"]
+
+
+def test_a_bucketed_table_is_stored_without_a_shuffle_or_a_sort(spark, out):
+    table = Table(spark, out, ["id"])
+    assert cost_of(spark, lambda: table.replace(spark.range(10_000))).shuffled_rows == 0
+    table.replace(spark.range(100))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert values(table.read(), "id") == list(range(100))
+    assert 7 in values(table.read_near(spark.range(7, 8)), "id")
+
+
+def test_a_write_leaves_the_number_of_open_files_as_the_session_had_it(spark, out, setting):
+    Table(spark, out, ["id"]).replace(spark.range(3))
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+    setting(OPEN_FILES_SETTING, 2)
+    assert Table(spark, out, ["id"]).replace(spark.range(100)).count() == 100
+    assert spark.conf.get(OPEN_FILES_SETTING) == "2"
