@@ -1,4 +1,4 @@
-"""The note enrichment as a stored table that follows the change feed and never scores a text twice."""
+"""The note enrichment as a stored table that follows the change feed and scores only texts that are new to it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,8 @@ from deskbook.changes.merge import TRADE_FEED, trade_versions
 from deskbook.domain import TRADE_COLUMNS
 from deskbook.notes.lexicon import Lexicon
 from deskbook.notes.scoring import ENTITIES, extract_entities
-from deskbook.operators.joins import look_up, matching
+from deskbook.operators.joins import look_up
+from deskbook.operators.sieve import Sieve
 from deskbook.storage.partitions import by_hash
 from deskbook.storage.scratch import materialize
 from deskbook.storage.table import Table
@@ -24,22 +25,25 @@ class StoredEntities:
         self._lexicon = lexicon
 
     def build(self, trades: DataFrame) -> None:
-        """Enrich and store the uncorrected trades, unless that was done before."""
+        """Enrich and store the uncorrected trades, unless that was done before.
+
+        Trades are scored where they lie, as sending each to its text would shuffle the whole book.
+        """
         if not self.entities.exists():
-            texts = trades.where("notes IS NOT NULL").select("notes").distinct()
-            scores = self.scores.replace(self._score(texts, newly_scored=False))
-            enriched = trades.join(scores, "notes").select(*TRADE_COLUMNS, *ENTITIES, "newly_scored")
-            TRADE_FEED.store_original(self.entities, enriched)
+            TRADE_FEED.store_original(self.entities, self._score(trades.select(*TRADE_COLUMNS), newly_scored=False))
+        if not self.scores.exists():
+            self.scores.replace(self.read().select("notes", *ENTITIES, "newly_scored").distinct())
 
     def refresh(self, trade_changes: DataFrame) -> None:
         """Apply a batch of changes. A trade that loses its note is withdrawn like a cancelled one."""
         changed = materialize(TRADE_FEED.newer_than_stored(self.entities, trade_versions(trade_changes)), "changes")
-        texts = changed.where("NOT withdrawn AND notes IS NOT NULL").select("notes")
+        texts = materialize(changed.where("NOT withdrawn AND notes IS NOT NULL").select("notes").distinct(), "texts")
+        wanted = Sieve(texts, ["notes"])
 
         def scores_of_texts() -> DataFrame:
-            return matching(self.scores.read_near(texts), texts, ["notes"])
+            return wanted.listed(self.scores.read_near(texts))
 
-        unseen = texts.distinct().join(scores_of_texts(), "notes", "left_anti")
+        unseen = texts.join(scores_of_texts(), "notes", "left_anti")
         self.scores.append(self._score(unseen, newly_scored=True))
         enriched = look_up(changed, scores_of_texts(), ["notes"], "left")
         self.entities.upsert(enriched.selectExpr("* EXCEPT (withdrawn)", "withdrawn OR notes IS NULL AS withdrawn"))

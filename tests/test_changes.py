@@ -6,6 +6,7 @@ import pytest
 from deskbook.changes import desk_pnl, entities, jobs
 from deskbook.changes.desk_pnl import StoredDeskPnl, additions
 from deskbook.changes.merge import TRADE_FEED, in_batches, trade_versions
+from deskbook.notes.lexicon import Lexicon
 from deskbook.sources.catalog import Sources
 from deskbook.storage.table import Table
 from tests.compare import assert_matches_definition, cost_of, values
@@ -150,3 +151,12 @@ def test_only_rows_that_were_taken_away_are_set_off_against_their_copies(spark):
         assert dict(states.groupBy("trade_id.is_after").count().collect()) == {False: 200_000, True: 197_000}
 
     assert cost_of(spark, count_states).shuffled_rows < 40_000
+
+
+def test_trades_are_enriched_without_being_shuffled(spark, source, out, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    book = [trade(n, 1, "BUY", 1, "1", notes=f"calm {n % 10}") for n in range(5000)]
+    sources = Sources(spark, source(trading_books=book, **WORD_LISTS))
+    stored = entities.StoredEntities(spark, out, Lexicon.of(sources))
+    assert cost_of(spark, lambda: stored.build(sources.trades)).shuffled_rows < 100
+    assert (stored.read().count(), stored.scores.read().count()) == (5000, 10)
