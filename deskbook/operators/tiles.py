@@ -29,28 +29,32 @@ def grid_between(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFram
     return tile_grid(left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false")), keys, "is_left")
 
 
-def tiled_join(
+def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], grid: DataFrame | None) -> DataFrame:
+    """The inner equi-join. It always shuffles, as a broadcast would leave all output to the few tasks of a scan."""
+    if grid is None:
+        return left.join(right.hint("merge"), keys)
+    small = tiled_join(without_keys(left, grid, keys), without_keys(right, grid, keys), keys, None)
+    return small.unionByName(join_large_groups(left, right, keys, grid).select(*small.columns))
+
+
+def join_large_groups(
     left: DataFrame,
     right: DataFrame,
     keys: list[str],
-    grid: DataFrame | None,
-    widen: Callable[[DataFrame], DataFrame] | None = None,
+    grid: DataFrame,
+    widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """The inner equi-join. It always shuffles, as a broadcast would leave all output to the few tasks of a scan.
+    """The part of the join that comes from the grid's groups.
 
     `widen` adds columns to the left rows between their shuffle and the join, so they are neither moved nor repeated.
     """
-    if grid is None:
-        return (widen(left.repartition(*keys)) if widen else left).join(right.hint("merge"), keys)
-    small = tiled_join(without_keys(left, grid, keys), without_keys(right, grid, keys), keys, None, widen)
     left_cells, right_cells = _deal(left, keys, grid, "left", "right"), _deal(right, keys, grid, "right", "left")
-    large = (
-        (widen(left_cells) if widen else left_cells)
-        .join(right_cells.drop(*keys).hint("merge"), "cell")
+    return (
+        widen(left_cells)
+        .join(right_cells.drop(*keys, "left_tile", "right_tile").hint("merge"), "cell")
         .selectExpr("*", "explode(sequence(1L, left_copies)) AS left_copy")
         .selectExpr("*", "explode(sequence(1L, right_copies)) AS right_copy")
     )
-    return small.unionByName(large.select(*small.columns))
 
 
 def _deal(rows: DataFrame, keys: list[str], grid: DataFrame, own: str, other: str) -> DataFrame:

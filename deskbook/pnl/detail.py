@@ -6,7 +6,7 @@ the legs of all its rows.
 
 from pyspark.sql import DataFrame
 
-from deskbook.domain import IS_BUY, IS_SELL, ON_PRICED_DESK
+from deskbook.domain import IS_BUY, IS_SELL, ON_FX_DESK, ON_PRICED_DESK
 from deskbook.execution.market import BAR_KEY, compare_with_market, rate_execution, with_day_prices
 from deskbook.functions.columns import aliased, named, sums
 from deskbook.functions.money import usd_times
@@ -14,9 +14,10 @@ from deskbook.operators.joins import look_up, matching, with_keys, without_keys
 from deskbook.operators.parallel import in_parallel
 from deskbook.operators.sieve import Sieve
 from deskbook.operators.skew import hot_groups, keys_on_several_rows
-from deskbook.operators.tiles import grid_between, tile_grid, tiled_join
+from deskbook.operators.tiles import grid_between, join_large_groups, tile_grid, tiled_join
 from deskbook.pnl import books
-from deskbook.pnl.books import BOOK, CAN_PAIR, DESK_ID
+from deskbook.pnl.books import BOOK, DESK_ID
+from deskbook.pnl.layout import PLACED_BOOK, BookLayout
 from deskbook.pnl.measures import OWN, PAIR_TOTALS
 from deskbook.pnl.pairs import pair_pnl, with_close_rate
 from deskbook.storage.scratch import materialize, materialize_all
@@ -53,25 +54,28 @@ def trade_pnl(trades: DataFrame, bars: DataFrame, keep_unmatched: bool = False)
     """One row per leg and pair, with the pair's whole P&L. `keep_unmatched` also keeps what lacks a bar or a pair.
 
     Legs find their own side first and their partners last, so that the many rows of the result are never shuffled.
-    They are rated only once they have reached their books.
+    An ordinary trade is shuffled once, and finds both its bar and its partners where it arrives.
     """
     legs = compare_with_market(trades, bars, keep_without_bar=keep_unmatched)
     sides = books.in_books(trades)
     rated_sides = with_close_rate(sides, bars, keep_unmatched)
-    reused_ids, grid = in_parallel(
+    reused_ids, grid, layout = in_parallel(
         trades.sparkSession,
         lambda: keys_on_several_rows(trades.where(f"{ON_PRICED_DESK} AND trade_id IS NOT NULL"), DESK_ID),
-        lambda: _grid_both_ways(sides),
+        lambda: tile_grid(sides, BOOK, IS_BUY),
+        lambda: BookLayout(sides, bars),
     )
     crowded_ids = reused_ids.where(f"row_count > {MAX_ROWS_PER_ID}")
     own, none_crowded = in_parallel(
-        trades.sparkSession, lambda: _with_own_sides(trades, sides, reused_ids), crowded_ids.isEmpty
+        trades.sparkSession, lambda: _sides_with_legs(trades, bars, reused_ids, keep_unmatched), crowded_ids.isEmpty
     )
+    met = _meet_in_books(layout.place(own if grid is None else without_keys(own, grid, BOOK), bars), keep_unmatched)
     partners = rated_sides.selectExpr(*aliased(_PARTNER), "close_rate")
-    own = _packed(with_day_prices(own, bars, keep_unmatched))
-    met = _unpacked(tiled_join(own, partners, _MEETING, grid, widen=rate_execution))
+    if grid is not None:
+        met = met.unionByName(_meet_in_tiles(own, partners, bars, grid, keep_unmatched), allowMissingColumns=True)
     if not none_crowded:
-        met = met.unionByName(_meet_crowded(legs, _with_partner(sides, rated_sides), crowded_ids, partners))
+        crowded = _meet_crowded(legs, _with_partner(sides, rated_sides), crowded_ids, partners)
+        met = met.unionByName(crowded, allowMissingColumns=True)
     rows = (
         met.selectExpr("*", *aliased(_PAIR), f"{pair_pnl('if(own_is_buy, own_quantity, partner_quantity)')} AS pnl")
         # A pair with one id on both sides gets that id's legs once, through its buy.
@@ -121,37 +125,64 @@ def _meet_by_day(measured: DataFrame) -> DataFrame:
     return look_up(bookings.selectExpr("*", *_partner_sums(["trade_id", *BOOK], "same")), in_book, _MOMENT)
 
 
-def _with_own_sides(trades: DataFrame, sides: DataFrame, reused_ids: DataFrame) -> DataFrame:
-    """Each trade with each side that has its id, but for crowded ids. `reused` is null if that is just the trade."""
-    sieve, is_crowded = Sieve(reused_ids, DESK_ID), f"row_count > {MAX_ROWS_PER_ID}"
-    reused = sieve.sift(sides)[0].join(reused_ids.where(f"NOT {is_crowded}"), DESK_ID, "left_semi")
-    reused = reused.selectExpr(*DESK_ID, f"struct({', '.join(aliased(_OWN_SIDE))}) AS reused")
-    doubtful, single = sieve.sift(trades.where("trade_id IS NOT NULL"))
-    return (
-        doubtful.join(reused_ids.where(is_crowded), DESK_ID, "left_anti")
-        .join(materialize(reused, "reused-sides"), DESK_ID, "left")
-        .unionByName(single, allowMissingColumns=True)
-        .where(f"reused IS NOT NULL OR ({CAN_PAIR})")
-    )
+def _sides_with_legs(trades: DataFrame, bars: DataFrame, reused_ids: DataFrame, keep_without_bar: bool) -> DataFrame:
+    """Each side once with a null `leg`, and `has_leg` if it is its id's only trade, which has yet to be priced.
+
+    A side whose id is reused, but not crowded, comes again for each priced `leg` of the id.
+    """
+    sieve = Sieve(reused_ids, DESK_ID)
+    reused = materialize(sieve.sift(trades)[0].join(reused_ids, DESK_ID), "reused-trades")
+    uncrowded = reused.where(f"row_count <= {MAX_ROWS_PER_ID}").drop("row_count")
+    priced = with_day_prices(uncrowded, Sieve(uncrowded, BAR_KEY).listed(bars), keep_without_bar)
+    legs = priced.selectExpr(*DESK_ID, "struct(* EXCEPT (trade_id, desk)) AS leg", "true AS has_leg")
+    single = books.in_books(sieve.unlisted(trades)).selectExpr("*", "trade_id IS NOT NULL AS has_leg")
+    each_once = single.unionByName(books.in_books(reused.drop("row_count")).selectExpr("*", "false AS has_leg"))
+    with_legs = materialize(books.in_books(uncrowded).join(legs, DESK_ID), "reused-legs")
+    return each_once.unionByName(with_legs, allowMissingColumns=True)
+
 
+def _as_rated_legs(priced: DataFrame) -> DataFrame:
+    """Priced rows of `_sides_with_legs` under the columns of their leg, with those of the side as own_<fact>."""
+    of_leg = {name: f"if(leg IS NULL, {name}, leg.{name})" for name in priced.schema["leg"].dataType.names}
+    others = [name for name in priced.columns if name not in {*of_leg, *_OWN_SIDE, "leg"}]
+    legs = priced.selectExpr(*others, *aliased(_OWN_SIDE | of_leg))
+    return rate_execution(legs).withColumnRenamed("price", "trade_price")
 
-def _packed(priced: DataFrame) -> DataFrame:
-    """Legs under the book of their own side. Only for reused ids does `apart` hold what the two need not share."""
-    meeting = {name: f"if(reused IS NULL, {_OWN_SIDE[name]}, reused.{name})" for name in _MEETING}
-    apart = ", ".join(["trader_name", "ticker", *[f"reused.own_{name} AS own_{name}" for name in _FACTS]])
-    return priced.selectExpr("*", f"{books.match_day()} AS match_day").selectExpr(
-        *[name for name in priced.columns if name not in [*BOOK, "reused"]],
-        *aliased(meeting),
-        f"if(reused IS NULL, NULL, struct({apart})) AS apart",
+
+def _meet_in_books(placed: DataFrame, keep_without_bar: bool) -> DataFrame:
+    """Each leg with its partners, for books that are too small to be tiled and so fit in a list.
+
+    The sells' notes are a list of their own, in step with the sells, so that a reader who skips them moves none.
+    """
+    in_book = f"OVER (PARTITION BY {', '.join(PLACED_BOOK)})"
+    facts = ", ".join(f"{fact} AS partner_{name}" for name, fact in _FACTS.items() if name != "notes")
+    lists = {"buys": (IS_BUY, facts), "sells": (IS_SELL, facts), "notes_of_sells": (IS_SELL, "notes")}
+    collected = {
+        name: f"collect_list(if(leg IS NULL AND {side}, struct({fields}), NULL)) {in_book}"
+        for name, (side, fields) in lists.items()
+    }
+    outer = "_outer" if keep_without_bar else ""
+    prices = f"inline{outer}(if(leg IS NULL, bars_of_day, array(struct(leg.day_open, leg.day_close))))"
+    # A currency pair counts once for each bar of its day, which is that of both its sides.
+    rates = f"explode{outer}(if({ON_FX_DESK}, bars_of_day.day_close, array(NULL))) AS close_rate"
+    priced = placed.selectExpr("*", *aliased(collected)).where("has_leg AND size(buys) > 0 AND size(sells) > 0")
+    return (
+        _as_rated_legs(priced.selectExpr("*", prices))
+        .selectExpr("*", rates)
+        .selectExpr("*", "posexplode(if(own_is_buy, sells, buys)) AS (place, partner)")
+        .selectExpr("*", "partner.*", "if(own_is_buy, notes_of_sells[place].notes, NULL) AS partner_notes")
     )
 
 
-def _unpacked(met: DataFrame) -> DataFrame:
-    """`_packed` rows with all the columns of their leg and of their own side."""
-    usual = {"trader_name": "book_trader_name", "ticker": "book_ticker"}
-    usual |= {f"own_{name}": fact for name, fact in _FACTS.items()}
-    either = {name: f"if(apart IS NULL, {value}, apart.{name})" for name, value in usual.items()}
-    return met.selectExpr("* EXCEPT (apart, price)", "price AS trade_price", "book_desk AS desk", *aliased(either))
+def _meet_in_tiles(
+    own: DataFrame, partners: DataFrame, bars: DataFrame, grid: DataFrame, keep_without_bar: bool
+) -> DataFrame:
+    """Each leg with its partners, for the large books of the grid."""
+    own = with_keys(own.where("has_leg"), grid, BOOK)
+    priced = with_day_prices(own.where("leg IS NULL"), bars, keep_without_bar)
+    legs = priced.unionByName(own.where("leg IS NOT NULL"), allowMissingColumns=True)
+    legs = legs.selectExpr("*", *aliased({name: _OWN_SIDE[name] for name in _MEETING}))
+    return join_large_groups(legs, partners, _MEETING, _both_ways(grid), widen=_as_rated_legs)
 
 
 def _meet_crowded(legs: DataFrame, paired_sides: DataFrame, crowded_ids: DataFrame, partners: DataFrame) -> DataFrame:
@@ -167,10 +198,7 @@ def _meet_crowded(legs: DataFrame, paired_sides: DataFrame, crowded_ids: DataFra
     return tiled_join(own, partners, _MEETING, grid_between(own, partners, _MEETING))
 
 
-def _grid_both_ways(sides: DataFrame) -> DataFrame | None:
-    grid = tile_grid(sides, BOOK, IS_BUY)
-    if grid is None:
-        return None
+def _both_ways(grid: DataFrame) -> DataFrame:
     both_ways = "stack(2, true, left_tiles, right_tiles, false, right_tiles, left_tiles)"
     return grid.selectExpr(*aliased(_BOOK_OF_SIDE), f"{both_ways} AS (own_is_buy, left_tiles, right_tiles)")
 
