@@ -54,17 +54,18 @@ def sells_against_buys(
     measures: Sequence[str],
     largest_first: str,
     measure: Callable[[DataFrame], DataFrame] = lambda sides: sides,
+    book: Sequence[str] = BOOK,
 ) -> DataFrame:
     """One row per sell row: its own `sell_<measure>`, and `buy_<measure>` summed over the buys that it matches.
 
     `first_of_day` marks one sell row per book and day, one with the greatest value of the measure `largest_first`.
-    A book is sorted by one task, so hot books must have gone through `daily_sides`. Measures that `measure` adds row
-    by row are neither shuffled nor sorted.
+    Each `book` must already lie in one partition, so hot books must have gone through `daily_sides`. Measures that
+    `measure` adds row by row are not sorted.
     """
     moment = ["trade_date", "trade_type"]
-    in_order = f"PARTITION BY {', '.join(BOOK)} ORDER BY {', '.join(moment)}, {largest_first} DESC"
-    # Sorting by hand keeps the window's arguments, a second copy of all measures, out of the shuffle.
-    ordered = sides.repartition(*BOOK).sortWithinPartitions(*BOOK, *moment, F.desc(largest_first))
+    in_order = f"PARTITION BY {', '.join(book)} ORDER BY {', '.join(moment)}, {largest_first} DESC"
+    # Sorting by hand keeps the window's arguments, a second copy of all measures, out of the sort.
+    ordered = sides.sortWithinPartitions(*book, *moment, F.desc(largest_first))
     running = measure(ordered).selectExpr(
         *BOOK,
         *moment,
@@ -77,7 +78,8 @@ def sells_against_buys(
 
 def sell_days(sides: DataFrame, measures: Sequence[str]) -> DataFrame:
     """`sells_against_buys` with one row per book and day with sells."""
-    return sells_against_buys(daily_sides(sides, measures), measures, measures[0]).drop("first_of_day")
+    days = daily_sides(sides, measures).repartition(*BOOK)
+    return sells_against_buys(days, measures, measures[0]).drop("first_of_day")
 
 
 def valued_sides(trades: DataFrame) -> DataFrame:

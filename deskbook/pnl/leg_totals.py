@@ -20,6 +20,7 @@ from deskbook.operators.sieve import Sieve
 from deskbook.operators.skew import hot_groups, keys_on_several_rows
 from deskbook.pnl import books
 from deskbook.pnl.books import BOOK, CAN_PAIR, DESK_ID
+from deskbook.pnl.layout import PLACED_BOOK, BookLayout
 from deskbook.pnl.measures import LEG, OWN, SHOWN_BUY_IDS, TOTALS, with_measures
 from deskbook.pnl.scattered_ids import scattered_totals
 from deskbook.storage.scratch import materialize
@@ -46,25 +47,32 @@ def leg_totals(trades: DataFrame, bars: DataFrame) -> DataFrame:
     trades = trades.where(f"{ON_PRICED_DESK} AND {all_present(*BAR_KEY)}").drop("notes")
     trades = trades.selectExpr("*", f"{books.match_day()} AS match_day", "trade_id IS NOT NULL AS has_id")
     bars = bars.select(*BAR_KEY, "day_open", "day_close")
-    reused_ids, repeated_days, hot_books = in_parallel(
+    reused_ids, repeated_days, hot_books, layout = in_parallel(
         trades.sparkSession,
         lambda: _reused_ids(trades),
         lambda: keys_on_several_rows(bars, BAR_KEY, "day_bars"),
         lambda: hot_groups(trades.where(CAN_PAIR), BOOK),
+        lambda: BookLayout(trades.where(CAN_PAIR), bars),
     )
     marked = trades.join(reused_ids, DESK_ID, "left").join(repeated_days, BAR_KEY, "left")
     several_legs = "has_id AND (in_several_books IS NOT NULL OR day_bars IS NOT NULL)"
-    single = _with_own_leg(marked.where(f"NOT ({several_legs})"), bars)
+    # Without an id, a sell still pairs but has no leg.
+    single = marked.where(f"NOT ({several_legs}) AND (has_id OR {IS_SELL}) AND {CAN_PAIR}")
+    single = single.select(*_SIDE_KEY, "quantity", "price", "has_id")
+    sole_bars = bars.join(repeated_days, BAR_KEY, "left_anti")
     pooled = _with_pooled_legs(marked.where(several_legs), bars)
 
+    def totals_with(others: DataFrame, pooled: DataFrame) -> DataFrame:
+        return _totals(_in_books(single, others, sole_bars, hot_books, layout), pooled, bars)
+
     scattered = pooled.where("in_several_books")
     if scattered.isEmpty():
-        return _totals(single, _as_sides(pooled), pooled, hot_books, bars).where("legs > 0")
+        return totals_with(_as_sides(pooled), pooled).where("legs > 0")
     pooled = pooled.where("in_several_books IS NOT TRUE")
     legless = scattered.selectExpr(*_SIDE_KEY, *OWN, *aliased(dict.fromkeys(LEG, "0L")), "false AS first_buy")
     others = _as_sides(legless).unionByName(_as_sides(pooled))
-    added = scattered_totals(scattered, _single_sides(single).unionByName(others), bars)
-    totals = _totals(single, others, pooled, hot_books, bars).unionByName(added)
+    added = scattered_totals(scattered, _single_sides(_with_own_leg(single, bars)).unionByName(others), bars)
+    totals = totals_with(others, pooled).unionByName(added)
     return totals.groupBy(*BAR_KEY).agg(*sums(TOTALS)).where("legs > 0")
 
 
@@ -73,15 +81,15 @@ def _reused_ids(trades: DataFrame) -> DataFrame:
     book = f"xxhash64({', '.join(BOOK)})"
     facts = named(id_rows="count(*)", in_several_books=f"min({book}) < max({book})")
     reused = Sieve(keys_on_several_rows(trades.where("has_id"), ["trade_id"]), ["trade_id"])
-    doubtful, _ = reused.sift(trades.where("has_id"))
-    return materialize(doubtful.groupBy(*DESK_ID).agg(*facts).where("id_rows > 1"), "reused-ids")
+    bookings = reused.listed(trades.where("has_id"))
+    return materialize(bookings.groupBy(*DESK_ID).agg(*facts).where("id_rows > 1"), "reused-ids")
 
 
 def _with_own_leg(trades: DataFrame, bars: DataFrame) -> DataFrame:
-    """Trades that are their id's only leg, with its prices. Without an id, a sell still pairs but has no leg."""
+    """Trades that are their id's only leg, with its prices."""
     one_leg = bars.selectExpr("*", "true AS has_id", "1L AS legs")
-    priced = trades.where(f"has_id OR {IS_SELL}").join(one_leg, [*BAR_KEY, "has_id"], "left")
-    return priced.where(CAN_PAIR).selectExpr(*_SIDE_KEY, *_PRICED, "coalesce(legs, 0L) AS legs")
+    priced = trades.join(one_leg, [*BAR_KEY, "has_id"], "left")
+    return priced.selectExpr(*_SIDE_KEY, *_PRICED, "coalesce(legs, 0L) AS legs")
 
 
 def _single_sides(single: DataFrame, *carried: str) -> DataFrame:
@@ -91,9 +99,9 @@ def _single_sides(single: DataFrame, *carried: str) -> DataFrame:
 
 def _all_sides(rows: DataFrame) -> DataFrame:
     """The sides of rows that either bring them as `summed`, or are single trades with their prices."""
-    sides = _single_sides(rows.selectExpr("*", "legs AS sorted_legs"), "summed", "sorted_legs")
+    sides = _single_sides(rows.selectExpr("*", "legs AS sorted_legs"), "lane", "summed", "sorted_legs")
     either = {name: f"if(summed IS NULL, {name}, summed.{name})" for name in _SIDE}
-    return sides.selectExpr(*_SIDE_KEY, *aliased(either | {"legs": "sorted_legs"}))
+    return sides.selectExpr(*_SIDE_KEY, "lane", *aliased(either | {"legs": "sorted_legs"}))
 
 
 def _with_pooled_legs(trades: DataFrame, bars: DataFrame) -> DataFrame:
@@ -131,21 +139,30 @@ def _as_sides(measured: DataFrame) -> DataFrame:
     return measured.where(CAN_PAIR).selectExpr(*_SIDE_KEY, *aliased(_SIDE))
 
 
-def _totals(
-    single: DataFrame, others: DataFrame, pooled: DataFrame, hot_books: DataFrame | None, bars: DataFrame
+def _in_books(
+    single: DataFrame, others: DataFrame, sole_bars: DataFrame, hot_books: DataFrame | None, layout: BookLayout
 ) -> DataFrame:
-    """Set each sell against the running sums of its book's buys, sum by day, and apply the day's rates.
+    """Rows for `_all_sides`, each book in one partition.
 
-    The `single` trades travel to their books with a few prices, and only there become the many measures of a side.
+    The `single` trades travel with their own price alone. They find their bar in their book's partition, and only
+    there become the many measures of a side.
     """
     if hot_books is not None:
-        hot = with_keys(_single_sides(single).unionByName(others), hot_books, BOOK)
+        hot = _single_sides(_with_own_leg(with_keys(single, hot_books, BOOK), sole_bars))
+        hot = hot.unionByName(with_keys(others, hot_books, BOOK))
         single = without_keys(single, hot_books, BOOK)
         others = without_keys(others, hot_books, BOOK).unionByName(books.daily_sides(hot, list(_SIDE)))
-    summed = others.selectExpr(*_SIDE_KEY, "legs", f"struct({', '.join(_SIDE)}) AS summed")
-    sides = single.unionByName(summed, allowMissingColumns=True)
+    summed = others.selectExpr(*_SIDE_KEY, f"struct({', '.join(_SIDE)}) AS summed")
+    placed = layout.place(single.unionByName(summed, allowMissingColumns=True), sole_bars)
+    priced = placed.selectExpr("*", "if(has_id, get(bars_of_day, 0), NULL) AS bar")
+    legs = "coalesce(summed.legs, if(bar IS NULL, 0L, 1L)) AS legs"
+    return priced.selectExpr(*_SIDE_KEY, "lane", "quantity", "price", "bar.*", legs, "summed")
+
+
+def _totals(sides: DataFrame, pooled: DataFrame, bars: DataFrame) -> DataFrame:
+    """Set each sell against the running sums of its book's buys, sum by day, and apply the day's rates."""
     of_buys, of_sells = _legs_of("buy", "sell"), _legs_of("sell", "buy")
-    paired = books.sells_against_buys(sides, list(_SIDE), largest_first="legs", measure=_all_sides).selectExpr(
+    paired = books.sells_against_buys(sides, list(_SIDE), "legs", _all_sides, PLACED_BOOK).selectExpr(
         *BAR_KEY,
         *aliased({name: f"{of_buys[name]} + {of_sells[name]}" for name in of_buys}),
         f"if(first_of_day, {SHOWN_BUY_IDS}, 0L) AS buy_ids",

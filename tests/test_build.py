@@ -12,6 +12,7 @@ from deskbook.quality.jobs import check_models
 from deskbook.sources.catalog import Sources
 from tests.compare import assert_matches_definition, cost_of, values
 from tests.tables import EQUITY, WORD_LISTS, stock_bar, trade, write_tables
+from tests.test_skew import ordinary_sources
 
 BOOK = [trade(1, 1, "BUY", 10, "5", notes="wage print"), trade(2, 1, "SELL", 10, "6", notes="hedge roll")]
 
@@ -104,3 +105,11 @@ def test_an_audit_of_the_profiles_does_not_shuffle_their_signals(spark, source):
     warehouse = Warehouse(Sources(spark, source(trading_books=book, **WORD_LISTS)))
     assert cost_of(spark, lambda: Audit(warehouse).inputs(["fct_trader_drivers"])).shuffled_rows < 100
     assert len(warehouse.read("fct_trader_drivers").first().signals_used) == len(book)
+
+
+def test_an_audit_of_the_desk_totals_shuffles_each_trade_once(spark, source, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", 1500)
+    source(forex_metrics=[])
+    warehouse = Warehouse(ordinary_sources(spark, source))
+    warehouse.read("fct_pnl_by_desk")
+    assert cost_of(spark, lambda: Audit(warehouse).inputs(["fct_pnl_by_desk"])).shuffled_rows < 1.2 * 20_000
