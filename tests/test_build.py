@@ -113,3 +113,10 @@ def test_an_audit_of_the_desk_totals_shuffles_each_trade_once(spark, source, set
     warehouse = Warehouse(ordinary_sources(spark, source))
     warehouse.read("fct_pnl_by_desk")
     assert cost_of(spark, lambda: Audit(warehouse).inputs(["fct_pnl_by_desk"])).shuffled_rows < 1.2 * 20_000
+
+
+def test_references_are_checked_by_ids_alone_and_totals_can_still_follow(spark, source):
+    tables = {"us_stock_metrics": [stock_bar(1, "5", "6")], "forex_metrics": [], "weights_table": [], **WORD_LISTS}
+    audit = Audit(Warehouse(Sources(spark, folder := source(trading_books=BOOK, **tables))))
+    assert audit.inputs(["int_trade_pnl"])["int_trade_pnl"].columns == ["trade_id", "row_count"]
+    assert_matches_definition(audit.control_totals(), "build_all_models", folder)
