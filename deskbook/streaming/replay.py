@@ -11,7 +11,7 @@ from deskbook.sources.catalog import Sources
 from deskbook.sources.csv_files import LINE_END, restore_files, watch_lines
 from deskbook.sources.schemas import SCHEMAS
 from deskbook.storage.files import Files
-from deskbook.storage.parquet import parquet_writer
+from deskbook.storage.parquet import write_by_folder
 from deskbook.storage.scratch import scratch_path
 
 StreamingJob = Callable[[Sources, str, str | None], StreamingQuery]
@@ -40,7 +40,7 @@ class _Landing(Sources):
             restore_files(rows.selectExpr("*", f"pmod(xxhash64(file_name), {batches}) AS batch"), waiting, "batch")
         else:
             dealt = rows.selectExpr("*", f"monotonically_increasing_id() % {batches} AS batch")
-            parquet_writer(dealt).partitionBy("batch").save(waiting)
+            write_by_folder(dealt, "batch", waiting)
         self._mover.make_folder(self._watched(table))
 
     def land(self, table: str, batch: int) -> None:

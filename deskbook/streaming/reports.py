@@ -85,7 +85,7 @@ def allocation(sources: Sources, output_dir: str, interval: str | None = REFRESH
     """Keep `pnl_vs_target` current as trades, stock bars and currency bars arrive, in any interleaving.
 
     The three streams feed one query, so that a single writer with a single record of progress sees them all. Only
-    the dates whose totals have moved are reported anew, and all of them if the targets have changed.
+    the dates whose totals have moved are reported anew, and all of them if the targets or all totals are new.
     """
     streams = {
         "trades": _priced_trades(sources),
@@ -101,7 +101,7 @@ def allocation(sources: Sources, output_dir: str, interval: str | None = REFRESH
         new = [arrived.where(f"feed = '{name}'").select(*stream.columns) for name, stream in streams.items()]
         stored.refresh(*map(additions, new), batch=batch)
         marks, targets = report.progress, sources.fingerprint("weights_table")
-        if marks.get("targets") != targets:
+        if marks.get("targets") != targets or not stored.totals.only_upserted_since(marks["totals"]):
             rows = pnl_vs_target(metrics_of(stored.totals.read()), sources.weights)
             report.replace(rows, totals=stored.totals.version, targets=targets)
         elif marks["totals"] < stored.totals.version:
