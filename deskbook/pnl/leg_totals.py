@@ -110,8 +110,8 @@ def _with_pooled_legs(trades: DataFrame, bars: DataFrame) -> DataFrame:
     Copies of trades and of bars are counted before they meet. A window then sees at most two rows per calendar day.
     """
     key = [*_SIDE_KEY, "trade_id", "in_several_books"]
-    trades = trades.groupBy(*key, "quantity", "price").agg(*named(copies="count(*)"))
-    bars = bars.groupBy(*bars.columns).agg(*named(bar_copies="count(*)"))
+    trades = materialize(trades.groupBy(*key, "quantity", "price").agg(*named(copies="count(*)")), "pooled-trades")
+    bars = Sieve(trades, BAR_KEY).listed(bars).groupBy(*bars.columns).agg(*named(bar_copies="count(*)"))
     priced = trades.join(bars, BAR_KEY, "left").selectExpr(
         "*", "copies * bar_copies AS legs", "quantity AS own_quantity", "price AS own_price"
     )

@@ -2,7 +2,8 @@
 
 Trade files are read as text, because Spark's CSV reader forgives stray quotes, rounds long prices and cannot say
 which line it is on. Large files are split across tasks like any text file. A file may also come in parts, as a
-folder `file_name=<name>` of files that are numbered in order.
+folder `file_name=<name>` of files that are numbered in order. Many small files may come as a bundle: a folder
+`files.bundle` of such parts, in which each line begins with a further field, the URL-encoded name of its file.
 """
 
 from uuid import uuid4
@@ -18,6 +19,7 @@ from deskbook.storage.scratch import materialize
 from deskbook.storage.table import Table
 
 LINE_END = "\n"
+BUNDLE_FOLDER = "files.bundle"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # A field is wholly quoted, with inner quotes doubled, or has no quote. Possessive, so that long fields cost no stack.
@@ -94,11 +96,20 @@ def restore_files(archive: DataFrame, folder: str, *subfolders: str) -> None:
 
     Tasks take ranges of lines, so a long file is written as several parts at once.
     """
-    place = [*subfolders, "file_name", "line_no"]
-    ordered = archive.repartitionByRange(shuffle_partitions(archive.sparkSession), *place).sortWithinPartitions(*place)
+    ordered = _in_ranges(archive, *subfolders, "file_name", "line_no")
     ordered.drop("line_no").write.partitionBy(*subfolders, "file_name").text(folder, lineSep=LINE_END)
 
 
+def restore_as_bundle(archive: DataFrame, folder: str) -> None:
+    """Write archived lines as a bundle in a folder. It reads like `restore_files`, but takes only a file per task."""
+    named_lines = _in_ranges(archive, "file_name", "line_no").selectExpr(
+        "concat(replace(url_encode(file_name), '+', '%20'), ',') AS label", "raw_line"
+    )
+    line_end = F.lit(LINE_END)
+    labelled = named_lines.select(F.concat("label", F.replace("raw_line", line_end, F.concat(line_end, "label"))))
+    labelled.write.text(f"{folder}/{BUNDLE_FOLDER}", lineSep=LINE_END)
+
+
 def write_csv_table(rows: DataFrame, path: str) -> None:
     """Export a table so that `read_csv_table` gives the same values back."""
     rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
@@ -140,8 +151,23 @@ def _list_files_in_few_tasks(spark: SparkSession) -> None:
         spark.conf.set(LISTING_TASKS_SETTING, 2 * spark.sparkContext.defaultParallelism)
 
 
+def _in_ranges(archive: DataFrame, *place: str) -> DataFrame:
+    return archive.repartitionByRange(shuffle_partitions(archive.sparkSession), *place).sortWithinPartitions(*place)
+
+
 def _locate(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value AS raw_line")
+    """Each line with its file and block. One from a bundle gets the path that it would have in a file's own part."""
+    lines = text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value").selectExpr(
+        "*",
+        "substring_index(file_path, '/', -1) AS part",
+        "left(file_path, length(file_path) - length(part)) AS folder",
+        f"if(endswith(folder, '/{BUNDLE_FOLDER}/'), substring_index(value, ',', 1), NULL) AS label",
+    )
+    return lines.selectExpr(
+        "coalesce(concat(folder, 'file_name=', replace(label, '%', '%25'), '/', part), file_path) AS file_path",
+        "block",
+        "if(label IS NULL, value, substr(value, length(label) + 2)) AS raw_line",
+    )
 
 
 def _name_files(blocks: DataFrame) -> DataFrame:

@@ -26,9 +26,9 @@ def with_loaded_seeds(sources: Sources, tables: Iterable[str], folder: str) -> S
 
 
 def with_archived_trades(sources: Sources) -> Sources:
-    """Restore the CSV files archived in `trade_csv_lines`, and give sources whose trade book they are."""
+    """Restore the CSV files archived in `trade_csv_lines` as a bundle, and give sources whose trade book they are."""
     restored = scratch_path(sources.spark, "trade-files")
-    csv_files.restore_files(sources.read("trade_csv_lines"), restored)
+    csv_files.restore_as_bundle(sources.read("trade_csv_lines"), restored)
     return sources.relocated("trading_books", restored, "csv", csv_files.LINE_END)
 
 
