@@ -5,12 +5,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from deskbook.operators.parallel import in_parallel
-from deskbook.plans.models import LAYERS, MODELS
+from deskbook.plans.models import LAYERS, MARTS, MODELS
 from deskbook.plans.warehouse import PublishedModels
+from deskbook.storage.scratch import materialize
 
 
 def describe_models(published: PublishedModels) -> DataFrame:
-    """One row per model and column, with the column's place and type, the model's rows, and those where it is null."""
+    """One row per model and column, with the column's place and type, the model's rows, and those where it is null.
+
+    A mart is costly to compute and has few rows, so one that another model reads is cached while they are counted.
+    """
 
     def describe(name: str) -> DataFrame:
         model, rows = published.model(name), published.sql(f"SELECT * FROM {name}")
@@ -26,4 +30,11 @@ def describe_models(published: PublishedModels) -> DataFrame:
             "inline(columns)",
         )
 
-    return reduce(DataFrame.union, in_parallel(published.spark, *[partial(describe, name) for name in MODELS]))
+    described = in_parallel(published.spark, *[partial(describe, name) for name in MODELS])
+    read_again = {needed for name in MODELS for needed in published.model(name).reads}
+    cached = [published.read(name).persist() for name in read_again if published.model(name).layer == MARTS]
+    try:
+        return materialize(reduce(DataFrame.union, described), "model-catalog")
+    finally:
+        for rows in cached:
+            rows.unpersist()

@@ -8,10 +8,12 @@ from pathlib import Path
 import pytest
 
 from deskbook.plans import jobs
+from deskbook.plans.catalog import describe_models
 from deskbook.plans.warehouse import PublishedModels, Warehouse
 from deskbook.session import fresh_session
 from deskbook.sources.catalog import Sources
 from deskbook.sources.config import parse_config
+from deskbook.storage import scratch
 from deskbook.storage.table import Table
 from tests.compare import values
 from tests.tables import EQUITY, HEADER, WORD_LISTS, stock_bar, trade, write_tables
@@ -88,3 +90,18 @@ def test_another_process_queries_the_models_by_name(spark, source, out, tmp_path
     command = [sys.executable, "-m", "deskbook", "query", statement, out, "--save", result]
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
     assert spark.read.parquet(result).collect() == [("Ada", ["wage print"])]
+
+
+def test_the_catalogue_computes_the_desk_mart_once_and_leaves_nothing_cached(spark, source, out, monkeypatch):
+    Warehouse(Sources(spark, source(trading_books=BOOK, **OTHERS)), out).publish()
+    published, plans, writer = PublishedModels.open(fresh_session(spark), out), [], scratch.parquet_writer
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().withCachedData().toString())
+        return writer(rows)
+
+    monkeypatch.setattr(scratch, "parquet_writer", recording)
+    marts = describe_models(published).where("model_name LIKE 'fct_pnl%' AND column_no = 1")
+    assert values(marts, "row_count") == [1, 1]
+    assert plans[-1].count("InMemoryRelation") == 2
+    assert not published.read("fct_pnl_by_desk").storageLevel.useMemory
